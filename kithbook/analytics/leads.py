@@ -17,29 +17,22 @@ from kithbook.sources.tables import Source, read_table, read_tables
 def lead_source_conversion(spark: SparkSession, source: Source) -> DataFrame:
     """Win rates by source and score, per source and overall. Open leads are in no rate."""
     won, lost = (F.count_if(F.col("stage") == stage) for stage in ("Won", "Lost"))
+    figures = {
+        "lead_count": F.count("stage"),
+        "won_count": won,
+        "lost_count": lost,
+        "open_count": F.count("stage") - won - lost,
+        "win_rate": F.try_divide(won, won + lost),
+    }
     grain = F.when(F.grouping_id() == 0, "detail").when(F.grouping_id() == 1, "source")
+    # A rollup of no rows has no total. One blank row, which no figure counts, makes sure of it.
+    leads = read_table(spark, source, LEADS).unionByName(spark.range(1), allowMissingColumns=True)
     return (
-        read_table(spark, source, LEADS)
-        .withColumn("source_key", F.coalesce(folded("source"), F.lit("unknown")))
+        leads.withColumn("source_key", F.coalesce(folded("source"), F.lit("unknown")))
         .rollup("source_key", "lead_score")
-        .agg(
-            grain.otherwise("total").alias("grain"),
-            F.count("*").alias("lead_count"),
-            won.alias("won_count"),
-            lost.alias("lost_count"),
-            (F.count("*") - won - lost).alias("open_count"),
-            F.try_divide(won, won + lost).alias("win_rate"),
-        )
-        .select(
-            "grain",
-            "source_key",
-            "lead_score",
-            "lead_count",
-            "won_count",
-            "lost_count",
-            "open_count",
-            "win_rate",
-        )
+        .agg(grain.otherwise("total").alias("grain"), *(c.alias(n) for n, c in figures.items()))
+        .where((F.col("lead_count") > 0) | (F.col("grain") == "total"))
+        .select("grain", "source_key", "lead_score", *figures)
     )
 
 

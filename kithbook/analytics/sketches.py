@@ -72,6 +72,8 @@ def approx_busiest_contacts(spark: SparkSession, source: Source, one_in: int = 1
         .withColumn("merge", floor_divide(F.spark_partition_id(), SKETCHES_PER_MERGE))
         .groupBy("merge")
         .agg(accumulate.alias("sketch"), F.count("*").alias("total_count"))
+        # Grouping by a constant gives no row, instead of a broken sketch, for an empty log.
+        .groupBy(F.lit("all"))
         .agg(combine.alias("sketch"), F.sum("total_count").alias("total_count"))
         .select(F.inline(estimate).alias("contact_id", "estimated_count"), "total_count")
         .where(F.col("estimated_count") * one_in >= F.col("total_count"))

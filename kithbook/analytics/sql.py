@@ -1,7 +1,14 @@
 """The rows of each exact analysis, stated in DuckDB SQL. The tests hold the Spark code to these."""
 
-from kithbook.functions.sql import CLOCK_DATE, STAGES, folded, total_where, utc_date, utc_month
-from kithbook.reports.sql import TIER_OF_VALUE
+from kithbook.functions.sql import (
+    CLOCK_DATE,
+    STAGES,
+    folded,
+    tier,
+    total_where,
+    utc_date,
+    utc_month,
+)
 from kithbook.writes.sql import SOUND_CONTACT_LINES, UPDATED_ORDERS
 
 _PURCHASES = "(SELECT o.*, contact_id FROM customer_orders o JOIN customers k ON k.id = customer_id)"
@@ -163,7 +170,7 @@ CUSTOMER_STATEMENT = f"""
 SELECT id AS order_id, customer_id, row_number() OVER so_far AS order_number, created_at, amount,
     status, (sum(amount) OVER so_far)::DECIMAL(20, 2) AS running_total,
     (sum(if(status = 'Paid', amount, 0)) OVER so_far)::DECIMAL(20, 2) AS running_paid,
-    {TIER_OF_VALUE.format(value="running_total")} AS tier
+    {tier("running_total")} AS tier
 FROM customer_orders WINDOW so_far AS (PARTITION BY customer_id ORDER BY created_at NULLS LAST, id)
 """
 

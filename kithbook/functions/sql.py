@@ -1,5 +1,7 @@
 """DuckDB SQL for the value lists and column functions that the statements of results share."""
 
+from collections.abc import Iterable
+
 CHANNELS = "('Email', 'Telegram', 'Slack', 'Phone', 'Meeting')"
 LEAD_SCORES = "('Hot', 'Warm', 'Cold')"
 STAGES = "('New', 'Contacted', 'Qualified', 'Won', 'Lost')"
@@ -32,5 +34,15 @@ def total_where(condition: str) -> str:
     return f"coalesce(sum(if({condition}, amount, 0)), 0)::DECIMAL(20, 2)"
 
 
-def union_all(statements) -> str:
+def mean_to_the_cent(total: str, count: str) -> str:
+    """DuckDB divides decimals in floating point, so the mean is worked out in whole cents."""
+    cents = f"(2 * abs({total} * 100)::HUGEINT + {count}) // (2 * {count})"
+    return f"((sign({total}) * ({cents}))::DECIMAL(18, 0) * 0.01)::DECIMAL(10, 2)"
+
+
+def tier(value: str) -> str:
+    return f"if({value} < 200, 'Bronze', if({value} < 500, 'Silver', 'Gold'))"
+
+
+def union_all(statements: Iterable[str]) -> str:
     return "\nUNION ALL\n".join(f"({statement})" for statement in statements)

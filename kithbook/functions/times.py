@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import calendar
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
@@ -28,6 +29,12 @@ def instant(clock: datetime) -> Column:
     return F.lit(clock)
 
 
+def shift_months(time: datetime, months: int) -> datetime:
+    """The same day and time in another month, or that month's last day if it is too short."""
+    year, month = divmod(12 * time.year + time.month - 1 + months, 12)
+    return time.replace(year, month + 1, min(time.day, calendar.monthrange(year, month + 1)[1]))
+
+
 def in_micros(length: timedelta) -> int:
     if length < timedelta(0):
         raise ValueError(f"the length of time {length} is negative")

@@ -6,6 +6,8 @@ instant, as those of one write do, are told apart by the higher id.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,15 +22,15 @@ def recency(time: str) -> Column:
     return F.struct(F.col(time).isNull(), time, "id")
 
 
-def first_per_key(rows: DataFrame, key: str, *order: Column) -> DataFrame:
+def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column) -> DataFrame:
     """The first whole row of each key in the given order.
 
     Spark applies a filter on the row number before the shuffle as well as after it, so each task
     sends on at most one row of a key, however hot that is.
     """
-    position = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("_position", position).where(F.col("_position") == 1).drop("_position")
 
 
 def newest_per_key(rows: DataFrame, key: str, time: str) -> DataFrame:
-    return first_per_key(rows, key, *newest_first(time))
+    return first_per_key(rows, [key], *newest_first(time))

@@ -1,21 +1,11 @@
-"""The rows of each report, stated in DuckDB SQL. The tests hold the Spark code to these.
-
-DuckDB divides decimals in floating point, so means are compared by multiplying out and are rounded
-in whole cents.
-"""
-
-
-def _mean_to_the_cent(total: str, count: str) -> str:
-    cents = f"(2 * abs({total} * 100)::HUGEINT + {count}) // (2 * {count})"
-    return f"((sign({total}) * ({cents}))::DECIMAL(18, 0) * 0.01)::DECIMAL(10, 2)"
+"""The rows of each report, stated in DuckDB SQL. The tests hold the Spark code to these."""
 
+from kithbook.functions.sql import mean_to_the_cent, tier
 
 _TOUCHES = "(SELECT count(*) FROM interactions i WHERE i.contact_id = person.id)"
 _LEADS_OF_PEOPLE = "contacts person JOIN leads l ON l.contact_id = person.id"
 _BUYERS = "(SELECT k.id AS customer_id, name FROM customers k JOIN contacts p ON p.id = contact_id)"
 
-TIER_OF_VALUE = "if({value} < 200, 'Bronze', if({value} < 500, 'Silver', 'Gold'))"
-
 RECENT_ACTIVITY = """
 SELECT name, channel, notes, received_at
 FROM contacts person JOIN interactions i ON i.contact_id = person.id
@@ -71,7 +61,7 @@ QUALIFY amount::DECIMAL(38, 2) * count(*) OVER () > sum(amount) OVER ()
 """
 
 ORDER_VS_AVERAGE = f"""
-SELECT id, description, amount, {_mean_to_the_cent("total", "n")} AS avg_amount,
+SELECT id, description, amount, {mean_to_the_cent("total", "n")} AS avg_amount,
     amount - avg_amount AS diff_from_avg
 FROM (SELECT *, sum(amount) OVER () AS total, count(*) OVER () AS n FROM customer_orders)
 """
@@ -82,13 +72,13 @@ FROM customers k LEFT JOIN customer_orders purchase ON purchase.customer_id = k.
 """
 
 HIGH_AVERAGE_CUSTOMERS = f"""
-SELECT customer_id, {_mean_to_the_cent("sum(amount)", "count(*)")} AS avg_total
+SELECT customer_id, {mean_to_the_cent("sum(amount)", "count(*)")} AS avg_total
 FROM customer_orders GROUP BY customer_id HAVING sum(amount) > 100 * count(*)
 """
 
 CUSTOMER_TIERS = f"""
 SELECT customer_id, sum(amount)::DECIMAL(20, 2) AS lifetime_value,
-    {TIER_OF_VALUE.format(value="sum(amount)")} AS tier
+    {tier("sum(amount)")} AS tier
 FROM customer_orders GROUP BY customer_id
 """
 

@@ -66,6 +66,10 @@ class Table:
     def struct(self) -> T.StructType:
         return T.StructType([T.StructField(field.name, field.data_type) for field in self.fields])
 
+    @property
+    def ddl(self) -> str:
+        return ", ".join(f"{field.name} {field.data_type.simpleString()}" for field in self.fields)
+
     def field(self, name: str) -> Field:
         return self.fields[self.columns.index(name)]
 

@@ -21,7 +21,7 @@ from kithbook.sources import storage
 from kithbook.sources.tables import Source, dataset_path, folders_of, table_path, verify_tables
 from kithbook.sources.workspace import fresh_folder, write_and_read
 
-MANIFEST = "_manifest.json"
+MANIFEST = "_manifest"
 
 
 class OutputConflict(ValueError):
@@ -38,42 +38,40 @@ class Draft:
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Add a table to the output and return a scan of it."""
-        return write_and_read(rows, dataset_path(self.path, name))
+        return write_and_read(self._spark, rows, dataset_path(self.path, name))
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
         """Add several independent tables at once."""
         return side_by_side(self._spark, [partial(self.write, *item) for item in tables.items()])
 
+    def write_json(self, name: str, value: Mapping) -> None:
+        """Add a few figures to the output."""
+        storage.write_text(self._spark, f"{self.path}/{name}.json", json.dumps(value, indent=2))
+
     def materialize(self, rows: DataFrame) -> DataFrame:
         """Store rows that the step reads more than once. They are not published."""
-        return write_and_read(rows, f"{self._root}/intermediate-{uuid.uuid4().hex}")
+        return write_and_read(self._spark, rows, f"{self._root}/intermediate-{uuid.uuid4().hex}")
 
     def discard(self) -> None:
         """Remove what is left of the draft."""
         storage.remove(self._spark, self._root)
 
 
-def read_manifest(spark: SparkSession, folder: str) -> dict:
-    """The request that a published folder answers."""
-    path = f"{folder}/{MANIFEST}"
-    if not storage.exists(spark, path):
-        raise OutputConflict(f"{folder} exists, but is not published output")
-    return json.loads(storage.read_text(spark, path))
-
-
 def publish(
     spark: SparkSession, folder: str, build: Callable[[Draft], object], request: Mapping
 ) -> None:
     """Have ``build`` fill ``folder``, unless an earlier run did so for the same ``request``."""
     if storage.exists(spark, folder):
-        answered = read_manifest(spark, folder)
+        if not storage.exists(spark, f"{folder}/{MANIFEST}.json"):
+            raise OutputConflict(f"{folder} exists, but is not published output")
+        answered = read_json(spark, folder, MANIFEST)
         if answered != request:
             raise OutputConflict(f"{folder} was made for {answered}, not for {request}")
         return
     draft = Draft(spark, folder.rpartition("/")[0])
     try:
         build(draft)
-        storage.write_text(spark, f"{draft.path}/{MANIFEST}", json.dumps(request, indent=2))
+        draft.write_json(MANIFEST, request)
         storage.rename(spark, draft.path, folder)
     finally:
         draft.discard()
@@ -99,6 +97,10 @@ def describe_inputs(spark: SparkSession, source: Source, tables: Sequence[Table]
     return {path: storage.size_in_bytes(spark, path) for path in paths}
 
 
+def describe_request(inputs: object, parameters: Mapping[str, object]) -> dict:
+    return {"inputs": inputs, "parameters": {key: str(value) for key, value in parameters.items()}}
+
+
 def run_step(
     spark: SparkSession,
     name: str,
@@ -119,10 +121,7 @@ def run_step(
         build(draft)
 
     folder = f"{output_folder(spark, source, output)}/{name}"
-    request = {
-        "inputs": describe_inputs(spark, source, reads),
-        "parameters": {key: str(value) for key, value in parameters.items()},
-    }
+    request = describe_request(describe_inputs(spark, source, reads), parameters)
     publish(spark, folder, verify_and_build, request)
     return folder
 
@@ -130,3 +129,8 @@ def run_step(
 def read_output(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the tables that a step published in ``folder``."""
     return spark.read.parquet(dataset_path(folder, name))
+
+
+def read_json(spark: SparkSession, folder: str, name: str) -> dict:
+    """Figures that a step published in ``folder``."""
+    return json.loads(storage.read_text(spark, f"{folder}/{name}.json"))

@@ -30,10 +30,10 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/kithbook/{label}-{uuid.uuid4().hex}"
 
 
-def write_and_read(rows: DataFrame, path: str) -> DataFrame:
+def write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     """Write rows to a path that must not exist, and return a scan of what was written."""
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -42,7 +42,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     A Parquet table serves better than an RDD checkpoint: later scans prune columns, and the
     planner knows its size. The table is removed when the application ends.
     """
-    path = fresh_folder(rows.sparkSession, "intermediate")
-    stored = write_and_read(rows, path)
-    storage.remove_on_exit(rows.sparkSession, path)
+    spark = rows.sparkSession
+    path = fresh_folder(spark, "intermediate")
+    stored = write_and_read(spark, rows, path)
+    storage.remove_on_exit(spark, path)
     return stored

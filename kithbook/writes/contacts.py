@@ -37,6 +37,7 @@ def net_upserts(lines: DataFrame, sequence: str) -> DataFrame:
     """What upserts come to when applied in order: per email, the first name and last details."""
     return lines.groupBy("email").agg(
         F.min(sequence).alias("first_seen"),
+        F.max(sequence).alias("last_seen"),
         F.min_by("name", sequence).alias("first_name"),
         F.max_by("company", sequence).alias("new_company"),
         F.max_by("phone", sequence).alias("new_phone"),
@@ -48,8 +49,7 @@ def new_contacts(upserts: DataFrame, after: int, clock: datetime) -> DataFrame:
     given = upserts.withColumnsRenamed(
         {"first_name": "name", "new_company": "company", "new_phone": "phone"}
     )
-    numbered = assign_ids(apply_defaults(given, CONTACTS, clock), ["first_seen", "email"], after)
-    return numbered.select(CONTACTS.columns)
+    return assign_ids(apply_defaults(given, CONTACTS, clock), ["first_seen", "email"], after)
 
 
 def upsert_contacts(
@@ -74,9 +74,10 @@ def upsert_contacts(
             ],
         )
         updated = update_rows(contacts, upserts, "email", clock)
+        inserted = new_contacts(unknown, after, clock).select(CONTACTS.columns)
         draft.write_all(
             {
-                CONTACTS.name: updated.unionByName(new_contacts(unknown, after, clock)),
+                CONTACTS.name: updated.unionByName(inserted),
                 QUARANTINE: refused(verdicts).select(*CONTACT_IMPORTS.columns, "reasons"),
             }
         )

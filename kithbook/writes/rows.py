@@ -13,7 +13,14 @@ from kithbook.operators.joins import lookup, union_all
 from kithbook.operators.running import running_count, with_running
 from kithbook.quality.rules import violations
 from kithbook.schema import DATE, Field, Table, children_of
-from kithbook.sources.tables import Source, has_table, read_table
+from kithbook.sources.tables import (
+    SchemaMismatch,
+    Source,
+    has_table,
+    read_table,
+    schema_differences,
+)
+from kithbook.sources.workspace import materialize
 
 _MAX_ID = 2**63 - 1
 
@@ -86,7 +93,10 @@ def insert_rows(
     spark = rows.sparkSession
     stored = read_table(spark, source, table)
     after = highest_id(spark, source, table)
-    new_rows = assign_ids(apply_defaults(rows, table, clock), order, after).select(table.columns)
+    complete = apply_defaults(materialize(rows), table, clock)
+    new_rows = assign_ids(complete, order, after).select(table.columns)
+    if differences := schema_differences(table, new_rows.schema):
+        raise SchemaMismatch("; ".join(differences))
     parents = {f.parent.name: read_table(spark, source, f.parent) for f in table.fields if f.parent}
     refuse_if_any(violations(table, new_rows, stored, parents), table)
     return stored.unionByName(new_rows)
@@ -100,16 +110,13 @@ def stamp_updated_at(rows: DataFrame, matched: Column, clock: datetime) -> DataF
     return rows.withColumn("updated_at", stamp)
 
 
-def update_rows(
-    rows: DataFrame, changes: DataFrame, on: str, clock: datetime, keep_unmatched: bool = True
-) -> DataFrame:
+def update_rows(rows: DataFrame, changes: DataFrame, on: str, clock: datetime) -> DataFrame:
     """Apply ``changes``, at most one per key, and stamp the rows that they match.
 
     Each column ``new_x`` of a change replaces the row's ``x``, even with null.
     """
     matched = F.col("_matched")
-    how = "left" if keep_unmatched else "inner"
-    joined = lookup(rows, changes.withColumn("_matched", F.lit(True)), on, how)
+    joined = lookup(rows, changes.withColumn("_matched", F.lit(True)), on, "left")
     replaced = {
         name: F.when(matched, F.col(f"new_{name}")).otherwise(F.col(name))
         for name in rows.columns

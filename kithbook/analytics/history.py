@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from kithbook.functions.times import floor_divide, in_micros, micros_between
 from kithbook.operators.joins import lookup, union_all
 from kithbook.operators.running import previous_row, running_total, with_running
+from kithbook.operators.skew import salted
 from kithbook.reports.summaries import customer_contacts
 from kithbook.schema import CONTACT_IMPORTS, CONTACTS, INTERACTIONS, STORED_TABLES
 from kithbook.sources.tables import Source, read_table, read_tables
@@ -28,7 +29,7 @@ def contact_timeline(spark: SparkSession, source: Source) -> DataFrame:
     """
     contacts, interactions, leads, customers, orders = read_tables(spark, source, *STORED_TABLES)
     people = contacts.withColumn("contact_id", F.col("id"))
-    purchases = lookup(orders, customer_contacts(customers), "customer_id")
+    purchases = lookup(orders, customer_contacts(customers), salted(orders, "customer_id"))
     events = union_all(
         [
             _events(people, "contact", "created_at", F.lit(None)),
@@ -87,20 +88,24 @@ def interaction_sessions(
     )
     in_order = Window.partitionBy("contact_id").orderBy("first")
     quiet_since = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    after_a_gap = micros_between(quiet_since, "first.received_at") > in_micros(gap)
+    continues = micros_between(quiet_since, "first.received_at") <= in_micros(gap)
+    opening = F.when(continues, None).otherwise(F.struct("first.received_at", "channel"))
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    figures = {
+        "ended_at": F.max("ended_at"),
+        "interaction_count": F.sum("interaction_count"),
+        "channel_count": F.count_distinct("channel"),
+    }
     return (
-        bursts.withColumn("after_a_gap", after_a_gap)
-        .withColumn("session", F.count_if("after_a_gap").over(so_far))
-        .groupBy("contact_id", "session")
-        .agg(
-            F.min("first.received_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-            F.sum("interaction_count").alias("interaction_count"),
-            F.count_distinct("channel").alias("channel_count"),
-            F.min_by("channel", "first").alias("first_channel"),
+        bursts.withColumn("opening", opening)
+        .withColumn("opening", F.last("opening", ignorenulls=True).over(so_far))
+        .groupBy(
+            "contact_id",
+            F.col("opening.received_at").alias("started_at"),
+            F.col("opening.channel").alias("first_channel"),
         )
-        .drop("session")
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
+        .select("contact_id", "started_at", *figures, "first_channel")
     )
 
 
@@ -120,7 +125,7 @@ def contact_change_history(spark: SparkSession, source: Source) -> DataFrame:
     stored = contacts.select("email", details.alias("stored"))
     old = F.coalesce("before", "stored")
     return (
-        lookup(replayed, stored, "email", "left")
+        lookup(replayed, stored, salted(imports, "email", spread_by="line_id"), "left")
         .where(~old.eqNullSafe(details))
         .select(
             "line_id",

@@ -9,6 +9,7 @@ from kithbook.functions.text import folded
 from kithbook.functions.times import MICROS_PER_SECOND, floor_divide, micros_between
 from kithbook.operators.asof import with_nearest_event
 from kithbook.operators.joins import lookup
+from kithbook.operators.skew import salted
 from kithbook.reports.summaries import activity_by_contact, contact_details
 from kithbook.schema import CONTACTS, INTERACTIONS, LEADS
 from kithbook.sources.tables import Source, read_table, read_tables
@@ -42,7 +43,7 @@ def leads_silent_since_creation(spark: SparkSession, source: Source) -> DataFram
     people = contact_details(contacts).join(activity_by_contact(interactions), "contact_id", "left")
     last = F.col("last_interaction_at")
     return (
-        lookup(leads.where(F.col("created_at").isNotNull()), people, "contact_id")
+        lookup(leads.where(F.col("created_at").isNotNull()), people, salted(leads, "contact_id"))
         .where(last.isNull() | (last < F.col("created_at")))
         .select(F.col("id").alias("lead_id"), "name", "lead_score", "stage", "created_at", last)
     )

@@ -18,6 +18,7 @@ from kithbook.functions.times import (
 from kithbook.operators.asof import with_nearest_event
 from kithbook.operators.joins import lookup
 from kithbook.operators.running import running_count, running_total, with_running
+from kithbook.operators.skew import salted
 from kithbook.reports.summaries import customer_contacts
 from kithbook.schema import CUSTOMERS, INTERACTIONS, MONEY_TOTAL, ORDERS
 from kithbook.sources.tables import Source, read_table, read_tables
@@ -116,7 +117,7 @@ def order_last_touch(
     customers, orders, interactions = read_tables(spark, source, CUSTOMERS, ORDERS, INTERACTIONS)
     purchases = orders.select("id", "customer_id", "amount", "created_at")
     credited = with_nearest_event(
-        lookup(purchases, customer_contacts(customers), "customer_id", "left"),
+        lookup(purchases, customer_contacts(customers), salted(orders, "customer_id"), "left"),
         interactions.drop("notes"),
         on="contact_id",
         row_time="created_at",

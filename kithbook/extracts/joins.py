@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kithbook.functions.money import or_zero
 from kithbook.operators.joins import flag_matches, lookup, with_children, without_children
+from kithbook.operators.skew import salted
 from kithbook.reports.orders import with_mean_amount
 from kithbook.reports.summaries import (
     accounts,
@@ -23,7 +24,8 @@ from kithbook.sources.tables import Source, read_table, read_tables
 def join_inner(spark: SparkSession, source: Source) -> DataFrame:
     """Each lead with its contact's name and email."""
     leads, contacts = read_tables(spark, source, LEADS, CONTACTS)
-    return lookup(leads.select("id", "contact_id"), contact_details(contacts), "contact_id")
+    named = lookup(leads, contact_details(contacts), salted(leads, "contact_id"))
+    return named.select("id", "contact_id", "name", "email")
 
 
 def join_left(spark: SparkSession, source: Source) -> DataFrame:
@@ -35,7 +37,7 @@ def join_left(spark: SparkSession, source: Source) -> DataFrame:
 def join_multiway(spark: SparkSession, source: Source) -> DataFrame:
     """Each order with its buyer's email. The two smaller tables are joined first."""
     orders, customers, contacts = read_tables(spark, source, ORDERS, CUSTOMERS, CONTACTS)
-    billed = lookup(orders, customer_details(customers, contacts), "customer_id")
+    billed = lookup(orders, customer_details(customers, contacts), salted(orders, "customer_id"))
     return billed.select("id", "amount", "email")
 
 
@@ -65,7 +67,8 @@ def flag_matched(spark: SparkSession, source: Source) -> DataFrame:
     """Each lead, and whether its contact is a customer."""
     leads, customers = read_tables(spark, source, LEADS, CUSTOMERS)
     converted = customers.select("contact_id")
-    return flag_matches(leads.select("id", "contact_id"), converted, "is_customer")
+    flagged = flag_matches(leads, converted, salted(leads, "contact_id"), "is_customer")
+    return flagged.select("id", "contact_id", "is_customer")
 
 
 def coalesce_zero(spark: SparkSession, source: Source) -> DataFrame:

@@ -11,6 +11,7 @@ from kithbook.functions.text import folded
 from kithbook.functions.times import DEFAULT_CLOCK
 from kithbook.matching.groups import sharing_a_key
 from kithbook.operators.joins import lookup, without_children
+from kithbook.operators.skew import salted
 from kithbook.reports.summaries import (
     accounts,
     activity_by_contact,
@@ -33,6 +34,9 @@ def merge_duplicate_contacts(
     ``removed_contacts`` and ``removed_customers``, which say where each removed id went.
     """
 
+    def moved(rows: DataFrame, moves: DataFrame, key: str) -> DataFrame:
+        return update_rows(rows, moves, salted(rows, key), clock)
+
     def build(draft: Draft) -> None:
         contacts, interactions, leads, customers, orders = read_tables(
             spark, source, *STORED_TABLES
@@ -42,9 +46,9 @@ def merge_duplicate_contacts(
         customer_moves = draft.write("removed_customers", _customer_moves(rehomed))
         draft.write_all(
             {
-                INTERACTIONS.name: update_rows(interactions, contact_moves, "contact_id", clock),
-                LEADS.name: update_rows(leads, contact_moves, "contact_id", clock),
-                ORDERS.name: update_rows(orders, customer_moves, "customer_id", clock),
+                INTERACTIONS.name: moved(interactions, contact_moves, "contact_id"),
+                LEADS.name: moved(leads, contact_moves, "contact_id"),
+                ORDERS.name: moved(orders, customer_moves, "customer_id"),
                 CONTACTS.name: without_children(contacts, contact_moves, "contact_id"),
                 CUSTOMERS.name: without_children(rehomed, customer_moves, "customer_id"),
             }

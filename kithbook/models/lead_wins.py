@@ -15,6 +15,7 @@ from kithbook.models.linear import MIN_EXAMPLES, LinearModel, fit_linear
 from kithbook.models.quality import classifier_quality
 from kithbook.operators.joins import lookup
 from kithbook.operators.running import last_seen, running_total, with_running
+from kithbook.operators.skew import salted
 from kithbook.schema import CONTACTS, INTERACTIONS, LEADS
 from kithbook.sources.publishing import Draft, read_json, read_output, run_step
 from kithbook.sources.tables import Source, read_tables
@@ -92,7 +93,7 @@ def _leads_as_made(spark: SparkSession, source: Source) -> DataFrame:
         (folded("company") != "self-employed").alias("has_employer"),
         F.col("phone").isNotNull().alias("has_phone"),
     )
-    return lookup(history.where(~is_touch), details, "contact_id", "left").select(
+    return lookup(history.where(~is_touch), details, salted(leads, "contact_id"), "left").select(
         "lead.*",
         F.col("time").alias("created_at"),
         "touches",

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, NGram, Normalizer, StopWordsRemover
+from pyspark.ml.feature import CountVectorizer, NGram, Normalizer, StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,16 +29,18 @@ VOCABULARY_SIZE = 4096
 FINE_CLUSTERS = 80
 # Clusters whose mean directions have a greater cosine than this are one topic.
 SAME_TOPIC = 0.5
+# How much terms like "for the" count toward that likeness.
+FILLER_WEIGHT = 0.5
 KEYWORDS_PER_TOPIC = 3
 
-# Word stems that give a discovered topic a broad name. They have no part in finding the topics.
+# Keywords that give a discovered topic a broad name. They have no part in finding the topics.
 THEMES = {
-    "pricing": ("pric", "cost", "charge", "quot", "discount", "budget", "offer"),
-    "billing": ("bill", "invoic", "pay", "paid", "receipt", "refund", "money"),
-    "faults": ("error", "fault", "fail", "broke", "slow", "lost", "cannot", "fix"),
-    "scheduling": ("date", "deadline", "schedul", "book", "start", "kick"),
-    "agreements": ("sign", "terms", "renew", "cancel"),
-    "feedback": ("pleased", "happy", "recommend", "doubt", "complain"),
+    "pricing": ("price", "pricing", "cost", "charge", "quote", "discount", "budget", "offers"),
+    "billing": ("bill", "billed", "invoice", "pay", "paid", "payment", "receipt", "refund", "money"),
+    "faults": ("error", "fault", "fails", "broken", "slow", "lost", "cannot", "fix"),
+    "scheduling": ("date", "deadline", "schedule", "booked", "start", "kick"),
+    "agreements": ("signed", "terms", "clause", "renewal", "cancel"),
+    "feedback": ("pleased", "happy", "recommend", "doubts", "complaint"),
 }
 
 
@@ -107,13 +109,18 @@ def _with_topics(wordings: DataFrame, themes: Mapping[str, Sequence[str]]) -> Da
         return wordings.drop("terms").withColumns(blanks)
     counter = CountVectorizer(inputCol="terms", outputCol="seen", vocabSize=VOCABULARY_SIZE)
     vocabulary = counter.fit(wordings)
-    counted = vocabulary.transform(wordings)
-    weighted = IDF(inputCol="seen", outputCol="weighted").fit(counted).transform(counted)
-    vectors = Normalizer(inputCol="weighted", outputCol="features").transform(weighted)
+    vectors = Normalizer(inputCol="seen", outputCol="features").transform(
+        vocabulary.transform(wordings)
+    )
+    # The block solver fails when there are fewer distinct points than clusters.
     model = KMeans(k=FINE_CLUSTERS, weightCol="count", maxIter=8, solver="row", seed=1).fit(vectors)
 
-    topic_of_cluster, directions = _merge_alike(np.array(model.clusterCenters()))
-    keywords = _keywords(directions, vocabulary.vocabulary)
+    terms = vocabulary.vocabulary
+    fillers = set(StopWordsRemover.loadDefaultStopWords("english")) - {"cannot"}
+    weights = [FILLER_WEIGHT if fillers.issuperset(term.split()) else 1 for term in terms]
+    # Squaring plays down the terms that only some notes of a cluster have.
+    topic_of_cluster, directions = _merge_alike(np.square(model.clusterCenters()) * weights)
+    keywords = _keywords(directions, terms, fillers)
     topic = F.get(F.lit(topic_of_cluster), "prediction")
     return model.transform(vectors).select(
         "gist",
@@ -138,9 +145,8 @@ def _merge_alike(centres: np.ndarray) -> tuple[list[int], np.ndarray]:
         labels[labels == merged] = kept
 
 
-def _keywords(directions: np.ndarray, terms: Sequence[str]) -> list[list[str]]:
+def _keywords(directions: np.ndarray, terms: Sequence[str], fillers: set[str]) -> list[list[str]]:
     """Each topic's heaviest single words, down to half the weight of the first."""
-    fillers = set(StopWordsRemover.loadDefaultStopWords("english")) - {"cannot"}
     weights = directions * [" " not in term and term not in fillers for term in terms]
     return [
         [terms[i] for i in np.argsort(-row)[:KEYWORDS_PER_TOPIC] if row[i] > row.max() / 2]
@@ -150,5 +156,4 @@ def _keywords(directions: np.ndarray, terms: Sequence[str]) -> list[list[str]]:
 
 def _theme(keywords: Sequence[str], themes: Mapping[str, Sequence[str]]) -> str:
     """The theme of the first keyword that has one."""
-    matches = (t for word in keywords for t, stems in themes.items() if word.startswith(tuple(stems)))
-    return next(matches, "other")
+    return next((name for word in keywords for name in themes if word in themes[name]), "other")

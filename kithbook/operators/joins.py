@@ -9,17 +9,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kithbook.operators.skew import SaltedKey, max_pieces
 
-def lookup(
-    rows: DataFrame, entries: DataFrame, on: str | Sequence[str], how: str = "inner"
-) -> DataFrame:
+JoinKey = str | Sequence[str] | SaltedKey
+
+
+def lookup(rows: DataFrame, entries: DataFrame, on: JoinKey, how: str = "inner") -> DataFrame:
     """Join ``rows`` to ``entries``, which has one row per value of the id or text columns ``on``.
 
-    Neither side is assumed small: Spark broadcasts one only if its size allows. Otherwise adaptive
-    execution splits the rows of a hot key over many tasks. It does so only for a join that reads
-    both sides straight from a shuffle, and whose partitioning no later step relies on. Comparing
-    a one-to-one image of the key makes sure of both, because no other step is partitioned by it.
+    Neither side is assumed small: Spark broadcasts one only if its size allows. Otherwise the rows
+    of a hot key are split over many tasks, in one of two ways. A key from ``salted`` has its hot
+    rows spread, and their entry copied to meet them. Any other is left to adaptive execution.
     """
+    if isinstance(on, SaltedKey):
+        return _salted_lookup(rows, entries, on, how)
     entry_keys = {key: f"_entry_{key}" for key in ([on] if isinstance(on, str) else on)}
     matches = [
         _image(key, rows.schema[key].dataType) == _image(entry_key, rows.schema[key].dataType)
@@ -30,12 +33,26 @@ def lookup(
 
 
 def _image(key: str, data_type: T.DataType) -> Column:
+    """A one-to-one image of a key, by which no step before or after the join is partitioned.
+
+    Adaptive execution splits a join only if both sides come straight from a shuffle and no later
+    step relies on its partitioning. Joining on the image makes sure of both.
+    """
     return F.col(key).cast("binary") if isinstance(data_type, T.StringType) else F.bitwise_not(key)
 
 
-def flag_matches(rows: DataFrame, entries: DataFrame, flag: str) -> DataFrame:
-    """Add a column that says whether the row occurs in ``entries``, a list of distinct keys."""
-    flagged = lookup(rows, entries.withColumn(flag, F.lit(True)), entries.columns, "left")
+def _salted_lookup(rows: DataFrame, entries: DataFrame, key: SaltedKey, how: str) -> DataFrame:
+    if not key.hot_values:
+        return lookup(rows, entries, key.name, how)
+    pieces = F.when(F.col(key.name).isin(*key.hot_values), max_pieces(rows.sparkSession)).otherwise(1)
+    spread = rows.withColumn("_salt", F.pmod(F.hash(key.spread_by), pieces))
+    copied = entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return lookup(spread, copied, [key.name, "_salt"], how).drop("_salt")
+
+
+def flag_matches(rows: DataFrame, keys: DataFrame, on: JoinKey, flag: str) -> DataFrame:
+    """Add a column that says whether the row's key is among the distinct ``keys``."""
+    flagged = lookup(rows, keys.withColumn(flag, F.lit(True)), on, "left")
     return flagged.withColumn(flag, F.col(flag).isNotNull())
 
 

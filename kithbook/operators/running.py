@@ -19,10 +19,8 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MIN_ROWS_SETTING = "spark.kithbook.minRowsPerSlice"
-DEFAULT_MIN_ROWS = 25_000
-SLICES_PER_PARTITION = 4
-MAX_SLICES = 2**15
+from kithbook.operators.skew import max_pieces, min_rows_to_split
+
 SAMPLES_PER_SLICE = 20
 
 
@@ -92,8 +90,8 @@ def with_running(
     window = Window.partitionBy(*keys, "_slice").orderBy(*order)
     result = sliced.withColumns({name: each.within(window) for name, each in measures.items()})
     if cuts:
-        cut_keys = sliced.where(_key_hash(keys).isin({cut.key_hash for cut in cuts}))
-        result = _resume(result, _carry_over(cut_keys, keys, position, measures), keys, measures)
+        carried = _carry_over(sliced.where("_is_cut"), keys, position, measures)
+        result = _resume(result, carried, keys, measures)
     return result.select(*rows.columns, *measures)
 
 
@@ -105,26 +103,19 @@ def _last_known(value: Column) -> Column:
     return F.last(value, ignorenulls=True)
 
 
-def _key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*keys) if keys else F.lit(0)
-
-
 def _position(keys: Sequence[str], order: Sequence[Column | str]) -> Column:
     """A struct that sorts the rows of one key together and in order."""
     parts = [F.col(part) if isinstance(part, str) else part for part in order]
     named = [part.alias(f"order_{index}") for index, part in enumerate(parts)]
-    return F.struct(_key_hash(keys).alias("key_hash"), *named)
+    key_hash = F.xxhash64(*keys) if keys else F.lit(0)
+    return F.struct(key_hash.alias("key_hash"), *named)
 
 
 def _choose_cuts(rows: DataFrame, position: Column) -> list[Row]:
     """Ascending positions, as JSON, that cut the rows into a power of two of even slices."""
-    conf = rows.sparkSession.conf
+    spark = rows.sparkSession
     total = rows.count()
-    wanted = min(
-        total / int(conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS))),
-        SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")),
-        MAX_SLICES,
-    )
+    wanted = min(total / min_rows_to_split(spark), max_pieces(spark))
     if wanted <= 1:
         return []
     slices = 2 ** math.ceil(math.log2(wanted))
@@ -146,14 +137,19 @@ def _choose_cuts(rows: DataFrame, position: Column) -> list[Row]:
 
 
 def _with_slice(rows: DataFrame, position: Column, cuts: list[Row]) -> DataFrame:
-    """Add ``_slice``, the number of cuts before the row, found by an unrolled binary search."""
-    sliced = rows.withColumns({"_position": position, "_slice": F.lit(0)})
+    """Add ``_is_cut`` for the keys that a cut runs through, and ``_slice``, 0 for all others.
+
+    A row's slice is the number of cuts before it, found by a binary search with one projection per
+    step.
+    """
+    is_cut = position["key_hash"].isin({cut.key_hash for cut in cuts})
+    sliced = rows.withColumns({"_position": position, "_is_cut": is_cut, "_slice": F.lit(0)})
     positions = T.ArrayType(sliced.schema["_position"].dataType)
     stride = len(cuts) + 1
     while stride > 1:
         middles = ",".join(cut.json for cut in cuts[stride // 2 - 1 :: stride])
         middle = F.get(F.from_json(F.lit(f"[{middles}]"), positions), "_slice")
-        is_beyond = (F.col("_position") > middle).cast("int")
+        is_beyond = (F.col("_is_cut") & (F.col("_position") > middle)).cast("int")
         sliced = sliced.withColumn("_slice", 2 * F.col("_slice") + is_beyond)
         stride //= 2
     return sliced.drop("_position")

@@ -111,7 +111,7 @@ def check_unique(spark: SparkSession, source: Source) -> DataFrame:
         ],
     }
     return union_all(
-        sharing_a_value(union_all(parts), "value").select(
+        sharing_a_value(union_all(parts), "value", "row_id").select(
             F.lit(rule).alias("rule"),
             "table_name",
             "row_id",
@@ -133,7 +133,7 @@ def check_foreign_key(spark: SparkSession, source: Source) -> DataFrame:
             _values(read_table(spark, source, table), table, field.name)
             for table, field in children_of(parent)
         )
-        parts.append(orphans(links, "value", read_table(spark, source, parent)))
+        parts.append(orphans(links, "value", read_table(spark, source, parent), "row_id"))
     return union_all(parts).distinct()
 
 

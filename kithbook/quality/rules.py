@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithbook.operators.joins import lookup, union_all
+from kithbook.operators.skew import salted
 from kithbook.schema import Field, Table
 
 
@@ -46,16 +47,17 @@ def findings(rows: DataFrame, tests: Iterable[tuple[Column, Mapping[str, Column]
     return rows.where(fails_any).select(F.inline(F.array_compact(F.array(*reports))))
 
 
-def sharing_a_value(rows: DataFrame, column: str) -> DataFrame:
+def sharing_a_value(rows: DataFrame, column: str, row_id: str = "id") -> DataFrame:
     """The rows whose non-null value also stands on another row, with ``holders``, their number."""
     shared = rows.groupBy(column).agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
-    return lookup(rows, shared, column)
+    return lookup(rows, shared, salted(rows, column, row_id))
 
 
-def orphans(rows: DataFrame, foreign_key: str, parents: DataFrame) -> DataFrame:
+def orphans(rows: DataFrame, foreign_key: str, parents: DataFrame, row_id: str = "id") -> DataFrame:
     """The rows whose foreign key is neither null nor the id of a parent."""
     ids = parents.select(F.col("id").alias(foreign_key))
-    return lookup(rows.where(F.col(foreign_key).isNotNull()), ids, foreign_key, "left_anti")
+    linked = rows.where(F.col(foreign_key).isNotNull())
+    return lookup(linked, ids, salted(rows, foreign_key, row_id), "left_anti")
 
 
 def violations(

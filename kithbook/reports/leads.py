@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kithbook.operators.joins import lookup
 from kithbook.operators.latest import newest_first
+from kithbook.operators.skew import salted
 from kithbook.reports.summaries import activity_by_contact, contact_details
 from kithbook.schema import CONTACTS, INTERACTIONS, LEADS, PROMISING_SCORES
 from kithbook.sources.tables import Source, read_tables
@@ -18,9 +19,8 @@ def hot_leads(spark: SparkSession, source: Source, score: str = "Hot") -> DataFr
     """The leads of one score, at any stage, with the details needed to reach their contact."""
     contacts, leads = read_tables(spark, source, CONTACTS, LEADS)
     chosen = leads.where(F.col("lead_score") == score)
-    return lookup(chosen, contact_details(contacts), "contact_id").select(
-        "name", "email", "stage", "source"
-    )
+    reachable = lookup(chosen, contact_details(contacts), salted(chosen, "contact_id"))
+    return reachable.select("name", "email", "stage", "source")
 
 
 def lead_overview(spark: SparkSession, source: Source) -> DataFrame:
@@ -68,7 +68,7 @@ def lead_interaction_counts(spark: SparkSession, source: Source) -> DataFrame:
     """
     contacts, interactions, leads = read_tables(spark, source, CONTACTS, INTERACTIONS, LEADS)
     return (
-        lookup(leads, _contacts_with_counts(contacts, interactions), "contact_id")
+        lookup(leads, _contacts_with_counts(contacts, interactions), salted(leads, "contact_id"))
         .orderBy(F.desc("lead_score"), "id")
         .select("name", "lead_score", "stage", "n_interactions")
     )
@@ -78,7 +78,7 @@ def recently_touched_leads(spark: SparkSession, source: Source) -> DataFrame:
     """All leads, most recently updated first."""
     contacts, leads = read_tables(spark, source, CONTACTS, LEADS)
     return (
-        lookup(leads, contact_details(contacts), "contact_id")
+        lookup(leads, contact_details(contacts), salted(leads, "contact_id"))
         .orderBy(*newest_first("updated_at"))
         .select("name", "lead_score", "stage", "updated_at")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kithbook.functions.money import exact_mean, to_cents
 from kithbook.operators.joins import lookup
 from kithbook.operators.latest import newest_first, newest_per_key
+from kithbook.operators.skew import salted
 from kithbook.reports.summaries import customer_details
 from kithbook.schema import CONTACTS, CUSTOMERS, MONEY, ORDERS
 from kithbook.sources.tables import Source, read_table, read_tables
@@ -27,7 +28,7 @@ def order_history(spark: SparkSession, source: Source) -> DataFrame:
     """The orders of known buyers, with the buyer's name, newest first."""
     contacts, customers, orders = read_tables(spark, source, CONTACTS, CUSTOMERS, ORDERS)
     return (
-        lookup(orders, customer_details(customers, contacts), "customer_id")
+        lookup(orders, customer_details(customers, contacts), salted(orders, "customer_id"))
         .orderBy(*newest_first("created_at"))
         .select("name", "description", "amount", "status", "created_at")
     )

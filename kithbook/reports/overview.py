@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kithbook.functions.money import or_zero
 from kithbook.operators.joins import lookup, without_children
 from kithbook.operators.latest import newest_per_key
+from kithbook.operators.skew import salted
 from kithbook.reports.summaries import accounts, contact_details
 from kithbook.schema import STORED_TABLES
 from kithbook.sources.tables import Source, read_tables
@@ -49,4 +50,4 @@ def contact_profiles(spark: SparkSession, source: Source) -> DataFrame:
     lines = leads.select(
         "contact_id", F.col("id").alias("lead_id"), F.col("stage").alias("lead_stage")
     ).unionByName(leadless.select(F.col("id").alias("contact_id")), allowMissingColumns=True)
-    return lookup(lines, profiles, "contact_id")
+    return lookup(lines, profiles, salted(leads, "contact_id", spread_by="lead_id"))

@@ -40,8 +40,9 @@ def stream_lead_stage(
         )
         before = sink.read(LEAD_STAGES).withColumnRenamed("is_new_customer", "was_announced")
         merged = _folded(moved.unionByName(before.join(moved, "contact_id", "left_semi")))
+        converted = customers.select("contact_id")
         stages = batch.draft.materialize(
-            flag_matches(merged, customers.select("contact_id"), "is_customer").withColumn(
+            flag_matches(merged, converted, "contact_id", "is_customer").withColumn(
                 "is_new_customer", F.col("first_won_move_id").isNotNull() & ~F.col("is_customer")
             )
         )

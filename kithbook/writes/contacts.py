@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithbook.concurrency import side_by_side
@@ -18,11 +18,22 @@ from kithbook.sources.tables import Source, read_table, read_tables
 from kithbook.sources.workspace import materialize
 from kithbook.writes.loading import Load, run_load
 from kithbook.writes.rows import apply_defaults, assign_ids, highest_id, update_rows
-from kithbook.writes.verdicts import QUARANTINE, accepted, judge_batches, refuse_batches, refused
+from kithbook.writes.verdicts import (
+    QUARANTINE,
+    accepted,
+    feed_key,
+    judge,
+    refuse_batches,
+    refused,
+    whole_batches,
+)
+
 
+def judge_contact_imports(lines: DataFrame, taken: DataFrame | None = None) -> DataFrame:
+    """Refuse the batches that lack a name or an email, or have one email on two lines.
 
-def judge_contact_imports(lines: DataFrame, **more_faults: Column) -> DataFrame:
-    """Refuse the batches that lack a name or an email, or have one email on two lines."""
+    Given a table of ``taken`` emails, also refuse the batches that hold one of those.
+    """
     repeated = (
         lines.groupBy("batch_id", "email")
         .agg((F.min("line_id") < F.max("line_id")).alias("on_two_lines"))
@@ -30,7 +41,11 @@ def judge_contact_imports(lines: DataFrame, **more_faults: Column) -> DataFrame:
         .select("batch_id", "email")
     )
     faults = {**declared_faults(CONTACT_IMPORTS), "repeated_email": F.col("is_repeated")}
-    return judge_batches(flag_matches(lines, repeated, "is_repeated"), faults | more_faults)
+    flagged = flag_matches(lines, repeated, ["batch_id", "email"], "is_repeated")
+    if taken is not None:
+        flagged = flag_matches(flagged, taken, feed_key(lines, "email"), "is_taken")
+        faults["email_taken"] = F.col("is_taken")
+    return whole_batches(judge(flagged, faults), lines)
 
 
 def net_upserts(lines: DataFrame, sequence: str) -> DataFrame:
@@ -88,10 +103,10 @@ def upsert_contacts(
 
 def judge_contact_inserts(lines: DataFrame, contacts: DataFrame) -> DataFrame:
     """Also refuse the batches with an email that is stored, or inserted by an earlier batch."""
-    flagged = flag_matches(lines, contacts.select("email"), "is_stored")
-    verdicts = materialize(judge_contact_imports(flagged, email_taken=F.col("is_stored")))
+    verdicts = materialize(judge_contact_imports(lines, taken=contacts.select("email")))
     too_late = losing_groups(accepted(verdicts), "batch_id", "email")
-    return refuse_batches(verdicts, too_late, "conflicts_with_earlier_batch")
+    batch = feed_key(verdicts, "batch_id")
+    return refuse_batches(verdicts, too_late, "conflicts_with_earlier_batch", batch)
 
 
 CONTACT_LOAD = Load(

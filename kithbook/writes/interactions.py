@@ -13,18 +13,20 @@ from kithbook.operators.joins import flag_matches
 from kithbook.schema import CHANNELS, CONTACTS, INTERACTION_FEED, INTERACTIONS
 from kithbook.sources.tables import Source
 from kithbook.writes.loading import Load, run_load
-from kithbook.writes.verdicts import judge
+from kithbook.writes.verdicts import feed_key, judge
 
 
-def judge_messages(messages: DataFrame, contacts: DataFrame) -> DataFrame:
-    """Decode and judge each message on its own.
+def judge_messages(messages: DataFrame, contacts: DataFrame, has_repeats: bool = True) -> DataFrame:
+    """Decode and judge each message on its own, and once.
 
     Adds ``channel``, ``notes``, ``received_at``, ``reasons`` and ``states_time``, which tells a
     payload that gives a null time from one that gives none.
     """
     fields = F.col("fields")
+    known = contacts.select(F.col("id").alias("contact_id"))
+    once = messages.distinct() if has_repeats else messages
     decoded = (
-        flag_matches(messages, contacts.select(F.col("id").alias("contact_id")), "is_known")
+        flag_matches(once, known, feed_key(messages, "contact_id"), "is_known")
         .withColumn("fields", json_fields(F.col("payload")))
         .withColumns(
             {
@@ -56,7 +58,7 @@ INTERACTION_LOAD = Load(
     table=INTERACTIONS,
     lookups=(CONTACTS,),
     order=("message_id",),
-    judge=lambda messages, contacts: judge_messages(messages.distinct(), contacts),
+    judge=judge_messages,
     convert=lambda messages, clock: with_default_time(messages, instant(clock)),
 )
 

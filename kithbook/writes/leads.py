@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kithbook.functions.times import DEFAULT_CLOCK
 from kithbook.operators.joins import lookup
+from kithbook.operators.skew import salted
 from kithbook.quality.rules import declared_faults, field_faults
 from kithbook.reports.summaries import contact_details
 from kithbook.schema import CONTACTS, LEAD_IMPORTS, LEADS, STAGE_MOVES
@@ -16,14 +17,15 @@ from kithbook.sources.publishing import Draft, run_step
 from kithbook.sources.tables import Source, read_table, read_tables
 from kithbook.writes.loading import Load, run_load
 from kithbook.writes.rows import default_where_null, last_values, update_rows
-from kithbook.writes.verdicts import QUARANTINE, accepted, judge, judge_batches, refused
+from kithbook.writes.verdicts import QUARANTINE, accepted, feed_key, judge, refused, whole_batches
 
 
 def judge_lead_imports(lines: DataFrame, contacts: DataFrame) -> DataFrame:
     """Resolve each email to its ``contact_id``, and refuse the batches with an invalid line."""
-    resolved = lookup(lines, contact_details(contacts).drop("name"), "email", "left")
+    resolved = lookup(lines, contact_details(contacts).drop("name"), feed_key(lines, "email"), "left")
     unknown = F.col("email").isNotNull() & F.col("contact_id").isNull()
-    return judge_batches(resolved, {**declared_faults(LEAD_IMPORTS), "unknown_email": unknown})
+    faults = {**declared_faults(LEAD_IMPORTS), "unknown_email": unknown}
+    return whole_batches(judge(resolved, faults), lines)
 
 
 LEAD_LOAD = Load(
@@ -61,7 +63,7 @@ def update_lead_stage(
         stages = last_values(accepted(verdicts), "contact_id", "move_id", "stage")
         draft.write_all(
             {
-                LEADS.name: update_rows(leads, stages, "contact_id", clock),
+                LEADS.name: update_rows(leads, stages, salted(leads, "contact_id"), clock),
                 QUARANTINE: refused(verdicts).distinct(),
             }
         )

@@ -18,7 +18,7 @@ from kithbook.sources.tables import Source, read_table, read_tables
 from kithbook.writes.layout import clustered
 from kithbook.writes.loading import Load, run_load
 from kithbook.writes.rows import default_where_null, last_values, update_rows
-from kithbook.writes.verdicts import QUARANTINE, accepted, judge, judge_batches, refused
+from kithbook.writes.verdicts import QUARANTINE, accepted, feed_key, judge, refused, whole_batches
 
 
 def judge_order_imports(lines: DataFrame, customers: DataFrame, contacts: DataFrame) -> DataFrame:
@@ -29,7 +29,8 @@ def judge_order_imports(lines: DataFrame, customers: DataFrame, contacts: DataFr
         "not_a_customer": F.col("email").isNotNull() & F.col("customer_id").isNull(),
         "bad_amount": amount_fault(F.col("amount")).isNotNull(),
     }
-    return judge_batches(lookup(lines, buyers, "email", "left"), faults)
+    resolved = lookup(lines, buyers, feed_key(lines, "email"), "left")
+    return whole_batches(judge(resolved, faults), lines)
 
 
 def _as_orders(lines: DataFrame, clock: datetime) -> DataFrame:

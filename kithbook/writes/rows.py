@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithbook.functions.times import DEFAULT_CLOCK, instant, utc_date
-from kithbook.operators.joins import lookup, union_all
+from kithbook.operators.joins import JoinKey, lookup, union_all
 from kithbook.operators.running import running_count, with_running
 from kithbook.quality.rules import violations
 from kithbook.schema import DATE, Field, Table, children_of
@@ -110,7 +110,7 @@ def stamp_updated_at(rows: DataFrame, matched: Column, clock: datetime) -> DataF
     return rows.withColumn("updated_at", stamp)
 
 
-def update_rows(rows: DataFrame, changes: DataFrame, on: str, clock: datetime) -> DataFrame:
+def update_rows(rows: DataFrame, changes: DataFrame, on: JoinKey, clock: datetime) -> DataFrame:
     """Apply ``changes``, at most one per key, and stamp the rows that they match.
 
     Each column ``new_x`` of a change replaces the row's ``x``, even with null.

@@ -7,7 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithbook.operators.joins import flag_matches
+from kithbook.operators.joins import JoinKey, flag_matches
+from kithbook.operators.skew import salted
 
 QUARANTINE = "quarantine"
 
@@ -18,17 +19,22 @@ def judge(rows: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
     return rows.withColumn("reasons", F.nullif(names, F.lit("")))
 
 
-def refuse_batches(judged: DataFrame, batches: DataFrame, reason: str) -> DataFrame:
+def refuse_batches(judged: DataFrame, batches: DataFrame, reason: str, on: JoinKey) -> DataFrame:
     """Refuse all lines of the listed batches. A line with faults of its own keeps those."""
-    marked = flag_matches(judged, batches.select("batch_id").distinct(), "_listed")
+    marked = flag_matches(judged, batches.select("batch_id").distinct(), on, "_listed")
     reasons = F.coalesce("reasons", F.when(F.col("_listed"), reason))
     return marked.withColumn("reasons", reasons).drop("_listed")
 
 
-def judge_batches(lines: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
-    """Judge import lines so that one faulty line refuses its batch. Redelivered lines merge."""
-    judged = judge(lines, faults)
-    return refuse_batches(judged, refused(judged), "batch_refused").dropDuplicates(["line_id"])
+def whole_batches(judged: DataFrame, feed: DataFrame) -> DataFrame:
+    """Let one refused line of the feed refuse its whole batch, and merge redelivered lines."""
+    verdicts = refuse_batches(judged, refused(judged), "batch_refused", feed_key(feed, "batch_id"))
+    return verdicts.dropDuplicates(["line_id"])
+
+
+def feed_key(feed: DataFrame, column: str) -> JoinKey:
+    """A column of a feed as a join key, whose hot values are spread by sequence number."""
+    return salted(feed, column, spread_by=feed.columns[0])
 
 
 def accepted(judged: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import pytest
 
 from kithbook.session import build_session
 from tests.awkward_tables import write_awkward_tables
-from tests.support import write_tables
+from tests.support import AS_IF_LARGE, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -41,6 +41,20 @@ def empty(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def any_tables(request, spark):
+    """Each input in turn. The awkward one runs as if large, and in a far-off time zone."""
+    hostile = {**AS_IF_LARGE, "spark.sql.session.timeZone": "Pacific/Auckland"}
+    with settings(spark, hostile if request.param == "awkward" else {}):
+        yield request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def as_if_large(spark):
+    with settings(spark, AS_IF_LARGE):
+        yield
+
+
 @pytest.fixture
 def tables(tmp_path_factory):
     """Write the given rows to a new input folder, in which all other tables are empty."""

@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from kithbook.schema import ALL_TABLES, INSTANT, MONEY
@@ -18,7 +19,7 @@ TABLES = {table.name: table for table in ALL_TABLES}
 
 # Makes a few hundred rows take the paths that billions would: sliced windows and shuffled joins.
 AS_IF_LARGE = {
-    "spark.kithbook.minRowsPerSlice": "5",
+    "spark.kithbook.minRowsToSplit": "5",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 
@@ -109,6 +110,24 @@ def assert_matches_sql(frame, statement, folder):
         assert all(map(_same, got, wanted)), f"{got} != {wanted}"
 
 
+def each_query(pairs):
+    """Run a test once for each query and its SQL statement."""
+    return pytest.mark.parametrize(
+        ("query", "statement"), pairs, ids=[query.__name__ for query, _ in pairs]
+    )
+
+
+def file_contents(folder):
+    """Every file under a folder with its bytes, to show that nothing there has changed."""
+    return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def executed_plan(frame):
+    """The physical plan as adaptive execution left it."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 @contextmanager
 def settings(spark, changes):
     before = {key: spark.conf.get(key, None) for key in changes}

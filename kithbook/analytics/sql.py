@@ -11,7 +11,9 @@ from kithbook.functions.sql import (
 )
 from kithbook.writes.sql import SOUND_CONTACT_LINES, UPDATED_ORDERS
 
-_PURCHASES = "(SELECT o.*, contact_id FROM customer_orders o JOIN customers k ON k.id = customer_id)"
+_PURCHASES = """
+(SELECT o.*, contact_id FROM customer_orders o JOIN customers k ON k.id = customer_id)
+"""
 
 _STATUS_TOTALS = f"""
 {total_where("status = 'Paid'")} AS paid_total,

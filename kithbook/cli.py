@@ -32,15 +32,22 @@ _READERS = {
 
 def find_commands() -> dict[str, Callable[..., DataFrame]]:
     """The public functions that need only a session and a source, and return a DataFrame."""
-    commands = {}
-    for entry in pkgutil.walk_packages(kithbook.__path__, "kithbook."):
-        for name, function in inspect.getmembers(import_module(entry.name), inspect.isfunction):
-            signature = inspect.signature(function)
-            needed = [p.name for p in signature.parameters.values() if p.default is p.empty]
-            is_own = function.__module__ == entry.name and not name.startswith("_")
-            if is_own and needed == ["spark", "source"] and signature.return_annotation == "DataFrame":
-                commands[name] = function
-    return commands
+    return {
+        name: function
+        for module in pkgutil.walk_packages(kithbook.__path__, "kithbook.")
+        for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction)
+        if function.__module__ == module.name and _is_command(function)
+    }
+
+
+def _is_command(function: Callable) -> bool:
+    signature = inspect.signature(function)
+    needed = [name for name, each in signature.parameters.items() if each.default is each.empty]
+    return (
+        not function.__name__.startswith("_")
+        and needed == ["spark", "source"]
+        and signature.return_annotation == "DataFrame"
+    )
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -60,7 +67,7 @@ def _parser() -> argparse.ArgumentParser:
         "--set", action="append", default=[], metavar="NAME=VALUE", help="any other parameter"
     )
     parser.add_argument("--files-per-batch", type=int, help="bound the micro-batches of a stream")
-    parser.add_argument("--interval", help="keep a stream running at this interval, like '1 minute'")
+    parser.add_argument("--interval", help="keep a stream running, every '1 minute' for example")
     parser.add_argument("--save", metavar="FOLDER", help="write the result there, as Parquet")
     parser.add_argument("--rows", type=int, default=20, help="how many rows to show otherwise")
     return parser
@@ -73,6 +80,8 @@ def _parameters(command: Callable[..., DataFrame], options: argparse.Namespace)
     unknown = [name for name in texts if types.get(name) not in _READERS]
     if unknown:
         raise ValueError(f"it has no parameter {', '.join(unknown)}")
+    if {"clock", "output"} <= set(types) and "clock" not in texts:
+        raise ValueError("what it writes depends on the time, so it needs --clock")
     parameters = {name: _READERS[types[name]](text) for name, text in texts.items()}
     pace = Pace(options.files_per_batch, options.interval)
     if pace != CATCH_UP:

@@ -124,7 +124,8 @@ FROM leads GROUP BY contact_id HAVING count(*) FILTER (stage = 'Won') = 0
 """
 
 DERIVED_TABLE = f"""
-SELECT customer_id, pending_total FROM ({SUM_FILTERED}) WHERE pending_total > coalesce(paid_total, 0)
+SELECT customer_id, pending_total FROM ({SUM_FILTERED})
+WHERE pending_total > coalesce(paid_total, 0)
 """
 
 SUBQUERY_SCALAR = """
@@ -134,7 +135,9 @@ WHERE amount::DECIMAL(38, 2) * (SELECT count(*) FROM customer_orders)
 GROUP BY status
 """
 
-_HABITS = "habits AS (SELECT customer_id, count(*) AS order_count FROM customer_orders GROUP BY ALL)"
+_HABITS = """
+habits AS (SELECT customer_id, count(*) AS order_count FROM customer_orders GROUP BY ALL)
+"""
 
 CTE_SINGLE = f"""
 WITH {_HABITS} SELECT order_count, count(*) AS customer_count FROM habits GROUP BY order_count

@@ -1,9 +1,10 @@
-"""The duplicates found by each job, stated in DuckDB SQL. The tests hold the Spark code to these."""
+"""What each job finds, stated in DuckDB SQL. The tests hold the Spark code to these."""
 
 from kithbook.functions.sql import folded
 
 SURPLUS_INTERACTIONS = """
-SELECT id, contact_id, min(id) OVER (PARTITION BY contact_id, channel, notes, received_at) AS kept_id
+SELECT id, contact_id,
+    min(id) OVER (PARTITION BY contact_id, channel, notes, received_at) AS kept_id
 FROM interactions QUALIFY id > kept_id
 """
 

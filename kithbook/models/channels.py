@@ -47,7 +47,8 @@ def missing_channel_model(
 
         predicted = _predict(model, noted.where(split != "train"))
         columns = ["id", split.alias("split"), "channel", "predicted_channel"]
-        draft.write_json("quality", _accuracy(draft.write("predictions", predicted.select(columns))))
+        predictions = draft.write("predictions", predicted.select(columns))
+        draft.write_json("quality", _accuracy(predictions))
 
     folder = run_step(
         spark, "missing_channel_model", source, output, [INTERACTIONS], build, test_from=test_from
@@ -61,7 +62,9 @@ def suggest_channels(rows: DataFrame, model_folder: str) -> DataFrame:
 
 
 def _with_features(rows: DataFrame) -> DataFrame:
-    hashing = HashingTF(numFeatures=WORD_BUCKETS, binary=True, inputCol="words", outputCol="features")
+    hashing = HashingTF(
+        numFeatures=WORD_BUCKETS, binary=True, inputCol="words", outputCol="features"
+    )
     return hashing.transform(rows.withColumn("words", words(F.coalesce("notes", F.lit("")))))
 
 

@@ -34,13 +34,13 @@ def customer_churn_model(
     def build(draft: Draft) -> None:
         customers = draft.materialize(_behaviour(spark, source, clock))
         features = _features()
-        fold = F.pmod(F.xxhash64("customer_id"), F.lit(FOLDS))
+        fold = F.pmod(F.hash("customer_id"), F.lit(FOLDS))
 
         def fit_without(held_out: int) -> LinearModel:
             return fit_linear(customers.where(fold != held_out), "binomial", churned, features)
 
         models = side_by_side(spark, [partial(fit_without, number) for number in range(FOLDS)])
-        probability = F.get(F.array(*(model.predict(features) for model in models)), fold.cast("int"))
+        probability = F.get(F.array(*(model.predict(features) for model in models)), fold)
         scores = draft.write(
             "scores",
             customers.select("customer_id", churned, probability.alias("churn_probability")),

@@ -63,7 +63,8 @@ def fit_linear(
     scarcest = min(facts.positives, facts.zeros) if family == "binomial" else facts.positives
     if scarcest < MIN_EXAMPLES or not informative:
         rate = facts.rate or 0.5
-        return LinearModel(family, math.log(rate / (1 - rate) if family == "binomial" else rate), {})
+        intercept = math.log(rate / (1 - rate) if family == "binomial" else rate)
+        return LinearModel(family, intercept, {})
     learner = GeneralizedLinearRegression(
         family=family,
         weightCol="weight",
@@ -71,6 +72,7 @@ def fit_linear(
         maxIter=15,
         tol=1e-3,
     )
-    fit = learner.fit(VectorAssembler(inputCols=informative, outputCol="features").transform(examples))
+    assembler = VectorAssembler(inputCols=informative, outputCol="features")
+    fit = learner.fit(assembler.transform(examples))
     weights = dict(zip(informative, fit.coefficients.toArray().round(WEIGHT_DECIMALS).tolist()))
     return LinearModel(family, round(fit.intercept, WEIGHT_DECIMALS), weights)

@@ -36,7 +36,7 @@ KEYWORDS_PER_TOPIC = 3
 # Keywords that give a discovered topic a broad name. They have no part in finding the topics.
 THEMES = {
     "pricing": ("price", "pricing", "cost", "charge", "quote", "discount", "budget", "offers"),
-    "billing": ("bill", "billed", "invoice", "pay", "paid", "payment", "receipt", "refund", "money"),
+    "billing": ("bill", "billed", "invoice", "pay", "paid", "receipt", "refund", "money"),
     "faults": ("error", "fault", "fails", "broken", "slow", "lost", "cannot", "fix"),
     "scheduling": ("date", "deadline", "schedule", "booked", "start", "kick"),
     "agreements": ("signed", "terms", "clause", "renewal", "cancel"),

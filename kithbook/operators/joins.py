@@ -44,7 +44,8 @@ def _image(key: str, data_type: T.DataType) -> Column:
 def _salted_lookup(rows: DataFrame, entries: DataFrame, key: SaltedKey, how: str) -> DataFrame:
     if not key.hot_values:
         return lookup(rows, entries, key.name, how)
-    pieces = F.when(F.col(key.name).isin(*key.hot_values), max_pieces(rows.sparkSession)).otherwise(1)
+    is_hot = F.col(key.name).isin(*key.hot_values)
+    pieces = F.when(is_hot, max_pieces(rows.sparkSession)).otherwise(1)
     spread = rows.withColumn("_salt", F.pmod(F.hash(key.spread_by), pieces))
     copied = entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return lookup(spread, copied, [key.name, "_salt"], how).drop("_salt")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -25,7 +26,9 @@ class Rule:
 
 def one_of(name: str, column: str, values: Sequence[str]) -> Rule:
     """The rule that a column holds one of the listed values."""
-    return Rule(name, f"{column} IN ({', '.join(map(repr, values))})", column)
+    escaped = (re.sub(r"['\\]", r"\\\g<0>", value) for value in values)
+    listed = ", ".join(f"'{value}'" for value in escaped)
+    return Rule(name, f"{column} IN ({listed})", column)
 
 
 CHANNEL_RULES = (

@@ -33,8 +33,8 @@ class Draft:
 
     def __init__(self, spark: SparkSession, parent: str):
         self._spark = spark
-        self._root = f"{parent}/_draft-{uuid.uuid4().hex}"
-        self.path = f"{self._root}/output"
+        self._scratch = fresh_folder(spark, "intermediate")
+        self.path = f"{parent}/_draft-{uuid.uuid4().hex}"
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Add a table to the output and return a scan of it."""
@@ -49,12 +49,13 @@ class Draft:
         storage.write_text(self._spark, f"{self.path}/{name}.json", json.dumps(value, indent=2))
 
     def materialize(self, rows: DataFrame) -> DataFrame:
-        """Store rows that the step reads more than once. They are not published."""
-        return write_and_read(self._spark, rows, f"{self._root}/intermediate-{uuid.uuid4().hex}")
+        """Store rows that the step reads more than once in the shared folder, until it ends."""
+        return write_and_read(self._spark, rows, f"{self._scratch}/{uuid.uuid4().hex}")
 
     def discard(self) -> None:
-        """Remove what is left of the draft."""
-        storage.remove(self._spark, self._root)
+        """Remove the intermediate tables, and the draft itself unless it was published."""
+        for own_folder in (self._scratch, self.path):
+            storage.remove(self._spark, own_folder)
 
 
 def publish(

@@ -22,7 +22,8 @@ from kithbook.writes.verdicts import QUARANTINE, accepted, feed_key, judge, refu
 
 def judge_lead_imports(lines: DataFrame, contacts: DataFrame) -> DataFrame:
     """Resolve each email to its ``contact_id``, and refuse the batches with an invalid line."""
-    resolved = lookup(lines, contact_details(contacts).drop("name"), feed_key(lines, "email"), "left")
+    people = contact_details(contacts).select("email", "contact_id")
+    resolved = lookup(lines, people, feed_key(lines, "email"), "left")
     unknown = F.col("email").isNotNull() & F.col("contact_id").isNull()
     faults = {**declared_faults(LEAD_IMPORTS), "unknown_email": unknown}
     return whole_batches(judge(resolved, faults), lines)

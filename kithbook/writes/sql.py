@@ -101,7 +101,9 @@ FROM ({JUDGED_MESSAGES}) WHERE outcome = 'accepted'
 """
 
 _SOUND_LEAD_LINES = _whole_batches(
-    "SELECT DISTINCT line.*, id AS contact_id FROM lead_imports line LEFT JOIN contacts USING (email)",
+    """
+    SELECT DISTINCT line.*, id AS contact_id FROM lead_imports line LEFT JOIN contacts USING (email)
+    """,
     f"contact_id IS NOT NULL AND lead_score IN {LEAD_SCORES} AND coalesce(stage IN {STAGES}, true)",
 )
 

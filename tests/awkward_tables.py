@@ -22,7 +22,8 @@ AMOUNTS = ["0.00", "0.01", "-5.00", "99.99", "100.00", "100.01", "199.99", "200.
 TYPED_AMOUNTS = ["12", " 12.50 ", "+7.005", "-0.004", "0019.995", "99999999.994", "1." + "4" * 50]
 BAD_AMOUNTS = [None, "", "1,250.00", "NaN", "1e3", ".5", "5.", "12\n", "\t12", "١٢", "-0.005"]
 BAD_AMOUNTS += ["99999999.995", "9" * 45, "-250000000"]
-TIMES = ["2024-11-17T15:48:38.491Z", "2024-11-18T03:57:56+05:30", "2024-02-29T23:59:59.999999-08:00"]
+TIMES = ["2024-11-17T15:48:38.491Z", "2024-11-18T03:57:56+05:30"]
+TIMES += ["2024-02-29T23:59:59.999999-08:00"]
 BAD_TIMES = ["2023-02-29T10:00:00Z", "2024-11-17T24:00:00Z", "2024-11-17 15:48:38Z", "2024-11-17"]
 BAD_TIMES += ["2024-11-17T15:48:38", "2024-11-17T15:48:38.1234567Z", TIMES[0] + "\n", "now", "", 5]
 BAD_PAYLOADS = [None, "", "null", "[]", '[{"channel": "Email"}]', '"{}"', '{"channel": "Em']
@@ -50,9 +51,9 @@ class _Maker:
     def mostly(self, usual, unusual, rate=0.1):
         return self.pick(unusual if self.random.random() < rate else usual)
 
-    def pointer(self, ids, nullable=False):
+    def pointer(self, ids, nullable=False, step=2):
         dangling = [ids[-1] + 1, ids[-1] + 3, 2**63 - 1] + [None] * nullable
-        return ids[3] if self.random.random() < 1 / 3 else self.mostly(ids[::2], dangling)
+        return ids[3] if self.random.random() < 1 / 3 else self.mostly(ids[::step], dangling)
 
     def time(self):
         if self.random.random() < 0.06:
@@ -115,7 +116,7 @@ class _Maker:
             "leads": [
                 {
                     "id": number,
-                    "contact_id": self.mostly([self.pointer(self.contact_ids)], self.contact_ids, 0.3),
+                    "contact_id": self.pointer(self.contact_ids, step=1),
                     "lead_score": self.category(LEAD_SCORES),
                     "stage": self.category(STAGES),
                     "source": self.pick(SOURCES),

@@ -30,6 +30,7 @@ def test_a_report_sees_what_an_earlier_job_wrote(spark, tables, output, tmp_path
     [
         ["horoscope", "--input", "x"],
         ["hot_leads"],
+        ["upsert_contacts", "--input", "x", "--output", "y"],
         ["hot_leads", "--input", "x", "--output", "y"],
         ["hot_leads", "--input", "x", "--interval", "1 minute"],
         ["customer_tiers", "--input", "x", "--set", "gold=lots"],

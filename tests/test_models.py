@@ -12,7 +12,7 @@ from kithbook.models.recommendations import service_recommendations
 from kithbook.models.segments import customer_segments
 from kithbook.models.spend import CUT, customer_spend_forecast, forecast_spend
 from kithbook.models.topics import interaction_note_topics
-from kithbook.schema import CHANNELS, INTERACTIONS, LEADS, ORDERS, STORED_TABLES
+from kithbook.schema import CHANNELS, LEADS, ORDERS, STORED_TABLES
 from kithbook.sources.publishing import read_json, read_output
 from kithbook.sources.tables import read_table
 from tests.support import assert_matches_sql, at, bag_of, rows_of

@@ -91,7 +91,8 @@ def test_a_salted_lookup_gives_the_rows_of_a_plain_join(spark, how):
     pick = random.Random(2).choice
     keys = [(n, pick(["hot", "hot and missing", None, str(n % 90)])) for n in range(600)]
     rows = spark.createDataFrame(keys, "id bigint, key string")
-    entries = spark.createDataFrame([(k, len(k)) for k in ["hot", *map(str, range(50))]], "key string, n int")
+    known = ["hot", *map(str, range(50))]
+    entries = spark.createDataFrame(list(enumerate(known)), "n int, key string")
     key = salted(rows, "key")
     assert {"hot", "hot and missing"} <= set(key.hot_values)
     plain = rows.join(entries, "key", how)
@@ -133,7 +134,8 @@ def test_components_match_merging_sets(spark, edges_per_task):
     expected = []
     for edge in edges:
         touched = [nodes for nodes in expected if not nodes.isdisjoint(edge)]
-        expected = [nodes for nodes in expected if nodes not in touched] + [set(edge).union(*touched)]
+        expected = [nodes for nodes in expected if nodes not in touched]
+        expected.append(set(edge).union(*touched))
 
     frame = spark.createDataFrame(edges, "a bigint, b bigint")
     found = defaultdict(list)

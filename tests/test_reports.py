@@ -114,7 +114,7 @@ def test_tier_limits_are_inclusive_and_adjustable(spark, tables):
     source = tables(customer_orders=[{"customer_id": n, "amount": a} for n, a in enumerate(totals)])
 
     def tiers(**limits):
-        return [tier for (tier,) in rows_of(customers.customer_tiers(spark, source, **limits), "tier")]
+        return [row.tier for row in customers.customer_tiers(spark, source, **limits).collect()]
 
     assert tiers() == ["Gold", "Silver", "Silver", "Bronze"]
     assert tiers(gold=Decimal(200), silver=Decimal(1)) == ["Gold", "Gold", "Gold", "Silver"]

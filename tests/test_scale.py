@@ -78,7 +78,7 @@ def test_the_rows_of_one_key_spread_over_the_tasks(spark, one_busy_person, as_if
 
 def test_adaptive_execution_splits_a_lookup_even_between_aggregations(spark, as_if_large):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5000)
-    rows = spark.range(0, 120_000, numPartitions=8).select(F.xxhash64("id").alias("n"), key.alias("key"))
+    rows = spark.range(0, 120_000, numPartitions=8).withColumns({"key": key, "n": F.hash("id")})
     sensitive = {
         "spark.sql.shuffle.partitions": "32",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",

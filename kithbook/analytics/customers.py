@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithbook.functions.times import utc_month
-from kithbook.operators.running import running_total, with_running
+from kithbook.operators.running import running_count, running_total, with_running
+from kithbook.reports.summaries import orders_by_customer
 from kithbook.schema import CUSTOMERS, MONEY_TOTAL, ORDERS
 from kithbook.sources.tables import Source, read_table, read_tables
 from kithbook.sources.workspace import materialize
@@ -47,6 +48,31 @@ def _month_number(date: str) -> Column:
     return 12 * F.year(date) + F.month(date)
 
 
+def revenue_concentration(spark: SparkSession, source: Source) -> DataFrame:
+    """Paying customers ranked from the largest down, with the share of all paid money so far.
+
+    Class A is the fewest customers that bring 80% of it, and B those that take it to 95%.
+    """
+    payers = materialize(
+        orders_by_customer(read_table(spark, source, ORDERS))
+        .where(F.col("paid_total") > 0)
+        .select("customer_id", "paid_total")
+    )
+    paid = F.col("paid_total")
+    ranked = with_running(
+        payers, [], [-paid, "customer_id"], rank=running_count(), so_far=running_total(paid)
+    )
+    total = payers.agg(F.sum(paid)).scalar()
+    ahead = 100 * (F.col("so_far") - paid)
+    return ranked.select(
+        "customer_id",
+        paid,
+        "rank",
+        (F.col("so_far").cast("double") / total).alias("share_so_far"),
+        F.when(ahead < 80 * total, "A").when(ahead < 95 * total, "B").otherwise("C").alias("class"),
+    )
+
+
 def customer_rfm_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Score each paying customer from 1 to 5 on recency, frequency and money.
 

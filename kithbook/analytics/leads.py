@@ -1,12 +1,21 @@
-"""Where good leads come from, and how quickly leads are answered."""
+"""Where good leads come from, and how quickly leads are answered and closed."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kithbook.functions.text import folded
-from kithbook.functions.times import MICROS_PER_SECOND, floor_divide, micros_between
+from kithbook.functions.times import (
+    DEFAULT_CLOCK,
+    MICROS_PER_SECOND,
+    floor_divide,
+    instant,
+    micros_between,
+    utc_date,
+)
 from kithbook.operators.asof import with_nearest_event
 from kithbook.operators.joins import lookup
 from kithbook.operators.skew import salted
@@ -69,3 +78,45 @@ def lead_first_response(spark: SparkSession, source: Source) -> DataFrame:
         "event.channel",
         floor_divide(wait, MICROS_PER_SECOND).alias("wait_seconds"),
     )
+
+
+def lead_closing_curve(
+    spark: SparkSession, source: Source, clock: datetime = DEFAULT_CLOCK
+) -> DataFrame:
+    """For each score, the shares of leads that are won and lost within so many days.
+
+    Averaging only closed leads would make closing look quick, since slow leads are still open. So
+    this is the Aalen-Johansen estimate, in which an open lead counts for as long as it has been
+    watched. A closed lead is taken to have closed at its last update.
+    """
+    stage = F.col("stage")
+    end = F.when(stage.isin("Won", "Lost"), F.col("updated_at")).otherwise(instant(clock))
+    by_age = (
+        read_table(spark, source, LEADS)
+        .withColumn("age_days", F.datediff(utc_date(end), utc_date("created_at")))
+        .where(F.col("age_days") >= 0)
+        .groupBy("lead_score", "age_days")
+        .agg(
+            F.count("*").alias("leaving"),
+            F.count_if(stage == "Won").alias("won_count"),
+            F.count_if(stage == "Lost").alias("lost_count"),
+        )
+    )
+    # These windows hold one row per day, however many leads there are.
+    so_far = Window.partitionBy("lead_score").orderBy("age_days")
+    earlier = so_far.rowsBetween(Window.unboundedPreceding, -1)
+    watched = F.sum("leaving").over(Window.partitionBy("lead_score").orderBy(F.desc("age_days")))
+    won, lost = (F.col(count) / F.col("watched_count") for count in ("won_count", "lost_count"))
+    return (
+        by_age.withColumn("watched_count", watched)
+        .withColumn("still_open", F.coalesce(F.product(1 - won - lost).over(earlier), F.lit(1.0)))
+        .select(
+            "lead_score",
+            "age_days",
+            "watched_count",
+            "won_count",
+            "lost_count",
+            F.sum(F.col("still_open") * won).over(so_far).alias("won_share"),
+            F.sum(F.col("still_open") * lost).over(so_far).alias("lost_share"),
+        )
+    )

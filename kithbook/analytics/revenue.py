@@ -1,27 +1,17 @@
-"""Money over time: by month, by age, by customer, and by the touch that led to it."""
+"""Money over time: by month, by age, by customer, and by what made it rise or fall."""
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kithbook.functions.money import or_zero, tier, total_where, total_with_status
-from kithbook.functions.times import (
-    DEFAULT_CLOCK,
-    days_before,
-    in_micros,
-    micros_between,
-    utc_month,
-)
-from kithbook.operators.asof import with_nearest_event
-from kithbook.operators.joins import lookup
+from kithbook.functions.times import DEFAULT_CLOCK, days_before, instant, utc_date, utc_month
 from kithbook.operators.running import running_count, running_total, with_running
-from kithbook.operators.skew import salted
-from kithbook.reports.summaries import customer_contacts
-from kithbook.schema import CUSTOMERS, INTERACTIONS, MONEY_TOTAL, ORDERS
-from kithbook.sources.tables import Source, read_table, read_tables
+from kithbook.schema import MONEY_TOTAL, ORDERS
+from kithbook.sources.tables import Source, read_table
 
 STATUS_TOTALS = {"paid_total": "Paid", "pending_total": "Pending", "refunded_total": "Refunded"}
 
@@ -110,27 +100,42 @@ def customer_statement(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def order_last_touch(
-    spark: SparkSession, source: Source, look_back: timedelta = timedelta(hours=720)
+def revenue_bridge(
+    spark: SparkSession, source: Source, clock: datetime = DEFAULT_CLOCK
 ) -> DataFrame:
-    """Credit each order to the buyer's last interaction within ``look_back`` before it, if any."""
-    customers, orders, interactions = read_tables(spark, source, CUSTOMERS, ORDERS, INTERACTIONS)
-    purchases = orders.select("id", "customer_id", "amount", "created_at")
-    credited = with_nearest_event(
-        lookup(purchases, customer_contacts(customers), salted(orders, "customer_id"), "left"),
-        interactions.drop("notes"),
-        on="contact_id",
-        row_time="created_at",
-        event_time="received_at",
-        direction="before",
+    """Why each finished UTC quarter's paid total differs from the one before.
+
+    The difference is split by customer: ``new`` ones, ``returning`` ones that had skipped a
+    quarter, ``grown`` and ``shrunk`` ones that paid in both, and ``lapsed`` ones that stopped.
+    """
+    paid = (
+        read_table(spark, source, ORDERS)
+        .where(F.col("status") == "Paid")
+        .groupBy("customer_id", F.trunc(utc_date("created_at"), "quarter").alias("quarter"))
+        .agg(F.sum("amount").alias("paid"))
+        .dropna(subset="quarter")
     )
-    is_recent = micros_between("event.received_at", "created_at") <= in_micros(look_back)
-    touch = F.when(is_recent, F.col("event"))
-    return credited.select(
-        F.col("id").alias("order_id"),
-        "customer_id",
-        "amount",
-        touch["id"].alias("interaction_id"),
-        touch["channel"].alias("channel"),
-        touch["received_at"].alias("touched_at"),
+    # A customer has at most one row per quarter here, however many orders it has.
+    in_order = Window.partitionBy("customer_id").orderBy("quarter")
+    earlier, later = F.lag("quarter").over(in_order), F.lead("quarter").over(in_order)
+    before = F.when(earlier == F.add_months("quarter", -3), F.lag("paid").over(in_order))
+    cause = (
+        F.when(earlier.isNull(), "new")
+        .when(before.isNull(), "returning")
+        .when(F.col("paid") >= before, "grown")
+        .otherwise("shrunk")
+    )
+
+    def movement(quarter: Column, cause: Column, change: Column) -> Column:
+        return F.struct(quarter.alias("quarter"), cause.alias("cause"), change.alias("change"))
+
+    following = F.add_months("quarter", 3)
+    own = movement(F.col("quarter"), cause, F.col("paid") - or_zero(before))
+    lapse = movement(following, F.lit("lapsed"), -F.col("paid"))
+    return (
+        paid.select(F.array(own, F.when(~later.eqNullSafe(following), lapse)).alias("movements"))
+        .select(F.inline("movements"))
+        .where(following <= utc_date(instant(clock)))
+        .groupBy("quarter", "cause")
+        .agg(F.count("*").alias("customer_count"), or_zero(F.sum("change")).alias("paid_change"))
     )

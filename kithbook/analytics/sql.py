@@ -1,9 +1,11 @@
 """The rows of each exact analysis, stated in DuckDB SQL. The tests hold the Spark code to these."""
 
 from kithbook.functions.sql import (
+    CHANNELS,
     CLOCK_DATE,
     STAGES,
     folded,
+    mean_to_the_cent,
     tier,
     total_where,
     utc_date,
@@ -223,3 +225,82 @@ SELECT customer_id, {_STATUS_TOTALS},
 FROM ({UPDATED_ORDERS}) JOIN (SELECT id, status AS old_status FROM customer_orders) USING (id)
 GROUP BY customer_id
 """
+
+ORDER_CHANNEL_CREDIT = f"""
+WITH counted AS (
+    SELECT o.id AS order_id, amount, channel, count(*) AS touch_count,
+        sum(count(*)) OVER (PARTITION BY o.id) AS all_touches,
+        sum(count(*)) OVER (PARTITION BY o.id ORDER BY list_position(list_value{CHANNELS}, channel))
+            AS up_to
+    FROM {_PURCHASES} o JOIN interactions i USING (contact_id)
+    WHERE channel IN {CHANNELS}
+        AND epoch_us(created_at) - epoch_us(received_at) BETWEEN 0 AND 720 * 3600000000
+    GROUP BY o.id, amount, channel
+)
+SELECT order_id, channel, touch_count,
+    ({mean_to_the_cent("amount * up_to", "all_touches")}
+        - {mean_to_the_cent("amount * (up_to - touch_count)", "all_touches")})::DECIMAL(10, 2)
+        AS credited_amount
+FROM counted
+"""
+
+REVENUE_BRIDGE = f"""
+WITH paid AS (
+    SELECT customer_id, date_trunc('quarter', {utc_date("created_at")})::DATE AS quarter,
+        sum(amount) AS now, quarter = min(quarter) OVER (PARTITION BY customer_id) AS is_first
+    FROM customer_orders WHERE status = 'Paid' AND created_at IS NOT NULL
+    GROUP BY customer_id, quarter
+), carried AS (
+    SELECT customer_id, (quarter + INTERVAL 3 MONTH)::DATE AS quarter, now AS earlier FROM paid
+)
+SELECT quarter,
+    CASE
+        WHEN is_first THEN 'new'
+        WHEN earlier IS NULL THEN 'returning'
+        WHEN now IS NULL THEN 'lapsed'
+        ELSE if(now < earlier, 'shrunk', 'grown')
+    END AS cause,
+    count(*) AS customer_count,
+    sum(coalesce(now, 0) - coalesce(earlier, 0))::DECIMAL(20, 2) AS paid_change
+FROM paid FULL JOIN carried USING (customer_id, quarter)
+WHERE quarter < {CLOCK_DATE} GROUP BY ALL
+"""
+
+REVENUE_CONCENTRATION = f"""
+SELECT customer_id, paid_total, rank, so_far / total AS share_so_far,
+    CASE
+        WHEN so_far - paid_total < 0.8 * total THEN 'A'
+        WHEN so_far - paid_total < 0.95 * total THEN 'B'
+        ELSE 'C'
+    END AS class
+FROM (
+    SELECT *, row_number() OVER ranking AS rank, sum(paid_total) OVER ranking AS so_far,
+        sum(paid_total) OVER () AS total
+    FROM (SELECT customer_id, {_STATUS_TOTALS} FROM customer_orders GROUP BY customer_id)
+    WHERE paid_total > 0 WINDOW ranking AS (ORDER BY paid_total DESC, customer_id)
+)
+"""
+
+LEAD_CLOSING_CURVE = f"""
+WITH aged AS (
+    SELECT lead_score, stage,
+        (if(stage IN ('Won', 'Lost'), {utc_date("updated_at")}, {CLOCK_DATE})
+            - {utc_date("created_at")})::INTEGER AS age_days
+    FROM leads WHERE age_days >= 0
+), days AS (
+    SELECT lead_score, age_days,
+        (SELECT count(*) FROM aged other
+         WHERE other.lead_score = aged.lead_score AND other.age_days >= aged.age_days)
+            AS watched_count,
+        count(*) FILTER (stage = 'Won') AS won_count, count(*) FILTER (stage = 'Lost') AS lost_count
+    FROM aged GROUP BY lead_score, age_days
+), weighted AS (
+    SELECT *, coalesce(product(1 - (won_count + lost_count) / watched_count) OVER (
+        PARTITION BY lead_score ORDER BY age_days ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    ), 1) / watched_count AS weight
+    FROM days
+)
+SELECT * EXCLUDE (weight), sum(weight * won_count) OVER so_far AS won_share,
+    sum(weight * lost_count) OVER so_far AS lost_share
+FROM weighted WINDOW so_far AS (PARTITION BY lead_score ORDER BY age_days)
+"""

@@ -1,8 +1,8 @@
-"""Joins along one-to-many keys, where one parent may own a large share of the children."""
+"""Combining tables, above all along keys where one parent may own a large share of the rows."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -74,3 +74,11 @@ def _parent_ids(children: DataFrame, foreign_key: str) -> DataFrame:
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
+
+
+def row_counts(tables: Mapping[str, DataFrame], label: str = "table_name") -> DataFrame:
+    """One row per table, also an empty one, with its name and its ``row_count``."""
+    return union_all(
+        rows.select(F.lit(name).alias(label), F.count("*").alias("row_count"))
+        for name, rows in tables.items()
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithbook.functions.times import DEFAULT_CLOCK
-from kithbook.operators.joins import union_all
+from kithbook.operators.joins import row_counts
 from kithbook.plans.plan import Plan, run_plan
 from kithbook.reports import activity, customers, leads, orders, overview
 from kithbook.schema import CONTACTS, CUSTOMERS, INTERACTIONS, LEADS, ORDERS, STORED_TABLES
@@ -138,12 +138,7 @@ def run_analysis_reports(
     if not reports:
         raise ValueError(f"{only} is not among {[report.__name__ for report in ANALYSIS.reports]}")
     outcome = run_plan(spark, replace(ANALYSIS, reports=reports), source, output, DEFAULT_CLOCK)
-    return union_all(
-        outcome.report(report).select(
-            F.lit(report.__name__).alias("report"), F.count("*").alias("row_count")
-        )
-        for report in reports
-    )
+    return row_counts({report.__name__: outcome.report(report) for report in reports}, "report")
 
 
 def run_all_in_order(

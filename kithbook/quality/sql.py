@@ -133,3 +133,15 @@ SELECT table_name, column_name,
     row_count, null_count
 FROM ({_COLUMN_COUNTS})
 """
+
+ROWS_WITHOUT_A_CONTACT = union_all(
+    f"""
+    SELECT '{table}' AS table_name, id AS row_id, {key} AS parent_id
+    FROM {table} WHERE {key} NOT IN (SELECT id FROM {parents})
+    """
+    for key, parents, *tables in [
+        ("contact_id", "contacts", "interactions", "leads", "customers"),
+        ("customer_id", "customers SEMI JOIN contacts p ON p.id = contact_id", "customer_orders"),
+    ]
+    for table in tables
+)

@@ -90,12 +90,18 @@ def output_folder(spark: SparkSession, source: Source, output: str | None) -> st
     return target
 
 
+def describe_paths(spark: SparkSession, paths: Sequence[str]) -> dict[str, int]:
+    return {storage.qualified(spark, path): storage.size_in_bytes(spark, path) for path in paths}
+
+
 def describe_inputs(spark: SparkSession, source: Source, tables: Sequence[Table]) -> dict[str, int]:
-    """The path and size of each input, by which a restart notices that they have changed."""
+    """The path and size of each input, by which a restart notices that they have changed.
+
+    A DataFrame is known by its plan instead, which is the same only within one application.
+    """
     if not folders_of(source):
         return {table.name: source[table.name].semanticHash() for table in tables}
-    paths = [storage.qualified(spark, table_path(spark, source, table)) for table in tables]
-    return {path: storage.size_in_bytes(spark, path) for path in paths}
+    return describe_paths(spark, [table_path(spark, source, table) for table in tables])
 
 
 def describe_request(inputs: object, parameters: Mapping[str, object]) -> dict:

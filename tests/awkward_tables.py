@@ -17,6 +17,7 @@ NAMES += ["Σοφία", "ΣΟΦΊΑ", "A", "B", "📷 Studio", "📸 Studio", "A
 COMPANIES = [None, "", "  ", "Acme", " ACME ", "acme\t", "Émile & Co", "émile & co", "x" * 3000]
 PHONES = [None, "", "n/a", "000-000-0000", "123456", "12-34-56"]
 NOTES = [None, "", "Rang them.", "rang them.", 'Said "no"\n\tagain 👍', "y" * 5000, "y" * 5000 + "z"]
+NOTES += [' C:\\temp\\, "a"\r\n#b\r']
 SOURCES = [None, "", " ", "Web form", "web form ", "Unknown", "Soirée"]
 AMOUNTS = ["0.00", "0.01", "-5.00", "99.99", "100.00", "100.01", "199.99", "200.00", "500.00"]
 TYPED_AMOUNTS = ["12", " 12.50 ", "+7.005", "-0.004", "0019.995", "99999999.994", "1." + "4" * 50]

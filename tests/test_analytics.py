@@ -1,10 +1,21 @@
 from collections import Counter, defaultdict
 from datetime import timedelta
+from decimal import Decimal
 from itertools import pairwise
 
 import pytest
 
-from kithbook.analytics import customers, history, leads, lifecycle, revenue, sql, stages, totals
+from kithbook.analytics import (
+    attribution,
+    customers,
+    history,
+    leads,
+    lifecycle,
+    revenue,
+    sql,
+    stages,
+    totals,
+)
 from kithbook.schema import LEADS, OPEN_STAGES, STAGE_MOVES, STAGES
 from kithbook.sources.tables import read_table
 from tests.support import (
@@ -23,6 +34,7 @@ STATED_IN_SQL = [
     (leads.lead_source_conversion, sql.LEAD_SOURCE_CONVERSION),
     (leads.leads_silent_since_creation, sql.LEADS_SILENT_SINCE_CREATION),
     (leads.lead_first_response, sql.LEAD_FIRST_RESPONSE),
+    (leads.lead_closing_curve, sql.LEAD_CLOSING_CURVE),
     (stages.stage_transitions, sql.STAGE_TRANSITIONS),
     (history.contact_timeline, sql.CONTACT_TIMELINE),
     (history.interaction_sessions, sql.INTERACTION_SESSIONS),
@@ -30,7 +42,10 @@ STATED_IN_SQL = [
     (revenue.monthly_revenue, sql.MONTHLY_REVENUE),
     (revenue.pending_order_aging, sql.PENDING_ORDER_AGING),
     (revenue.customer_statement, sql.CUSTOMER_STATEMENT),
-    (revenue.order_last_touch, sql.ORDER_LAST_TOUCH),
+    (revenue.revenue_bridge, sql.REVENUE_BRIDGE),
+    (attribution.order_last_touch, sql.ORDER_LAST_TOUCH),
+    (attribution.order_channel_credit, sql.ORDER_CHANNEL_CREDIT),
+    (customers.revenue_concentration, sql.REVENUE_CONCENTRATION),
     (customers.customer_cohort_retention, sql.CUSTOMER_COHORT_RETENTION),
     (customers.customer_rfm_scores, sql.CUSTOMER_RFM_SCORES),
     (totals.refresh_customer_totals, sql.REBUILT_CUSTOMER_TOTALS),
@@ -64,10 +79,34 @@ def test_the_look_back_of_an_order_includes_both_ends(spark, tables):
         interactions=[{"received_at": "2024-01-01"}, {"received_at": "2024-01-01"}],
         customer_orders=[{"created_at": time} for time in times],
     )
-    credited = rows_of(revenue.order_last_touch(spark, source), "order_id", "interaction_id")
+    credited = rows_of(attribution.order_last_touch(spark, source), "order_id", "interaction_id")
     assert dict(credited) == {1: None, 2: 2, 3: 2, 4: None}
 
 
+def test_the_channel_shares_of_an_order_add_up_to_the_cent(spark, tables):
+    touches = [{"channel": c, "received_at": "2024-01-01"} for c in ("Email", "Slack", "Phone")]
+    source = tables(
+        customers=[{}], interactions=touches, customer_orders=[{"created_at": "2024-01-01"}]
+    )
+    shares = rows_of(attribution.order_channel_credit(spark, source), "channel", "credited_amount")
+    assert dict(shares) == {
+        "Email": Decimal("3.33"),
+        "Slack": Decimal("3.34"),
+        "Phone": Decimal("3.33"),
+    }
+
+
+def test_a_young_open_lead_does_not_count_against_later_closings(spark, tables):
+    closed = {"created_at": "2024-01-01", "updated_at": "2024-01-11"}
+    young = {"created_at": "2024-12-30"}
+    source = tables(leads=[closed | {"stage": "Won"}, closed | {"stage": "Lost"}, young])
+    curve = leads.lead_closing_curve(spark, source)
+    assert sorted(rows_of(curve, "age_days", "watched_count", "won_share")) == [
+        (2, 3, 0.0),
+        (10, 2, 0.5),
+    ]
+
+
 def _walk_forward(moves):
     """Win chances found the slow way, by pushing probability along the transitions."""
     paths = defaultdict(list)

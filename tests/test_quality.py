@@ -1,11 +1,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from kithbook.quality import audit, checks, profile, sql
+from kithbook.quality import audit, checks, profile, repair, sql
 from kithbook.schema import ORDERS, STORED_TABLES
 from kithbook.sources.publishing import read_output
 from kithbook.sources.tables import SchemaMismatch, read_table
-from tests.support import assert_matches_sql, each_query, rows_of
+from tests.support import assert_matches_sql, bag_of, each_query, rows_of
 
 STATED_IN_SQL = [
     (profile.table_scan, sql.COLUMN_PROFILES),
@@ -18,6 +18,7 @@ STATED_IN_SQL = [
     (checks.check_non_negative, sql.NEGATIVE_AMOUNTS),
     (checks.check_money_range, sql.OVERSIZED_AMOUNTS),
     (audit.audit_new_constraint, sql.CHANNEL_RULE_BREACHES),
+    (repair.set_aside_orphans, sql.ROWS_WITHOUT_A_CONTACT),
 ]
 
 
@@ -63,3 +64,14 @@ def test_a_rule_is_accepted_only_if_no_row_makes_it_false(spark, tables, output)
     assert rows_of(found) == [("customer_orders", "not_free", 1, "0.00")]
     verdicts = read_output(spark, f"{output}/audit_new_constraint", "verdicts")
     assert rows_of(verdicts) == [("not_free", 1, False), ("known_service", 0, True)]
+
+
+def test_setting_orphans_aside_loses_nothing_and_leaves_none(spark, awkward, output):
+    repair.set_aside_orphans(spark, awkward, output)
+    folder = f"{output}/set_aside_orphans"
+    for table in STORED_TABLES[1:]:
+        kept = bag_of(read_table(spark, folder, table))
+        aside = bag_of(read_output(spark, folder, f"orphaned_{table.name}"))
+        assert aside
+        assert kept + aside == bag_of(read_table(spark, awkward, table))
+    assert repair.set_aside_orphans(spark, [awkward, folder]).isEmpty()

@@ -6,9 +6,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from kithbook.analytics.attribution import order_last_touch
 from kithbook.analytics.history import contact_timeline
 from kithbook.analytics.leads import lead_first_response
-from kithbook.analytics.revenue import customer_statement, order_last_touch
+from kithbook.analytics.revenue import customer_statement
 from kithbook.cli import find_commands
 from kithbook.extracts.joins import join_inner, join_multiway
 from kithbook.operators.joins import lookup

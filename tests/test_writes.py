@@ -1,3 +1,4 @@
+from collections import Counter
 from datetime import date
 from pathlib import Path
 
@@ -5,11 +6,26 @@ import pyarrow.parquet as pq
 import pytest
 
 from kithbook.functions.times import DEFAULT_CLOCK
-from kithbook.schema import CONTACTS, CUSTOMERS, INTERACTIONS, LEADS, ORDERS, TEXT, Field
+from kithbook.schema import (
+    CONTACT_IMPORTS,
+    CONTACTS,
+    CUSTOMERS,
+    INTERACTION_FEED,
+    INTERACTIONS,
+    LEAD_IMPORTS,
+    LEADS,
+    ORDER_IMPORTS,
+    ORDER_UPDATES,
+    ORDERS,
+    STAGE_MOVES,
+    TEXT,
+    Field,
+)
 from kithbook.sources.publishing import OutputConflict, read_output
 from kithbook.sources.tables import SchemaMismatch, read_table
 from kithbook.writes import contacts, customers, interactions, layout, leads, orders, sql
 from kithbook.writes.migrations import add_column_backfill
+from kithbook.writes.preview import preview_feeds
 from kithbook.writes.rows import WriteRefused, insert_rows
 from tests.support import assert_matches_sql, at, bag_of, each_query, rows_of, settings
 
@@ -73,6 +89,24 @@ def test_applying_a_write_to_its_own_result_changes_nothing(spark, awkward, outp
     assert bag_of(twice, *table.columns) == bag_of(once, *table.columns)
 
 
+def test_the_preview_foretells_each_quarantine(spark, awkward, output):
+    writes = {
+        CONTACT_IMPORTS: contacts.upsert_contacts,
+        INTERACTION_FEED: interactions.append_interactions,
+        LEAD_IMPORTS: leads.insert_leads_by_email,
+        STAGE_MOVES: leads.update_lead_stage,
+        ORDER_IMPORTS: orders.insert_orders_by_email,
+        ORDER_UPDATES: orders.update_order_status,
+    }
+    expected = Counter()
+    for feed, write in writes.items():
+        write(spark, awkward, output)
+        reasons = _reasons(spark, output, write)
+        for (key,) in bag_of(read_table(spark, awkward, feed), feed.key):
+            expected.update((feed.name, each) for each in reasons.get(key, "accepted").split(","))
+    assert {row[:2]: row[2] for row in rows_of(preview_feeds(spark, awkward))} == expected
+
+
 def test_an_upsert_protects_names_and_overwrites_details_even_with_null(spark, tables, output):
     old = {"id": 5, "name": "Old", "email": "a@x", "phone": "1", "created_at": "2022-01-01"}
     source = tables(

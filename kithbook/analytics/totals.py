@@ -11,7 +11,7 @@ from kithbook.reports.summaries import orders_by_customer
 from kithbook.schema import ORDER_UPDATES, ORDERS
 from kithbook.sources.publishing import Draft, output_folder, read_output, run_step
 from kithbook.sources.tables import Source, read_tables
-from kithbook.writes.orders import final_statuses
+from kithbook.writes.orders import STATUS_UPDATE
 
 TOTALS = "customer_totals"
 
@@ -29,7 +29,7 @@ def with_updates_applied(totals: DataFrame, orders: DataFrame, updates: DataFram
         return or_zero(arriving) - or_zero(total_with_status(status))
 
     changes = (
-        orders.join(final_statuses(updates), "id")
+        orders.join(STATUS_UPDATE.changes(updates), "id")
         .where(F.col("new_status") != F.col("status"))
         .groupBy("customer_id")
         .agg(

@@ -6,7 +6,7 @@ Redelivered rows are dropped by their sequence numbers, which Spark's state stor
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,6 +77,7 @@ def stream_upsert_contacts(
     """Keep a copy of the contacts current from single-line upserts, and return it.
 
     The result is that of applying the lines in ``line_id`` order. An id once given never changes.
+    A job that keeps running stamps rows with the time of their micro-batch instead of ``clock``.
     """
     no_line = F.lit(None).cast(ID)
     stored = read_table(spark, source, CONTACTS).withColumns(
@@ -87,15 +88,16 @@ def stream_upsert_contacts(
     highest_stored_id = highest_id(spark, source, CONTACTS)
 
     def apply(lines: DataFrame, batch: Batch) -> None:
+        now = datetime.now(UTC) if pace.interval else clock
         verdicts = judge(lines, declared_faults(CONTACT_IMPORTS))
         upserts = net_upserts(accepted(verdicts), "line_id")
         matched = batch.draft.materialize(upserts.join(sink.read(LIVE_CONTACTS), "email", "left"))
         unknown = matched.where(F.col("id").isNull()).select(upserts.columns)
         after = batch.reserve_ids(unknown.count(), highest_stored_id)
-        inserted = new_contacts(unknown, after, clock).withColumnsRenamed(
+        inserted = new_contacts(unknown, after, now).withColumnsRenamed(
             {"first_seen": "name_line", "last_seen": "details_line"}
         )
-        updated = _updated_in_line_order(matched.where(F.col("id").isNotNull()), clock)
+        updated = _updated_in_line_order(matched.where(F.col("id").isNotNull()), now)
         changes = inserted.unionByName(updated.select(inserted.columns))
         batch.write({LIVE_CONTACTS: changes, REFUSED_LINES: refused(verdicts)})
 

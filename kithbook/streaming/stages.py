@@ -10,7 +10,7 @@ from kithbook.schema import CUSTOMERS, LEADS, STAGE_MOVES
 from kithbook.sources.tables import Source, read_tables
 from kithbook.streaming.runner import CATCH_UP, Pace, open_sink, read_stream, run_stream
 from kithbook.streaming.sink import Batch, LiveTable
-from kithbook.writes.leads import judge_moves
+from kithbook.writes.leads import STAGE_UPDATE
 from kithbook.writes.verdicts import QUARANTINE, accepted, refused
 
 LEAD_STAGES = LiveTable(
@@ -34,7 +34,7 @@ def stream_lead_stage(
 
     def apply(moves: DataFrame, batch: Batch) -> None:
         leads, customers = read_tables(spark, source, LEADS, CUSTOMERS)
-        verdicts = judge_moves(moves)
+        verdicts = STAGE_UPDATE.judge(moves)
         moved = _folded(_as_stages(accepted(verdicts))).join(
             leads.select("contact_id").distinct(), "contact_id", "left_semi"
         )

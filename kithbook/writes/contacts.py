@@ -14,19 +14,12 @@ from kithbook.operators.joins import flag_matches
 from kithbook.quality.rules import declared_faults
 from kithbook.schema import CONTACT_IMPORTS, CONTACTS
 from kithbook.sources.publishing import Draft, run_step
-from kithbook.sources.tables import Source, read_table, read_tables
+from kithbook.sources.tables import Source, read_table
 from kithbook.sources.workspace import materialize
+from kithbook.writes.ledger import Ledger
 from kithbook.writes.loading import Load, run_load
 from kithbook.writes.rows import apply_defaults, assign_ids, highest_id, update_rows
-from kithbook.writes.verdicts import (
-    QUARANTINE,
-    accepted,
-    feed_key,
-    judge,
-    refuse_batches,
-    refused,
-    whole_batches,
-)
+from kithbook.writes.verdicts import accepted, feed_key, judge, refuse_batches, whole_batches
 
 
 def judge_contact_imports(lines: DataFrame, taken: DataFrame | None = None) -> DataFrame:
@@ -75,11 +68,11 @@ def upsert_contacts(
     A known email gets its company and phone replaced, even by null. Its name is protected from
     being overwritten by a careless import.
     """
-    reads = [CONTACTS, CONTACT_IMPORTS]
 
     def build(draft: Draft) -> None:
-        contacts, lines = read_tables(spark, source, *reads)
-        verdicts = draft.materialize(judge_contact_imports(lines))
+        contacts = read_table(spark, source, CONTACTS)
+        ledger = Ledger(spark, source, CONTACT_IMPORTS)
+        verdicts = draft.materialize(judge_contact_imports(ledger.pending()))
         upserts = net_upserts(accepted(verdicts), "batch_id")
         unknown, after = side_by_side(
             spark,
@@ -90,13 +83,9 @@ def upsert_contacts(
         )
         updated = update_rows(contacts, upserts, "email", clock)
         inserted = new_contacts(unknown, after, clock).select(CONTACTS.columns)
-        draft.write_all(
-            {
-                CONTACTS.name: updated.unionByName(inserted),
-                QUARANTINE: refused(verdicts).select(*CONTACT_IMPORTS.columns, "reasons"),
-            }
-        )
+        draft.write_all({CONTACTS.name: updated.unionByName(inserted), **ledger.settle(verdicts)})
 
+    reads = [CONTACTS, CONTACT_IMPORTS]
     folder = run_step(spark, "upsert_contacts", source, output, reads, build, clock=clock)
     return read_table(spark, folder, CONTACTS)
 

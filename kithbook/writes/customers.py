@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from kithbook.concurrency import side_by_side
 from kithbook.functions.times import DEFAULT_CLOCK
 from kithbook.operators.joins import lookup
+from kithbook.operators.skew import salted
 from kithbook.reports.summaries import customer_contacts
 from kithbook.schema import CONTACTS, CUSTOMERS, LEADS
 from kithbook.sources.publishing import Draft, read_output, run_step
@@ -33,7 +34,8 @@ def judge_won_leads(contacts: DataFrame, leads: DataFrame, customers: DataFrame)
         "already_a_customer": F.col("customer_id").isNotNull(),
         "second_won_lead": F.col("lead_id") > F.col("first_win"),
     }
-    return judge(lookup(wins, winners, "contact_id"), faults).select(*wins.columns, "reasons")
+    described = lookup(wins, winners, salted(wins, "contact_id", spread_by="lead_id"))
+    return judge(described, faults).select(*wins.columns, "reasons")
 
 
 def promote_won_leads(

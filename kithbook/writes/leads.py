@@ -9,15 +9,14 @@ from pyspark.sql import functions as F
 
 from kithbook.functions.times import DEFAULT_CLOCK
 from kithbook.operators.joins import lookup
-from kithbook.operators.skew import salted
-from kithbook.quality.rules import declared_faults, field_faults
+from kithbook.quality.rules import declared_faults
 from kithbook.reports.summaries import contact_details
 from kithbook.schema import CONTACTS, LEAD_IMPORTS, LEADS, STAGE_MOVES
-from kithbook.sources.publishing import Draft, run_step
-from kithbook.sources.tables import Source, read_table, read_tables
+from kithbook.sources.tables import Source
 from kithbook.writes.loading import Load, run_load
-from kithbook.writes.rows import default_where_null, last_values, update_rows
-from kithbook.writes.verdicts import QUARANTINE, accepted, feed_key, judge, refused, whole_batches
+from kithbook.writes.rows import default_where_null
+from kithbook.writes.updating import Update, run_update
+from kithbook.writes.verdicts import feed_key, judge, whole_batches
 
 
 def judge_lead_imports(lines: DataFrame, contacts: DataFrame) -> DataFrame:
@@ -47,27 +46,18 @@ def insert_leads_by_email(
     return run_load(spark, LEAD_LOAD, source, output, clock)
 
 
-def judge_moves(moves: DataFrame) -> DataFrame:
-    """Refuse each move to no known stage. Any stage may follow any other."""
-    return judge(moves, field_faults(STAGE_MOVES.field("stage")))
+STAGE_UPDATE = Update(
+    name="update_lead_stage",
+    feed=STAGE_MOVES,
+    table=LEADS,
+    column="stage",
+    target="contact_id",
+    key="contact_id",
+)
 
 
 def update_lead_stage(
     spark: SparkSession, source: Source, output: str | None = None, clock: datetime = DEFAULT_CLOCK
 ) -> DataFrame:
     """Give all leads of a contact the stage of its last valid move, and return the new table."""
-    reads = [LEADS, STAGE_MOVES]
-
-    def build(draft: Draft) -> None:
-        leads, moves = read_tables(spark, source, *reads)
-        verdicts = judge_moves(moves)
-        stages = last_values(accepted(verdicts), "contact_id", "move_id", "stage")
-        draft.write_all(
-            {
-                LEADS.name: update_rows(leads, stages, salted(leads, "contact_id"), clock),
-                QUARANTINE: refused(verdicts).distinct(),
-            }
-        )
-
-    folder = run_step(spark, "update_lead_stage", source, output, reads, build, clock=clock)
-    return read_table(spark, folder, LEADS)
+    return run_update(spark, STAGE_UPDATE, source, output, clock)

@@ -9,12 +9,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from kithbook.concurrency import side_by_side
-from kithbook.schema import ID, Field, Table
+from kithbook.schema import Table
 from kithbook.sources.publishing import Draft, read_output, run_step
-from kithbook.sources.tables import Source, has_table, no_rows, read_table, read_tables
+from kithbook.sources.tables import Source, read_tables
 from kithbook.writes.layout import clustered
+from kithbook.writes.ledger import Ledger
 from kithbook.writes.rows import apply_defaults, assign_ids, highest_id
-from kithbook.writes.verdicts import QUARANTINE, accepted, refused
+from kithbook.writes.verdicts import accepted
 
 
 @dataclass(frozen=True)
@@ -34,11 +35,6 @@ class Load:
     judge: Callable[..., DataFrame]
     convert: Callable[[DataFrame, datetime], DataFrame] = lambda rows, clock: rows
 
-    @property
-    def ledger(self) -> Table:
-        """The feed rows loaded so far, each with the id that it was given."""
-        return Table(f"loaded_{self.feed.name}", (Field(self.feed.key, ID), Field("id", ID)))
-
 
 def run_load(
     spark: SparkSession,
@@ -48,41 +44,29 @@ def run_load(
     clock: datetime,
     cluster: bool = False,
 ) -> DataFrame:
-    """Publish the longer table, its ``added`` rows and the quarantine; return the added rows.
+    """Publish the longer table, its ``added`` rows, the ledger and the quarantine.
 
-    The ledger is published beside the table. A later run that reads both skips the feed rows in
-    it, so a feed can be offered again and again as it grows.
+    Returns the added rows, each with the sequence number of the feed row that it came from.
     """
     feed, table = load.feed, load.table
 
     def build(draft: Draft) -> None:
-        stored, incoming, *lookups = read_tables(spark, source, table, feed, *load.lookups)
-        loaded = _read_ledger(spark, source, load.ledger)
-        judged = load.judge(incoming.join(loaded, feed.key, "left_anti"), *lookups)
+        stored, *lookups = read_tables(spark, source, table, *load.lookups)
+        ledger = Ledger(spark, source, feed)
+        judged = load.judge(ledger.pending(), *lookups)
         verdicts, after = side_by_side(
             spark, [lambda: draft.materialize(judged), lambda: highest_id(spark, source, table)]
         )
-        complete = apply_defaults(load.convert(accepted(verdicts), clock), table, clock)
-        added, _ = draft.write_all(
-            {
-                "added": assign_ids(complete, load.order, after).select(feed.key, *table.columns),
-                QUARANTINE: refused(verdicts).select(*feed.columns, "reasons"),
-            }
-        )
-        longer = stored.unionByName(added.drop(feed.key))
-        draft.write_all(
-            {
-                table.name: clustered(longer, table) if cluster else longer,
-                load.ledger.name: loaded.unionByName(added.select(load.ledger.columns)),
-            }
-        )
+
+        def append() -> None:
+            complete = apply_defaults(load.convert(accepted(verdicts), clock), table, clock)
+            numbered = assign_ids(complete, load.order, after)
+            added = draft.write("added", numbered.select(feed.key, *table.columns))
+            longer = stored.unionByName(added.drop(feed.key))
+            draft.write(table.name, clustered(longer, table) if cluster else longer)
+
+        side_by_side(spark, [append, lambda: draft.write_all(ledger.settle(verdicts))])
 
     reads = [table, feed, *load.lookups]
     folder = run_step(spark, load.name, source, output, reads, build, clock=clock)
     return read_output(spark, folder, "added")
-
-
-def _read_ledger(spark: SparkSession, source: Source, ledger: Table) -> DataFrame:
-    if has_table(spark, source, ledger):
-        return read_table(spark, source, ledger)
-    return no_rows(spark, ledger.struct)

@@ -10,15 +10,14 @@ from pyspark.sql import functions as F
 from kithbook.functions.money import amount_fault, parse_amount
 from kithbook.functions.times import DEFAULT_CLOCK
 from kithbook.operators.joins import lookup
-from kithbook.quality.rules import declared_faults, field_faults
+from kithbook.quality.rules import declared_faults
 from kithbook.reports.summaries import customer_details
 from kithbook.schema import CONTACTS, CUSTOMERS, ORDER_IMPORTS, ORDER_UPDATES, ORDERS
-from kithbook.sources.publishing import Draft, run_step
-from kithbook.sources.tables import Source, read_table, read_tables
-from kithbook.writes.layout import clustered
+from kithbook.sources.tables import Source
 from kithbook.writes.loading import Load, run_load
-from kithbook.writes.rows import default_where_null, last_values, update_rows
-from kithbook.writes.verdicts import QUARANTINE, accepted, feed_key, judge, refused, whole_batches
+from kithbook.writes.rows import default_where_null
+from kithbook.writes.updating import Update, run_update
+from kithbook.writes.verdicts import feed_key, judge, whole_batches
 
 
 def judge_order_imports(lines: DataFrame, customers: DataFrame, contacts: DataFrame) -> DataFrame:
@@ -63,15 +62,14 @@ def insert_orders_by_email(
     return run_load(spark, ORDER_LOAD, source, output, clock, cluster)
 
 
-def judge_order_updates(updates: DataFrame) -> DataFrame:
-    """Refuse each update to no known status. Any status may follow any other."""
-    return judge(updates, field_faults(ORDER_UPDATES.field("status")))
-
-
-def final_statuses(updates: DataFrame) -> DataFrame:
-    """The ``id`` of each order that valid updates name, and the ``new_status`` that they leave."""
-    valid = accepted(judge_order_updates(updates)).withColumnRenamed("order_id", "id")
-    return last_values(valid, "id", "update_id", "status")
+STATUS_UPDATE = Update(
+    name="update_order_status",
+    feed=ORDER_UPDATES,
+    table=ORDERS,
+    column="status",
+    target="order_id",
+    key="id",
+)
 
 
 def update_order_status(
@@ -85,17 +83,4 @@ def update_order_status(
 
     With ``cluster`` the new table is stored by customer, at the price of sorting it.
     """
-    reads = [ORDERS, ORDER_UPDATES]
-
-    def build(draft: Draft) -> None:
-        orders, updates = read_tables(spark, source, *reads)
-        updated = update_rows(orders, final_statuses(updates), "id", clock)
-        draft.write_all(
-            {
-                ORDERS.name: clustered(updated, ORDERS) if cluster else updated,
-                QUARANTINE: refused(judge_order_updates(updates)).distinct(),
-            }
-        )
-
-    folder = run_step(spark, "update_order_status", source, output, reads, build, clock=clock)
-    return read_table(spark, folder, ORDERS)
+    return run_update(spark, STATUS_UPDATE, source, output, clock, cluster)

@@ -19,8 +19,8 @@ from kithbook.schema import (
 from kithbook.sources.tables import Source, read_table, read_tables
 from kithbook.writes.contacts import judge_contact_imports
 from kithbook.writes.interactions import judge_messages
-from kithbook.writes.leads import judge_lead_imports, judge_moves
-from kithbook.writes.orders import judge_order_imports, judge_order_updates
+from kithbook.writes.leads import STAGE_UPDATE, judge_lead_imports
+from kithbook.writes.orders import STATUS_UPDATE, judge_order_imports
 
 
 def preview_feeds(spark: SparkSession, source: Source) -> DataFrame:
@@ -34,9 +34,9 @@ def preview_feeds(spark: SparkSession, source: Source) -> DataFrame:
         CONTACT_IMPORTS: judge_contact_imports,
         INTERACTION_FEED: lambda messages: judge_messages(messages, contacts),
         LEAD_IMPORTS: lambda lines: judge_lead_imports(lines, contacts),
-        STAGE_MOVES: lambda moves: judge_moves(moves.distinct()),
+        STAGE_MOVES: lambda moves: STAGE_UPDATE.judge(moves.distinct()),
         ORDER_IMPORTS: lambda lines: judge_order_imports(lines, customers, contacts),
-        ORDER_UPDATES: lambda updates: judge_order_updates(updates.distinct()),
+        ORDER_UPDATES: lambda updates: STATUS_UPDATE.judge(updates.distinct()),
     }
     outcome = F.explode(F.split(F.coalesce("reasons", F.lit("accepted")), ",")).alias("outcome")
     outcomes = union_all(

@@ -123,8 +123,3 @@ def update_rows(rows: DataFrame, changes: DataFrame, on: JoinKey, clock: datetim
         if f"new_{name}" in changes.columns
     }
     return stamp_updated_at(joined.withColumns(replaced), matched, clock).select(rows.columns)
-
-
-def last_values(requests: DataFrame, key: str, sequence: str, *columns: str) -> DataFrame:
-    """The changes that remain when ordered requests overwrite one another: the last per key."""
-    return requests.groupBy(key).agg(*(F.max_by(c, sequence).alias(f"new_{c}") for c in columns))

@@ -1,4 +1,6 @@
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -52,7 +54,10 @@ class Inbox:
 
     def deliver(self, **rows):
         for name, table_rows in rows.items():
-            write_rows(self.next_file(name), name, table_rows)
+            # A running stream must not see a file before it is complete.
+            path, hidden = self.next_file(name), self.folders[name] / "_incoming"
+            write_rows(hidden, name, table_rows)
+            hidden.rename(path)
 
     def deliver_shuffled(self, parts, out_of):
         for name in self.folders:
@@ -156,6 +161,26 @@ def test_an_alert_falls_due_and_a_late_answer_withdraws_it(spark, tables, tmp_pa
     assert alerts_on("2024-12-31") == []
 
 
+def test_a_job_with_an_interval_keeps_picking_up_files(spark, tables, tmp_path, output):
+    query = aggregates.stream_contact_activity
+    inbox = Inbox(tmp_path / "inbox", tables(), query)
+    written = Sink(spark, f"{output}/{query.__name__}")
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(query, spark, inbox.source, output, Pace(interval="1 second"))
+        try:
+            for number in (1, 2):
+                inbox.deliver(interactions=[{"id": number}])
+                deadline = time.monotonic() + 120
+                while len(written.batches()) < number:
+                    assert time.monotonic() < deadline and not job.done()
+                    time.sleep(0.2)
+        finally:
+            for active in spark.streams.active:
+                active.processAllAvailable()
+                active.stop()
+    assert rows_of(job.result(), "interaction_count", "last_interaction_id") == [(2, 2)]
+
+
 def test_a_stream_does_not_resume_on_other_input(spark, tables, output):
     aggregates.stream_contact_activity(spark, tables(interactions=[{}]), output)
     with pytest.raises(OutputConflict):

@@ -7,6 +7,7 @@ import pytest
 
 from kithbook.functions.times import DEFAULT_CLOCK
 from kithbook.schema import (
+    ALL_TABLES,
     CONTACT_IMPORTS,
     CONTACTS,
     CUSTOMERS,
@@ -85,8 +86,11 @@ def test_a_load_accounts_for_every_row_and_adds_none_twice(spark, awkward, outpu
 )
 def test_applying_a_write_to_its_own_result_changes_nothing(spark, awkward, output, write, table):
     once = write(spark, awkward, output)
-    twice = write(spark, [awkward, f"{output}/{write.__name__}"])
-    assert bag_of(twice, *table.columns) == bag_of(once, *table.columns)
+    without_ledger = {each.name: read_table(spark, awkward, each) for each in ALL_TABLES}
+    replayed = write(spark, without_ledger | {table.name: once})
+    next_day = write(spark, [awkward, f"{output}/{write.__name__}"], clock=at("2025-01-02"))
+    for again in (replayed, next_day):
+        assert bag_of(again, *table.columns) == bag_of(once, *table.columns)
 
 
 def test_the_preview_foretells_each_quarantine(spark, awkward, output):

@@ -16,6 +16,7 @@ from kithbook.operators.skew import salted
 from kithbook.reports.summaries import customer_contacts
 from kithbook.schema import CHANNELS, CUSTOMERS, INTERACTIONS, MONEY, ORDERS
 from kithbook.sources.tables import Source, read_table, read_tables
+from kithbook.sources.workspace import materialize
 
 LOOK_BACK = timedelta(hours=720)
 
@@ -24,9 +25,8 @@ def _orders_with_buyers(spark: SparkSession, source: Source) -> DataFrame:
     """Every order with the ``contact_id`` of its customer, null if that is unknown."""
     customers, orders = read_tables(spark, source, CUSTOMERS, ORDERS)
     bought = lookup(orders, customer_contacts(customers), salted(orders, "customer_id"), "left")
-    return bought.select(
-        F.col("id").alias("order_id"), "customer_id", "contact_id", "amount", "created_at"
-    )
+    order_id = F.col("id").alias("order_id")
+    return materialize(bought.select(order_id, "customer_id", "contact_id", "amount", "created_at"))
 
 
 def order_last_touch(

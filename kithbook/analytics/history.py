@@ -35,7 +35,7 @@ def contact_timeline(spark: SparkSession, source: Source) -> DataFrame:
             _events(people, "contact", "created_at", F.lit(None)),
             _events(leads, "lead", "created_at", F.col("stage")),
             _events(customers, "customer", "created_at", F.col("status")),
-            _events(purchases, "order", "created_at", F.col("status")),
+            materialize(_events(purchases, "order", "created_at", F.col("status"))),
             _events(interactions, "interaction", "received_at", F.col("channel")),
         ]
     )

@@ -12,6 +12,7 @@ from kithbook.functions.times import MICROS_PER_HOUR, micros_between
 from kithbook.operators.running import previous_row, with_running
 from kithbook.schema import LEADS, OPEN_STAGES, STAGE_MOVES, STAGES
 from kithbook.sources.tables import Source, read_table
+from kithbook.sources.workspace import materialize
 
 
 def stage_transitions(spark: SparkSession, source: Source) -> DataFrame:
@@ -34,11 +35,9 @@ def stage_transitions(spark: SparkSession, source: Source) -> DataFrame:
 def _transitions(moves: DataFrame) -> DataFrame:
     """Each valid move that has a predecessor, with that one as ``before``."""
     valid = moves.where(F.col("contact_id").isNotNull() & F.col("stage").isin(*STAGES))
-    before = previous_row("move_id", "stage", "moved_at")
-    # A redelivered move comes right after its copy, so it drops out here without another shuffle.
-    return with_running(valid, ["contact_id"], ["move_id"], before=before).where(
-        F.col("before.move_id") < F.col("move_id")
-    )
+    once = materialize(valid.distinct())
+    before = previous_row("stage", "moved_at")
+    return with_running(once, ["contact_id"], ["move_id"], before=before).dropna(subset="before")
 
 
 def stage_win_probability(spark: SparkSession, source: Source) -> DataFrame:

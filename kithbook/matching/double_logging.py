@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithbook.operators.joins import lookup
+from kithbook.operators.skew import salted
 from kithbook.schema import INTERACTIONS
 from kithbook.sources.publishing import Draft, read_output, run_step
 from kithbook.sources.tables import Source, read_table
@@ -13,16 +14,6 @@ from kithbook.sources.tables import Source, read_table
 _CONTENT = ("contact_id", "channel", "notes", "received_at")
 
 
-def possible_copies(interactions: DataFrame) -> DataFrame:
-    """The content hashes that several interactions have. Finding them shuffles no notes."""
-    return (
-        interactions.groupBy(F.xxhash64(*_CONTENT).alias("content_hash"))
-        .count()
-        .where(F.col("count") > 1)
-        .drop("count")
-    )
-
-
 def surplus_copies(interactions: DataFrame) -> DataFrame:
     """Each interaction that equals one with a lower id, and the lowest such id as ``kept_id``.
 
@@ -31,7 +22,8 @@ def surplus_copies(interactions: DataFrame) -> DataFrame:
     content = F.to_json(F.struct("contact_id", "channel", "notes", F.unix_micros("received_at")))
     keyed = interactions.select("id", "contact_id", content.alias("content"))
     kept = keyed.groupBy("content").agg(F.min("id").alias("kept_id"))
-    return lookup(keyed, kept, "content").where(F.col("id") > F.col("kept_id")).drop("content")
+    matched = lookup(keyed, kept, salted(keyed, "content"))
+    return matched.where(F.col("id") > F.col("kept_id")).drop("content")
 
 
 def double_logged_interactions(
@@ -41,11 +33,16 @@ def double_logged_interactions(
 
     def build(draft: Draft) -> None:
         log = read_table(spark, source, INTERACTIONS)
+        # Hashes narrow the log down to the few rows that may be copies, without shuffling notes.
         hashed = log.withColumn("content_hash", F.xxhash64(*_CONTENT))
-        repeated = draft.materialize(possible_copies(log))
-        suspects = draft.materialize(lookup(hashed, repeated, "content_hash", "left_semi"))
+        repeated = draft.materialize(_repeated_hashes(hashed))
+        suspects = draft.materialize(lookup(hashed, repeated, salted(hashed, "content_hash")))
         surplus = draft.write("surplus", surplus_copies(suspects))
         draft.write(INTERACTIONS.name, log.join(surplus, "id", "left_anti"))
 
     folder = run_step(spark, "double_logged_interactions", source, output, [INTERACTIONS], build)
     return read_output(spark, folder, "surplus")
+
+
+def _repeated_hashes(hashed: DataFrame) -> DataFrame:
+    return hashed.groupBy("content_hash").count().where(F.col("count") > 1).drop("count")

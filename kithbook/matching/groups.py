@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kithbook.functions.text import folded, phone_key
 from kithbook.operators.components import connected_components
 from kithbook.operators.joins import lookup
+from kithbook.operators.skew import salted
 from kithbook.schema import CONTACTS
 from kithbook.sources.tables import Source, read_table
 from kithbook.sources.workspace import materialize
@@ -23,7 +24,7 @@ def sharing_a_key(keyed: DataFrame) -> DataFrame:
         .agg(F.min("contact_id").alias("group_id"), F.count("*").alias("group_size"))
         .where(F.col("group_size") > 1)
     )
-    return lookup(keyed, groups, "key").drop("key")
+    return lookup(keyed, groups, salted(keyed, "key", spread_by="contact_id")).drop("key")
 
 
 def duplicate_contact_groups(spark: SparkSession, source: Source) -> DataFrame:

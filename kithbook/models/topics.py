@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from kithbook.functions.text import words
 from kithbook.operators.joins import lookup
+from kithbook.operators.skew import salted
 from kithbook.schema import INTERACTIONS
 from kithbook.sources.publishing import Draft, read_output, run_step
 from kithbook.sources.tables import Source, read_table
@@ -61,14 +62,11 @@ def interaction_note_topics(
         gists = draft.materialize(notes.select("id", _gist(_stock_phrases(notes)).alias("gist")))
         wordings = draft.materialize(_with_terms(gists.groupBy("gist").count()))
         labelled = draft.materialize(_with_topics(wordings, themes))
-        draft.write_all(
-            {
-                "tags": lookup(gists, labelled, "gist", "left").drop("gist", "count"),
-                "topics": labelled.groupBy("topic", "keywords", "theme").agg(
-                    F.sum("count").alias("note_count"), F.max_by("gist", "count").alias("example")
-                ),
-            }
+        tags = lookup(gists, labelled, salted(gists, "gist"), "left").drop("gist", "count")
+        topics = labelled.groupBy("topic", "keywords", "theme").agg(
+            F.sum("count").alias("note_count"), F.max_by("gist", "count").alias("example")
         )
+        draft.write_all({"tags": tags, "topics": topics})
 
     folder = run_step(
         spark, "interaction_note_topics", source, output, [INTERACTIONS], build, themes=themes

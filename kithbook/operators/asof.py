@@ -26,24 +26,27 @@ def with_nearest_event(
     A join on the key would pair every row with every event of a busy contact. Instead both inputs
     are merged into one sequence, in which each row takes the last event seen.
     """
-    timed = events.where(F.col(on).isNotNull() & F.col(event_time).isNotNull())
-    merged = timed.select(
-        on,
-        F.unix_micros(event_time).alias("_time"),
-        F.col("id").alias("_tie"),
-        F.struct(*timed.drop(on).columns).alias("_event"),
-    ).unionByName(
-        rows.select(
+    details = [name for name in events.columns if name not in (on, event_time, "id")]
+    merged = (
+        events.dropna(subset=[on, event_time])
+        .select(
             on,
-            F.unix_micros(row_time).alias("_time"),
-            F.xxhash64(*rows.columns).alias("_tie"),
-            F.struct(*rows.columns).alias("_row"),
-        ),
-        allowMissingColumns=True,
+            F.unix_micros(event_time).alias("_time"),
+            F.col("id").alias("_id"),
+            *(F.col(name).alias(f"_event_{name}") for name in details),
+        )
+        .unionByName(rows.withColumn("_time", F.unix_micros(row_time)), allowMissingColumns=True)
     )
-    along = {"before": F.col, "after": F.bitwise_not}[direction]
-    is_row = F.col("_row").isNotNull()
+    is_row = F.col("_id").isNull()
+    event = F.struct(
+        F.col("_id").alias("id"),
+        F.timestamp_micros("_time").alias(event_time),
+        *(F.col(f"_event_{name}").alias(name) for name in details),
+    )
+    time, tie = F.col("_time"), F.coalesce("_id", F.xxhash64(*rows.columns))
+    if direction == "after":
+        time, tie = F.bitwise_not(time), F.bitwise_not(tie)
     # Null times sort first, so a row without a time has seen no event.
-    order = [along("_time"), is_row, along("_tie")]
-    scanned = with_running(merged, [on], order, event=last_seen(F.col("_event")))
-    return scanned.where(is_row).select("_row.*", "event")
+    nearest = last_seen(F.when(~is_row, event))
+    scanned = with_running(merged, [on], [time, is_row, tie], event=nearest)
+    return scanned.where(is_row).select(*rows.columns, "event")

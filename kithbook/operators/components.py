@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithbook.operators.joins import lookup
+from kithbook.operators.skew import salted
 from kithbook.sources.workspace import materialize
 
 MAX_EDGES_PER_TASK = 1_000_000
@@ -34,7 +35,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = MAX_EDGES_PER_T
             break
     labels = _label_in_one_task(edges) if remaining else levels.pop()
     for level in reversed(levels):
-        onward = lookup(level, labels.toDF("label", "final"), "label", "left")
+        label = salted(level, "label", spread_by="node")
+        onward = lookup(level, labels.toDF("label", "final"), label, "left")
         labels = onward.select("node", F.coalesce("final", "label").alias("label"))
     return labels
 
@@ -55,9 +57,10 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """The distinct edges between different labels."""
-    relabelled = lookup(lookup(edges, labels.toDF("a", "x"), "a"), labels.toDF("b", "y"), "b")
+    half_done = lookup(edges, labels.toDF("a", "x"), salted(edges, "a", spread_by="b"))
     return (
-        relabelled.where(F.col("x") != F.col("y"))
+        lookup(half_done, labels.toDF("b", "y"), salted(edges, "b", spread_by="a"))
+        .where(F.col("x") != F.col("y"))
         .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
         .distinct()
     )

@@ -1,9 +1,9 @@
 """Running totals, row numbers and look-backs that never put a whole key into one task.
 
-A window partitioned by key sorts all rows of a hot key in one task. Here the rows are instead cut
-into slices of about equal size along (key, order), and the window runs per key and slice. Only a
-key that a cut runs through needs more: each of its slices takes over a summary of those before it.
-There are at most two such summaries per cut, so they are safe to broadcast.
+A window partitioned by key sorts all rows of a hot key in one task. Here such a key is instead cut
+into slices of about equal size along its order, and the window runs per key and slice. Each slice
+then takes over a summary of those before it. The number of slices is fixed by the settings, not by
+the data, so the summaries are safe to broadcast. Without a hot key this is a plain window.
 
 The cuts come from a sample but are literals in the plan. They decide how even the tasks are, never
 the result, and a task that is run again sees the same slices.
@@ -12,17 +12,19 @@ the result, and a task that is run again sees the same slices.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from kithbook.operators.skew import max_pieces, min_rows_to_split
 
 SAMPLES_PER_SLICE = 20
 
+Order = Sequence[Column | str]
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -76,7 +78,7 @@ def previous_row(*columns: str) -> Measure:
 
 
 def with_running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **measures: Measure
+    rows: DataFrame, keys: Sequence[str], order: Order, **measures: Measure
 ) -> DataFrame:
     """Add one column per measure, running through the rows of each key in ascending ``order``.
 
@@ -86,13 +88,28 @@ def with_running(
     """
     position = _position(keys, order)
     cuts = _choose_cuts(rows, position)
+    if not cuts:
+        return _within(rows, keys, order, measures)
     sliced = _with_slice(rows, position, cuts)
-    window = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    result = sliced.withColumns({name: each.within(window) for name, each in measures.items()})
-    if cuts:
-        carried = _carry_over(sliced.where("_is_cut"), keys, position, measures)
-        result = _resume(result, carried, keys, measures)
-    return result.select(*rows.columns, *measures)
+    part = [*keys, "_slice"]
+    # Shuffling first keeps the columns that the window derives out of the shuffle.
+    own = _within(sliced.repartition(*part), part, order, measures)
+    carried = _carry_over(sliced.where("_is_hot"), keys, position, measures)
+    resumed = {
+        name: each.resume(F.col("_carried")[name], F.col(name)) for name, each in measures.items()
+    }
+    return (
+        own.join(F.broadcast(carried), F.struct(*part) == F.col("_part"), "left")
+        .withColumns(resumed)
+        .select(*rows.columns, *measures)
+    )
+
+
+def _within(
+    rows: DataFrame, keys: Sequence[str], order: Order, measures: dict[str, Measure]
+) -> DataFrame:
+    window = Window.partitionBy(*keys).orderBy(*order)
+    return rows.withColumns({name: each.within(window) for name, each in measures.items()})
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:
@@ -103,7 +120,7 @@ def _last_known(value: Column) -> Column:
     return F.last(value, ignorenulls=True)
 
 
-def _position(keys: Sequence[str], order: Sequence[Column | str]) -> Column:
+def _position(keys: Sequence[str], order: Order) -> Column:
     """A struct that sorts the rows of one key together and in order."""
     parts = [F.col(part) if isinstance(part, str) else part for part in order]
     named = [part.alias(f"order_{index}") for index, part in enumerate(parts)]
@@ -112,13 +129,12 @@ def _position(keys: Sequence[str], order: Sequence[Column | str]) -> Column:
 
 
 def _choose_cuts(rows: DataFrame, position: Column) -> list[Row]:
-    """Ascending positions, as JSON, that cut the rows into a power of two of even slices."""
+    """The ascending positions at which to cut the keys that fill at least one whole slice."""
     spark = rows.sparkSession
     total = rows.count()
-    wanted = min(total / min_rows_to_split(spark), max_pieces(spark))
-    if wanted <= 1:
+    slices = min(math.ceil(total / min_rows_to_split(spark)), max_pieces(spark))
+    if slices <= 2:
         return []
-    slices = 2 ** math.ceil(math.log2(wanted))
     sample = (
         rows.sample(min(1.0, slices * SAMPLES_PER_SLICE / total), seed=0)
         .agg(F.sort_array(F.collect_list(position)).alias("sample"))
@@ -129,27 +145,34 @@ def _choose_cuts(rows: DataFrame, position: Column) -> list[Row]:
         lambda number: F.get("sample", (number / slices * F.size("sample")).cast("int")),
     )
     to_the_microsecond = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-    return (
+    cuts = (
         sample.select(F.explode(evenly_spaced).alias("cut"))
         .select("cut.key_hash", F.to_json("cut", to_the_microsecond).alias("json"))
         .collect()
     )
+    cuts_per_key = Counter(cut.key_hash for cut in cuts)
+    return [cut for cut in cuts if cuts_per_key[cut.key_hash] > 1]
 
 
 def _with_slice(rows: DataFrame, position: Column, cuts: list[Row]) -> DataFrame:
-    """Add ``_is_cut`` for the keys that a cut runs through, and ``_slice``, 0 for all others.
+    """Add ``_is_hot`` for the keys that are cut, and ``_slice``, which is 0 for all others.
 
     A row's slice is the number of cuts before it, found by a binary search with one projection per
-    step.
+    step. Repeating the last cut fills the search tree.
     """
-    is_cut = position["key_hash"].isin({cut.key_hash for cut in cuts})
-    sliced = rows.withColumns({"_position": position, "_is_cut": is_cut, "_slice": F.lit(0)})
-    positions = T.ArrayType(sliced.schema["_position"].dataType)
-    stride = len(cuts) + 1
+    # Spelling the type out makes its fields nullable like those of the cuts, which spares a cast
+    # at every step.
+    position_type = rows.select(position).dtypes[0][1]
+    is_hot = position["key_hash"].isin({cut.key_hash for cut in cuts})
+    sliced = rows.withColumn("_is_hot", is_hot).withColumns(
+        {"_position": F.when(F.col("_is_hot"), position.cast(position_type)), "_slice": F.lit(0)}
+    )
+    stride = 2 ** len(cuts).bit_length()
+    tree = [cut.json for cut in cuts] + [cuts[-1].json] * (stride - 1 - len(cuts))
     while stride > 1:
-        middles = ",".join(cut.json for cut in cuts[stride // 2 - 1 :: stride])
-        middle = F.get(F.from_json(F.lit(f"[{middles}]"), positions), "_slice")
-        is_beyond = (F.col("_is_cut") & (F.col("_position") > middle)).cast("int")
+        middles = F.lit(f"[{','.join(tree[stride // 2 - 1 :: stride])}]")
+        middle = F.get(F.from_json(middles, f"array<{position_type}>"), "_slice")
+        is_beyond = F.when(F.col("_position") > middle, 1).otherwise(0)
         sliced = sliced.withColumn("_slice", 2 * F.col("_slice") + is_beyond)
         stride //= 2
     return sliced.drop("_position")
@@ -169,12 +192,3 @@ def _carry_over(
     return summaries.select(
         F.struct(*keys, "_slice").alias("_part"), F.struct(*merged).alias("_carried")
     )
-
-
-def _resume(
-    within: DataFrame, carried: DataFrame, keys: Sequence[str], measures: dict[str, Measure]
-) -> DataFrame:
-    joined = within.join(F.broadcast(carried), F.struct(*keys, "_slice") == F.col("_part"), "left")
-    return joined.withColumns(
-        {name: each.resume(F.col("_carried")[name], F.col(name)) for name, each in measures.items()}
-    )

@@ -8,10 +8,12 @@ from the input.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kithbook.concurrency import side_by_side
 from kithbook.functions.money import amount_fault
 from kithbook.operators.joins import union_all
 from kithbook.quality.rules import findings, is_disallowed, orphans, sharing_a_value
@@ -82,13 +84,13 @@ def check_primary_key(
     spark: SparkSession, source: Source, tables: Sequence[Table] = ALL_TABLES
 ) -> DataFrame:
     """Each key that is null or stands on several rows, with the number of its rows."""
-    keys = union_all(
-        _values(read_table(spark, source, table), table, table.key) for table in tables
-    )
-    return (
-        keys.groupBy("table_name", "row_id")
+    return union_all(
+        read_table(spark, source, table)
+        .groupBy(F.col(table.key).alias("row_id"))
         .agg(F.count("*").alias("row_count"))
         .where(F.col("row_id").isNull() | (F.col("row_count") > 1))
+        .select(F.lit(table.name).alias("table_name"), "*")
+        for table in tables
     )
 
 
@@ -127,14 +129,16 @@ def check_foreign_key(spark: SparkSession, source: Source) -> DataFrame:
 
     All columns that point to one table are checked in one join, so each parent is read once.
     """
-    parts = []
-    for parent in filter(children_of, STORED_TABLES):
+
+    def orphans_of(parent: Table) -> DataFrame:
         links = union_all(
             _values(read_table(spark, source, table), table, field.name)
             for table, field in children_of(parent)
         )
-        parts.append(orphans(links, "value", read_table(spark, source, parent), "row_id"))
-    return union_all(parts).distinct()
+        return orphans(links, "value", read_table(spark, source, parent), "row_id")
+
+    parents = filter(children_of, STORED_TABLES)
+    return union_all(side_by_side(spark, [partial(orphans_of, p) for p in parents])).distinct()
 
 
 def check_order_amounts(spark: SparkSession, source: Source) -> DataFrame:

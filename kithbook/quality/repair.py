@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kithbook.operators.joins import lookup, union_all
 from kithbook.operators.skew import salted
+from kithbook.quality.rules import missing_parents
 from kithbook.schema import STORED_TABLES
 from kithbook.sources.publishing import Draft, read_output, run_step
 from kithbook.sources.tables import Source, read_table
@@ -27,11 +28,7 @@ def set_aside_orphans(spark: SparkSession, source: Source, output: str | None =
         repaired = {}
         for table, field in _LINKS:
             rows, parents = tables[table.name], (tables | repaired)[field.parent.name]
-            # Missing ids are usually few. Once they are stored Spark knows their size, and can
-            # split the table by them without shuffling it.
-            ids = rows.select(F.col(field.name).alias("id")).distinct()
-            missing = draft.materialize(ids.join(parents, "id", "left_anti").toDF(field.name))
-            key = salted(rows, field.name)
+            missing, key = missing_parents(rows, field.name, parents), salted(rows, field.name)
             repaired[table.name] = lookup(rows, missing, key, "left_anti")
             repaired[f"orphaned_{table.name}"] = lookup(rows, missing, key, "left_semi")
         draft.write_all(repaired)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from kithbook.operators.joins import lookup, union_all
 from kithbook.operators.skew import salted
 from kithbook.schema import Field, Table
+from kithbook.sources.workspace import materialize
 
 
 def is_disallowed(field: Field) -> Column:
@@ -53,11 +54,20 @@ def sharing_a_value(rows: DataFrame, column: str, row_id: str = "id") -> DataFra
     return lookup(rows, shared, salted(rows, column, row_id))
 
 
+def missing_parents(rows: DataFrame, foreign_key: str, parents: DataFrame) -> DataFrame:
+    """The distinct values of a foreign key that are neither null nor the id of a parent.
+
+    They are usually few. Storing them tells Spark their size, so that it can pick out their rows
+    without shuffling the table.
+    """
+    ids = rows.select(F.col(foreign_key).alias("id")).dropna().distinct()
+    return materialize(ids.join(parents, "id", "left_anti").toDF(foreign_key))
+
+
 def orphans(rows: DataFrame, foreign_key: str, parents: DataFrame, row_id: str = "id") -> DataFrame:
     """The rows whose foreign key is neither null nor the id of a parent."""
-    ids = parents.select(F.col("id").alias(foreign_key))
-    linked = rows.where(F.col(foreign_key).isNotNull())
-    return lookup(linked, ids, salted(rows, foreign_key, row_id), "left_anti")
+    missing = missing_parents(rows, foreign_key, parents)
+    return lookup(rows, missing, salted(rows, foreign_key, row_id), "left_semi")
 
 
 def violations(

@@ -9,7 +9,7 @@ from kithbook.operators.joins import lookup
 from kithbook.operators.skew import salted
 from kithbook.schema import INTERACTIONS
 from kithbook.sources.publishing import Draft, read_output, run_step
-from kithbook.sources.tables import Source, read_table
+from kithbook.sources.tables import Source, read_as_stored
 
 _CONTENT = ("contact_id", "channel", "notes", "received_at")
 
@@ -32,7 +32,7 @@ def double_logged_interactions(
     """Publish the log without its ``surplus`` copies, and return those."""
 
     def build(draft: Draft) -> None:
-        log = read_table(spark, source, INTERACTIONS)
+        log = read_as_stored(spark, source, INTERACTIONS)
         # Hashes narrow the log down to the few rows that may be copies, without shuffling notes.
         hashed = log.withColumn("content_hash", F.xxhash64(*_CONTENT))
         repeated = draft.materialize(_repeated_hashes(hashed))

@@ -20,7 +20,7 @@ from kithbook.reports.summaries import (
 )
 from kithbook.schema import CONTACTS, CUSTOMERS, INTERACTIONS, LEADS, ORDERS, STORED_TABLES
 from kithbook.sources.publishing import Draft, read_output, run_step
-from kithbook.sources.tables import Source, read_tables
+from kithbook.sources.tables import Source, read_as_stored, read_tables
 from kithbook.writes.rows import update_rows
 
 
@@ -38,8 +38,8 @@ def merge_duplicate_contacts(
         return update_rows(rows, moves, salted(rows, key), clock)
 
     def build(draft: Draft) -> None:
-        contacts, interactions, leads, customers, orders = read_tables(
-            spark, source, *STORED_TABLES
+        contacts, interactions, leads, customers, orders = (
+            read_as_stored(spark, source, table) for table in STORED_TABLES
         )
         contact_moves = draft.write("removed_contacts", _contact_moves(contacts))
         rehomed = update_rows(customers, contact_moves, "contact_id", clock)

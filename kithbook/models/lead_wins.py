@@ -23,6 +23,8 @@ from kithbook.sources.tables import Source, read_tables
 TEST_FROM = datetime(2024, 7, 1, tzinfo=UTC)
 # The commonest sources get a weight each, and all others share the base rate.
 WEIGHTED_SOURCES = 24
+# One contact's leads together weigh at most this much, so that a catch-all cannot steer the model.
+MAX_CONTACT_WEIGHT = 20
 _READS = (CONTACTS, INTERACTIONS, LEADS)
 
 
@@ -42,9 +44,9 @@ def lead_win_model(
 
     def build(draft: Draft) -> None:
         leads = draft.materialize(_leads_as_made(spark, source).withColumn("split", split))
-        training = leads.where(F.col("split") == "train")
+        training = draft.materialize(_weighted(leads.where(F.col("split") == "train")))
         sources = _commonest_sources(training)
-        model = fit_linear(training, "binomial", won, _features(sources))
+        model = fit_linear(training, "binomial", won, _features(sources), F.col("weight"))
         draft.write_json("model", {"sources": sources, "regression": asdict(model)})
 
         scored = leads.withColumn("win_probability", model.predict(_features(sources)))
@@ -72,13 +74,9 @@ def _leads_as_made(spark: SparkSession, source: Source) -> DataFrame:
     lead = F.struct(
         F.col("id").alias("lead_id"), "lead_score", "stage", folded("source").alias("source")
     )
-    merged = leads.select(
-        "contact_id", "id", F.col("created_at").alias("time"), lead.alias("lead")
-    ).unionByName(
-        interactions.select("contact_id", "id", F.col("received_at").alias("time"), "channel")
-        .dropna(subset="time"),
-        allowMissingColumns=True,
-    )
+    made = leads.select("contact_id", "id", F.col("created_at").alias("time"), lead.alias("lead"))
+    touches = interactions.select("contact_id", "id", F.col("received_at").alias("time"), "channel")
+    merged = made.unionByName(touches.dropna(subset="time"), allowMissingColumns=True)
     is_touch = F.col("lead").isNull()
     history = with_running(
         merged,
@@ -95,6 +93,7 @@ def _leads_as_made(spark: SparkSession, source: Source) -> DataFrame:
     )
     return lookup(history.where(~is_touch), details, salted(leads, "contact_id"), "left").select(
         "lead.*",
+        "contact_id",
         F.col("time").alias("created_at"),
         "touches",
         "meetings",
@@ -104,6 +103,13 @@ def _leads_as_made(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _weighted(leads: DataFrame) -> DataFrame:
+    crowded = leads.groupBy("contact_id").count().where(F.col("count") > MAX_CONTACT_WEIGHT)
+    weight = F.coalesce(MAX_CONTACT_WEIGHT / F.col("count"), F.lit(1.0))
+    contact = salted(leads, "contact_id", spread_by="lead_id")
+    return lookup(leads, crowded, contact, "left").withColumn("weight", weight).drop("count")
+
+
 def _commonest_sources(leads: DataFrame) -> list[str]:
     counts = leads.dropna(subset="source").groupBy("source").count()
     ranked = counts.where(F.col("count") >= MIN_EXAMPLES).orderBy(F.desc("count"), "source")

@@ -10,7 +10,7 @@ from kithbook.operators.skew import salted
 from kithbook.quality.rules import missing_parents
 from kithbook.schema import STORED_TABLES
 from kithbook.sources.publishing import Draft, read_output, run_step
-from kithbook.sources.tables import Source, read_table
+from kithbook.sources.tables import Source, read_as_stored
 
 # Parents come before their children.
 _LINKS = [(table, field) for table in STORED_TABLES for field in table.fields if field.parent]
@@ -24,7 +24,7 @@ def set_aside_orphans(spark: SparkSession, source: Source, output: str | None =
     """
 
     def build(draft: Draft) -> None:
-        tables = {table.name: read_table(spark, source, table) for table in STORED_TABLES}
+        tables = {table.name: read_as_stored(spark, source, table) for table in STORED_TABLES}
         repaired = {}
         for table, field in _LINKS:
             rows, parents = tables[table.name], (tables | repaired)[field.parent.name]

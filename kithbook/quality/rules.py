@@ -91,9 +91,9 @@ def violations(
         for rule, fault in field_faults(field).items()
     ]
     parts = [findings(new_rows, row_tests)]
+    both = new_rows.withColumn("is_new", F.lit(True)).unionByName(stored, allowMissingColumns=True)
     for field in table.fields:
         if field.unique:
-            both = new_rows.withColumn("is_new", F.lit(True)).unionByName(stored, True)
             clashing = sharing_a_value(both, field.name).where("is_new")
             parts.append(listed(clashing, f"repeated_{field.name}", field))
         if field.parent:

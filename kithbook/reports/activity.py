@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithbook.operators.joins import lookup, with_children, without_children
@@ -20,34 +20,34 @@ def recent_activity(spark: SparkSession, source: Source, limit: int = 5) -> Data
     contacts, interactions = read_tables(spark, source, CONTACTS, INTERACTIONS)
     people = contact_details(contacts)
     return (
-        lookup(interactions.where(_new_enough(interactions, people, limit)), people, "contact_id")
+        lookup(_shortlist(interactions, people, limit), people, "contact_id")
         .orderBy(*newest_first("received_at"))
         .limit(limit)
         .select("name", "channel", "notes", "received_at")
     )
 
 
-def _new_enough(interactions: DataFrame, people: DataFrame, limit: int) -> Column:
-    """A scan filter that the newest ``limit`` interactions of known contacts all pass.
+def _shortlist(interactions: DataFrame, people: DataFrame, limit: int) -> DataFrame:
+    """A few rows that are sure to include the newest ``limit`` interactions of known contacts.
 
-    It spares joining the whole log, notes included, for a handful of rows. If too few of the very
-    newest rows have a contact to place the threshold, it lets every row through.
+    A scan without the notes finds how far back those reach, so that notes are read from there on
+    only. If too many of the newest rows have no contact, the whole log is returned instead.
     """
     order = newest_first("received_at")
-    candidates = interactions.orderBy(*order).limit(limit + _SPARE_CANDIDATES)
-    last_needed = (
-        candidates.join(people, "contact_id")
-        .orderBy(*order)
-        .offset(max(limit - 1, 0))
-        .select("id", F.unix_micros("received_at").alias("micros"))
+
+    def newest(rows: DataFrame) -> DataFrame:
+        return rows.orderBy(*order).limit(limit + _SPARE_CANDIDATES)
+
+    known, oldest = (
+        newest(interactions)
+        .join(people, "contact_id")
+        .agg(F.count("*"), F.unix_micros(F.min("received_at")))
         .first()
     )
-    undated = F.col("received_at").isNull()
-    if last_needed is None:
-        return F.lit(True)
-    if last_needed.micros is None:
-        return undated & (F.col("id") >= last_needed.id)
-    return undated | (F.col("received_at") >= F.timestamp_micros(F.lit(last_needed.micros)))
+    if known < limit:
+        return interactions
+    time = F.col("received_at")
+    return newest(interactions.where(time.isNull() | (time >= F.timestamp_micros(F.lit(oldest)))))
 
 
 def interactions_per_contact(spark: SparkSession, source: Source) -> DataFrame:

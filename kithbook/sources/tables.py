@@ -74,7 +74,7 @@ def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
 
 
 def read_as_stored(spark: SparkSession, source: Source, table: Table) -> DataFrame:
-    """A table with the columns and types that it really has, declared or not."""
+    """A table with the columns that it really has, so that a rewrite loses no undeclared one."""
     if isinstance(source, Mapping):
         return source[table.name]
     return spark.read.parquet(table_path(spark, source, table))

@@ -101,7 +101,7 @@ def stream_daily_channel_counts(
     def apply(changed: DataFrame, batch: Batch) -> None:
         is_total = F.col("contact_id").isNull()
         day = F.struct(*DAILY_COUNTS.keys)
-        before = sink.read(DAILY_COUNTS).select(day.alias("day"), "contact_count")
+        before = batch.read(DAILY_COUNTS).select(day.alias("day"), "contact_count")
         counts = (
             changed.groupBy(*DAILY_COUNTS.keys)
             .agg(

@@ -28,7 +28,9 @@ ALERTS = LiveTable(
     removed_flag="is_withdrawn",
 )
 TOUCHES = LiveTable(
-    "touches", "contact_id bigint, slot bigint, first_at timestamp, last_at timestamp"
+    "touches",
+    "contact_id bigint, slot bigint, first_at timestamp, last_at timestamp",
+    keys=("contact_id", "slot"),
 )
 
 
@@ -61,13 +63,15 @@ def stream_unanswered_leads(
 
     def apply(rows: DataFrame, batch: Batch) -> None:
         new_leads = rows.where(F.col("lead_id").isNotNull()).select(watched.columns)
-        new_touches = batch.draft.materialize(_touches(rows, slot_length))
-        all_touches = _touches_near(
-            new_leads, sink.read(TOUCHES).unionByName(new_touches), slot_length
+        fresh = _touches(rows.where(F.col("lead_id").isNull()), slot_length)
+        known = batch.read(TOUCHES)
+        revised = batch.draft.materialize(
+            _combined(fresh, known.join(fresh, list(TOUCHES.keys), "left_semi"))
         )
-        raised = _settle(new_leads, all_touches, slot_length).where(~F.col("is_withdrawn"))
-        withdrawn = _settle(sink.read(ALERTS), new_touches, slot_length).where("is_withdrawn")
-        batch.write({ALERTS: raised.unionByName(withdrawn), TOUCHES: new_touches})
+        nearby = _combined(known, revised).where(_spanned_by(new_leads, slot_length))
+        raised = _settle(new_leads, nearby, slot_length).where(~F.col("is_withdrawn"))
+        withdrawn = _settle(batch.read(ALERTS), revised, slot_length).where("is_withdrawn")
+        batch.write({ALERTS: raised.unionByName(withdrawn), TOUCHES: revised})
 
     run_stream(watched.unionByName(touched, allowMissingColumns=True), sink, apply, pace)
     due = sink.read(ALERTS).where(F.col("due_at") <= instant(clock))
@@ -79,24 +83,26 @@ def _slot(time: str, slot_length: int) -> Column:
 
 
 def _touches(interactions: DataFrame, slot_length: int) -> DataFrame:
-    return (
-        interactions.where(F.col("received_at").isNotNull())
-        .groupBy("contact_id", _slot("received_at", slot_length).alias("slot"))
-        .agg(F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at"))
+    return interactions.groupBy("contact_id", _slot("received_at", slot_length).alias("slot")).agg(
+        F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at")
     )
 
 
-def _touches_near(leads: DataFrame, touches: DataFrame, slot_length: int) -> DataFrame:
-    """One row per contact and slot, read only from the stretch of time that the leads span."""
-    slot = _slot("created_at", slot_length)
-    first, last = leads.agg(F.min(slot), F.max(slot) + 1).first()
+def _combined(touches: DataFrame, more: DataFrame) -> DataFrame:
     return (
-        touches.where(F.col("slot").between(F.lit(first), F.lit(last)))
-        .groupBy("contact_id", "slot")
+        touches.unionByName(more)
+        .groupBy(*TOUCHES.keys)
         .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
     )
 
 
+def _spanned_by(leads: DataFrame, slot_length: int) -> Column:
+    """A scan filter for the slots in which these leads can be answered."""
+    slot = _slot("created_at", slot_length)
+    first, last = leads.agg(F.min(slot), F.max(slot) + 1).first()
+    return F.col("slot").between(F.lit(first), F.lit(last))
+
+
 def _settle(leads: DataFrame, touches: DataFrame, slot_length: int) -> DataFrame:
     """Set ``is_withdrawn`` to whether one of the touches lies in the lead's grace period."""
     keys = ["contact_id", "slot"]

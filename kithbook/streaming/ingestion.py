@@ -91,7 +91,7 @@ def stream_upsert_contacts(
         now = datetime.now(UTC) if pace.interval else clock
         verdicts = judge(lines, declared_faults(CONTACT_IMPORTS))
         upserts = net_upserts(accepted(verdicts), "line_id")
-        matched = batch.draft.materialize(upserts.join(sink.read(LIVE_CONTACTS), "email", "left"))
+        matched = batch.draft.materialize(upserts.join(batch.read(LIVE_CONTACTS), "email", "left"))
         unknown = matched.where(F.col("id").isNull()).select(upserts.columns)
         after = batch.reserve_ids(unknown.count(), highest_stored_id)
         inserted = new_contacts(unknown, after, now).withColumnsRenamed(

@@ -12,7 +12,7 @@ from kithbook.schema import Table
 from kithbook.sources import storage
 from kithbook.sources.publishing import Draft, describe_request, output_folder, publish
 from kithbook.sources.tables import Source, table_path, verify_tables
-from kithbook.streaming.sink import Batch, LiveTable, Sink
+from kithbook.streaming.sink import Batch, Sink
 
 # State grows with the keys ever seen, so it is kept off the heap unless the session says otherwise.
 _STATE_SETTINGS = {

@@ -58,19 +58,23 @@ class Sink:
         names = storage.list_names(self.spark, f"{self.folder}/batches")
         return [int(name) for name in names if name.isdigit()]
 
-    def read(self, table: LiveTable) -> DataFrame:
-        """The table as of the last published batch."""
-        batches = self.batches()
-        if not batches:
+    def read(self, table: LiveTable, before: int | None = None) -> DataFrame:
+        """The table as it stands, or as it stood ``before`` the batch with that number."""
+        if before is None:
+            before = max(self.batches(), default=-1) + 1
+        if before == 0:
             return self.initial.get(table, no_rows(self.spark, table.struct))
         if not table.keys:
-            return self._scan(table, batches)
-        snapshot = max(filter(_is_snapshot, batches))
-        later = [self._scan(table, [n]).withColumn("_n", F.lit(n)) for n in batches if n > snapshot]
+            return self._scan(table, range(before))
+        snapshot = next(filter(_is_snapshot, reversed(range(before))))
         rows = self._scan(table, [snapshot])
+        later = [
+            self._scan(table, [number]).withColumn("_batch", F.lit(number))
+            for number in range(snapshot + 1, before)
+        ]
         if not later:
             return rows
-        changes = first_per_key(union_all(later), table.keys, F.desc("_n")).drop("_n")
+        changes = first_per_key(union_all(later), table.keys, F.desc("_batch")).drop("_batch")
         return _merged(table, rows, changes)
 
     def _scan(self, table: LiveTable, batches: Sequence[int]) -> DataFrame:
@@ -80,19 +84,23 @@ class Sink:
 
 @dataclass(frozen=True)
 class Batch:
-    """One micro-batch while it is being written. Until then ``sink`` shows the state before it."""
+    """One micro-batch while it is being written."""
 
     sink: Sink
     number: int
     draft: Draft
 
+    def read(self, table: LiveTable) -> DataFrame:
+        """The table as the earlier batches left it."""
+        return self.sink.read(table, before=self.number)
+
     def write(self, changes: Mapping[LiveTable, DataFrame]) -> None:
         """Record the new and changed rows of each table."""
         contents = {}
         for table, rows in changes.items():
             rows = rows.select(table.struct.names)
             if table.keys and _is_snapshot(self.number):
-                rows = _merged(table, self.sink.read(table), rows)
+                rows = _merged(table, self.read(table), rows)
             contents[table.name] = rows
         self.draft.write_all(contents)
 

@@ -38,7 +38,7 @@ def stream_lead_stage(
         moved = _folded(_as_stages(accepted(verdicts))).join(
             leads.select("contact_id").distinct(), "contact_id", "left_semi"
         )
-        before = sink.read(LEAD_STAGES).withColumnRenamed("is_new_customer", "was_announced")
+        before = batch.read(LEAD_STAGES).withColumnRenamed("is_new_customer", "was_announced")
         merged = _folded(moved.unionByName(before.join(moved, "contact_id", "left_semi")))
         converted = customers.select("contact_id")
         stages = batch.draft.materialize(

@@ -14,7 +14,7 @@ from kithbook.operators.joins import flag_matches
 from kithbook.quality.rules import declared_faults
 from kithbook.schema import CONTACT_IMPORTS, CONTACTS
 from kithbook.sources.publishing import Draft, run_step
-from kithbook.sources.tables import Source, read_table
+from kithbook.sources.tables import Source, read_as_stored, read_table
 from kithbook.sources.workspace import materialize
 from kithbook.writes.ledger import Ledger
 from kithbook.writes.loading import Load, run_load
@@ -70,9 +70,9 @@ def upsert_contacts(
     """
 
     def build(draft: Draft) -> None:
-        contacts = read_table(spark, source, CONTACTS)
+        contacts = read_as_stored(spark, source, CONTACTS)
         ledger = Ledger(spark, source, CONTACT_IMPORTS)
-        verdicts = draft.materialize(judge_contact_imports(ledger.pending()))
+        verdicts = draft.materialize(judge_contact_imports(ledger.pending))
         upserts = net_upserts(accepted(verdicts), "batch_id")
         unknown, after = side_by_side(
             spark,
@@ -83,7 +83,8 @@ def upsert_contacts(
         )
         updated = update_rows(contacts, upserts, "email", clock)
         inserted = new_contacts(unknown, after, clock).select(CONTACTS.columns)
-        draft.write_all({CONTACTS.name: updated.unionByName(inserted), **ledger.settle(verdicts)})
+        merged = updated.unionByName(inserted, allowMissingColumns=True)
+        draft.write_all({CONTACTS.name: merged, **ledger.settle(verdicts)})
 
     reads = [CONTACTS, CONTACT_IMPORTS]
     folder = run_step(spark, "upsert_contacts", source, output, reads, build, clock=clock)

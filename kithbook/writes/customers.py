@@ -14,7 +14,7 @@ from kithbook.operators.skew import salted
 from kithbook.reports.summaries import customer_contacts
 from kithbook.schema import CONTACTS, CUSTOMERS, LEADS
 from kithbook.sources.publishing import Draft, read_output, run_step
-from kithbook.sources.tables import Source, read_table, read_tables
+from kithbook.sources.tables import Source, read_as_stored, read_table, read_tables
 from kithbook.writes.rows import apply_defaults, assign_ids, highest_id, refuse_if_any
 from kithbook.writes.verdicts import accepted, judge, refused
 
@@ -53,8 +53,7 @@ def promote_won_leads(
     reads = [CONTACTS, LEADS, CUSTOMERS]
 
     def build(draft: Draft) -> None:
-        contacts, leads, customers = read_tables(spark, source, *reads)
-        judged = judge_won_leads(contacts, leads, customers)
+        judged = judge_won_leads(*read_tables(spark, source, *reads))
         if strict:
             refuse_if_any(refused(judged), CUSTOMERS)
         verdicts, after = side_by_side(
@@ -64,7 +63,8 @@ def promote_won_leads(
         added, _ = draft.write_all(
             {"added": assign_ids(promoted, ["contact_id"], after), "skipped": refused(verdicts)}
         )
-        draft.write(CUSTOMERS.name, customers.unionByName(added))
+        stored = read_as_stored(spark, source, CUSTOMERS)
+        draft.write(CUSTOMERS.name, stored.unionByName(added, allowMissingColumns=True))
 
     folder = run_step(
         spark, "promote_won_leads", source, output, reads, build, clock=clock, strict=strict

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kithbook.operators.joins import union_all
 from kithbook.schema import INTERACTIONS, LEADS, ORDERS, Table
 from kithbook.sources.publishing import Draft, run_step
-from kithbook.sources.tables import Source, read_table
+from kithbook.sources.tables import Source, read_as_stored, read_table
 
 CLUSTER_KEYS = {ORDERS: "customer_id", INTERACTIONS: "contact_id", LEADS: "contact_id"}
 
@@ -25,7 +25,8 @@ def cluster_by_key(spark: SparkSession, source: Source, output: str | None = Non
     """Publish clustered copies of orders, interactions and leads; return what each key holds."""
 
     def build(draft: Draft) -> None:
-        draft.write_all({t.name: clustered(read_table(spark, source, t), t) for t in CLUSTER_KEYS})
+        stored = {table: read_as_stored(spark, source, table) for table in CLUSTER_KEYS}
+        draft.write_all({table.name: clustered(rows, table) for table, rows in stored.items()})
 
     folder = run_step(spark, "cluster_by_key", source, output, list(CLUSTER_KEYS), build)
     return union_all(

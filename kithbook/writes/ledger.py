@@ -11,24 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kithbook.schema import Table
 from kithbook.sources.tables import Source, has_table, no_rows, read_table
+from kithbook.sources.workspace import materialize
 from kithbook.writes.verdicts import QUARANTINE, accepted, refused
 
 
 class Ledger:
-    """One feed of a source, together with the sequence numbers of its rows applied so far."""
+    """One feed of a source. ``pending`` holds its rows that no earlier run has applied."""
 
     def __init__(self, spark: SparkSession, source: Source, feed: Table):
         self._feed = feed
         self._table = Table(f"applied_{feed.name}", feed.fields[:1])
-        self._rows = read_table(spark, source, feed)
+        self._applied = no_rows(spark, self._table.struct)
+        self.pending = read_table(spark, source, feed)
         if has_table(spark, source, self._table):
             self._applied = read_table(spark, source, self._table)
-        else:
-            self._applied = no_rows(spark, self._table.struct)
-
-    def pending(self) -> DataFrame:
-        """The feed rows that no earlier run has applied."""
-        return self._rows.join(self._applied, self._feed.key, "left_anti")
+            self.pending = materialize(self.pending.join(self._applied, feed.key, "left_anti"))
 
     def settle(self, verdicts: DataFrame) -> dict[str, DataFrame]:
         """The longer ledger and the quarantine, given one verdict for each pending row."""

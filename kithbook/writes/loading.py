@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kithbook.concurrency import side_by_side
 from kithbook.schema import Table
 from kithbook.sources.publishing import Draft, read_output, run_step
-from kithbook.sources.tables import Source, read_tables
+from kithbook.sources.tables import Source, read_as_stored, read_tables
 from kithbook.writes.layout import clustered
 from kithbook.writes.ledger import Ledger
 from kithbook.writes.rows import apply_defaults, assign_ids, highest_id
@@ -51,9 +51,8 @@ def run_load(
     feed, table = load.feed, load.table
 
     def build(draft: Draft) -> None:
-        stored, *lookups = read_tables(spark, source, table, *load.lookups)
-        ledger = Ledger(spark, source, feed)
-        judged = load.judge(ledger.pending(), *lookups)
+        stored, ledger = read_as_stored(spark, source, table), Ledger(spark, source, feed)
+        judged = load.judge(ledger.pending, *read_tables(spark, source, *load.lookups))
         verdicts, after = side_by_side(
             spark, [lambda: draft.materialize(judged), lambda: highest_id(spark, source, table)]
         )
@@ -62,7 +61,7 @@ def run_load(
             complete = apply_defaults(load.convert(accepted(verdicts), clock), table, clock)
             numbered = assign_ids(complete, load.order, after)
             added = draft.write("added", numbered.select(feed.key, *table.columns))
-            longer = stored.unionByName(added.drop(feed.key))
+            longer = stored.unionByName(added.drop(feed.key), allowMissingColumns=True)
             draft.write(table.name, clustered(longer, table) if cluster else longer)
 
         side_by_side(spark, [append, lambda: draft.write_all(ledger.settle(verdicts))])

@@ -17,6 +17,7 @@ from kithbook.sources.tables import (
     SchemaMismatch,
     Source,
     has_table,
+    read_as_stored,
     read_table,
     schema_differences,
 )
@@ -91,7 +92,7 @@ def insert_rows(
 ) -> DataFrame:
     """The table with ``rows`` added. Raises ``WriteRefused`` if any row breaks a declared rule."""
     spark = rows.sparkSession
-    stored = read_table(spark, source, table)
+    stored = read_as_stored(spark, source, table)
     after = highest_id(spark, source, table)
     complete = apply_defaults(materialize(rows), table, clock)
     new_rows = assign_ids(complete, order, after).select(table.columns)
@@ -99,7 +100,7 @@ def insert_rows(
         raise SchemaMismatch("; ".join(differences))
     parents = {f.parent.name: read_table(spark, source, f.parent) for f in table.fields if f.parent}
     refuse_if_any(violations(table, new_rows, stored, parents), table)
-    return stored.unionByName(new_rows)
+    return stored.unionByName(new_rows, allowMissingColumns=True)
 
 
 def stamp_updated_at(rows: DataFrame, matched: Column, clock: datetime) -> DataFrame:

@@ -12,7 +12,7 @@ from kithbook.operators.skew import salted
 from kithbook.quality.rules import field_faults
 from kithbook.schema import Table
 from kithbook.sources.publishing import Draft, run_step
-from kithbook.sources.tables import Source, read_table
+from kithbook.sources.tables import Source, read_as_stored, read_table
 from kithbook.writes.layout import clustered
 from kithbook.writes.ledger import Ledger
 from kithbook.writes.rows import update_rows
@@ -53,13 +53,13 @@ def run_update(
     table = update.table
 
     def build(draft: Draft) -> None:
-        stored, ledger = read_table(spark, source, table), Ledger(spark, source, update.feed)
+        stored, ledger = read_as_stored(spark, source, table), Ledger(spark, source, update.feed)
         key = update.key if update.key == table.key else salted(stored, update.key)
-        updated = update_rows(stored, update.changes(ledger.pending()), key, clock)
+        updated = update_rows(stored, update.changes(ledger.pending), key, clock)
         draft.write_all(
             {
                 table.name: clustered(updated, table) if cluster else updated,
-                **ledger.settle(update.judge(ledger.pending()).distinct()),
+                **ledger.settle(update.judge(ledger.pending).distinct()),
             }
         )
 

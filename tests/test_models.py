@@ -60,6 +60,15 @@ def test_lead_scores_ignore_test_outcomes_and_later_interactions(spark, sample):
     assert after == pytest.approx(before, abs=1e-5)
 
 
+def test_a_catch_all_contact_does_not_steer_the_lead_model(spark, sample, output):
+    tables = _frames(spark, sample)
+    alike = {"contact_id": F.lit(-1), "lead_score": F.lit("Cold"), "stage": F.lit("Won")}
+    tables["leads"] = tables["leads"].unionByName(spark.range(-1500, 0).withColumns(alike), True)
+    lead_win_model(spark, tables, output)
+    quality = read_json(spark, f"{output}/lead_win_model", "quality")
+    assert quality["roc_auc"] > quality["roc_auc_of_lead_score"] + 0.03
+
+
 def test_churn_is_recognised_without_seeing_the_customers_own_status(spark, sample, output):
     scores = customer_churn_model(spark, sample, output).toPandas().set_index("customer_id")
     auc = _roc_auc(scores.churn_probability, scores.is_churned)

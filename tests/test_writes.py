@@ -274,6 +274,24 @@ def test_a_new_column_is_backfilled_but_never_added_twice(spark, awkward, output
         add_column_backfill(spark, awkward)
 
 
+@pytest.mark.parametrize(
+    ("write", "table"),
+    [
+        (contacts.upsert_contacts, CONTACTS),
+        (leads.insert_leads_by_email, LEADS),
+        (customers.promote_won_leads, CUSTOMERS),
+        (orders.update_order_status, ORDERS),
+        (layout.cluster_by_key, INTERACTIONS),
+    ],
+)
+def test_a_write_keeps_columns_that_are_not_declared(spark, awkward, output, write, table):
+    mood = Field("mood", TEXT, default="Calm")
+    migrated = add_column_backfill(spark, awkward, output, table=table, field=mood)
+    write(spark, [awkward, f"{output}/add_column_backfill"], output)
+    written = read_output(spark, f"{output}/{write.__name__}", table.name)
+    assert bag_of(written.dropna(subset="mood"), "id", "mood") == bag_of(migrated, "id", "mood")
+
+
 def test_clustered_copies_hold_the_same_rows_and_confine_a_key_to_one_file(spark, sample, output):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         layout.cluster_by_key(spark, sample, output)

@@ -86,6 +86,11 @@ def with_running(
     slice, so it should end with a column that tells rows apart. The input is read several times;
     materialize it first if it is costly.
     """
+    if not keys:
+        # A whole table is just one hot key. A literal would be optimized out of the windows, and
+        # Spark would then warn that they are unbounded.
+        whole = rows.withColumn("_whole", F.pmod(F.hash(order[-1]), F.lit(1)))
+        return with_running(whole, ["_whole"], order, **measures).drop("_whole")
     position = _position(keys, order)
     cuts = _choose_cuts(rows, position)
     if not cuts:
@@ -124,8 +129,7 @@ def _position(keys: Sequence[str], order: Order) -> Column:
     """A struct that sorts the rows of one key together and in order."""
     parts = [F.col(part) if isinstance(part, str) else part for part in order]
     named = [part.alias(f"order_{index}") for index, part in enumerate(parts)]
-    key_hash = F.xxhash64(*keys) if keys else F.lit(0)
-    return F.struct(key_hash.alias("key_hash"), *named)
+    return F.struct(F.xxhash64(*keys).alias("key_hash"), *named)
 
 
 def _choose_cuts(rows: DataFrame, position: Column) -> list[Row]:

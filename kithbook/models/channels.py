@@ -39,10 +39,9 @@ def missing_channel_model(
 
     def build(draft: Draft) -> None:
         noted = read_table(spark, source, INTERACTIONS).where(F.col("notes") != "")
-        examples = noted.where(split == "train").select(label.alias("label"), "notes")
-        # One blank example per channel keeps every class in the model, in its place.
-        blanks = spark.range(0, len(CHANNELS), numPartitions=1).withColumn("notes", F.lit(""))
-        model = NaiveBayes(smoothing=SMOOTHING).fit(_with_features(examples.union(blanks)))
+        examples = noted.where(split == "train").withColumn("label", label)
+        counts = _hashed(draft.materialize(_word_counts(examples)), F.array("word"))
+        model = NaiveBayes(smoothing=SMOOTHING, weightCol="count").fit(counts)
         model.save(f"{draft.path}/model")
 
         predicted = _predict(model, noted.where(split != "train"))
@@ -61,15 +60,27 @@ def suggest_channels(rows: DataFrame, model_folder: str) -> DataFrame:
     return _predict(NaiveBayesModel.load(f"{model_folder}/model"), rows)
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
-    hashing = HashingTF(
-        numFeatures=WORD_BUCKETS, binary=True, inputCol="words", outputCol="features"
-    )
-    return hashing.transform(rows.withColumn("words", words(F.coalesce("notes", F.lit("")))))
+def _hashed(rows: DataFrame, word_list: Column) -> DataFrame:
+    hashing = HashingTF(numFeatures=WORD_BUCKETS, inputCol="words", outputCol="features")
+    return hashing.transform(rows.withColumn("words", word_list))
+
+
+def _distinct_words() -> Column:
+    """Each word counts once per note, or a long quoted thread would outweigh many short notes."""
+    return F.array_distinct(words(F.coalesce("notes", F.lit(""))))
+
+
+def _word_counts(examples: DataFrame) -> DataFrame:
+    """All that naive Bayes needs to know, and much cheaper than one vector per note."""
+    uses = examples.select("label", F.explode(_distinct_words()).alias("word"))
+    # One blank word per channel keeps every class in the model, in its place.
+    blanks = examples.sparkSession.range(len(CHANNELS)).withColumn("word", F.lit(""))
+    return uses.union(blanks).groupBy("label", "word").count()
 
 
 def _predict(model: NaiveBayesModel, rows: DataFrame) -> DataFrame:
-    labelled = model.setRawPredictionCol("").setProbabilityCol("").transform(_with_features(rows))
+    only_the_label = model.setRawPredictionCol("").setProbabilityCol("")
+    labelled = only_the_label.transform(_hashed(rows, _distinct_words()))
     channel = F.get(F.lit(list(CHANNELS)), F.col("prediction").cast("int"))
     return labelled.select(*rows.columns, channel.alias("predicted_channel"))
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kithbook.concurrency import side_by_side
-from kithbook.schema import Table
+from kithbook.schema import ALL_TABLES, Table
 from kithbook.sources import storage
 
 Source = str | os.PathLike | Sequence[str] | Mapping[str, DataFrame]
@@ -67,6 +67,13 @@ def read_tables(spark: SparkSession, source: Source, *tables: Table) -> list[Dat
     return [read_table(spark, source, table) for table in tables]
 
 
+def create_views(spark: SparkSession, source: Source) -> None:
+    """Make the tables of a source available to ``spark.sql`` under their names."""
+    for table in ALL_TABLES:
+        if has_table(spark, source, table):
+            read_table(spark, source, table).createOrReplaceTempView(table.name)
+
+
 def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty, and so drops from joins and unions."""
     nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]

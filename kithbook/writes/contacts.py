@@ -74,14 +74,14 @@ def upsert_contacts(
         ledger = Ledger(spark, source, CONTACT_IMPORTS)
         verdicts = draft.materialize(judge_contact_imports(ledger.pending))
         upserts = net_upserts(accepted(verdicts), "batch_id")
-        unknown, after = side_by_side(
+        matching = upserts.join(contacts.select("email", "id"), "email", "left")
+        matched, after = side_by_side(
             spark,
-            [
-                lambda: draft.materialize(upserts.join(contacts, "email", "left_anti")),
-                lambda: highest_id(spark, source, CONTACTS),
-            ],
+            [lambda: draft.materialize(matching), lambda: highest_id(spark, source, CONTACTS)],
         )
-        updated = update_rows(contacts, upserts, "email", clock)
+        known = matched.dropna(subset="id").select("id", "new_company", "new_phone")
+        updated = update_rows(contacts, known, "id", clock)
+        unknown = matched.where(F.col("id").isNull()).drop("id")
         inserted = new_contacts(unknown, after, clock).select(CONTACTS.columns)
         merged = updated.unionByName(inserted, allowMissingColumns=True)
         draft.write_all({CONTACTS.name: merged, **ledger.settle(verdicts)})

@@ -29,7 +29,7 @@ def refuse_batches(judged: DataFrame, batches: DataFrame, reason: str, on: JoinK
 def whole_batches(judged: DataFrame, feed: DataFrame) -> DataFrame:
     """Let one refused line of the feed refuse its whole batch, and merge redelivered lines."""
     verdicts = refuse_batches(judged, refused(judged), "batch_refused", feed_key(feed, "batch_id"))
-    return verdicts.dropDuplicates(["line_id"])
+    return verdicts.distinct()
 
 
 def feed_key(feed: DataFrame, column: str) -> JoinKey:

@@ -37,7 +37,10 @@ SUMMARY_AFTER_ORDER_DESK = _after(_ORDER_STEPS, reports.CUSTOMER_SUMMARY)
 
 PROFILES_AFTER_FULL_RUN = _after(
     [*_CONTACT_STEPS, *_LEAD_STEPS, *_ORDER_STEPS, ("customer_orders", writes.UPDATED_ORDERS)],
-    reports.CONTACT_PROFILES,
+    f"""
+    SELECT email, name, lead_stage, is_customer, lifetime_value, last_channel
+    FROM ({reports.CONTACT_PROFILES})
+    """,
 )
 
 ANALYSIS_ROW_COUNTS = union_all(

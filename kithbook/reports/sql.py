@@ -97,7 +97,7 @@ QUALIFY paid * count(*) OVER () > sum(paid) OVER ()
 """
 
 CONTACT_PROFILES = """
-SELECT email, name, l.stage AS lead_stage,
+SELECT person.id AS contact_id, l.id AS lead_id, l.stage AS lead_stage, email, name,
     person.id IN (SELECT contact_id FROM customers) AS is_customer,
     (SELECT coalesce(sum(amount), 0)::DECIMAL(20, 2)
      FROM customers k JOIN customer_orders ON customer_id = k.id
@@ -107,4 +107,6 @@ SELECT email, name, l.stage AS lead_stage,
 FROM contacts person LEFT JOIN leads l ON l.contact_id = person.id
 """
 
-CONTACT_360 = f"SELECT * EXCLUDE (email) FROM ({CONTACT_PROFILES})"
+CONTACT_360 = f"""
+SELECT name, lead_stage, is_customer, lifetime_value, last_channel FROM ({CONTACT_PROFILES})
+"""

@@ -17,6 +17,7 @@ STATED_IN_SQL = [
     (leads.recently_touched_leads, sql.RECENTLY_TOUCHED_LEADS),
     (leads.lead_interaction_counts, sql.LEAD_INTERACTION_COUNTS),
     (overview.contact_360, sql.CONTACT_360),
+    (overview.contact_profiles, sql.CONTACT_PROFILES),
     (orders.above_average_orders, sql.ABOVE_AVERAGE_ORDERS),
     (orders.order_history, sql.ORDER_HISTORY),
     (orders.order_vs_average, sql.ORDER_VS_AVERAGE),

@@ -66,7 +66,12 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument(
         "--set", action="append", default=[], metavar="NAME=VALUE", help="any other parameter"
     )
-    parser.add_argument("--files-per-batch", type=int, help="bound the micro-batches of a stream")
+    parser.add_argument(
+        "--files-per-batch",
+        type=int,
+        default=CATCH_UP.files_per_batch,
+        help="bound the micro-batches of a stream",
+    )
     parser.add_argument("--interval", help="keep a stream running, every '1 minute' for example")
     parser.add_argument("--save", metavar="FOLDER", help="write the result there, as Parquet")
     parser.add_argument("--rows", type=int, default=20, help="how many rows to show otherwise")

@@ -105,15 +105,10 @@ def _with_topics(wordings: DataFrame, themes: Mapping[str, Sequence[str]]) -> Da
     if wordings.isEmpty():
         blanks = {"topic": F.lit(0), "keywords": F.lit(""), "theme": F.lit("")}
         return wordings.drop("terms").withColumns(blanks)
-    counter = CountVectorizer(inputCol="terms", outputCol="seen", vocabSize=VOCABULARY_SIZE)
-    vocabulary = counter.fit(wordings)
-    vectors = Normalizer(inputCol="seen", outputCol="features").transform(
-        vocabulary.transform(wordings)
-    )
+    vectors, terms = _as_vectors(wordings)
     # The block solver fails when there are fewer distinct points than clusters.
     model = KMeans(k=FINE_CLUSTERS, weightCol="count", maxIter=8, solver="row", seed=1).fit(vectors)
 
-    terms = vocabulary.vocabulary
     fillers = set(StopWordsRemover.loadDefaultStopWords("english")) - {"cannot"}
     weights = [FILLER_WEIGHT if fillers.issuperset(term.split()) else 1 for term in terms]
     # Squaring plays down the terms that only some notes of a cluster have.
@@ -129,6 +124,14 @@ def _with_topics(wordings: DataFrame, themes: Mapping[str, Sequence[str]]) -> Da
     )
 
 
+def _as_vectors(wordings: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Add ``features`` of length 1, so that long and short gists compare; also give the terms."""
+    counter = CountVectorizer(inputCol="terms", outputCol="seen", vocabSize=VOCABULARY_SIZE)
+    fitted = counter.fit(wordings)
+    scaler = Normalizer(inputCol="seen", outputCol="features")
+    return scaler.transform(fitted.transform(wordings)), fitted.vocabulary
+
+
 def _merge_alike(centres: np.ndarray) -> tuple[list[int], np.ndarray]:
     """The topic of each cluster, and each topic's direction, by merging the closest pair first."""
     labels = np.arange(len(centres))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kithbook.operators.skew import SaltedKey, max_pieces
+from kithbook.operators.skew import SaltedKey, max_pieces, will_be_broadcast
 
 JoinKey = str | Sequence[str] | SaltedKey
 
@@ -42,9 +42,10 @@ def _image(key: str, data_type: T.DataType) -> Column:
 
 
 def _salted_lookup(rows: DataFrame, entries: DataFrame, key: SaltedKey, how: str) -> DataFrame:
-    if not key.hot_values:
+    hot_values = [] if will_be_broadcast(entries) else key.hot_values()
+    if not hot_values:
         return lookup(rows, entries, key.name, how)
-    is_hot = F.col(key.name).isin(*key.hot_values)
+    is_hot = F.col(key.name).isin(hot_values)
     pieces = F.when(is_hot, max_pieces(rows.sparkSession)).otherwise(1)
     spread = rows.withColumn("_salt", F.pmod(F.hash(key.spread_by), pieces))
     copied = entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))

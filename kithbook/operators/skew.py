@@ -27,28 +27,37 @@ def max_pieces(spark: SparkSession) -> int:
     return min(PIECES_PER_PARTITION * partitions, MAX_PIECES)
 
 
+def will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark finds a join side small enough to send to every task."""
+    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 @dataclass(frozen=True)
 class SaltedKey:
-    """A join column, its hot values, and the column by which the rows of those are spread."""
+    """A join column, the table in which to look for its hot values, and what spreads those."""
 
     name: str
-    hot_values: tuple
+    table: DataFrame
     spread_by: str
 
+    def hot_values(self) -> list:
+        """The hottest values in a sample; none if one task could take the whole table."""
+        min_rows = min_rows_to_split(self.table.sparkSession)
+        if _estimated_bytes(self.table) < min_rows * _TYPICAL_ROW_BYTES:
+            return []
+        fraction = min(1.0, _SAMPLES_PER_HOT_KEY / min_rows)
+        sample = self.table.select(self.name).dropna().sample(fraction, seed=0)
+        hot = sample.groupBy(self.name).count().where(F.col("count") >= fraction * min_rows)
+        return [value for value, _ in hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+
 
-def salted(rows: DataFrame, key: str, spread_by: str = "id") -> SaltedKey:
-    """Find the hottest values of a key in a sample, to be salted when it is used in a lookup.
+def salted(table: DataFrame, key: str, spread_by: str = "id") -> SaltedKey:
+    """A key for a lookup that spreads the rows of hot values by the hash of another column.
 
-    This costs a scan of the key column, so ``rows`` should be a plain table. It is skipped for a
-    table so small that one task could take all of it.
+    Finding those values scans the key column, so ``table`` should be cheap to read. It only has to
+    be distributed like the rows that are joined, and may be the table that they derive from.
     """
-    min_rows = min_rows_to_split(rows.sparkSession)
-    if _estimated_bytes(rows) < min_rows * _TYPICAL_ROW_BYTES:
-        return SaltedKey(key, (), spread_by)
-    fraction = min(1.0, _SAMPLES_PER_HOT_KEY / min_rows)
-    counts = rows.select(key).dropna().sample(fraction, seed=0).groupBy(key).count()
-    hottest = counts.where(F.col("count") >= fraction * min_rows).orderBy(F.desc("count"))
-    return SaltedKey(key, tuple(row[key] for row in hottest.take(MAX_HOT_KEYS)), spread_by)
+    return SaltedKey(key, table, spread_by)
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

@@ -98,13 +98,18 @@ FULL_RUN = Plan(
 
 
 def run_contact_book(
-    spark: SparkSession, source: Source, output: str | None = None, clock: datetime = DEFAULT_CLOCK
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    clock: datetime = DEFAULT_CLOCK,
+    copy_log: bool = True,
 ) -> DataFrame:
     """Upsert contacts, append interactions and publish the activity reports.
 
-    Returns the published interactions per contact name.
+    Returns the published interactions per contact name. For ``copy_log`` see
+    :func:`append_interactions`.
     """
-    outcome = run_plan(spark, CONTACT_BOOK, source, output, clock)
+    outcome = run_plan(spark, _with_log_option(CONTACT_BOOK, copy_log), source, output, clock)
     counts = outcome.report(activity.interactions_per_contact)
     return counts.orderBy(F.desc("interaction_count"), "name")
 
@@ -142,19 +147,29 @@ def run_analysis_reports(
 
 
 def run_all_in_order(
-    spark: SparkSession, source: Source, output: str | None = None, clock: datetime = DEFAULT_CLOCK
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    clock: datetime = DEFAULT_CLOCK,
+    copy_log: bool = True,
 ) -> DataFrame:
     """Apply every feed in dependency order, then publish the reports of all four jobs.
 
     So one run can import a contact, give it a Won lead, make it a customer and load its orders.
-    Returns each contact's final state, with one row per lead.
+    Returns each contact's final state, with one row per lead. For ``copy_log`` see
+    :func:`append_interactions`.
     """
-    outcome = run_plan(spark, FULL_RUN, source, output, clock)
+    outcome = run_plan(spark, _with_log_option(FULL_RUN, copy_log), source, output, clock)
     return overview.contact_profiles(spark, outcome.tables).select(
         "email", "name", "lead_stage", "is_customer", "lifetime_value", "last_channel"
     )
 
 
+def _with_log_option(plan: Plan, copy_log: bool) -> Plan:
+    append = partial(append_interactions, copy_log=copy_log)
+    return replace(plan, writes=plan.writes | {"append_interactions": append})
+
+
 def tables_after(spark: SparkSession, source: Source, output: str) -> list[str]:
     """The source that shows the tables as the job that wrote to ``output`` left them."""
     published = storage.list_names(spark, output)

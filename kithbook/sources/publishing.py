@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kithbook.concurrency import side_by_side
 from kithbook.schema import Table
 from kithbook.sources import storage
-from kithbook.sources.tables import Source, dataset_path, folders_of, table_path, verify_tables
+from kithbook.sources.tables import Source, dataset_path, folders_of, table_paths, verify_tables
 from kithbook.sources.workspace import fresh_folder, write_and_read
 
 MANIFEST = "_manifest"
@@ -101,7 +101,7 @@ def describe_inputs(spark: SparkSession, source: Source, tables: Sequence[Table]
     """
     if not folders_of(source):
         return {table.name: source[table.name].semanticHash() for table in tables}
-    return describe_paths(spark, [table_path(spark, source, table) for table in tables])
+    return describe_paths(spark, [path for t in tables for path in table_paths(spark, source, t)])
 
 
 def describe_request(inputs: object, parameters: Mapping[str, object]) -> dict:

@@ -3,8 +3,8 @@
 A *source* says where the tables are. It is one of:
 
 * a folder holding ``<table>.parquet`` files or directories;
-* a list of such folders, where a table in a later folder replaces that of an earlier one. This is
-  how a job sees the input together with what its earlier steps wrote;
+* a list of such folders, where a later folder replaces or extends tables of the earlier ones. This
+  is how a job sees the input together with what its earlier steps wrote;
 * a mapping from table name to DataFrame, for data that comes from anywhere else.
 """
 
@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,25 +42,36 @@ def folders_of(source: Source) -> list[str]:
     return [os.fspath(folder) for folder in source]
 
 
-def table_path(spark: SparkSession, source: Source, table: Table) -> str:
-    """Where the newest version of a table lies."""
-    paths = [dataset_path(folder, table.name) for folder in folders_of(source)]
-    if not paths:
+def extension_of(table: Table) -> str:
+    """The name under which a folder adds rows to a table of the folders before it."""
+    return f"{table.name}.more"
+
+
+def table_paths(spark: SparkSession, source: Source, table: Table) -> list[str]:
+    """The newest whole version of a table, followed by its extensions since."""
+    folders = folders_of(source)
+    if not folders:
         raise ValueError(f"{table.name} must be read from a folder")
-    return next((path for path in reversed(paths[1:]) if storage.exists(spark, path)), paths[0])
+    paths = [dataset_path(folders[0], table.name)]
+    for folder in folders[1:]:
+        if storage.exists(spark, whole := dataset_path(folder, table.name)):
+            paths = [whole]
+        if storage.exists(spark, extension := dataset_path(folder, extension_of(table))):
+            paths.append(extension)
+    return paths
 
 
 def has_table(spark: SparkSession, source: Source, table: Table) -> bool:
     if isinstance(source, Mapping):
         return table.name in source
-    return storage.exists(spark, table_path(spark, source, table))
+    return storage.exists(spark, table_paths(spark, source, table)[0])
 
 
 def read_table(spark: SparkSession, source: Source, table: Table) -> DataFrame:
     """The declared columns of a table. Nothing is inferred, so this starts no Spark job."""
     if isinstance(source, Mapping):
         return source[table.name].select(table.columns)
-    return spark.read.schema(table.struct).parquet(table_path(spark, source, table))
+    return spark.read.schema(table.struct).parquet(*table_paths(spark, source, table))
 
 
 def read_tables(spark: SparkSession, source: Source, *tables: Table) -> list[DataFrame]:
@@ -84,7 +95,8 @@ def read_as_stored(spark: SparkSession, source: Source, table: Table) -> DataFra
     """A table with the columns that it really has, so that a rewrite loses no undeclared one."""
     if isinstance(source, Mapping):
         return source[table.name]
-    return spark.read.parquet(table_path(spark, source, table))
+    parts = map(spark.read.parquet, table_paths(spark, source, table))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
 def schema_differences(table: Table, actual: T.StructType) -> list[str]:

@@ -46,7 +46,7 @@ def stream_append_interactions(
 
     def apply(messages: DataFrame, batch: Batch) -> None:
         contacts = read_table(spark, source, CONTACTS)
-        verdicts = batch.draft.materialize(judge_messages(messages, contacts))
+        verdicts = batch.draft.materialize(judge_messages(messages, contacts, has_repeats=False))
         valid = with_default_time(accepted(verdicts), F.col("arrived_at"))
         after = batch.reserve_ids(valid.count(), highest_stored_id)
         first_reason = F.substring_index("reasons", ",", 1)

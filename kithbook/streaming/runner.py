@@ -8,10 +8,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kithbook.operators.joins import union_all
 from kithbook.schema import Table
 from kithbook.sources import storage
-from kithbook.sources.publishing import Draft, describe_request, output_folder, publish
-from kithbook.sources.tables import Source, table_path, verify_tables
+from kithbook.sources.publishing import (
+    Draft,
+    describe_paths,
+    describe_request,
+    output_folder,
+    publish,
+)
+from kithbook.sources.tables import Source, table_paths, verify_tables
 from kithbook.streaming.sink import Batch, Sink
 
 # State grows with the keys ever seen, so it is kept off the heap unless the session says otherwise.
@@ -28,11 +35,11 @@ _STATE_SETTINGS = {
 class Pace:
     """How a stream is consumed.
 
-    ``files_per_batch`` bounds a micro-batch. With an ``interval`` such as ``"1 minute"`` the job
-    keeps looking for new files until it is stopped.
+    ``files_per_batch`` bounds a micro-batch, and so the work that a stop can undo. With an
+    ``interval`` such as ``"1 minute"`` the job keeps looking for new files until it is stopped.
     """
 
-    files_per_batch: int | None = None
+    files_per_batch: int = 10_000
     interval: str | None = None
 
 
@@ -51,26 +58,27 @@ def open_sink(
 
     Refuses to resume a job with other input paths or ``parameters`` than it was started with.
     """
-    paths = {table: storage.qualified(spark, table_path(spark, source, table)) for table in reads}
+    sizes = {table: describe_paths(spark, table_paths(spark, source, table)) for table in reads}
     # The folder of a stream may still be waiting for its first file.
-    verify_tables(spark, source, *(t for t in reads if storage.size_in_bytes(spark, paths[t])))
+    verify_tables(spark, source, *(table for table in reads if any(sizes[table].values())))
     folder = f"{output_folder(spark, source, output)}/{name}"
-    request = describe_request(list(paths.values()), parameters)
+    request = describe_request([path for table in reads for path in sizes[table]], parameters)
     publish(spark, f"{folder}/definition", lambda draft: None, request)
     return Sink(spark, folder)
 
 
 def read_stream(spark: SparkSession, source: Source, table: Table, pace: Pace) -> DataFrame:
     """The rows of a table's present and future files, under its declared schema."""
-    path = table_path(spark, source, table)
-    if not storage.is_folder(spark, path):
-        # A file source takes a folder or a pattern, so a single file is given as a pattern.
-        folder, _, file_name = path.rpartition("/")
-        path = f"{folder}/{{{file_name}}}"
-    reader = spark.readStream.schema(table.struct)
-    if pace.files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
-    return reader.parquet(path)
+
+    def stream_of(path: str) -> DataFrame:
+        if not storage.is_folder(spark, path):
+            # A file source takes a folder or a pattern, so a single file is given as a pattern.
+            folder, _, file_name = path.rpartition("/")
+            path = f"{folder}/{{{file_name}}}"
+        reader = spark.readStream.option("maxFilesPerTrigger", pace.files_per_batch)
+        return reader.schema(table.struct).parquet(path)
+
+    return union_all(map(stream_of, table_paths(spark, source, table)))
 
 
 def run_stream(

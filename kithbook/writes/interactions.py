@@ -64,7 +64,16 @@ INTERACTION_LOAD = Load(
 
 
 def append_interactions(
-    spark: SparkSession, source: Source, output: str | None = None, clock: datetime = DEFAULT_CLOCK
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    clock: datetime = DEFAULT_CLOCK,
+    copy_log: bool = True,
 ) -> DataFrame:
-    """Append the valid messages of known contacts to the log, and return the added rows."""
-    return run_load(spark, INTERACTION_LOAD, source, output, clock)
+    """Append the valid messages of known contacts to the log, and return the added rows.
+
+    The log is the largest table. Without ``copy_log`` only its new rows are published, which costs
+    as much as the feed, but leaves the log dependent on the earlier folders.
+    """
+    layout = "whole" if copy_log else "extension"
+    return run_load(spark, INTERACTION_LOAD, source, output, clock, layout)

@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kithbook.concurrency import side_by_side
 from kithbook.schema import Table
 from kithbook.sources.publishing import Draft, read_output, run_step
-from kithbook.sources.tables import Source, read_as_stored, read_tables
+from kithbook.sources.tables import Source, extension_of, read_as_stored, read_tables
 from kithbook.writes.layout import clustered
 from kithbook.writes.ledger import Ledger
 from kithbook.writes.rows import apply_defaults, assign_ids, highest_id
@@ -42,16 +43,27 @@ def run_load(
     source: Source,
     output: str | None,
     clock: datetime,
-    cluster: bool = False,
+    layout: Literal["whole", "clustered", "extension"] = "whole",
 ) -> DataFrame:
     """Publish the longer table, its ``added`` rows, the ledger and the quarantine.
 
+    With the ``extension`` layout only the new rows are written, and the table is read from this
+    folder together with the earlier ones.
+
     Returns the added rows, each with the sequence number of the feed row that it came from.
     """
     feed, table = load.feed, load.table
 
+    def store(draft: Draft, new_rows: DataFrame) -> None:
+        if layout == "extension":
+            draft.write(extension_of(table), new_rows)
+            return
+        stored = read_as_stored(spark, source, table)
+        longer = stored.unionByName(new_rows, allowMissingColumns=True)
+        draft.write(table.name, clustered(longer, table) if layout == "clustered" else longer)
+
     def build(draft: Draft) -> None:
-        stored, ledger = read_as_stored(spark, source, table), Ledger(spark, source, feed)
+        ledger = Ledger(spark, source, feed)
         judged = load.judge(ledger.pending, *read_tables(spark, source, *load.lookups))
         verdicts, after = side_by_side(
             spark, [lambda: draft.materialize(judged), lambda: highest_id(spark, source, table)]
@@ -61,8 +73,7 @@ def run_load(
             complete = apply_defaults(load.convert(accepted(verdicts), clock), table, clock)
             numbered = assign_ids(complete, load.order, after)
             added = draft.write("added", numbered.select(feed.key, *table.columns))
-            longer = stored.unionByName(added.drop(feed.key), allowMissingColumns=True)
-            draft.write(table.name, clustered(longer, table) if cluster else longer)
+            store(draft, added.drop(feed.key))
 
         side_by_side(spark, [append, lambda: draft.write_all(ledger.settle(verdicts))])
 

@@ -59,7 +59,7 @@ def insert_orders_by_email(
 
     With ``cluster`` the new table is stored by customer, at the price of sorting it.
     """
-    return run_load(spark, ORDER_LOAD, source, output, clock, cluster)
+    return run_load(spark, ORDER_LOAD, source, output, clock, "clustered" if cluster else "whole")
 
 
 STATUS_UPDATE = Update(

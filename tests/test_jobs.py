@@ -5,8 +5,10 @@ import pytest
 from kithbook.plans import jobs, sql
 from kithbook.reports import sql as report_sql
 from kithbook.reports.customers import customer_tiers
+from kithbook.schema import INTERACTIONS
 from kithbook.sources import storage
 from kithbook.sources.publishing import OutputConflict
+from kithbook.sources.tables import read_table
 from tests.support import assert_matches_sql, at, each_query, file_contents, rows_of, write_rows
 
 STATED_IN_SQL = [
@@ -84,6 +86,21 @@ def test_a_stop_leaves_no_partial_report_and_a_restart_doubles_none(
     assert_matches_sql(written, report_sql.CONTACT_360, awkward)
 
 
+def test_daily_runs_can_extend_the_log_from_a_growing_feed_without_copying_it(
+    spark, tables, tmp_path
+):
+    source = inbox = tables(contacts=[{"name": "Kim"}], interactions=[{}])
+    for day, copy_log in [(1, False), (2, False), (3, True)]:
+        write_rows(f"{inbox}/interaction_feed.parquet", "interaction_feed", [{}] * day)
+        output = str(tmp_path / f"day-{day}")
+        counts = jobs.run_contact_book(spark, source, output, copy_log=copy_log)
+        assert rows_of(counts) == [("Kim", 1 + day)]
+        assert ("interactions.parquet" in _names(f"{output}/append_interactions")) == copy_log
+        source = jobs.tables_after(spark, source, output)
+    log = read_table(spark, source, INTERACTIONS)
+    assert sorted(rows_of(log, "id")) == [(1,), (2,), (3,), (4,)]
+
+
 def test_one_report_can_be_run_by_name(spark, tables, output):
     source = tables(customer_orders=[{}])
     counts = jobs.run_analysis_reports(spark, source, output, only="customer_tiers")

@@ -94,7 +94,7 @@ def test_a_salted_lookup_gives_the_rows_of_a_plain_join(spark, how):
     known = ["hot", *map(str, range(50))]
     entries = spark.createDataFrame(list(enumerate(known)), "n int, key string")
     key = salted(rows, "key")
-    assert {"hot", "hot and missing"} <= set(key.hot_values)
+    assert {"hot", "hot and missing"} <= set(key.hot_values())
     plain = rows.join(entries, "key", how)
     assert bag_of(lookup(rows, entries, key, how), *plain.columns) == bag_of(plain)
 

@@ -64,8 +64,9 @@ def _one_edit_apart(spellings: DataFrame) -> DataFrame:
     )
     left, right = forms.toDF("form", "a_place", "a"), forms.toDF("form", "b_place", "b")
     one_edit = (F.col("a_place") == F.col("b_place")) | (F.least("a_place", "b_place") == 0)
+    # Spark's size estimate misses the explosion, and would have it broadcast all the forms.
     return (
-        left.join(right, "form")
+        left.join(right.hint("merge"), "form")
         .where(one_edit & (F.col("a.id") < F.col("b.id")))
         .select("a", "b")
         .distinct()

@@ -13,7 +13,6 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kithbook.concurrency import side_by_side
 from kithbook.functions.text import folded, words
 from kithbook.functions.times import instant
 from kithbook.operators.joins import lookup
@@ -44,15 +43,9 @@ def service_recommendations(
     def build(draft: Draft) -> None:
         orders = read_table(spark, source, ORDERS)
         history = draft.materialize(_purchases(orders.where(F.col("created_at") < instant(cut))))
-        circles = draft.materialize(_circles(history))
-        lists, depths = side_by_side(
-            spark,
-            [
-                lambda: _ranked_lists(draft.materialize(_buyer_counts(history, circles))),
-                lambda: _ranks_to_read(history, slots),
-            ],
-        )
-        offers = draft.materialize(_best_unbought(history, circles, lists, depths, slots))
+        circles = draft.materialize(_circles(history, draft.materialize(_word_uses(history))))
+        lists = _ranked_lists(draft.materialize(_buyer_counts(history, circles)))
+        offers = draft.materialize(_best_unbought(history, circles, lists, slots))
         suggested = offers.select("customer_id", F.posexplode("suggested").alias("slot", "service"))
         draft.write("recommendations", suggested.withColumn("slot", F.col("slot") + 1))
         later = _purchases(orders.where(F.col("created_at") >= instant(cut)))
@@ -73,18 +66,22 @@ def _purchases(orders: DataFrame) -> DataFrame:
     )
 
 
-def _circles(history: DataFrame) -> DataFrame:
+def _word_uses(history: DataFrame) -> DataFrame:
+    """In how many of a customer's orders each word, a possible ``circle``, occurs."""
+    return (
+        history.withColumn("circle", F.explode(F.array_distinct(words("service"))))
+        .groupBy("customer_id", "circle")
+        .agg(F.sum("orders").alias("uses"))
+    )
+
+
+def _circles(history: DataFrame, uses: DataFrame) -> DataFrame:
     """Each customer's ``circle``: the word that best marks its line of business.
 
     A word marks a line of business to the extent that whoever orders it once orders it again more
     often than chance. A customer's word is the one with most such weight in its orders.
     """
     sizes = history.groupBy("customer_id").agg(F.sum("orders").alias("size"))
-    uses = (
-        history.withColumn("circle", F.explode(F.array_distinct(words("service"))))
-        .groupBy("customer_id", "circle")
-        .agg(F.sum("orders").alias("uses"))
-    )
     # Figures are shares of a customer's orders, so that a huge customer weighs like any other.
     shares = lookup(uses, sizes, "customer_id").withColumns(
         {
@@ -125,9 +122,10 @@ def _ranks_to_read(history: DataFrame, slots: int) -> DataFrame:
 
 
 def _best_unbought(
-    history: DataFrame, circles: DataFrame, lists: DataFrame, ranks: DataFrame, slots: int
+    history: DataFrame, circles: DataFrame, lists: DataFrame, slots: int
 ) -> DataFrame:
     """Per customer, the arrays ``suggested`` and ``best_sellers`` of services new to it."""
+    ranks = _ranks_to_read(history, slots)
     place = F.row_number().over(Window.partitionBy("customer_id", "circle").orderBy("rank"))
     shortlisted = (
         lookup(_in_both_circles(ranks, circles), lists, ["circle", "rank"])

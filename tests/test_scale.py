@@ -12,6 +12,7 @@ from kithbook.analytics.leads import lead_first_response
 from kithbook.analytics.revenue import customer_statement
 from kithbook.cli import find_commands
 from kithbook.extracts.joins import join_inner, join_multiway
+from kithbook.matching.names import similar_contact_names
 from kithbook.operators.joins import lookup
 from kithbook.reports.activity import interactions_per_contact
 from kithbook.reports.customers import orders_per_customer
@@ -91,6 +92,10 @@ def test_adaptive_execution_splits_a_lookup_even_between_aggregations(spark, as_
     assert "skew=true" in plan
 
 
+def test_exploded_name_forms_are_never_broadcast(spark, sample):
+    assert "SortMergeJoin [form#" in executed_plan(similar_contact_names(spark, sample))
+
+
 def test_scans_read_only_what_is_needed(spark, sample):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         assert "EqualTo(customer_id,42)" in executed_plan(orders_for_customer(spark, sample))

@@ -1,5 +1,5 @@
-"""Small everyday extracts, each showing one relational idiom in a form that is safe at scale.
+"""Small everyday extracts: lists, counts and totals that each answer one question.
 
-They are the pieces that the reports are made of, and the place to start from when moving a query
-over from SQL. Each is named after its idiom, and says which question it answers.
+Between them they use every SQL idiom that the reports are made of, in a form that is safe at scale.
+Reading one beside its statement in ``sql.py`` is the place to start when moving a query over.
 """

@@ -16,89 +16,89 @@ def _spending(spark: SparkSession, source: Source) -> DataFrame:
     return orders_by_customer(read_table(spark, source, ORDERS))
 
 
-def group_by_keys(spark: SparkSession, source: Source) -> DataFrame:
+def leads_by_score_and_stage(spark: SparkSession, source: Source) -> DataFrame:
     """How many leads there are of each score at each stage."""
     leads = read_table(spark, source, LEADS)
     return leads.groupBy("lead_score", "stage").agg(F.count("*").alias("lead_count"))
 
 
-def count_rows(spark: SparkSession, source: Source) -> DataFrame:
+def interactions_per_channel(spark: SparkSession, source: Source) -> DataFrame:
     """How many interactions each channel has carried."""
     log = read_table(spark, source, INTERACTIONS)
     return log.groupBy("channel").agg(F.count("*").alias("interaction_count"))
 
 
-def count_non_null(spark: SparkSession, source: Source) -> DataFrame:
+def phones_per_company(spark: SparkSession, source: Source) -> DataFrame:
     """How many phone numbers are on record per company as written; 0 if all are null."""
     contacts = read_table(spark, source, CONTACTS)
     return contacts.groupBy("company").agg(F.count("phone").alias("phone_count"))
 
 
-def select_distinct(spark: SparkSession, source: Source) -> DataFrame:
+def touched_contact_ids(spark: SparkSession, source: Source) -> DataFrame:
     """The contact ids that occur in the interaction log."""
     return read_table(spark, source, INTERACTIONS).select("contact_id").distinct()
 
 
-def sum_money(spark: SparkSession, source: Source) -> DataFrame:
+def buyer_totals(spark: SparkSession, source: Source) -> DataFrame:
     """The exact total of each buyer's orders."""
     return _spending(spark, source).select("customer_id", "total_amount")
 
 
-def sum_filtered(spark: SparkSession, source: Source) -> DataFrame:
+def buyer_totals_by_status(spark: SparkSession, source: Source) -> DataFrame:
     """Each buyer's totals by status, from one pass; null for a status without orders."""
     totals = ["paid_total", "pending_total", "refunded_total"]
     return _spending(spark, source).select("customer_id", *totals)
 
 
-def subtract_money(spark: SparkSession, source: Source) -> DataFrame:
+def buyer_net_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Each buyer's total net of refunds."""
     net = F.col("total_amount") - or_zero("refunded_total")
     return _spending(spark, source).select("customer_id", net.alias("net_total"))
 
 
-def avg_grouped(spark: SparkSession, source: Source) -> DataFrame:
+def mean_order_by_status(spark: SparkSession, source: Source) -> DataFrame:
     """The mean order of each status, to the cent."""
     orders = read_table(spark, source, ORDERS)
     return orders.groupBy("status").agg(to_cents(exact_mean("amount")).alias("avg_amount"))
 
 
-def avg_global(spark: SparkSession, source: Source) -> DataFrame:
+def mean_order(spark: SparkSession, source: Source) -> DataFrame:
     """The mean of all orders, to the cent; one null row if there are none."""
     return read_table(spark, source, ORDERS).agg(to_cents(exact_mean("amount")).alias("avg_amount"))
 
 
-def round_money(spark: SparkSession, source: Source) -> DataFrame:
+def mean_order_by_buyer(spark: SparkSession, source: Source) -> DataFrame:
     """Each buyer's mean order, rounded once from the exact mean, with halves away from zero."""
     shown = to_cents(F.col("mean_amount")).alias("avg_amount")
     return _spending(spark, source).select("customer_id", shown)
 
 
-def having_filter(spark: SparkSession, source: Source) -> DataFrame:
+def contacts_never_won(spark: SparkSession, source: Source) -> DataFrame:
     """The contact ids that have leads, but no Won one."""
     counts = leads_by_contact(read_table(spark, source, LEADS))
     return counts.where(F.col("won_count") == 0).select("contact_id", "lead_count")
 
 
-def derived_table(spark: SparkSession, source: Source) -> DataFrame:
+def buyers_in_arrears(spark: SparkSession, source: Source) -> DataFrame:
     """The buyers who owe more than they have paid."""
     owing = _spending(spark, source).where(F.col("pending_total") > or_zero("paid_total"))
     return owing.select("customer_id", "pending_total")
 
 
-def subquery_scalar(spark: SparkSession, source: Source) -> DataFrame:
+def above_mean_counts(spark: SparkSession, source: Source) -> DataFrame:
     """How many orders of each status exceed the mean of all orders."""
     orders = read_table(spark, source, ORDERS)
     large = orders.where(is_above_mean(orders))
     return large.groupBy("status").agg(F.count("*").alias("order_count"))
 
 
-def cte_single(spark: SparkSession, source: Source) -> DataFrame:
+def buyers_by_order_count(spark: SparkSession, source: Source) -> DataFrame:
     """How many buyers have placed one order, two orders and so on."""
     spending = _spending(spark, source)
     return spending.groupBy("order_count").agg(F.count("*").alias("customer_count"))
 
 
-def cte_chained(spark: SparkSession, source: Source) -> DataFrame:
+def tier_sizes(spark: SparkSession, source: Source) -> DataFrame:
     """How many buyers, and how much money, each tier holds."""
     spending = _spending(spark, source)
     tiered = spending.withColumn("tier", tier(F.col("total_amount")))
@@ -107,7 +107,7 @@ def cte_chained(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def cte_reused(spark: SparkSession, source: Source) -> DataFrame:
+def frequent_buyers(spark: SparkSession, source: Source) -> DataFrame:
     """The buyers who order more often than the mean buyer."""
     counts = _spending(spark, source).select("customer_id", "order_count")
     return counts.where(F.col("order_count") > counts.agg(exact_mean("order_count")).scalar())

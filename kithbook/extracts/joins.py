@@ -21,49 +21,49 @@ from kithbook.schema import CONTACTS, CUSTOMERS, INTERACTIONS, LEADS, ORDERS
 from kithbook.sources.tables import Source, read_table, read_tables
 
 
-def join_inner(spark: SparkSession, source: Source) -> DataFrame:
+def leads_with_contacts(spark: SparkSession, source: Source) -> DataFrame:
     """Each lead with its contact's name and email."""
     leads, contacts = read_tables(spark, source, LEADS, CONTACTS)
     named = lookup(leads, contact_details(contacts), salted(leads, "contact_id"))
     return named.select("id", "contact_id", "name", "email")
 
 
-def join_left(spark: SparkSession, source: Source) -> DataFrame:
+def contacts_with_customer_ids(spark: SparkSession, source: Source) -> DataFrame:
     """Each contact with its customer id, if it has one."""
     contacts, customers = read_tables(spark, source, CONTACTS, CUSTOMERS)
     return contact_details(contacts).join(customer_contacts(customers), "contact_id", "left")
 
 
-def join_multiway(spark: SparkSession, source: Source) -> DataFrame:
+def orders_with_emails(spark: SparkSession, source: Source) -> DataFrame:
     """Each order with its buyer's email. The two smaller tables are joined first."""
     orders, customers, contacts = read_tables(spark, source, ORDERS, CUSTOMERS, CONTACTS)
     billed = lookup(orders, customer_details(customers, contacts), salted(orders, "customer_id"))
     return billed.select("id", "amount", "email")
 
 
-def join_aggregated(spark: SparkSession, source: Source) -> DataFrame:
+def customer_activity(spark: SparkSession, source: Source) -> DataFrame:
     """Each customer with the number and last time of its interactions, null if it has none."""
     customers, interactions = read_tables(spark, source, CUSTOMERS, INTERACTIONS)
     activity = activity_by_contact(interactions)
     return customer_contacts(customers).join(activity, "contact_id", "left")
 
 
-def join_scalar(spark: SparkSession, source: Source) -> DataFrame:
+def orders_beside_mean(spark: SparkSession, source: Source) -> DataFrame:
     """Each order beside the mean of all, which a scalar subquery supplies without any join."""
     return with_mean_amount(read_table(spark, source, ORDERS)).select("id", "amount", "avg_amount")
 
 
-def join_semi(spark: SparkSession, source: Source) -> DataFrame:
+def customers_with_orders(spark: SparkSession, source: Source) -> DataFrame:
     """The customers who have ordered."""
     return with_children(*read_tables(spark, source, CUSTOMERS, ORDERS), "customer_id")
 
 
-def join_anti(spark: SparkSession, source: Source) -> DataFrame:
+def customers_without_orders(spark: SparkSession, source: Source) -> DataFrame:
     """The customers who have never ordered. NOT IN would force a broadcast of all orders."""
     return without_children(*read_tables(spark, source, CUSTOMERS, ORDERS), "customer_id")
 
 
-def flag_matched(spark: SparkSession, source: Source) -> DataFrame:
+def lead_customer_flags(spark: SparkSession, source: Source) -> DataFrame:
     """Each lead, and whether its contact is a customer."""
     leads, customers = read_tables(spark, source, LEADS, CUSTOMERS)
     converted = customers.select("contact_id")
@@ -71,21 +71,21 @@ def flag_matched(spark: SparkSession, source: Source) -> DataFrame:
     return flagged.select("id", "contact_id", "is_customer")
 
 
-def coalesce_zero(spark: SparkSession, source: Source) -> DataFrame:
+def lifetime_values(spark: SparkSession, source: Source) -> DataFrame:
     """Each customer's lifetime value, 0.00 if it has no orders."""
     return accounts(*read_tables(spark, source, CUSTOMERS, ORDERS)).select(
         "customer_id", or_zero("total_amount").alias("lifetime_value")
     )
 
 
-def subquery_correlated(spark: SparkSession, source: Source) -> DataFrame:
+def leads_per_contact(spark: SparkSession, source: Source) -> DataFrame:
     """Each contact's number of leads, from one aggregation instead of one count per contact."""
     contacts, leads = read_tables(spark, source, CONTACTS, LEADS)
     counted = contact_details(contacts).join(leads_by_contact(leads), "contact_id", "left")
     return counted.select("contact_id", F.zeroifnull("lead_count").alias("lead_count"))
 
 
-def cte_multiple(spark: SparkSession, source: Source) -> DataFrame:
+def leads_beside_interactions(spark: SparkSession, source: Source) -> DataFrame:
     """Leads beside interactions per contact id, summarised apart so that neither multiplies."""
     leads, interactions = read_tables(spark, source, LEADS, INTERACTIONS)
     both = leads_by_contact(leads).join(activity_by_contact(interactions), "contact_id", "left")

@@ -15,7 +15,7 @@ from kithbook.schema import CONTACTS, CUSTOMERS, INTERACTIONS, LEADS, ORDERS, PR
 from kithbook.sources.tables import Source, read_table
 
 
-def project_alias(spark: SparkSession, source: Source) -> DataFrame:
+def lead_outcomes(spark: SparkSession, source: Source) -> DataFrame:
     """Each lead under the column names that reports use, and whether it is won."""
     return read_table(spark, source, LEADS).select(
         F.col("id").alias("lead_id"),
@@ -24,41 +24,43 @@ def project_alias(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def filter_equals(spark: SparkSession, source: Source, stage: str = "Won") -> DataFrame:
+def leads_at_stage(spark: SparkSession, source: Source, stage: str = "Won") -> DataFrame:
     """The leads at one stage."""
     return read_table(spark, source, LEADS).where(F.col("stage") == stage)
 
 
-def filter_compare(spark: SparkSession, source: Source, least: Decimal = GOLD_FROM) -> DataFrame:
+def large_orders(spark: SparkSession, source: Source, least: Decimal = GOLD_FROM) -> DataFrame:
     """The orders of at least some amount; by default those that earn the Gold tier alone."""
     return read_table(spark, source, ORDERS).where(F.col("amount") >= least)
 
 
-def filter_in_list(spark: SparkSession, source: Source) -> DataFrame:
+def promising_leads(spark: SparkSession, source: Source) -> DataFrame:
     """The Hot and Warm leads."""
     return read_table(spark, source, LEADS).where(F.col("lead_score").isin(*PROMISING_SCORES))
 
 
-def filter_not_null(spark: SparkSession, source: Source) -> DataFrame:
+def phone_list(spark: SparkSession, source: Source) -> DataFrame:
     """The contacts with something on record as their phone number."""
     contacts = read_table(spark, source, CONTACTS)
     return contacts.where(F.col("phone").isNotNull()).select("id", "name", "phone")
 
 
-def case_bucket(spark: SparkSession, source: Source) -> DataFrame:
+def order_tiers(spark: SparkSession, source: Source) -> DataFrame:
     """The tier that each order would earn on its own."""
     orders = read_table(spark, source, ORDERS)
     return orders.select("id", "amount", tier(F.col("amount")).alias("tier"))
 
 
-def batch_timestamp(
+def stage_snapshot(
     spark: SparkSession, source: Source, clock: datetime = DEFAULT_CLOCK
 ) -> DataFrame:
     """A snapshot of the lead stages, all stamped with one instant however often it is computed."""
     return read_table(spark, source, LEADS).select("id", "stage", instant(clock).alias("seen_at"))
 
 
-def batch_date(spark: SparkSession, source: Source, clock: datetime = DEFAULT_CLOCK) -> DataFrame:
+def customer_tenure(
+    spark: SparkSession, source: Source, clock: datetime = DEFAULT_CLOCK
+) -> DataFrame:
     """How many days each customer has been one, on the clock's UTC date."""
     today = utc_date(instant(clock))
     return read_table(spark, source, CUSTOMERS).select(
@@ -66,22 +68,22 @@ def batch_date(spark: SparkSession, source: Source, clock: datetime = DEFAULT_CL
     )
 
 
-def latest_per_key(spark: SparkSession, source: Source) -> DataFrame:
+def last_touch_per_contact(spark: SparkSession, source: Source) -> DataFrame:
     """The newest interaction of each contact id."""
     log = read_table(spark, source, INTERACTIONS).drop("notes")
     return newest_per_key(log, "contact_id", "received_at")
 
 
-def sort_single(spark: SparkSession, source: Source) -> DataFrame:
+def address_book(spark: SparkSession, source: Source) -> DataFrame:
     """The address book by email. A unique column needs no tiebreak to sort evenly."""
     return read_table(spark, source, CONTACTS).select("email", "name").orderBy("email")
 
 
-def sort_tiebreak(spark: SparkSession, source: Source) -> DataFrame:
+def orders_newest_first(spark: SparkSession, source: Source) -> DataFrame:
     """All orders, newest first. The id orders those that one write stamped alike."""
     return read_table(spark, source, ORDERS).orderBy(*newest_first("created_at"))
 
 
-def top_k(spark: SparkSession, source: Source, limit: int = 5) -> DataFrame:
+def largest_orders(spark: SparkSession, source: Source, limit: int = 5) -> DataFrame:
     """The largest orders. Each task keeps its own top few, so nothing is sorted in full."""
     return read_table(spark, source, ORDERS).orderBy(F.desc("amount"), "id").limit(limit)

@@ -4,53 +4,53 @@ from kithbook.functions.sql import CLOCK, CLOCK_DATE, mean_to_the_cent, tier, to
 
 _MEAN_AMOUNT = f"{mean_to_the_cent('sum(amount)', 'count(*)')} AS avg_amount"
 
-PROJECT_ALIAS = "SELECT id AS lead_id, stage AS lead_stage, stage = 'Won' AS is_won FROM leads"
+LEAD_OUTCOMES = "SELECT id AS lead_id, stage AS lead_stage, stage = 'Won' AS is_won FROM leads"
 
-FILTER_EQUALS = "FROM leads WHERE stage = 'Won'"
+LEADS_AT_STAGE = "FROM leads WHERE stage = 'Won'"
 
-FILTER_COMPARE = "FROM customer_orders WHERE amount >= 500"
+LARGE_ORDERS = "FROM customer_orders WHERE amount >= 500"
 
-FILTER_IN_LIST = "FROM leads WHERE lead_score IN ('Hot', 'Warm')"
+PROMISING_LEADS = "FROM leads WHERE lead_score IN ('Hot', 'Warm')"
 
-FILTER_NOT_NULL = "SELECT id, name, phone FROM contacts WHERE phone IS NOT NULL"
+PHONE_LIST = "SELECT id, name, phone FROM contacts WHERE phone IS NOT NULL"
 
-CASE_BUCKET = f"SELECT id, amount, {tier('amount')} AS tier FROM customer_orders"
+ORDER_TIERS = f"SELECT id, amount, {tier('amount')} AS tier FROM customer_orders"
 
-BATCH_TIMESTAMP = f"SELECT id, stage, {CLOCK} AS seen_at FROM leads"
+STAGE_SNAPSHOT = f"SELECT id, stage, {CLOCK} AS seen_at FROM leads"
 
-BATCH_DATE = f"""
+CUSTOMER_TENURE = f"""
 SELECT id, {CLOCK_DATE} AS seen_on, (seen_on - since)::INTEGER AS tenure_days FROM customers
 """
 
-LATEST_PER_KEY = """
+LAST_TOUCH_PER_CONTACT = """
 SELECT * EXCLUDE (notes) FROM interactions
 QUALIFY 1 = row_number() OVER (
     PARTITION BY contact_id ORDER BY received_at DESC NULLS FIRST, id DESC)
 """
 
-SORT_SINGLE = "SELECT email, name FROM contacts ORDER BY email"
+ADDRESS_BOOK = "SELECT email, name FROM contacts ORDER BY email"
 
-SORT_TIEBREAK = "FROM customer_orders ORDER BY created_at DESC NULLS FIRST, id DESC"
+ORDERS_NEWEST_FIRST = "FROM customer_orders ORDER BY created_at DESC NULLS FIRST, id DESC"
 
-TOP_K = "FROM customer_orders ORDER BY amount DESC, id LIMIT 5"
+LARGEST_ORDERS = "FROM customer_orders ORDER BY amount DESC, id LIMIT 5"
 
-JOIN_INNER = """
+LEADS_WITH_CONTACTS = """
 SELECT l.id, contact_id, name, email FROM leads l JOIN contacts person ON person.id = contact_id
 """
 
-JOIN_LEFT = """
+CONTACTS_WITH_CUSTOMER_IDS = """
 SELECT person.id AS contact_id, name, email, k.id AS customer_id
 FROM contacts person LEFT JOIN customers k ON k.contact_id = person.id
 """
 
-JOIN_MULTIWAY = """
+ORDERS_WITH_EMAILS = """
 SELECT purchase.id, amount, email
 FROM customer_orders purchase
 JOIN customers k ON k.id = customer_id
 JOIN contacts person ON person.id = contact_id
 """
 
-JOIN_AGGREGATED = """
+CUSTOMER_ACTIVITY = """
 SELECT contact_id, id AS customer_id, interaction_count, last_interaction_at
 FROM customers LEFT JOIN (
     SELECT contact_id, count(*) AS interaction_count, max(received_at) AS last_interaction_at
@@ -58,77 +58,85 @@ FROM customers LEFT JOIN (
 ) USING (contact_id)
 """
 
-JOIN_SCALAR = f"""
+ORDERS_BESIDE_MEAN = f"""
 SELECT id, amount, (SELECT {_MEAN_AMOUNT} FROM customer_orders) AS avg_amount FROM customer_orders
 """
 
-JOIN_SEMI = "FROM customers WHERE id IN (SELECT customer_id FROM customer_orders)"
+CUSTOMERS_WITH_ORDERS = "FROM customers WHERE id IN (SELECT customer_id FROM customer_orders)"
 
-JOIN_ANTI = "FROM customers WHERE id NOT IN (SELECT customer_id FROM customer_orders)"
+CUSTOMERS_WITHOUT_ORDERS = """
+FROM customers WHERE id NOT IN (SELECT customer_id FROM customer_orders)
+"""
 
-FLAG_MATCHED = """
+LEAD_CUSTOMER_FLAGS = """
 SELECT leads.id, contact_id, customers.id IS NOT NULL AS is_customer
 FROM leads LEFT JOIN customers USING (contact_id)
 """
 
-COALESCE_ZERO = """
+LIFETIME_VALUES = """
 SELECT k.id AS customer_id, coalesce(sum(amount), 0)::DECIMAL(20, 2) AS lifetime_value
 FROM customers k LEFT JOIN customer_orders purchase ON purchase.customer_id = k.id GROUP BY k.id
 """
 
-SUBQUERY_CORRELATED = """
+LEADS_PER_CONTACT = """
 SELECT id AS contact_id, (SELECT count(*) FROM leads l WHERE l.contact_id = person.id) AS lead_count
 FROM contacts person
 """
 
-CTE_MULTIPLE = """
+LEADS_BESIDE_INTERACTIONS = """
 WITH pursued AS (SELECT contact_id, count(*) AS lead_count FROM leads GROUP BY ALL),
     touched AS (SELECT contact_id, count(*) AS touches FROM interactions GROUP BY ALL)
 SELECT contact_id, lead_count, coalesce(touches, 0) AS interaction_count
 FROM pursued LEFT JOIN touched USING (contact_id)
 """
 
-GROUP_BY_KEYS = "SELECT lead_score, stage, count(*) AS lead_count FROM leads GROUP BY ALL"
+LEADS_BY_SCORE_AND_STAGE = """
+SELECT lead_score, stage, count(*) AS lead_count FROM leads GROUP BY ALL
+"""
 
-COUNT_ROWS = "SELECT channel, count(*) AS interaction_count FROM interactions GROUP BY channel"
+INTERACTIONS_PER_CHANNEL = """
+SELECT channel, count(*) AS interaction_count FROM interactions GROUP BY channel
+"""
 
-COUNT_NON_NULL = "SELECT company, count(phone) AS phone_count FROM contacts GROUP BY company"
+PHONES_PER_COMPANY = "SELECT company, count(phone) AS phone_count FROM contacts GROUP BY company"
 
-SELECT_DISTINCT = "SELECT DISTINCT contact_id FROM interactions"
+TOUCHED_CONTACT_IDS = "SELECT DISTINCT contact_id FROM interactions"
 
-SUM_MONEY = """
+BUYER_TOTALS = """
 SELECT customer_id, sum(amount)::DECIMAL(20, 2) AS total_amount FROM customer_orders GROUP BY ALL
 """
 
-SUM_FILTERED = """
+BUYER_TOTALS_BY_STATUS = """
 SELECT customer_id, (sum(amount) FILTER (status = 'Paid'))::DECIMAL(20, 2) AS paid_total,
     (sum(amount) FILTER (status = 'Pending'))::DECIMAL(20, 2) AS pending_total,
     (sum(amount) FILTER (status = 'Refunded'))::DECIMAL(20, 2) AS refunded_total
 FROM customer_orders GROUP BY ALL
 """
 
-SUBTRACT_MONEY = f"""
+BUYER_NET_TOTALS = f"""
 SELECT customer_id, {total_where("status <> 'Refunded'")}::DECIMAL(21, 2) AS net_total
 FROM customer_orders GROUP BY ALL
 """
 
-AVG_GROUPED = f"SELECT status, {_MEAN_AMOUNT} FROM customer_orders GROUP BY status"
+MEAN_ORDER_BY_STATUS = f"SELECT status, {_MEAN_AMOUNT} FROM customer_orders GROUP BY status"
 
-AVG_GLOBAL = f"SELECT {_MEAN_AMOUNT} FROM customer_orders"
+MEAN_ORDER = f"SELECT {_MEAN_AMOUNT} FROM customer_orders"
 
-ROUND_MONEY = f"SELECT customer_id, {_MEAN_AMOUNT} FROM customer_orders GROUP BY customer_id"
+MEAN_ORDER_BY_BUYER = f"""
+SELECT customer_id, {_MEAN_AMOUNT} FROM customer_orders GROUP BY customer_id
+"""
 
-HAVING_FILTER = """
+CONTACTS_NEVER_WON = """
 SELECT contact_id, count(*) AS lead_count
 FROM leads GROUP BY contact_id HAVING count(*) FILTER (stage = 'Won') = 0
 """
 
-DERIVED_TABLE = f"""
-SELECT customer_id, pending_total FROM ({SUM_FILTERED})
+BUYERS_IN_ARREARS = f"""
+SELECT customer_id, pending_total FROM ({BUYER_TOTALS_BY_STATUS})
 WHERE pending_total > coalesce(paid_total, 0)
 """
 
-SUBQUERY_SCALAR = """
+ABOVE_MEAN_COUNTS = """
 SELECT status, count(*) AS order_count FROM customer_orders
 WHERE amount::DECIMAL(38, 2) * (SELECT count(*) FROM customer_orders)
     > (SELECT sum(amount) FROM customer_orders)
@@ -139,16 +147,17 @@ _HABITS = """
 habits AS (SELECT customer_id, count(*) AS order_count FROM customer_orders GROUP BY ALL)
 """
 
-CTE_SINGLE = f"""
+BUYERS_BY_ORDER_COUNT = f"""
 WITH {_HABITS} SELECT order_count, count(*) AS customer_count FROM habits GROUP BY order_count
 """
 
-CTE_CHAINED = f"""
-WITH spending AS ({SUM_MONEY}), tiered AS (SELECT *, {tier("total_amount")} AS tier FROM spending)
+TIER_SIZES = f"""
+WITH spending AS ({BUYER_TOTALS}),
+    tiered AS (SELECT *, {tier("total_amount")} AS tier FROM spending)
 SELECT tier, count(*) AS customer_count, sum(total_amount)::DECIMAL(20, 2) AS total_amount
 FROM tiered GROUP BY tier
 """
 
-CTE_REUSED = f"""
+FREQUENT_BUYERS = f"""
 WITH {_HABITS} FROM habits WHERE order_count > (SELECT sum(order_count) / count(*) FROM habits)
 """

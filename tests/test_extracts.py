@@ -4,45 +4,45 @@ from kithbook.extracts import groups, joins, rows, sql
 from tests.support import assert_matches_sql, each_query, rows_of, run_sql
 
 STATED_IN_SQL = [
-    (rows.project_alias, sql.PROJECT_ALIAS),
-    (rows.filter_equals, sql.FILTER_EQUALS),
-    (rows.filter_compare, sql.FILTER_COMPARE),
-    (rows.filter_in_list, sql.FILTER_IN_LIST),
-    (rows.filter_not_null, sql.FILTER_NOT_NULL),
-    (rows.case_bucket, sql.CASE_BUCKET),
-    (rows.batch_timestamp, sql.BATCH_TIMESTAMP),
-    (rows.batch_date, sql.BATCH_DATE),
-    (rows.latest_per_key, sql.LATEST_PER_KEY),
-    (rows.sort_single, sql.SORT_SINGLE),
-    (rows.sort_tiebreak, sql.SORT_TIEBREAK),
-    (rows.top_k, sql.TOP_K),
-    (joins.join_inner, sql.JOIN_INNER),
-    (joins.join_left, sql.JOIN_LEFT),
-    (joins.join_multiway, sql.JOIN_MULTIWAY),
-    (joins.join_aggregated, sql.JOIN_AGGREGATED),
-    (joins.join_scalar, sql.JOIN_SCALAR),
-    (joins.join_semi, sql.JOIN_SEMI),
-    (joins.join_anti, sql.JOIN_ANTI),
-    (joins.flag_matched, sql.FLAG_MATCHED),
-    (joins.coalesce_zero, sql.COALESCE_ZERO),
-    (joins.subquery_correlated, sql.SUBQUERY_CORRELATED),
-    (joins.cte_multiple, sql.CTE_MULTIPLE),
-    (groups.group_by_keys, sql.GROUP_BY_KEYS),
-    (groups.count_rows, sql.COUNT_ROWS),
-    (groups.count_non_null, sql.COUNT_NON_NULL),
-    (groups.select_distinct, sql.SELECT_DISTINCT),
-    (groups.sum_money, sql.SUM_MONEY),
-    (groups.sum_filtered, sql.SUM_FILTERED),
-    (groups.subtract_money, sql.SUBTRACT_MONEY),
-    (groups.avg_grouped, sql.AVG_GROUPED),
-    (groups.avg_global, sql.AVG_GLOBAL),
-    (groups.round_money, sql.ROUND_MONEY),
-    (groups.having_filter, sql.HAVING_FILTER),
-    (groups.derived_table, sql.DERIVED_TABLE),
-    (groups.subquery_scalar, sql.SUBQUERY_SCALAR),
-    (groups.cte_single, sql.CTE_SINGLE),
-    (groups.cte_chained, sql.CTE_CHAINED),
-    (groups.cte_reused, sql.CTE_REUSED),
+    (rows.lead_outcomes, sql.LEAD_OUTCOMES),
+    (rows.leads_at_stage, sql.LEADS_AT_STAGE),
+    (rows.large_orders, sql.LARGE_ORDERS),
+    (rows.promising_leads, sql.PROMISING_LEADS),
+    (rows.phone_list, sql.PHONE_LIST),
+    (rows.order_tiers, sql.ORDER_TIERS),
+    (rows.stage_snapshot, sql.STAGE_SNAPSHOT),
+    (rows.customer_tenure, sql.CUSTOMER_TENURE),
+    (rows.last_touch_per_contact, sql.LAST_TOUCH_PER_CONTACT),
+    (rows.address_book, sql.ADDRESS_BOOK),
+    (rows.orders_newest_first, sql.ORDERS_NEWEST_FIRST),
+    (rows.largest_orders, sql.LARGEST_ORDERS),
+    (joins.leads_with_contacts, sql.LEADS_WITH_CONTACTS),
+    (joins.contacts_with_customer_ids, sql.CONTACTS_WITH_CUSTOMER_IDS),
+    (joins.orders_with_emails, sql.ORDERS_WITH_EMAILS),
+    (joins.customer_activity, sql.CUSTOMER_ACTIVITY),
+    (joins.orders_beside_mean, sql.ORDERS_BESIDE_MEAN),
+    (joins.customers_with_orders, sql.CUSTOMERS_WITH_ORDERS),
+    (joins.customers_without_orders, sql.CUSTOMERS_WITHOUT_ORDERS),
+    (joins.lead_customer_flags, sql.LEAD_CUSTOMER_FLAGS),
+    (joins.lifetime_values, sql.LIFETIME_VALUES),
+    (joins.leads_per_contact, sql.LEADS_PER_CONTACT),
+    (joins.leads_beside_interactions, sql.LEADS_BESIDE_INTERACTIONS),
+    (groups.leads_by_score_and_stage, sql.LEADS_BY_SCORE_AND_STAGE),
+    (groups.interactions_per_channel, sql.INTERACTIONS_PER_CHANNEL),
+    (groups.phones_per_company, sql.PHONES_PER_COMPANY),
+    (groups.touched_contact_ids, sql.TOUCHED_CONTACT_IDS),
+    (groups.buyer_totals, sql.BUYER_TOTALS),
+    (groups.buyer_totals_by_status, sql.BUYER_TOTALS_BY_STATUS),
+    (groups.buyer_net_totals, sql.BUYER_NET_TOTALS),
+    (groups.mean_order_by_status, sql.MEAN_ORDER_BY_STATUS),
+    (groups.mean_order, sql.MEAN_ORDER),
+    (groups.mean_order_by_buyer, sql.MEAN_ORDER_BY_BUYER),
+    (groups.contacts_never_won, sql.CONTACTS_NEVER_WON),
+    (groups.buyers_in_arrears, sql.BUYERS_IN_ARREARS),
+    (groups.above_mean_counts, sql.ABOVE_MEAN_COUNTS),
+    (groups.buyers_by_order_count, sql.BUYERS_BY_ORDER_COUNT),
+    (groups.tier_sizes, sql.TIER_SIZES),
+    (groups.frequent_buyers, sql.FREQUENT_BUYERS),
 ]
 
 
@@ -54,9 +54,9 @@ def test_matches_sql(spark, any_tables, query, statement):
 @pytest.mark.parametrize(
     ("query", "statement"),
     [
-        (rows.sort_single, sql.SORT_SINGLE),
-        (rows.sort_tiebreak, sql.SORT_TIEBREAK),
-        (rows.top_k, sql.TOP_K),
+        (rows.address_book, sql.ADDRESS_BOOK),
+        (rows.orders_newest_first, sql.ORDERS_NEWEST_FIRST),
+        (rows.largest_orders, sql.LARGEST_ORDERS),
     ],
 )
 def test_sorted_extracts_match_row_by_row(spark, awkward, query, statement):

@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from kithbook.models import sql
 from kithbook.models.channels import missing_channel_model, suggest_channels
 from kithbook.models.churn import customer_churn_model
 from kithbook.models.lead_wins import lead_win_model, score_leads
@@ -15,7 +16,7 @@ from kithbook.models.topics import interaction_note_topics
 from kithbook.schema import CHANNELS, LEADS, ORDERS, STORED_TABLES
 from kithbook.sources.publishing import read_json, read_output
 from kithbook.sources.tables import read_table
-from tests.support import assert_matches_sql, at, bag_of, rows_of
+from tests.support import assert_matches_sql, at, bag_of, rows_of, run_sql
 
 
 def _roc_auc(scores, outcomes):
@@ -110,18 +111,6 @@ def test_the_forecast_ignores_orders_from_the_cut_on(spark, sample):
     assert blind == full
 
 
-def test_the_totals_beside_the_forecast_are_exact(spark, any_tables):
-    result = customer_spend_forecast(spark, any_tables)
-    statement = """
-    SELECT customer_id,
-        sum(if(year(created_at) = 2024 AND quarter(created_at) = 3, amount, 0)) AS previous_total,
-        sum(if(year(created_at) = 2024 AND quarter(created_at) = 4, amount, 0)) AS actual_total
-    FROM customer_orders GROUP BY customer_id HAVING min(created_at) < '2024-10-01'
-    """
-    assert_matches_sql(result.drop("predicted_total"), statement, any_tables)
-    assert all(0 <= total < float("inf") for (total,) in rows_of(result, "predicted_total"))
-
-
 def test_channels_are_told_from_the_wording(spark, sample, output):
     predictions = missing_channel_model(spark, sample, output).toPandas()
     test = predictions[predictions.split == "test"]
@@ -220,6 +209,14 @@ def test_topics_follow_the_subject_and_not_the_stock_phrases(spark, tables, outp
     assert len(subjects) <= topics.count() <= 2 * len(subjects)
 
 
+FIXED_PARTS = {
+    lead_win_model: (sql.LEAD_SPLITS, "win_probability BETWEEN 0 AND 1"),
+    customer_churn_model: (sql.CHURN_LABELS, "churn_probability BETWEEN 0 AND 1"),
+    customer_spend_forecast: (sql.QUARTERS_AROUND_THE_CUT, "predicted_total BETWEEN 0 AND 1e18"),
+    missing_channel_model: (sql.NOTES_TO_PREDICT, f"predicted_channel IN {CHANNELS}"),
+    customer_segments: (sql.BUYER_MEASURES, "segment BETWEEN 0 AND 4"),
+    interaction_note_topics: (sql.INTERACTIONS_TO_TAG, "isnull(topic) = isnull(theme)"),
+}
 ONE_OF_EACH = {
     "contacts": [{}],
     "leads": [{"stage": "Won"}],
@@ -229,33 +226,13 @@ ONE_OF_EACH = {
 }
 
 
-@pytest.mark.parametrize("which", ["awkward", "empty", "one of each"])
-@pytest.mark.parametrize(
-    ("model", "is_valid", "population"),
-    [
-        (lead_win_model, "win_probability BETWEEN 0 AND 1", "SELECT id AS lead_id FROM leads"),
-        (
-            customer_churn_model,
-            "churn_probability BETWEEN 0 AND 1",
-            "SELECT id AS customer_id FROM customers",
-        ),
-        (
-            customer_segments,
-            "segment BETWEEN 0 AND 4",
-            "SELECT DISTINCT customer_id FROM customer_orders WHERE created_at IS NOT NULL",
-        ),
-        (
-            missing_channel_model,
-            f"predicted_channel IN {CHANNELS}",
-            f"""SELECT id FROM interactions WHERE notes <> ''
-                AND (received_at >= '2024-07-01' OR coalesce(channel NOT IN {CHANNELS}, true))""",
-        ),
-        (interaction_note_topics, "isnull(topic) = isnull(theme)", "SELECT id FROM interactions"),
-    ],
-)
+@pytest.mark.parametrize("which", ["sample", "awkward", "empty", "one of each"])
+@pytest.mark.parametrize("model", FIXED_PARTS)
 def test_models_cover_every_row_however_little_there_is_to_learn(
-    spark, request, tables, which, model, is_valid, population
+    spark, request, tables, which, model
 ):
+    statement, is_valid = FIXED_PARTS[model]
     source = tables(**ONE_OF_EACH) if which == "one of each" else request.getfixturevalue(which)
-    result = model(spark, source)
-    assert_matches_sql(result.where(is_valid).select(result.columns[0]), population, source)
+    fixed_columns, _ = run_sql(statement, source)
+    valid = model(spark, source).where(is_valid)
+    assert_matches_sql(valid.select(fixed_columns), statement, source)

@@ -11,7 +11,7 @@ from kithbook.analytics.history import contact_timeline
 from kithbook.analytics.leads import lead_first_response
 from kithbook.analytics.revenue import customer_statement
 from kithbook.cli import find_commands
-from kithbook.extracts.joins import join_inner, join_multiway
+from kithbook.extracts.joins import leads_with_contacts, orders_with_emails
 from kithbook.matching.names import similar_contact_names
 from kithbook.operators.joins import lookup
 from kithbook.reports.activity import interactions_per_contact
@@ -62,8 +62,8 @@ def one_busy_person(tmp_path_factory):
         lead_interaction_counts,
         order_history,
         order_vs_average,
-        join_inner,
-        join_multiway,
+        leads_with_contacts,
+        orders_with_emails,
     ],
 )
 def test_the_rows_of_one_key_spread_over_the_tasks(spark, one_busy_person, as_if_large, query):

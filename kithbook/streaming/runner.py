@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -29,6 +30,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Streams that start at once must not undo each other's settings.
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -98,7 +101,7 @@ def run_stream(
             publish(sink.spark, folder, build, {"batch": number})
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    with _defaults(sink.spark, _STATE_SETTINGS):
+    with _STARTING, _defaults(sink.spark, _STATE_SETTINGS):
         query = (
             stream.writeStream.outputMode("update")
             .foreachBatch(publish_batch)

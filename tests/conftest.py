@@ -1,17 +1,26 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from kithbook.session import build_session
 from tests.awkward_tables import write_awkward_tables
-from tests.support import AS_IF_LARGE, settings, write_tables
+from tests.support import AS_IF_LARGE, assert_matches_sql, settings, write_tables
+
+# The awkward input runs as if it were large, and in a far-off time zone.
+INPUT_SETTINGS = {
+    "sample": {},
+    "awkward": {**AS_IF_LARGE, "spark.sql.session.timeZone": "Pacific/Auckland"},
+    "empty": {},
+}
 
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8"}
-    session = build_session("kithbook-tests", settings)
+    local = {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8"}
+    # Spark keeps the plans of a thousand past queries by default, which crowds a small heap.
+    session = build_session("kithbook-tests", local | {"spark.sql.ui.retainedExecutions": "20"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -41,14 +50,26 @@ def empty(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
+@pytest.fixture(params=INPUT_SETTINGS)
 def any_tables(request, spark):
-    """Each input in turn. The awkward one runs as if large, and in a far-off time zone."""
-    hostile = {**AS_IF_LARGE, "spark.sql.session.timeZone": "Pacific/Auckland"}
-    with settings(spark, hostile if request.param == "awkward" else {}):
+    """Each input in turn."""
+    with settings(spark, INPUT_SETTINGS[request.param]):
         yield request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module", params=INPUT_SETTINGS)
+def comparisons(request, spark):
+    """For each input in turn, the module's ``STATED_IN_SQL`` compared with it, side by side."""
+    folder = request.getfixturevalue(request.param)
+
+    def compare(query, statement):
+        assert_matches_sql(query(spark, folder), statement, folder)
+
+    cases = request.module.STATED_IN_SQL
+    with settings(spark, INPUT_SETTINGS[request.param]), ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(compare, query, cases[query]) for query in cases}
+
+
 @pytest.fixture
 def as_if_large(spark):
     with settings(spark, AS_IF_LARGE):

@@ -10,7 +10,6 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from kithbook.schema import ALL_TABLES, INSTANT, MONEY
@@ -110,13 +109,6 @@ def assert_matches_sql(frame, statement, folder):
         assert all(map(_same, got, wanted)), f"{got} != {wanted}"
 
 
-def each_query(pairs):
-    """Run a test once for each query and its SQL statement."""
-    return pytest.mark.parametrize(
-        ("query", "statement"), pairs, ids=[query.__name__ for query, _ in pairs]
-    )
-
-
 def file_contents(folder):
     """Every file under a folder with its bytes, to show that nothing there has changed."""
     return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}

@@ -18,43 +18,36 @@ from kithbook.analytics import (
 )
 from kithbook.schema import LEADS, OPEN_STAGES, STAGE_MOVES, STAGES
 from kithbook.sources.tables import read_table
-from tests.support import (
-    assert_matches_sql,
-    bag_of,
-    each_query,
-    file_contents,
-    rows_of,
-    write_rows,
-)
-
-STATED_IN_SQL = [
-    (lifecycle.lifecycle_funnel, sql.LIFECYCLE_FUNNEL),
-    (lifecycle.company_rollup, sql.COMPANY_ROLLUP),
-    (lifecycle.won_lead_reconciliation, sql.WON_LEAD_RECONCILIATION),
-    (leads.lead_source_conversion, sql.LEAD_SOURCE_CONVERSION),
-    (leads.leads_silent_since_creation, sql.LEADS_SILENT_SINCE_CREATION),
-    (leads.lead_first_response, sql.LEAD_FIRST_RESPONSE),
-    (leads.lead_closing_curve, sql.LEAD_CLOSING_CURVE),
-    (stages.stage_transitions, sql.STAGE_TRANSITIONS),
-    (history.contact_timeline, sql.CONTACT_TIMELINE),
-    (history.interaction_sessions, sql.INTERACTION_SESSIONS),
-    (history.contact_change_history, sql.CONTACT_CHANGE_HISTORY),
-    (revenue.monthly_revenue, sql.MONTHLY_REVENUE),
-    (revenue.pending_order_aging, sql.PENDING_ORDER_AGING),
-    (revenue.customer_statement, sql.CUSTOMER_STATEMENT),
-    (revenue.revenue_bridge, sql.REVENUE_BRIDGE),
-    (attribution.order_last_touch, sql.ORDER_LAST_TOUCH),
-    (attribution.order_channel_credit, sql.ORDER_CHANNEL_CREDIT),
-    (customers.revenue_concentration, sql.REVENUE_CONCENTRATION),
-    (customers.customer_cohort_retention, sql.CUSTOMER_COHORT_RETENTION),
-    (customers.customer_rfm_scores, sql.CUSTOMER_RFM_SCORES),
-    (totals.refresh_customer_totals, sql.REBUILT_CUSTOMER_TOTALS),
-]
-
-
-@each_query(STATED_IN_SQL)
-def test_matches_sql(spark, any_tables, query, statement):
-    assert_matches_sql(query(spark, any_tables), statement, any_tables)
+from tests.support import bag_of, file_contents, rows_of, write_rows
+
+STATED_IN_SQL = {
+    lifecycle.lifecycle_funnel: sql.LIFECYCLE_FUNNEL,
+    lifecycle.company_rollup: sql.COMPANY_ROLLUP,
+    lifecycle.won_lead_reconciliation: sql.WON_LEAD_RECONCILIATION,
+    leads.lead_source_conversion: sql.LEAD_SOURCE_CONVERSION,
+    leads.leads_silent_since_creation: sql.LEADS_SILENT_SINCE_CREATION,
+    leads.lead_first_response: sql.LEAD_FIRST_RESPONSE,
+    leads.lead_closing_curve: sql.LEAD_CLOSING_CURVE,
+    stages.stage_transitions: sql.STAGE_TRANSITIONS,
+    history.contact_timeline: sql.CONTACT_TIMELINE,
+    history.interaction_sessions: sql.INTERACTION_SESSIONS,
+    history.contact_change_history: sql.CONTACT_CHANGE_HISTORY,
+    revenue.monthly_revenue: sql.MONTHLY_REVENUE,
+    revenue.pending_order_aging: sql.PENDING_ORDER_AGING,
+    revenue.customer_statement: sql.CUSTOMER_STATEMENT,
+    revenue.revenue_bridge: sql.REVENUE_BRIDGE,
+    attribution.order_last_touch: sql.ORDER_LAST_TOUCH,
+    attribution.order_channel_credit: sql.ORDER_CHANNEL_CREDIT,
+    customers.revenue_concentration: sql.REVENUE_CONCENTRATION,
+    customers.customer_cohort_retention: sql.CUSTOMER_COHORT_RETENTION,
+    customers.customer_rfm_scores: sql.CUSTOMER_RFM_SCORES,
+    totals.refresh_customer_totals: sql.REBUILT_CUSTOMER_TOTALS,
+}
+
+
+@pytest.mark.parametrize("query", STATED_IN_SQL)
+def test_matches_sql(comparisons, query):
+    comparisons[query].result()
 
 
 def test_a_pause_of_exactly_the_gap_continues_a_session(spark, tables):

@@ -9,20 +9,20 @@ from kithbook.schema import INTERACTIONS
 from kithbook.sources import storage
 from kithbook.sources.publishing import OutputConflict
 from kithbook.sources.tables import read_table
-from tests.support import assert_matches_sql, at, each_query, file_contents, rows_of, write_rows
+from tests.support import assert_matches_sql, at, file_contents, rows_of, write_rows
 
-STATED_IN_SQL = [
-    (jobs.run_contact_book, sql.ACTIVITY_AFTER_CONTACT_BOOK),
-    (jobs.run_lead_desk, sql.OVERVIEW_AFTER_LEAD_DESK),
-    (jobs.run_analysis_reports, sql.ANALYSIS_ROW_COUNTS),
-    (jobs.run_order_desk, sql.SUMMARY_AFTER_ORDER_DESK),
-    (jobs.run_all_in_order, sql.PROFILES_AFTER_FULL_RUN),
-]
+STATED_IN_SQL = {
+    jobs.run_contact_book: sql.ACTIVITY_AFTER_CONTACT_BOOK,
+    jobs.run_lead_desk: sql.OVERVIEW_AFTER_LEAD_DESK,
+    jobs.run_analysis_reports: sql.ANALYSIS_ROW_COUNTS,
+    jobs.run_order_desk: sql.SUMMARY_AFTER_ORDER_DESK,
+    jobs.run_all_in_order: sql.PROFILES_AFTER_FULL_RUN,
+}
 
 
-@each_query(STATED_IN_SQL)
-def test_matches_sql(spark, any_tables, query, statement):
-    assert_matches_sql(query(spark, any_tables), statement, any_tables)
+@pytest.mark.parametrize("query", STATED_IN_SQL)
+def test_matches_sql(comparisons, query):
+    comparisons[query].result()
 
 
 def _stop_before_publishing(monkeypatch, name):

@@ -1,22 +1,24 @@
 import random
 
+import pytest
+
 from kithbook.functions.times import DEFAULT_CLOCK
 from kithbook.matching import double_logging, groups, merging, names, sql
 from kithbook.schema import CONTACTS, CUSTOMERS, INTERACTIONS, LEADS, ORDERS
 from kithbook.sources.tables import read_table
-from tests.support import assert_matches_sql, bag_of, each_query, rows_of
+from tests.support import assert_matches_sql, bag_of, rows_of
 
-STATED_IN_SQL = [
-    (double_logging.double_logged_interactions, sql.SURPLUS_INTERACTIONS),
-    (merging.merge_duplicate_contacts, sql.MERGED_CONTACTS),
-    (groups.duplicate_contact_groups, sql.CONTACT_GROUPS),
-    (names.similar_contact_names, sql.SIMILAR_NAME_PAIRS),
-]
+STATED_IN_SQL = {
+    double_logging.double_logged_interactions: sql.SURPLUS_INTERACTIONS,
+    merging.merge_duplicate_contacts: sql.MERGED_CONTACTS,
+    groups.duplicate_contact_groups: sql.CONTACT_GROUPS,
+    names.similar_contact_names: sql.SIMILAR_NAME_PAIRS,
+}
 
 
-@each_query(STATED_IN_SQL)
-def test_matches_sql(spark, any_tables, query, statement):
-    assert_matches_sql(query(spark, any_tables), statement, any_tables)
+@pytest.mark.parametrize("query", STATED_IN_SQL)
+def test_matches_sql(comparisons, query):
+    comparisons[query].result()
 
 
 def test_the_cleaned_log_lacks_only_the_surplus_and_has_no_copies(spark, awkward, output):

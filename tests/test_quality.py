@@ -5,26 +5,26 @@ from kithbook.quality import audit, checks, profile, repair, sql
 from kithbook.schema import ORDERS, STORED_TABLES
 from kithbook.sources.publishing import read_output
 from kithbook.sources.tables import SchemaMismatch, read_table
-from tests.support import assert_matches_sql, bag_of, each_query, rows_of
+from tests.support import bag_of, rows_of
 
-STATED_IN_SQL = [
-    (profile.table_scan, sql.COLUMN_PROFILES),
-    (checks.check_not_null, sql.MISSING_VALUES),
-    (checks.check_primary_key, sql.BROKEN_KEYS),
-    (checks.check_unique, sql.COMPETING_ROWS),
-    (checks.check_foreign_key, sql.ORPHANS),
-    (checks.check_allowed_values, sql.DISALLOWED_VALUES),
-    (checks.check_order_amounts, sql.BAD_AMOUNTS),
-    (checks.check_non_negative, sql.NEGATIVE_AMOUNTS),
-    (checks.check_money_range, sql.OVERSIZED_AMOUNTS),
-    (audit.audit_new_constraint, sql.CHANNEL_RULE_BREACHES),
-    (repair.set_aside_orphans, sql.ROWS_WITHOUT_A_CONTACT),
-]
+STATED_IN_SQL = {
+    profile.table_scan: sql.COLUMN_PROFILES,
+    checks.check_not_null: sql.MISSING_VALUES,
+    checks.check_primary_key: sql.BROKEN_KEYS,
+    checks.check_unique: sql.COMPETING_ROWS,
+    checks.check_foreign_key: sql.ORPHANS,
+    checks.check_allowed_values: sql.DISALLOWED_VALUES,
+    checks.check_order_amounts: sql.BAD_AMOUNTS,
+    checks.check_non_negative: sql.NEGATIVE_AMOUNTS,
+    checks.check_money_range: sql.OVERSIZED_AMOUNTS,
+    audit.audit_new_constraint: sql.CHANNEL_RULE_BREACHES,
+    repair.set_aside_orphans: sql.ROWS_WITHOUT_A_CONTACT,
+}
 
 
-@each_query(STATED_IN_SQL)
-def test_matches_sql(spark, any_tables, query, statement):
-    assert_matches_sql(query(spark, any_tables), statement, any_tables)
+@pytest.mark.parametrize("query", STATED_IN_SQL)
+def test_matches_sql(comparisons, query):
+    comparisons[query].result()
 
 
 def test_null_and_repeated_keys_are_found_in_stored_tables(spark, tables):

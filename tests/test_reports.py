@@ -3,38 +3,38 @@ from decimal import Decimal
 import pytest
 
 from kithbook.reports import activity, customers, leads, orders, overview, sql
-from tests.support import assert_matches_sql, at, bag_of, each_query, rows_of
-
-STATED_IN_SQL = [
-    (activity.recent_activity, sql.RECENT_ACTIVITY),
-    (activity.interactions_per_contact, sql.INTERACTIONS_PER_CONTACT),
-    (activity.silent_contact_names, sql.SILENT_CONTACT_NAMES),
-    (activity.contacts_with_interactions, sql.CONTACTS_WITH_INTERACTIONS),
-    (activity.contacts_without_interactions, sql.CONTACTS_WITHOUT_INTERACTIONS),
-    (leads.hot_leads, sql.HOT_LEADS),
-    (leads.lead_overview, sql.LEAD_OVERVIEW),
-    (leads.neglected_leads, sql.NEGLECTED_LEADS),
-    (leads.recently_touched_leads, sql.RECENTLY_TOUCHED_LEADS),
-    (leads.lead_interaction_counts, sql.LEAD_INTERACTION_COUNTS),
-    (overview.contact_360, sql.CONTACT_360),
-    (overview.contact_profiles, sql.CONTACT_PROFILES),
-    (orders.above_average_orders, sql.ABOVE_AVERAGE_ORDERS),
-    (orders.order_history, sql.ORDER_HISTORY),
-    (orders.order_vs_average, sql.ORDER_VS_AVERAGE),
-    (orders.latest_order_per_customer, sql.LATEST_ORDER_PER_CUSTOMER),
-    (orders.orders_for_customer, sql.ORDERS_FOR_CUSTOMER),
-    (orders.orders_by_status, sql.ORDERS_BY_STATUS),
-    (customers.orders_per_customer, sql.ORDERS_PER_CUSTOMER),
-    (customers.high_average_customers, sql.HIGH_AVERAGE_CUSTOMERS),
-    (customers.customer_tiers, sql.CUSTOMER_TIERS),
-    (customers.customer_summary, sql.CUSTOMER_SUMMARY),
-    (customers.big_spenders, sql.BIG_SPENDERS),
-]
-
-
-@each_query(STATED_IN_SQL)
-def test_matches_sql(spark, any_tables, query, statement):
-    assert_matches_sql(query(spark, any_tables), statement, any_tables)
+from tests.support import at, bag_of, rows_of
+
+STATED_IN_SQL = {
+    activity.recent_activity: sql.RECENT_ACTIVITY,
+    activity.interactions_per_contact: sql.INTERACTIONS_PER_CONTACT,
+    activity.silent_contact_names: sql.SILENT_CONTACT_NAMES,
+    activity.contacts_with_interactions: sql.CONTACTS_WITH_INTERACTIONS,
+    activity.contacts_without_interactions: sql.CONTACTS_WITHOUT_INTERACTIONS,
+    leads.hot_leads: sql.HOT_LEADS,
+    leads.lead_overview: sql.LEAD_OVERVIEW,
+    leads.neglected_leads: sql.NEGLECTED_LEADS,
+    leads.recently_touched_leads: sql.RECENTLY_TOUCHED_LEADS,
+    leads.lead_interaction_counts: sql.LEAD_INTERACTION_COUNTS,
+    overview.contact_360: sql.CONTACT_360,
+    overview.contact_profiles: sql.CONTACT_PROFILES,
+    orders.above_average_orders: sql.ABOVE_AVERAGE_ORDERS,
+    orders.order_history: sql.ORDER_HISTORY,
+    orders.order_vs_average: sql.ORDER_VS_AVERAGE,
+    orders.latest_order_per_customer: sql.LATEST_ORDER_PER_CUSTOMER,
+    orders.orders_for_customer: sql.ORDERS_FOR_CUSTOMER,
+    orders.orders_by_status: sql.ORDERS_BY_STATUS,
+    customers.orders_per_customer: sql.ORDERS_PER_CUSTOMER,
+    customers.high_average_customers: sql.HIGH_AVERAGE_CUSTOMERS,
+    customers.customer_tiers: sql.CUSTOMER_TIERS,
+    customers.customer_summary: sql.CUSTOMER_SUMMARY,
+    customers.big_spenders: sql.BIG_SPENDERS,
+}
+
+
+@pytest.mark.parametrize("query", STATED_IN_SQL)
+def test_matches_sql(comparisons, query):
+    comparisons[query].result()
 
 
 def _amounts(*texts, **common):

@@ -11,22 +11,22 @@ from kithbook.sources.publishing import OutputConflict
 from kithbook.streaming import aggregates, alerts, ingestion, runner, sink, sql, stages
 from kithbook.streaming.runner import Pace
 from kithbook.streaming.sink import Sink
-from tests.support import assert_matches_sql, at, each_query, rows_of, write_rows
-
-STATED_IN_SQL = [
-    (ingestion.stream_append_interactions, sql.MESSAGE_OUTCOMES),
-    (ingestion.stream_upsert_contacts, sql.CONTACTS_AFTER_EACH_LINE),
-    (stages.stream_lead_stage, sql.LATEST_STAGES),
-    (aggregates.stream_contact_activity, sql.CONTACT_ACTIVITY),
-    (aggregates.stream_daily_channel_counts, sql.DAILY_CHANNEL_COUNTS),
-    (aggregates.stream_customer_tiers, sql.NAMED_CUSTOMER_TIERS),
-    (alerts.stream_unanswered_leads, sql.UNANSWERED_LEADS),
-]
+from tests.support import assert_matches_sql, at, rows_of, write_rows
+
+STATED_IN_SQL = {
+    ingestion.stream_append_interactions: sql.MESSAGE_OUTCOMES,
+    ingestion.stream_upsert_contacts: sql.CONTACTS_AFTER_EACH_LINE,
+    stages.stream_lead_stage: sql.LATEST_STAGES,
+    aggregates.stream_contact_activity: sql.CONTACT_ACTIVITY,
+    aggregates.stream_daily_channel_counts: sql.DAILY_CHANNEL_COUNTS,
+    aggregates.stream_customer_tiers: sql.NAMED_CUSTOMER_TIERS,
+    alerts.stream_unanswered_leads: sql.UNANSWERED_LEADS,
+}
 
 
-@each_query(STATED_IN_SQL)
-def test_matches_sql(spark, any_tables, query, statement):
-    assert_matches_sql(query(spark, any_tables), statement, any_tables)
+@pytest.mark.parametrize("query", STATED_IN_SQL)
+def test_matches_sql(comparisons, query):
+    comparisons[query].result()
 
 
 STREAMED_TABLES = {
@@ -67,9 +67,9 @@ class Inbox:
                 pq.write_table(table.take(order[part::out_of]), self.next_file(name))
 
 
-@each_query(STATED_IN_SQL)
+@pytest.mark.parametrize("query", STATED_IN_SQL)
 def test_cuts_arrival_order_and_a_crash_do_not_change_the_result(
-    spark, awkward, tmp_path, output, monkeypatch, query, statement
+    spark, awkward, tmp_path, output, monkeypatch, query
 ):
     monkeypatch.setattr(sink, "BATCHES_PER_SNAPSHOT", 3)
     inbox = Inbox(tmp_path / "inbox", awkward, query)
@@ -88,6 +88,7 @@ def test_cuts_arrival_order_and_a_crash_do_not_change_the_result(
     result = query(spark, inbox.source, output, pace=Pace(files_per_batch=1))
 
     assert Sink(spark, f"{output}/{query.__name__}").batches() == [0, 1, 2, 3, 4]
+    statement = STATED_IN_SQL[query]
     if query is ingestion.stream_upsert_contacts:
         # Which new contact gets which id does depend on arrival.
         assert result.select("id").distinct().count() == result.count()

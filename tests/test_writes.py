@@ -28,24 +28,24 @@ from kithbook.writes import contacts, customers, interactions, layout, leads, or
 from kithbook.writes.migrations import add_column_backfill
 from kithbook.writes.preview import preview_feeds
 from kithbook.writes.rows import WriteRefused, insert_rows
-from tests.support import assert_matches_sql, at, bag_of, each_query, rows_of, settings
-
-STATED_IN_SQL = [
-    (contacts.upsert_contacts, sql.UPSERTED_CONTACTS),
-    (contacts.insert_contacts, sql.INSERTED_CONTACTS),
-    (interactions.append_interactions, sql.APPENDED_INTERACTIONS),
-    (leads.insert_leads_by_email, sql.INSERTED_LEADS),
-    (leads.update_lead_stage, sql.MOVED_LEADS),
-    (customers.promote_won_leads, sql.PROMOTED_CUSTOMERS),
-    (orders.insert_orders_by_email, sql.INSERTED_ORDERS),
-    (orders.update_order_status, sql.UPDATED_ORDERS),
-    (layout.cluster_by_key, sql.ROWS_PER_KEY),
-]
-
-
-@each_query(STATED_IN_SQL)
-def test_matches_sql(spark, any_tables, query, statement):
-    assert_matches_sql(query(spark, any_tables), statement, any_tables)
+from tests.support import at, bag_of, rows_of, settings
+
+STATED_IN_SQL = {
+    contacts.upsert_contacts: sql.UPSERTED_CONTACTS,
+    contacts.insert_contacts: sql.INSERTED_CONTACTS,
+    interactions.append_interactions: sql.APPENDED_INTERACTIONS,
+    leads.insert_leads_by_email: sql.INSERTED_LEADS,
+    leads.update_lead_stage: sql.MOVED_LEADS,
+    customers.promote_won_leads: sql.PROMOTED_CUSTOMERS,
+    orders.insert_orders_by_email: sql.INSERTED_ORDERS,
+    orders.update_order_status: sql.UPDATED_ORDERS,
+    layout.cluster_by_key: sql.ROWS_PER_KEY,
+}
+
+
+@pytest.mark.parametrize("query", STATED_IN_SQL)
+def test_matches_sql(comparisons, query):
+    comparisons[query].result()
 
 
 def _reasons(spark, output, write, name="quarantine"):

@@ -8,20 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithbook.functions.money import GOLD_FROM, SILVER_FROM, exact_mean, tier, to_cents
-from kithbook.reports.summaries import accounts, customer_details, orders_by_customer
+from kithbook.reports.summaries import customer_details, orders_by_customer
 from kithbook.schema import CONTACTS, CUSTOMERS, MONEY_TOTAL, ORDERS
 from kithbook.sources.tables import Source, read_table, read_tables
 
 
 def orders_per_customer(spark: SparkSession, source: Source) -> DataFrame:
     """The number of orders of every customer, 0 included, highest first."""
+    customers, orders = read_tables(spark, source, CUSTOMERS, ORDERS)
+    # Aggregating both tables together needs one shuffle and no join.
+    placed = orders.select(F.col("customer_id").alias("id"), F.lit(True).alias("is_order"))
     return (
-        accounts(*read_tables(spark, source, CUSTOMERS, ORDERS))
-        .select(
-            F.col("customer_id").alias("id"),
-            "contact_id",
-            F.zeroifnull("order_count").alias("order_count"),
-        )
+        customers.unionByName(placed, allowMissingColumns=True)
+        .groupBy("id")
+        .agg(F.max("contact_id").alias("contact_id"), F.count("is_order").alias("order_count"))
+        .dropna(subset="contact_id")
         .orderBy(F.desc("order_count"), "id")
     )
 

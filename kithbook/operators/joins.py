@@ -21,35 +21,46 @@ def lookup(rows: DataFrame, entries: DataFrame, on: JoinKey, how: str = "inner")
     of a hot key are split over many tasks, in one of two ways. A key from ``salted`` has its hot
     rows spread, and their entry copied to meet them. Any other is left to adaptive execution.
     """
-    if isinstance(on, SaltedKey):
-        return _salted_lookup(rows, entries, on, how)
-    entry_keys = {key: f"_entry_{key}" for key in ([on] if isinstance(on, str) else on)}
-    matches = [
-        _image(key, rows.schema[key].dataType) == _image(entry_key, rows.schema[key].dataType)
-        for key, entry_key in entry_keys.items()
-    ]
-    joined = rows.join(entries.withColumnsRenamed(entry_keys), matches, how)
-    return joined.drop(*entry_keys.values())
+    keys = [on.name] if isinstance(on, SaltedKey) else [on] if isinstance(on, str) else list(on)
+    if not will_be_broadcast(entries):
+        if how != "inner" and will_be_broadcast(rows):
+            # Spark cannot broadcast the side whose rows are kept. Their keys can still pick out the
+            # entries, so that a small feed does not shuffle a large table.
+            entries = entries.join(rows, keys, "left_semi")
+        if isinstance(on, SaltedKey) and (hot_values := on.hot_values()):
+            pieces = F.when(F.col(on.name).isin(hot_values), max_pieces(rows.sparkSession))
+            rows, entries = _with_salt(rows, entries, pieces.otherwise(1), on.spread_by)
+            keys.append("_salt")
+    return _splittable_join(rows, entries, keys, how).drop("_salt")
+
+
+def _with_salt(
+    rows: DataFrame, entries: DataFrame, pieces: Column, spread_by: str
+) -> tuple[DataFrame, DataFrame]:
+    """Send each row to one of its key's pieces, and each entry to all of them."""
+    return (
+        rows.withColumn("_salt", F.pmod(F.hash(spread_by), pieces)),
+        entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1))),
+    )
 
 
-def _image(key: str, data_type: T.DataType) -> Column:
-    """A one-to-one image of a key, by which no step before or after the join is partitioned.
+def _splittable_join(rows: DataFrame, entries: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Join on a one-to-one image of the keys, by which no other step is partitioned.
 
-    Adaptive execution splits a join only if both sides come straight from a shuffle and no later
-    step relies on its partitioning. Joining on the image makes sure of both.
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle and no
+    later step relies on its partitioning. Joining on the image makes sure of both.
     """
-    return F.col(key).cast("binary") if isinstance(data_type, T.StringType) else F.bitwise_not(key)
-
-
-def _salted_lookup(rows: DataFrame, entries: DataFrame, key: SaltedKey, how: str) -> DataFrame:
-    hot_values = [] if will_be_broadcast(entries) else key.hot_values()
-    if not hot_values:
-        return lookup(rows, entries, key.name, how)
-    is_hot = F.col(key.name).isin(hot_values)
-    pieces = F.when(is_hot, max_pieces(rows.sparkSession)).otherwise(1)
-    spread = rows.withColumn("_salt", F.pmod(F.hash(key.spread_by), pieces))
-    copied = entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return lookup(spread, copied, [key.name, "_salt"], how).drop("_salt")
+    matches = []
+    for key in keys:
+        is_text = isinstance(rows.schema[key].dataType, T.StringType)
+        left, right = (
+            F.col(name).cast("binary") if is_text else F.bitwise_not(name)
+            for name in (key, f"_entry_{key}")
+        )
+        matches.append(left == right)
+    entry_keys = {key: f"_entry_{key}" for key in keys}
+    joined = rows.join(entries.withColumnsRenamed(entry_keys), matches, how)
+    return joined.drop(*entry_keys.values())
 
 
 def flag_matches(rows: DataFrame, keys: DataFrame, on: JoinKey, flag: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kithbook.functions.money import tier
 from kithbook.functions.times import utc_date
+from kithbook.operators.joins import lookup
 from kithbook.operators.latest import recency
 from kithbook.reports.summaries import customer_details
 from kithbook.schema import CONTACTS, CUSTOMERS, INTERACTIONS, ORDERS
@@ -70,7 +71,7 @@ def stream_customer_tiers(
 
     def apply(changed: DataFrame, batch: Batch) -> None:
         buyers = customer_details(*read_tables(spark, source, CUSTOMERS, CONTACTS))
-        batch.write({CUSTOMER_TIERS: changed.join(buyers, "customer_id", "left")})
+        batch.write({CUSTOMER_TIERS: lookup(changed, buyers, "customer_id", "left")})
 
     run_stream(totals, sink, apply, pace)
     return sink.read(CUSTOMER_TIERS)

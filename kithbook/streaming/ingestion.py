@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithbook.functions.times import DEFAULT_CLOCK, instant
+from kithbook.operators.joins import lookup
 from kithbook.quality.rules import declared_faults
 from kithbook.schema import CONTACT_IMPORTS, CONTACTS, ID, INTERACTION_FEED, INTERACTIONS
 from kithbook.sources.tables import Source, read_table
@@ -91,7 +92,8 @@ def stream_upsert_contacts(
         now = datetime.now(UTC) if pace.interval else clock
         verdicts = judge(lines, declared_faults(CONTACT_IMPORTS))
         upserts = net_upserts(accepted(verdicts), "line_id")
-        matched = batch.draft.materialize(upserts.join(batch.read(LIVE_CONTACTS), "email", "left"))
+        current = batch.read(LIVE_CONTACTS)
+        matched = batch.draft.materialize(lookup(upserts, current, "email", "left"))
         unknown = matched.where(F.col("id").isNull()).select(upserts.columns)
         after = batch.reserve_ids(unknown.count(), highest_stored_id)
         inserted = new_contacts(unknown, after, now).withColumnsRenamed(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithbook.operators.joins import flag_matches
+from kithbook.operators.joins import flag_matches, lookup
 from kithbook.schema import CUSTOMERS, LEADS, STAGE_MOVES
 from kithbook.sources.tables import Source, read_tables
 from kithbook.streaming.runner import CATCH_UP, Pace, open_sink, read_stream, run_stream
@@ -35,9 +35,8 @@ def stream_lead_stage(
     def apply(moves: DataFrame, batch: Batch) -> None:
         leads, customers = read_tables(spark, source, LEADS, CUSTOMERS)
         verdicts = STAGE_UPDATE.judge(moves)
-        moved = _folded(_as_stages(accepted(verdicts))).join(
-            leads.select("contact_id").distinct(), "contact_id", "left_semi"
-        )
+        pursued = leads.select("contact_id").distinct()
+        moved = lookup(_folded(_as_stages(accepted(verdicts))), pursued, "contact_id", "left_semi")
         before = batch.read(LEAD_STAGES).withColumnRenamed("is_new_customer", "was_announced")
         merged = _folded(moved.unionByName(before.join(moved, "contact_id", "left_semi")))
         converted = customers.select("contact_id")

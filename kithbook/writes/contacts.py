@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kithbook.concurrency import side_by_side
 from kithbook.functions.times import DEFAULT_CLOCK
 from kithbook.operators.claims import losing_groups
-from kithbook.operators.joins import flag_matches
+from kithbook.operators.joins import flag_matches, lookup
 from kithbook.quality.rules import declared_faults
 from kithbook.schema import CONTACT_IMPORTS, CONTACTS
 from kithbook.sources.publishing import Draft, run_step
@@ -34,10 +34,11 @@ def judge_contact_imports(lines: DataFrame, taken: DataFrame | None = None) -> D
         .select("batch_id", "email")
     )
     faults = {**declared_faults(CONTACT_IMPORTS), "repeated_email": F.col("is_repeated")}
-    flagged = flag_matches(lines, repeated, ["batch_id", "email"], "is_repeated")
+    flagged = lines
     if taken is not None:
-        flagged = flag_matches(flagged, taken, feed_key(lines, "email"), "is_taken")
+        flagged = flag_matches(lines, taken, feed_key(lines, "email"), "is_taken")
         faults["email_taken"] = F.col("is_taken")
+    flagged = flag_matches(flagged, repeated, ["batch_id", "email"], "is_repeated")
     return whole_batches(judge(flagged, faults), lines)
 
 
@@ -74,7 +75,7 @@ def upsert_contacts(
         ledger = Ledger(spark, source, CONTACT_IMPORTS)
         verdicts = draft.materialize(judge_contact_imports(ledger.pending))
         upserts = net_upserts(accepted(verdicts), "batch_id")
-        matching = upserts.join(contacts.select("email", "id"), "email", "left")
+        matching = lookup(upserts, contacts.select("email", "id"), "email", "left")
         matched, after = side_by_side(
             spark,
             [lambda: draft.materialize(matching), lambda: highest_id(spark, source, CONTACTS)],

@@ -92,6 +92,13 @@ def test_adaptive_execution_splits_a_lookup_even_between_aggregations(spark, as_
     assert "skew=true" in plan
 
 
+def test_a_few_rows_pick_out_their_entries_before_any_shuffle(spark):
+    entries = spark.range(20_000_000).withColumn("double", 2 * F.col("id"))
+    found = lookup(spark.range(-1, 2), entries, "id", "left")
+    assert re.search("BroadcastHashJoin .* LeftSemi", executed_plan(found))
+    assert sorted(rows_of(found)) == [(-1, None), (0, 0), (1, 2)]
+
+
 def test_exploded_name_forms_are_never_broadcast(spark, sample):
     assert "SortMergeJoin [form#" in executed_plan(similar_contact_names(spark, sample))
 

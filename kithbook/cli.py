@@ -14,8 +14,8 @@ from typing import get_type_hints
 from pyspark.sql import DataFrame
 
 import kithbook
-from kithbook.plans.jobs import tables_after
 from kithbook.session import build_session
+from kithbook.sources.publishing import tables_after
 from kithbook.streaming.runner import CATCH_UP, Pace
 
 # How the text of a --set option becomes a parameter of each type. Lengths of time are in hours.

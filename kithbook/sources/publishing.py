@@ -11,6 +11,7 @@ import json
 import os
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,21 +59,26 @@ class Draft:
             storage.remove(self._spark, own_folder)
 
 
+def _is_published(spark: SparkSession, folder: str) -> bool:
+    return storage.exists(spark, f"{folder}/{MANIFEST}.json")
+
+
 def publish(
     spark: SparkSession, folder: str, build: Callable[[Draft], object], request: Mapping
 ) -> None:
     """Have ``build`` fill ``folder``, unless an earlier run did so for the same ``request``."""
     if storage.exists(spark, folder):
-        if not storage.exists(spark, f"{folder}/{MANIFEST}.json"):
+        if not _is_published(spark, folder):
             raise OutputConflict(f"{folder} exists, but is not published output")
-        answered = read_json(spark, folder, MANIFEST)
+        answered = read_json(spark, folder, MANIFEST)["request"]
         if answered != request:
             raise OutputConflict(f"{folder} was made for {answered}, not for {request}")
         return
     draft = Draft(spark, folder.rpartition("/")[0])
     try:
         build(draft)
-        draft.write_json(MANIFEST, request)
+        now = datetime.now(UTC).isoformat(timespec="microseconds")
+        draft.write_json(MANIFEST, {"request": request, "published_at": now})
         storage.rename(spark, draft.path, folder)
     finally:
         draft.discard()
@@ -133,6 +139,16 @@ def run_step(
     return folder
 
 
+def tables_after(spark: SparkSession, source: Source, output: str) -> list[str]:
+    """The source that shows the tables as the steps published in ``output`` left them."""
+    folders = (f"{output}/{name}" for name in storage.list_names(spark, output) if name[0] != "_")
+    steps = [folder for folder in folders if _is_published(spark, folder)]
+    if not steps:
+        raise FileNotFoundError(f"no step is published in {output}")
+    steps.sort(key=lambda step: read_json(spark, step, MANIFEST)["published_at"])
+    return [*folders_of(source), *steps]
+
+
 def read_output(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the tables that a step published in ``folder``."""
     return spark.read.parquet(dataset_path(folder, name))

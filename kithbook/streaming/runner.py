@@ -14,6 +14,7 @@ from kithbook.schema import Table
 from kithbook.sources import storage
 from kithbook.sources.publishing import (
     Draft,
+    OutputConflict,
     describe_paths,
     describe_request,
     output_folder,
@@ -100,12 +101,15 @@ def run_stream(
         else:
             publish(sink.spark, folder, build, {"batch": number})
 
+    checkpoint = f"{sink.folder}/checkpoint"
+    if not storage.exists(sink.spark, checkpoint) and sink.batches():
+        raise OutputConflict(f"{checkpoint} is lost, so new batches would pass for replayed ones")
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     with _STARTING, _defaults(sink.spark, _STATE_SETTINGS):
         query = (
             stream.writeStream.outputMode("update")
             .foreachBatch(publish_batch)
-            .option("checkpointLocation", f"{sink.folder}/checkpoint")
+            .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
             .start()
         )

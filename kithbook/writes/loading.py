@@ -78,5 +78,5 @@ def run_load(
         side_by_side(spark, [append, lambda: draft.write_all(ledger.settle(verdicts))])
 
     reads = [table, feed, *load.lookups]
-    folder = run_step(spark, load.name, source, output, reads, build, clock=clock)
+    folder = run_step(spark, load.name, source, output, reads, build, clock=clock, layout=layout)
     return read_output(spark, folder, "added")

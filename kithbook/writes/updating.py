@@ -50,10 +50,10 @@ def run_update(
     cluster: bool = False,
 ) -> DataFrame:
     """Publish the updated table, the ledger and the quarantine; return the table."""
-    table = update.table
+    feed, table = update.feed, update.table
 
     def build(draft: Draft) -> None:
-        stored, ledger = read_as_stored(spark, source, table), Ledger(spark, source, update.feed)
+        stored, ledger = read_as_stored(spark, source, table), Ledger(spark, source, feed)
         key = update.key if update.key == table.key else salted(stored, update.key)
         updated = update_rows(stored, update.changes(ledger.pending), key, clock)
         draft.write_all(
@@ -63,5 +63,7 @@ def run_update(
             }
         )
 
-    folder = run_step(spark, update.name, source, output, [table, update.feed], build, clock=clock)
+    folder = run_step(
+        spark, update.name, source, output, [table, feed], build, clock=clock, cluster=cluster
+    )
     return read_table(spark, folder, table)

@@ -7,7 +7,7 @@ from kithbook.reports import sql as report_sql
 from kithbook.reports.customers import customer_tiers
 from kithbook.schema import INTERACTIONS
 from kithbook.sources import storage
-from kithbook.sources.publishing import OutputConflict
+from kithbook.sources.publishing import OutputConflict, tables_after
 from kithbook.sources.tables import read_table
 from tests.support import assert_matches_sql, at, file_contents, rows_of, write_rows
 
@@ -53,7 +53,7 @@ def test_one_run_takes_a_stranger_all_the_way_to_a_paid_order(spark, tables, out
     )
     result = jobs.run_all_in_order(spark, source, output)
     assert rows_of(result) == [("n@x", "Noor", "Won", True, 500, None)]
-    tiers = customer_tiers(spark, jobs.tables_after(spark, source, output))
+    tiers = customer_tiers(spark, tables_after(spark, source, output))
     assert rows_of(tiers) == [(2, 500, "Gold"), (1, 10, "Bronze")]
 
 
@@ -96,7 +96,7 @@ def test_daily_runs_can_extend_the_log_from_a_growing_feed_without_copying_it(
         counts = jobs.run_contact_book(spark, source, output, copy_log=copy_log)
         assert rows_of(counts) == [("Kim", 1 + day)]
         assert ("interactions.parquet" in _names(f"{output}/append_interactions")) == copy_log
-        source = jobs.tables_after(spark, source, output)
+        source = tables_after(spark, source, output)
     log = read_table(spark, source, INTERACTIONS)
     assert sorted(rows_of(log, "id")) == [(1,), (2,), (3,), (4,)]
 

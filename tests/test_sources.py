@@ -3,7 +3,7 @@ from pathlib import Path
 import pytest
 
 from kithbook.schema import CONTACTS, LEADS
-from kithbook.sources.publishing import OutputConflict, publish, read_output
+from kithbook.sources.publishing import OutputConflict, publish, read_output, tables_after
 from kithbook.sources.tables import create_views, read_table
 from tests.support import file_contents, rows_of, write_rows
 
@@ -15,6 +15,15 @@ def test_a_later_folder_replaces_only_the_tables_that_it_holds(spark, tables, tm
     assert rows_of(read_table(spark, [base, tmp_path], LEADS), "source") == [("Fair",)]
 
 
+def test_steps_are_stacked_in_the_order_in_which_they_were_published(spark, tables, output):
+    base = tables()
+    with pytest.raises(FileNotFoundError):
+        tables_after(spark, base, output)
+    for step in ("merge", "cluster"):
+        publish(spark, f"{output}/{step}", lambda draft: None, {})
+    assert tables_after(spark, base, output) == [base, f"{output}/merge", f"{output}/cluster"]
+
+
 def test_tables_can_be_queried_in_sql(spark, tables):
     create_views(spark, tables(contacts=[{"name": "Kim"}], leads=[{"stage": "Won"}]))
     result = spark.sql("SELECT name, stage FROM contacts JOIN leads ON contact_id = contacts.id")

@@ -186,3 +186,9 @@ def test_a_stream_does_not_resume_on_other_input(spark, tables, output):
     aggregates.stream_contact_activity(spark, tables(interactions=[{}]), output)
     with pytest.raises(OutputConflict):
         aggregates.stream_contact_activity(spark, tables(interactions=[{}]), output)
+
+
+def test_a_stream_does_not_resume_without_its_checkpoint(spark, tables, output):
+    Path(output, "stream_contact_activity", "batches", "0000000000").mkdir(parents=True)
+    with pytest.raises(OutputConflict, match="checkpoint is lost"):
+        aggregates.stream_contact_activity(spark, tables(interactions=[{}]), output)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from kithbook.functions.text import folded
 from kithbook.operators.joins import lookup
+from kithbook.operators.skew import shuffle_partitions
 from kithbook.schema import CONTACTS
 from kithbook.sources.tables import Source, read_table
 from kithbook.sources.workspace import materialize
@@ -75,17 +76,20 @@ def _one_edit_apart(spellings: DataFrame) -> DataFrame:
 
 def _contact_pairs(spelling_pairs: DataFrame, members: DataFrame) -> DataFrame:
     """Replace the spellings ``a`` and ``b`` by their contacts, giving each pair of those once."""
+    keys = ["spelling_id", "block"]
+    # A fixed number of tasks, because few rows going into these joins can mean many coming out.
+    tasks = shuffle_partitions(members.sparkSession)
     blocked = members.select(
         F.col("spelling.id").alias("spelling_id"),
         F.pmod(F.xxhash64("id"), "spelling.blocks").alias("block"),
         F.struct("id", "company", "name").alias("contact"),
-    )
+    ).repartition(tasks, *keys)
     pairs = spelling_pairs
     for side in ("a", "b"):
         block = F.explode(F.sequence(F.lit(0), F.col(f"{side}.blocks") - 1))
         pairs = (
             pairs.select("a", "b", F.col(f"{side}.id").alias("spelling_id"), block.alias("block"))
-            .join(blocked, ["spelling_id", "block"])
+            .join(blocked.hint("merge"), keys)
             .withColumn(side, F.col("contact"))
         )
     return pairs.where((F.col("a.name") != F.col("b.name")) | (F.col("a.id") < F.col("b.id")))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithbook.operators.joins import lookup, union_all
+from kithbook.operators.skew import salted
 from kithbook.sources.workspace import materialize
 
 MAX_CLAIMS_PER_TASK = 200_000
@@ -40,7 +41,8 @@ def losing_groups(
         if count > count_before / 2:
             beaten = beaten.union(_replay_earliest(contested, claims_per_task))
         losers.append(materialize(beaten.distinct()))
-        open_claims = lookup(contested.drop("first"), losers[-1], "group", "left_anti")
+        by_group = salted(contested, "group", spread_by="item")
+        open_claims = lookup(contested.drop("first"), losers[-1], by_group, "left_anti")
         count_before = count
 
 
@@ -51,14 +53,15 @@ def _contested(claims: DataFrame) -> DataFrame:
         .agg(F.min("group").alias("first"), F.count("*").alias("length"))
         .where(F.col("length") > 1)
     )
-    return lookup(claims, queues.drop("length"), "item")
+    return lookup(claims, queues.drop("length"), salted(claims, "item", spread_by="group"))
 
 
 def _behind_a_sure_winner(contested: DataFrame) -> DataFrame:
     """A group that is first for all its items wins, so every group behind it loses."""
     behind = contested.where(F.col("group") > F.col("first"))
     unsure = behind.select(F.col("group").alias("first")).distinct()
-    return lookup(behind, unsure, "first", "left_anti").select("group")
+    by_first = salted(behind, "first", spread_by="group")
+    return lookup(behind, unsure, by_first, "left_anti").select("group")
 
 
 def _replay_earliest(contested: DataFrame, limit: int) -> DataFrame:

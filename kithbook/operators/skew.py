@@ -22,9 +22,12 @@ def min_rows_to_split(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def max_pieces(spark: SparkSession) -> int:
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(PIECES_PER_PARTITION * partitions, MAX_PIECES)
+    return min(PIECES_PER_PARTITION * shuffle_partitions(spark), MAX_PIECES)
 
 
 def will_be_broadcast(rows: DataFrame) -> bool:

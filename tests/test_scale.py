@@ -103,6 +103,14 @@ def test_exploded_name_forms_are_never_broadcast(spark, sample):
     assert "SortMergeJoin [form#" in executed_plan(similar_contact_names(spark, sample))
 
 
+def test_the_pairs_of_one_common_spelling_come_from_many_tasks(spark, tables):
+    source = tables(contacts=[{"name": "Kim", "company": "Acme"}] * 1000)
+    pairs = similar_contact_names(spark, source, contacts_per_block=20)
+    sizes = [size for _, size in rows_of(pairs.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 1000 * 999 / 2
+    assert max(sizes) < sum(sizes) / 3
+
+
 def test_scans_read_only_what_is_needed(spark, sample):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         assert "EqualTo(customer_id,42)" in executed_plan(orders_for_customer(spark, sample))

@@ -105,7 +105,7 @@ def _spanned_by(leads: DataFrame, slot_length: int) -> Column:
 
 def _settle(leads: DataFrame, touches: DataFrame, slot_length: int) -> DataFrame:
     """Set ``is_withdrawn`` to whether one of the touches lies in the lead's grace period."""
-    keys = ["contact_id", "slot"]
+    keys = list(TOUCHES.keys)
     own_slot = touches.select(*keys, "last_at")
     next_slot = touches.withColumn("slot", F.col("slot") - 1).select(*keys, "first_at")
     slotted = leads.withColumn("slot", _slot("created_at", slot_length))

@@ -1,5 +1,6 @@
 from collections import Counter
 from datetime import date
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -292,16 +293,16 @@ def test_a_write_keeps_columns_that_are_not_declared(spark, awkward, output, wri
     assert bag_of(written.dropna(subset="mood"), "id", "mood") == bag_of(migrated, "id", "mood")
 
 
-def test_clustered_copies_hold_the_same_rows_and_confine_a_key_to_one_file(spark, sample, output):
+def test_clustered_copies_hold_the_same_rows_in_files_of_separate_key_ranges(spark, sample, output):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         layout.cluster_by_key(spark, sample, output)
     folder = f"{output}/cluster_by_key"
     for table in layout.CLUSTER_KEYS:
         assert bag_of(read_table(spark, folder, table)) == bag_of(read_table(spark, sample, table))
-    files = Path(folder, "customer_orders.parquet").glob("*.parquet")
+    files = sorted(Path(folder, "customer_orders.parquet").glob("*.parquet"))
     spans = [pq.read_metadata(path).row_group(0).column(1).statistics for path in files]
     assert len(spans) == 8
-    assert sum(span.min <= 42 <= span.max for span in spans) == 1
+    assert all(earlier.max <= later.min for earlier, later in pairwise(spans))
 
 
 def test_clustering_refuses_to_write_onto_its_input(spark, awkward):

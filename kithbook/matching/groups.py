@@ -11,7 +11,7 @@ from kithbook.operators.joins import lookup
 from kithbook.operators.skew import salted
 from kithbook.schema import CONTACTS
 from kithbook.sources.tables import Source, read_table
-from kithbook.sources.workspace import materialize
+from kithbook.sources.workspace import Scratch, materialize
 
 
 def sharing_a_key(keyed: DataFrame) -> DataFrame:
@@ -41,7 +41,8 @@ def duplicate_contact_groups(spark: SparkSession, source: Source) -> DataFrame:
         .where(F.col("contact_id") != F.col("group_id"))
         .select(F.col("contact_id").alias("a"), F.col("group_id").alias("b"))
     )
-    components = materialize(connected_components(links)).toDF("contact_id", "key")
+    with Scratch(spark) as scratch:
+        components = materialize(connected_components(links, scratch)).toDF("contact_id", "key")
     return contacts.join(sharing_a_key(components), "contact_id", "left").select(
         "contact_id",
         F.coalesce("group_id", "contact_id").alias("group_id"),

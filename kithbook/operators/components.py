@@ -7,33 +7,25 @@ factor on average, so even a long chain needs only a logarithmic number of ever
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithbook.operators.joins import lookup
 from kithbook.operators.skew import salted
-from kithbook.sources.workspace import materialize
+from kithbook.sources.workspace import Scratch
 
-MAX_EDGES_PER_TASK = 1_000_000
 
+def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
+    """Give each ``node`` of the edges (``a``, ``b``) a ``label``, which is one node of its component.
 
-def connected_components(edges: DataFrame, edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
-    """Give each ``node`` of the edges (``a``, ``b``) a ``label`` that only its component has.
-
-    Once the contracted graph has at most ``edges_per_task`` edges, one task finishes it, which
-    spares a tail of passes that would be all overhead.
+    The result reads tables of ``scratch``.
     """
-    edges = materialize(edges)
+    edges = scratch.materialize(edges)
     levels = []
-    while True:
-        levels.append(materialize(_lowest_neighbours(edges, seed=len(levels))))
-        edges = materialize(_contract(edges, levels[-1]))
-        remaining = edges.count()
-        if remaining <= edges_per_task:
-            break
-    labels = _label_in_one_task(edges) if remaining else levels.pop()
+    while not levels or not edges.isEmpty():
+        levels.append(scratch.materialize(_lowest_neighbours(edges, seed=len(levels))))
+        edges = scratch.materialize(_contract(edges, levels[-1]))
+    labels = levels.pop()
     for level in reversed(levels):
         label = salted(level, "label", spread_by="node")
         onward = lookup(level, labels.toDF("label", "final"), label, "left")
@@ -42,10 +34,13 @@ def connected_components(edges: DataFrame, edges_per_task: int = MAX_EDGES_PER_T
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """Label each node with whichever of itself and its neighbours has the lowest hash."""
+    """Label each node with whichever of itself and its neighbours has the lowest hash.
+
+    The first pass goes by the ids themselves, since callers mostly link a group to its lowest id.
+    """
 
     def priority(node: str) -> Column:
-        return F.xxhash64(node, F.lit(seed))
+        return F.xxhash64(node, F.lit(seed)) if seed else F.col(node)
 
     lower_end = F.when(priority("a") < priority("b"), F.col("a")).otherwise(F.col("b"))
     return (
@@ -64,20 +59,3 @@ def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
         .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
         .distinct()
     )
-
-
-def _label_in_one_task(edges: DataFrame) -> DataFrame:
-    def label(batches):
-        table = pa.Table.from_batches(batches)
-        ends = np.stack([table["a"].to_numpy(), table["b"].to_numpy()])
-        nodes = np.unique(ends)
-        roots = np.searchsorted(nodes, ends)
-        parent = np.arange(len(nodes))
-        while (roots[0] != roots[1]).any():
-            np.minimum.at(parent, roots.max(axis=0), roots.min(axis=0))
-            while (parent[parent] != parent).any():
-                parent = parent[parent]
-            roots = parent[roots]
-        yield pa.record_batch({"node": nodes, "label": nodes[parent]})
-
-    return edges.coalesce(1).mapInArrow(label, "node bigint, label bigint")

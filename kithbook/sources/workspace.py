@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kithbook.sources import storage
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -36,6 +38,27 @@ def write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class Scratch:
+    """Intermediate tables that are removed together, once the work that reads them is done."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = fresh_folder(spark, "intermediate")
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`, but the table lasts only until :meth:`discard`."""
+        return _store(rows, f"{self._folder}/{uuid.uuid4().hex}")
+
+    def discard(self) -> None:
+        storage.remove(self._spark, self._folder)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.discard()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage, in a way that outlives any executor.
 
@@ -44,6 +67,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = fresh_folder(spark, "intermediate")
-    stored = write_and_read(spark, rows, path)
+    stored = _store(rows, path)
     storage.remove_on_exit(spark, path)
     return stored
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    """Write an intermediate table, and free the shuffle files that went into it.
+
+    Spark would otherwise keep those on the executors' disks until it happens to collect garbage.
+    """
+    spark = rows.sparkSession
+    if spark.conf.get(_FREE_SHUFFLES, None) is not None:
+        return write_and_read(spark, rows, path)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        return write_and_read(spark, rows, path)
+    finally:
+        spark.conf.unset(_FREE_SHUFFLES)

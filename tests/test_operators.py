@@ -18,6 +18,7 @@ from kithbook.operators.running import (
 )
 from kithbook.operators.skew import salted
 from kithbook.writes.rows import assign_ids
+from kithbook.sources.workspace import Scratch
 from tests.support import at, bag_of, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -126,8 +127,7 @@ def test_losers_match_serving_the_groups_one_by_one(spark, wanted):
     assert sorted(rows_of(losing_groups(frame, "batch", "email", claims_per_task=251))) == expected
 
 
-@pytest.mark.parametrize("edges_per_task", [0, 40, 10_000])
-def test_components_match_merging_sets(spark, edges_per_task):
+def test_components_match_merging_sets(spark):
     generator = random.Random(4)
     edges = [(n, n + 1) for n in range(-100, 0)] + [(2**62, n) for n in range(1000, 1100)]
     edges += [(generator.randrange(1, 200), generator.randrange(1, 200)) for _ in range(110)]
@@ -139,6 +139,7 @@ def test_components_match_merging_sets(spark, edges_per_task):
 
     frame = spark.createDataFrame(edges, "a bigint, b bigint")
     found = defaultdict(list)
-    for node, label in rows_of(connected_components(frame, edges_per_task)):
-        found[label].append(node)
+    with Scratch(spark) as scratch:
+        for node, label in rows_of(connected_components(frame, scratch)):
+            found[label].append(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))

@@ -13,11 +13,14 @@ from typing import get_type_hints
 
 from pyspark.sql import DataFrame
 
-import kithbook
 from kithbook.session import build_session
 from kithbook.sources.publishing import tables_after
 from kithbook.streaming.runner import CATCH_UP, Pace
 
+_PACKAGES = """
+analytics extracts matching models plans quality reports sources streaming writes
+""".split()
+
 # How the text of a --set option becomes a parameter of each type. Lengths of time are in hours.
 _READERS = {
     str: str,
@@ -34,7 +37,8 @@ def find_commands() -> dict[str, Callable[..., DataFrame]]:
     """The public functions that need only a session and a source, and return a DataFrame."""
     return {
         name: function
-        for module in pkgutil.walk_packages(kithbook.__path__, "kithbook.")
+        for package in (import_module(f"kithbook.{name}") for name in _PACKAGES)
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
         for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction)
         if function.__module__ == module.name and _is_command(function)
     }

@@ -6,15 +6,24 @@ import warnings
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithbook.llm.bpe import BytePairCodec
-from kithbook.llm.corpus import read_documents
+from kithbook.llm.corpus import or_empty, read_documents, read_labels, read_pages
+from kithbook.llm.examples import draw_examples, is_held_out
+from kithbook.llm.extraction import extract_main_text
+from kithbook.llm.near_duplicates import jaccard_classes
 from kithbook.llm.packing import cut_into_pieces, pack_pieces
 from kithbook.llm.pseudonyms import pseudonymize
+from kithbook.llm.quality_classifier import train_quality_model
 from kithbook.llm.quality_rules import BASE_THRESHOLDS, assess_quality
+from kithbook.llm.repeats import remove_repeats
 from kithbook.llm.tokens import load_tokenizer, token_count, vocabulary_file
+from kithbook.llm.toxicity import train_toxicity_model
+
+QUALITY_THRESHOLD = 0.3
+TOXICITY_THRESHOLD = 0.5
 
 # Spark hides the value of any setting with "secret" in its name.
 SECRET_SETTING = "spark.kithbook.pseudonymSecret"
@@ -42,6 +51,11 @@ def packing_layout(spark: SparkSession, folder: str) -> DataFrame:
     return pack_pieces(token_pieces(read_documents(spark, folder)).drop("ids"))
 
 
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of near duplicates, and how many documents it is similar to."""
+    return jaccard_classes(read_documents(spark, folder))
+
+
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts, whether the quality rules keep it, and which of them it fails."""
     assessed = read_documents(spark, folder).select("doc_id", assess_quality("text").alias("rules"))
@@ -81,3 +95,40 @@ def encoding_digests(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
     )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to be good, learned from the labels that are not held out."""
+    documents = read_documents(spark, folder)
+    model = train_quality_model(draw_examples(documents, read_labels(spark, folder), "quality"))
+    return _predictions(documents, model.score(spark, "text"), QUALITY_THRESHOLD)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to be toxic, learned from the labels that are not held out."""
+    documents = read_documents(spark, folder)
+    model = train_toxicity_model(draw_examples(documents, read_labels(spark, folder), "toxic"))
+    return _predictions(documents, model.score(spark, "text"), TOXICITY_THRESHOLD)
+
+
+def _predictions(documents: DataFrame, score: Column, threshold: float) -> DataFrame:
+    scored = documents.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    texts = extract_main_text(read_pages(spark, folder))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def removed_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats elsewhere, and a digest of the rest."""
+    n_bytes = F.octet_length(or_empty("text")).cast("bigint")
+    return remove_repeats(read_documents(spark, folder).select("doc_id", "text")).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.octet_length("kept_bytes")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )

@@ -27,6 +27,8 @@ from kithbook.llm.html_lines import Line, read_lines
 from kithbook.llm.neighbours import with_neighbours
 
 NEIGHBOURS_PER_SIDE = 2
+# It takes this many neighbours to delete a line that the markup places inside the article.
+MIN_VOTES_IN_ARTICLE = 4
 
 _URL = r"^\s*(?:(?:[A-Za-z][\w+.-]*:)?//)?(?:[^/?#]*@)?([^/?#]*)([^?#]*)([^#]*)"
 _PARSED = pa.struct([("hashes", pa.list_(pa.int64())), ("lines", pa.binary())])
@@ -60,7 +62,10 @@ def extract_main_text(pages: DataFrame, per_side: int = NEIGHBOURS_PER_SIDE) ->
 
 
 def line_hashes(lines: Sequence[Line]) -> list[int]:
-    return [xxhash.xxh3_64_intdigest(line.text.encode()) >> 1 for line in lines]
+    """A hash of each line, and a last one of how the markup begins, which a template also fixes."""
+    outline = [f"<{line.tag} {line.kind}>" for line in lines[:1]]
+    texts = [line.text for line in lines] + outline
+    return [xxhash.xxh3_64_intdigest(text.encode()) >> 1 for text in texts]
 
 
 def main_text(lines: Sequence[Line], neighbours: Sequence[tuple[Sequence[int], bool]]) -> str:
@@ -68,7 +73,7 @@ def main_text(lines: Sequence[Line], neighbours: Sequence[tuple[Sequence[int], b
 
     A line that half the neighbours share has no say in where the article lies. Within the article,
     a line goes only if all of them share it, since two articles may well have a sentence in common.
-    Where the markup names the article, that takes at least two neighbours.
+    Neighbours with another template, which share nothing, do not count, and neither do copies.
     """
     content = [at for at, line in enumerate(lines) if not line.is_furniture]
     if not content:
@@ -76,16 +81,16 @@ def main_text(lines: Sequence[Line], neighbours: Sequence[tuple[Sequence[int], b
     hashes, votes, witnesses = line_hashes(lines), Counter(), 0
     for other, has_same_path in neighbours:
         shared = set(common_subsequence(hashes, other))
-        if not _is_copy(lines, content, shared, has_same_path):
+        if shared and not _is_copy(lines, content, shared, has_same_path):
             votes.update(shared)
             witnesses += 1
     own = [at for at in content if 2 * votes[at] < max(witnesses, 1)]
     region = _article_region(lines, own or content)
-    return " ".join(
-        lines[at].text
-        for at in content
-        if at in region and votes[at] < max(witnesses, 2 if lines[at].article else 1)
-    )
+
+    def is_template(at: int) -> bool:
+        return votes[at] >= max(witnesses, MIN_VOTES_IN_ARTICLE if lines[at].article else 1)
+
+    return " ".join(lines[at].text for at in content if at in region and not is_template(at))
 
 
 def _is_copy(lines: Sequence[Line], content: list[int], shared: set[int], same_path: bool) -> bool:

@@ -21,13 +21,15 @@ _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 ArrayFunction = Callable[[pa.Array], pa.Array]
 
 
-def chunked_udf(prepare: Callable[[], ArrayFunction], returns: str) -> Callable[[Column], Column]:
+def chunked_udf(
+    prepare: Callable[[], ArrayFunction], returns: str, chunk_bytes: int = CHUNK_BYTES
+) -> Callable[[Column], Column]:
     """A column function over text or bytes. ``prepare`` runs once in each task."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = prepare()
         for batch in batches:
-            for rows in chunks_of(batch):
+            for rows in chunks_of(batch, chunk_bytes):
                 yield function(batch[rows])
 
     return F.arrow_udf(apply, returns)

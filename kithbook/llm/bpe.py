@@ -11,7 +11,8 @@ import base64
 import os
 import struct
 from collections.abc import Iterator, Sequence
-from itertools import chain, count, islice
+from functools import partial
+from itertools import chain, islice
 from pathlib import Path
 
 import pyarrow as pa
@@ -20,34 +21,20 @@ from pyspark.sql import Column, SparkSession
 from sentencepiece import SentencePieceProcessor
 
 from kithbook.llm.batches import ArrayFunction, as_bytes, chunked_udf, from_bytes
-from kithbook.llm.tokens import ID_BYTES, ID_TYPE, SegmentCache
-
-# Splits a text into pre-tokens, across which nothing is merged.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from kithbook.llm.tokens import (
+    ENCODING_CHUNK_BYTES,
+    ID_BYTES,
+    ID_TYPE,
+    SPLIT_PATTERN,
+    encode_by_segments,
+    from_piece,
+    to_piece,
+)
 
 # Values of enumerations in SentencePiece's model format.
 _NORMAL_PIECE, _UNKNOWN_PIECE, _BPE_MODEL = 1, 2, 2
 
 
-def _byte_characters() -> str:
-    """A visible character for each byte: its own in Latin-1, or else the next from U+0100 on."""
-    spare = map(chr, count(256))
-    own = map(chr, range(256))
-    return "".join(each if each.isprintable() and each != " " else next(spare) for each in own)
-
-
-_CHARACTERS = _byte_characters()
-_BYTES = {ord(character): byte for byte, character in enumerate(_CHARACTERS)}
-
-
-def to_piece(token: bytes) -> str:
-    return token.decode("latin-1").translate(_CHARACTERS)
-
-
-def from_piece(piece: str) -> bytes:
-    return piece.translate(_BYTES).encode("latin-1")
-
-
 def read_ranks(path: str | os.PathLike) -> list[bytes]:
     """The tokens of a file with one base-64 token and its rank per line, in order of rank."""
     lines = (line.split(b" ") for line in Path(path).read_bytes().splitlines() if line)
@@ -101,7 +88,8 @@ class BytePairCodec:
 
     def encode(self, text: Column | str) -> Column:
         """The ids of a text. The spelling of a special token is ordinary text."""
-        return chunked_udf(lambda: _encoder(self._model.value), "binary")(text)
+        encode = chunked_udf(lambda: _encoder(self._model.value), "binary", ENCODING_CHUNK_BYTES)
+        return encode(text)
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that ids stand for. An id outside the vocabulary is an error."""
@@ -118,7 +106,7 @@ def _encoder(model: bytes) -> ArrayFunction:
         encoded = iter(processor.encode(pieces, num_threads=1))
         return (list(chain.from_iterable(islice(encoded, len(own)))) for own in pre_tokens)
 
-    return SegmentCache(encode)
+    return partial(encode_by_segments, encode)
 
 
 def _decoder(model: bytes) -> ArrayFunction:

@@ -1,4 +1,4 @@
-"""Token ids as columns, and the caching that makes encoding a corpus cheap.
+"""Token ids as columns, and encoding a corpus cheaply by its distinct words.
 
 The ids of a text are one binary value of little-endian unsigned 32-bit integers, which a trainer
 reads with ``numpy.frombuffer(ids, "<u4")``.
@@ -8,26 +8,60 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Callable, Iterable, Sequence
-from itertools import chain
+from functools import partial
+from itertools import chain, count
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from kithbook.llm.batches import ArrayFunction, as_bytes, chunked_udf, from_bytes, offsets_of
+from kithbook.llm.batches import (
+    ArrayFunction,
+    as_bytes,
+    chunked_udf,
+    chunks_of,
+    from_bytes,
+    offsets_of,
+)
 
 ID_TYPE = "<u4"
 ID_BYTES = 4
-MAX_CACHED_BYTES = 2**22
-_SEGMENTS_PER_CALL = 4096
+# The more text is encoded at once, the smaller the share of distinct words.
+ENCODING_CHUNK_BYTES = 12 * 2**20
+_BYTES_PER_CALL = 2**15
+_LONG_SEGMENT = 256
+
+# Splits a text into pre-tokens, across which nothing is merged.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 Encode = Callable[[list[str]], Iterable[Sequence[int]]]
 
 
+def _byte_characters() -> str:
+    """A visible character for each byte: its own in Latin-1, or else the next from U+0100 on."""
+    spare = map(chr, count(256))
+    own = map(chr, range(256))
+    return "".join(each if each.isprintable() and each != " " else next(spare) for each in own)
+
+
+BYTE_CHARACTERS = _byte_characters()
+_BYTES = {ord(character): byte for byte, character in enumerate(BYTE_CHARACTERS)}
+
+
+def to_piece(token: bytes) -> str:
+    return token.decode("latin-1").translate(BYTE_CHARACTERS)
+
+
+def from_piece(piece: str) -> bytes:
+    return piece.translate(_BYTES).encode("latin-1")
+
+
 def vocabulary_file(name: str) -> Path:
     """A file in the folder that the environment variable ``TOKENIZER_DIR`` names."""
     if "TOKENIZER_DIR" not in os.environ:
@@ -45,36 +79,23 @@ def pack_ids(id_lists: Iterable[Sequence[int]]) -> pa.Array:
     return from_bytes(ids, ID_BYTES * offsets_of(np.fromiter(map(len, id_lists), np.int64)))
 
 
-class SegmentCache:
-    """Encodes texts for a byte-level BPE, calling ``encode`` only on segments not seen lately.
+def encode_by_segments(encode: Encode, texts: pa.Array) -> pa.Array:
+    """Encode texts for a byte-level BPE, calling ``encode`` once on each distinct segment.
 
     A segment starts at each space that follows anything but white space. No pre-token of the usual
     split pattern crosses such a point, so the ids of a text are those of its segments in a row.
     """
+    data, offsets = as_bytes(texts)
+    cuts = _segment_bounds(data, offsets)
+    segments = from_bytes(data, cuts).view(pa.string()).dictionary_encode()
+    ids, id_offsets = as_bytes(_encode_each(encode, segments.dictionary).take(segments.indices))
+    return from_bytes(ids, id_offsets[np.searchsorted(cuts, offsets)])
+
 
-    def __init__(self, encode: Encode):
-        self._encode = encode
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
-
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        data, offsets = as_bytes(texts)
-        cuts = _segment_bounds(data, offsets)
-        segments = from_bytes(data, cuts).view(pa.string()).dictionary_encode()
-        encoded = self._look_up(_as_list(segments.dictionary)).take(segments.indices)
-        ids, id_offsets = as_bytes(encoded)
-        return from_bytes(ids, id_offsets[np.searchsorted(cuts, offsets)])
-
-    def _look_up(self, segments: list[str]) -> pa.Array:
-        if self._known_bytes > MAX_CACHED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        known = self._known
-        new = [segment for segment in segments if segment not in known]
-        for first in range(0, len(new), _SEGMENTS_PER_CALL):
-            some = new[first : first + _SEGMENTS_PER_CALL]
-            known.update(zip(some, _as_list(pack_ids(self._encode(some)))))
-        self._known_bytes += sum(map(len, new))
-        return pa.array([known[segment] for segment in segments], pa.binary())
+def _encode_each(encode: Encode, texts: pa.Array) -> pa.Array:
+    texts = texts.fill_null("")
+    parts = [pack_ids(encode(_as_list(texts[rows]))) for rows in chunks_of(texts, _BYTES_PER_CALL)]
+    return pa.chunked_array(parts, pa.binary()).combine_chunks()
 
 
 def _as_list(values: pa.Array) -> list:
@@ -97,35 +118,48 @@ def load_tokenizer(spark: SparkSession, path: str | os.PathLike) -> Callable[[Co
     No special token is added, and a null text has no ids. The file is read here and broadcast.
     """
     content = Path(path).read_text(encoding="utf-8")
-    by_segments = _splits_before_spaces(json.loads(content))
-    definition = spark.sparkContext.broadcast(content)
-
-    def prepare() -> ArrayFunction:
-        # Spark already gives each core a task.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(definition.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-
-        def encode(texts: list[str]) -> list[list[int]]:
-            encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            return [encoding.ids for encoding in encodings]
-
-        if by_segments:
-            return SegmentCache(encode)
-        return lambda texts: pack_ids(encode(_as_list(texts.fill_null(""))))
-
-    return chunked_udf(prepare, "binary")
+    shared = spark.sparkContext.broadcast((content, _plain_ranks(json.loads(content))))
+    return chunked_udf(lambda: _encoder(*shared.value), "binary", ENCODING_CHUNK_BYTES)
+
+
+def _encoder(definition: str, ranks: dict[bytes, int] | None) -> ArrayFunction:
+    # Spark already gives each core a task.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+
+    def encode(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    if ranks is None:
+        return partial(_encode_each, partial(map, encode))
+
+    # On ordinary words tiktoken gives the same ids in a quarter of the time.
+    quick = tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    added = (re.escape(each.content) for each in tokenizer.get_added_tokens_decoder().values())
+    is_unusual = re.compile("|".join([f"^.{{{_LONG_SEGMENT}}}", *added]), re.DOTALL).search
+    return partial(
+        encode_by_segments,
+        lambda segments: [encode(s) if is_unusual(s) else quick.encode_ordinary(s) for s in segments],
+    )
 
 
-def _splits_before_spaces(definition: dict) -> bool:
-    splitter = definition["pre_tokenizer"] or {}
-    return (
+def _plain_ranks(definition: dict) -> dict[bytes, int] | None:
+    """The vocabulary of a byte-level BPE with the usual split, whose ids are its order of merging."""
+    model, splitter = definition["model"], definition["pre_tokenizer"] or {}
+    is_plain = (
         definition["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
+        and (model["type"], splitter.get("type")) == ("BPE", "ByteLevel")
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(
-            " " in token["content"] or token["rstrip"] for token in definition["added_tokens"]
-        )
+        and not any(" " in each["content"] or each["rstrip"] for each in definition["added_tokens"])
     )
+    if not is_plain:
+        return None
+    ids = model["vocab"]
+    merged = ["".join(merge).replace(" ", "") for merge in model["merges"]]
+    pieces = [*BYTE_CHARACTERS, *merged]
+    if not ids.keys() >= set(pieces) or merged != sorted(merged, key=ids.get):
+        return None
+    return {from_piece(piece): ids[piece] for piece in pieces}

@@ -14,17 +14,15 @@ from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithbook.llm.tokens import ID_BYTES, token_count
-from kithbook.operators.running import running_count, with_running
+from kithbook.operators.skew import max_pieces
 from kithbook.sources.workspace import materialize
 
 CAPACITY = 1024
 
-_SLOT_COLUMNS = ("slot_length", "first_rank", "end_rank", "copies", "first_sequence", "first_offset")
-
 
 class Pattern(NamedTuple):
     """How many pieces of each length make up a sequence, and how many sequences are made so."""
@@ -33,6 +31,17 @@ class Pattern(NamedTuple):
     sequences: int
 
 
+class _Slot(NamedTuple):
+    """The pieces of one length that a pattern takes, by rank, and where the first of them goes."""
+
+    length: int
+    first_rank: int
+    end_rank: int
+    copies: int
+    first_sequence: int
+    first_offset: int
+
+
 def plan_sequences(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
     """Fill sequence after sequence as far as the remaining pieces allow, the longest piece first.
 
@@ -105,39 +114,48 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     in the order of their hash, repeated rows each get a place, and no rows give no sequences. The
     result does not depend on how the input is partitioned.
     """
-    whole = F.struct("*")
-    stored = materialize(pieces.select("length", F.xxhash64(whole).alias("lot"), whole.alias("row")))
-    histogram = dict(stored.groupBy("length").count().take(capacity + 1))
+    row = F.struct("*")
+    stored = materialize(pieces.select("length", F.xxhash64(row).alias("lot"), row.alias("row")))
+    patterns = plan_sequences(dict(stored.groupBy("length").count().take(capacity + 1)), capacity)
     slots = pa.Table.from_pylist(
-        [dict(zip(_SLOT_COLUMNS, slot)) for slot in _slots(plan_sequences(histogram, capacity))],
-        pa.schema([(name, pa.int64()) for name in _SLOT_COLUMNS]),
+        [slot._asdict() for slot in _slots(patterns)],
+        pa.schema([(name, pa.int64()) for name in _Slot._fields]),
     )
-    rank = F.col("number") - 1
-    is_own_slot = (F.col("length") == F.col("slot_length")) & rank.between(
-        F.col("first_rank"), F.col("end_rank") - 1
+    placed = (
+        F.col("row")
+        .withField("sequence_id", F.expr("first_sequence + (rank - first_rank) div copies"))
+        .withField("offset", F.expr("first_offset + (rank - first_rank) % copies * length"))
     )
     return (
-        with_running(stored, ["length"], ["lot"], number=running_count())
-        .join(F.broadcast(pieces.sparkSession.createDataFrame(slots)), is_own_slot)
-        .withColumn("turn", rank - F.col("first_rank"))
-        .select(
-            F.col("row")
-            .withField("sequence_id", F.expr("first_sequence + turn div copies"))
-            .withField("offset", F.expr("first_offset + turn % copies * length"))
-            .alias("row")
-        )
+        _ranked(stored)
+        .join(F.broadcast(pieces.sparkSession.createDataFrame(slots)), "length")
+        .where("first_rank <= rank AND rank < end_rank")
+        .select(placed.alias("row"))
         .select("row.*")
     )
 
 
-def _slots(patterns: list[Pattern]) -> Iterator[tuple[int, ...]]:
-    """For each pattern and length, the ranks of the pieces that it takes and where they begin."""
+def _ranked(pieces: DataFrame) -> DataFrame:
+    """Add each piece's ``rank`` by ``lot`` among those of its length, from 0.
+
+    One length can hold most pieces, so each is ranked in parts, by the leading bits of the lot.
+    """
+    bits = max_pieces(pieces.sparkSession).bit_length() - 1
+    parted = pieces.withColumn("part", F.shiftright("lot", 64 - bits))
+    so_far = F.sum("count").over(Window.partitionBy("length").orderBy("part"))
+    before = parted.groupBy("length", "part").count().withColumn("before", so_far - F.col("count"))
+    within = F.row_number().over(Window.partitionBy("length", "part").orderBy("lot")) - 1
+    return parted.join(before, ["length", "part"]).withColumn("rank", F.col("before") + within)
+
+
+def _slots(patterns: list[Pattern]) -> Iterator[_Slot]:
     taken, sequence = Counter(), 0
     for copies, sequences in patterns:
         offset = 0
         for length, used in copies.items():
-            yield length, taken[length], taken[length] + used * sequences, used, sequence, offset
+            first_rank = taken[length]
             taken[length] += used * sequences
+            yield _Slot(length, first_rank, taken[length], used, sequence, offset)
             offset += used * length
         sequence += sequences
 

@@ -3,8 +3,10 @@
 import random
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 
 DOCUMENT_SCHEMA = pa.schema([("doc_id", pa.int64()), ("text", pa.string())])
+LABEL_SCHEMA = pa.schema([("doc_id", pa.int64()), ("quality", pa.int32()), ("toxic", pa.int32())])
 
 _SYLLABLES = "ka lo mi ren tu vas el or pi zu dé ñe".split()
 _FUNCTION_WORDS = "the of and to in is".split()
@@ -66,10 +68,20 @@ ODD_DOCUMENTS = [
 
 
 def frame_of(spark, rows, schema=DOCUMENT_SCHEMA):
-    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
-    return spark.createDataFrame(table).coalesce(3)
+    return spark.createDataFrame(_table(rows, schema)).coalesce(3)
 
 
 def cluttered(frame):
     """The same rows with further columns, named like the operators' own."""
     return frame.selectExpr("*", *(f"'extra' AS `{name}`" for name in CLASHING_NAMES))
+
+
+def write_corpus(folder, documents, labels=()):
+    """A corpus folder. Columns that the rows do not give are read as nulls."""
+    pq.write_table(_table(documents, DOCUMENT_SCHEMA), folder / "documents.parquet")
+    pq.write_table(_table(labels, LABEL_SCHEMA), folder / "labels.parquet")
+    return str(folder)
+
+
+def _table(rows, schema):
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)

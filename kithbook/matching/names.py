@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kithbook.functions.text import folded
 from kithbook.operators.joins import lookup
-from kithbook.operators.skew import shuffle_partitions
+from kithbook.operators.skew import salted, shuffle_partitions
 from kithbook.schema import CONTACTS
 from kithbook.sources.tables import Source, read_table
 from kithbook.sources.workspace import materialize
@@ -41,7 +41,7 @@ def similar_contact_names(
         people.groupBy("company", "name").agg(spelling.alias("spelling"), F.count("*").alias("n"))
     )
     equal = spellings.where(F.col("n") > 1).select("spelling", "spelling").toDF("a", "b")
-    members = lookup(people, spellings, ["company", "name"])
+    members = lookup(people, spellings, ["company", salted(people, "name")])
     pairs = _contact_pairs(equal.unionByName(_one_edit_apart(spellings)), members)
     # The shortened forms were compared by hash, so each pair is confirmed on the text itself.
     return (

@@ -16,7 +16,7 @@ from kithbook.sources.workspace import Scratch
 
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
-    """Give each ``node`` of the edges (``a``, ``b``) a ``label``, which is one node of its component.
+    """Give each ``node`` of the edges (``a``, ``b``) one node of its component as its ``label``.
 
     The result reads tables of ``scratch``.
     """
@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     labels = levels.pop()
     for level in reversed(levels):
         label = salted(level, "label", spread_by="node")
-        onward = lookup(level, labels.toDF("label", "final"), label, "left")
+        onward = lookup(level, labels.toDF("label", "final"), label, "left", splittable=True)
         labels = onward.select("node", F.coalesce("final", "label").alias("label"))
     return labels
 
@@ -52,9 +52,10 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """The distinct edges between different labels."""
-    half_done = lookup(edges, labels.toDF("a", "x"), salted(edges, "a", spread_by="b"))
+    by_a, by_b = salted(edges, "a", spread_by="b"), salted(edges, "b", spread_by="a")
+    half_done = lookup(edges, labels.toDF("a", "x"), by_a, splittable=True)
     return (
-        lookup(half_done, labels.toDF("b", "y"), salted(edges, "b", spread_by="a"))
+        lookup(half_done, labels.toDF("b", "y"), by_b, splittable=True)
         .where(F.col("x") != F.col("y"))
         .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
         .distinct()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,27 +12,37 @@ from pyspark.sql import types as T
 
 from kithbook.operators.skew import SaltedKey, max_pieces, will_be_broadcast
 
-JoinKey = str | Sequence[str] | SaltedKey
+JoinKey = str | SaltedKey | Sequence[str | SaltedKey]
 
 
-def lookup(rows: DataFrame, entries: DataFrame, on: JoinKey, how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, entries: DataFrame, on: JoinKey, how: str = "inner", splittable: bool = False
+) -> DataFrame:
     """Join ``rows`` to ``entries``, which has one row per value of the id or text columns ``on``.
 
     Neither side is assumed small: Spark broadcasts one only if its size allows. Otherwise the rows
     of a hot key are split over many tasks, in one of two ways. A key from ``salted`` has its hot
-    rows spread, and their entry copied to meet them. Any other is left to adaptive execution.
+    rows spread, and their entries copied to meet them. Any other is left to adaptive execution.
+
+    Where nothing is hot, or the entries are broadcast, this is a plain join, which lets filters
+    cross it and later steps share its partitioning. With ``splittable`` it gives that up even then,
+    so that adaptive execution can split what the sample missed.
     """
-    keys = [on.name] if isinstance(on, SaltedKey) else [on] if isinstance(on, str) else list(on)
-    if not will_be_broadcast(entries):
-        if how != "inner" and will_be_broadcast(rows):
-            # Spark cannot broadcast the side whose rows are kept. Their keys can still pick out the
-            # entries, so that a small feed does not shuffle a large table.
-            entries = entries.join(rows, keys, "left_semi")
-        if isinstance(on, SaltedKey) and (hot_values := on.hot_values()):
-            pieces = F.when(F.col(on.name).isin(hot_values), max_pieces(rows.sparkSession))
-            rows, entries = _with_salt(rows, entries, pieces.otherwise(1), on.spread_by)
-            keys.append("_salt")
-    return _splittable_join(rows, entries, keys, how).drop("_salt")
+    parts = [on] if isinstance(on, str | SaltedKey) else list(on)
+    keys = [part.name if isinstance(part, SaltedKey) else part for part in parts]
+    if will_be_broadcast(entries):
+        return _join(rows, entries, keys, how, splittable)
+    if how != "inner" and will_be_broadcast(rows):
+        # Spark cannot broadcast the side whose rows are kept. Their keys can still pick out the
+        # entries, so that a small feed does not shuffle a large table.
+        entries = entries.join(rows, keys, "left_semi")
+    sampled = next((part for part in parts if isinstance(part, SaltedKey)), None)
+    if not (sampled and (hot := sampled.hot_values())):
+        return _join(rows, entries, keys, how, splittable or not sampled)
+    key, pieces_by_value = F.col(sampled.name), F.create_map(*map(F.lit, chain(*hot.items())))
+    pieces = F.when(key.isin(*hot), pieces_by_value[key]).otherwise(1)
+    rows, entries = _with_salt(rows, entries, pieces, sampled.spread_by)
+    return _join(rows, entries, [*keys, "_salt"], how, splittable=True).drop("_salt")
 
 
 def _with_salt(
@@ -44,20 +55,22 @@ def _with_salt(
     )
 
 
-def _splittable_join(rows: DataFrame, entries: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Join on a one-to-one image of the keys, by which no other step is partitioned.
+def _join(
+    rows: DataFrame, entries: DataFrame, keys: list[str], how: str, splittable: bool
+) -> DataFrame:
+    """If ``splittable``, join on a one-to-one image of the keys, by which nothing is partitioned.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle and no
     later step relies on its partitioning. Joining on the image makes sure of both.
     """
-    matches = []
-    for key in keys:
+
+    def image(name: str, key: str) -> Column:
+        if not splittable:
+            return F.col(name)
         is_text = isinstance(rows.schema[key].dataType, T.StringType)
-        left, right = (
-            F.col(name).cast("binary") if is_text else F.bitwise_not(name)
-            for name in (key, f"_entry_{key}")
-        )
-        matches.append(left == right)
+        return F.col(name).cast("binary") if is_text else F.bitwise_not(name)
+
+    matches = [image(key, key) == image(f"_entry_{key}", key) for key in keys]
     entry_keys = {key: f"_entry_{key}" for key in keys}
     joined = rows.join(entries.withColumnsRenamed(entry_keys), matches, how)
     return joined.drop(*entry_keys.values())

@@ -19,7 +19,7 @@ def newest_first(time: str) -> list[Column]:
 
 def recency(time: str) -> Column:
     """A value that is greater for a newer row, for aggregates that cannot take a sort order."""
-    return F.struct(F.col(time).isNull(), time, "id")
+    return F.struct(F.col(time).isNull().alias("is_undated"), time, "id")
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column) -> DataFrame:

@@ -66,6 +66,16 @@ def last_seen(value: Column) -> Measure:
     )
 
 
+def highest_before(value: Column) -> Measure:
+    """The highest value on the rows before this one; null on the first row of a key."""
+    return Measure(
+        within=lambda window: F.max(value).over(window.rowsBetween(Window.unboundedPreceding, -1)),
+        summary=lambda position: F.max(value),
+        merge=F.max,
+        resume=F.greatest,
+    )
+
+
 def previous_row(*columns: str) -> Measure:
     """A struct of these columns from the row before; null on the first row of a key."""
     values = F.struct(*columns)
@@ -106,7 +116,7 @@ def with_running(
     return (
         own.join(F.broadcast(carried), F.struct(*part) == F.col("_part"), "left")
         .withColumns(resumed)
-        .select(*rows.columns, *measures)
+        .select(*dict.fromkeys([*rows.columns, *measures]))
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,6 @@ DEFAULT_MIN_ROWS = 25_000
 # Pieces of a key are hashed to shuffle partitions; several per partition even out the collisions.
 PIECES_PER_PARTITION = 4
 MAX_PIECES = 2**15
-MAX_HOT_KEYS = 100
 _SAMPLES_PER_HOT_KEY = 50
 _TYPICAL_ROW_BYTES = 100
 
@@ -43,15 +43,24 @@ class SaltedKey:
     table: DataFrame
     spread_by: str
 
-    def hot_values(self) -> list:
-        """The hottest values in a sample; none if one task could take the whole table."""
-        min_rows = min_rows_to_split(self.table.sparkSession)
+    def hot_values(self) -> dict:
+        """Every value with too many rows for one piece, and over how many pieces to spread it.
+
+        A piece is a fixed share of the table, so the settings bound how many such values there are.
+        """
+        spark = self.table.sparkSession
+        min_rows, pieces = min_rows_to_split(spark), max_pieces(spark)
         if _estimated_bytes(self.table) < min_rows * _TYPICAL_ROW_BYTES:
-            return []
+            return {}
         fraction = min(1.0, _SAMPLES_PER_HOT_KEY / min_rows)
-        sample = self.table.select(self.name).dropna().sample(fraction, seed=0)
-        hot = sample.groupBy(self.name).count().where(F.col("count") >= fraction * min_rows)
-        return [value for value, _ in hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+        counts = self.table.select(self.name).sample(fraction, seed=0).groupBy(self.name).count()
+        share = F.col("count") / counts.agg(F.sum("count")).scalar()
+        hot = counts.where((F.col("count") >= fraction * min_rows) & (share > 1 / pieces))
+        return {
+            value: min(pieces, math.ceil(own_share * pieces * PIECES_PER_PARTITION))
+            for value, own_share in hot.select(self.name, share).collect()
+            if value is not None
+        }
 
 
 def salted(table: DataFrame, key: str, spread_by: str = "id") -> SaltedKey:

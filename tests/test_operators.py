@@ -17,9 +17,9 @@ from kithbook.operators.running import (
     with_running,
 )
 from kithbook.operators.skew import salted
-from kithbook.writes.rows import assign_ids
 from kithbook.sources.workspace import Scratch
-from tests.support import at, bag_of, rows_of
+from kithbook.writes.rows import assign_ids
+from tests.support import at, bag_of, rows_of, settings
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -100,6 +100,13 @@ def test_a_salted_lookup_gives_the_rows_of_a_plain_join(spark, how):
     assert bag_of(lookup(rows, entries, key, how), *plain.columns) == bag_of(plain)
 
 
+def test_every_hot_key_is_found_however_many_there_are(spark):
+    rows = spark.range(3_000).withColumn("key", F.col("id") % 150)
+    with settings(spark, {"spark.sql.shuffle.partitions": "40"}):
+        assert salted(rows, "key").hot_values() == dict.fromkeys(range(150), 5)
+    assert not salted(rows, "key").hot_values()
+
+
 def test_a_child_with_a_null_key_hides_no_parent(spark):
     children = spark.createDataFrame([(None,), (1,)], "parent_id bigint")
     assert sorted(rows_of(without_children(spark.range(3), children, "parent_id"))) == [(0,), (2,)]

@@ -18,7 +18,7 @@ from kithbook.reports.activity import interactions_per_contact
 from kithbook.reports.customers import orders_per_customer
 from kithbook.reports.leads import lead_interaction_counts
 from kithbook.reports.orders import order_history, order_vs_average, orders_for_customer
-from kithbook.reports.overview import contact_360
+from kithbook.reports.overview import contact_360, contact_profiles
 from kithbook.sources.workspace import materialize, shared_folder
 from tests.support import executed_plan, rows_of, settings, write_tables
 
@@ -119,6 +119,12 @@ def test_scans_read_only_what_is_needed(spark, sample):
         assert executed_plan(orders_per_customer(spark, sample)).count("customer_orders") == 1
 
 
+def test_a_filter_crosses_a_lookup_without_hot_keys(spark, sample):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = contact_profiles(spark, sample).where("contact_id = 42")._jdf.queryExecution()
+        assert re.search(r"EqualTo\(id,42\).*struct<id:bigint,name", plan.executedPlan().toString())
+
+
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark, tmp_path):
     changes = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
     with settings(spark, changes), settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):

@@ -4,12 +4,18 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithbook.functions.times import floor_divide, in_micros, micros_between
 from kithbook.operators.joins import lookup, union_all
-from kithbook.operators.running import previous_row, running_total, with_running
+from kithbook.operators.running import (
+    highest_before,
+    last_seen,
+    previous_row,
+    running_total,
+    with_running,
+)
 from kithbook.operators.skew import salted
 from kithbook.reports.summaries import customer_contacts
 from kithbook.schema import CONTACT_IMPORTS, CONTACTS, INTERACTIONS, STORED_TABLES
@@ -72,11 +78,10 @@ def interaction_sessions(
     """Each contact's dated interactions, grouped into exchanges that end after a longer ``gap``.
 
     Interactions are first aggregated into time slots as long as the gap, within which no session
-    can end. The window then sees at most one row per slot and channel, so its work for a contact
-    is bounded by the calendar, however many interactions the contact has.
+    can end. The running steps then see one row per slot and channel, and split a busy contact.
     """
     slot = floor_divide(F.unix_micros("received_at"), in_micros(gap) + 1)
-    bursts = (
+    bursts = materialize(
         read_table(spark, source, INTERACTIONS)
         .where(F.col("received_at").isNotNull())
         .groupBy("contact_id", slot.alias("slot"), "channel")
@@ -86,19 +91,17 @@ def interaction_sessions(
             F.count("*").alias("interaction_count"),
         )
     )
-    in_order = Window.partitionBy("contact_id").orderBy("first")
-    quiet_since = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    continues = micros_between(quiet_since, "first.received_at") <= in_micros(gap)
+    in_order = ["contact_id"], ["first.received_at", "first.id"]
+    continues = micros_between("quiet_since", "first.received_at") <= in_micros(gap)
     opening = F.when(continues, None).otherwise(F.struct("first.received_at", "channel"))
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    bursts = with_running(bursts, *in_order, quiet_since=highest_before(F.col("ended_at")))
     figures = {
         "ended_at": F.max("ended_at"),
         "interaction_count": F.sum("interaction_count"),
         "channel_count": F.count_distinct("channel"),
     }
     return (
-        bursts.withColumn("opening", opening)
-        .withColumn("opening", F.last("opening", ignorenulls=True).over(so_far))
+        with_running(materialize(bursts), *in_order, opening=last_seen(opening))
         .groupBy(
             "contact_id",
             F.col("opening.received_at").alias("started_at"),

@@ -7,14 +7,17 @@ later group may still get its other items. Each outcome can thus depend on the o
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kithbook.operators.components import connected_components
 from kithbook.operators.joins import lookup, union_all
+from kithbook.operators.running import running_count, with_running
 from kithbook.operators.skew import salted
-from kithbook.sources.workspace import materialize
+from kithbook.sources.workspace import Scratch, materialize
 
 MAX_CLAIMS_PER_TASK = 200_000
 
@@ -26,24 +29,22 @@ def losing_groups(
 
     Each pass settles, in parallel, all groups that wait on a sure winner. That usually ends within
     a few passes, but moves along a chain of overlapping groups only two at a time. So whenever a
-    pass fails to halve the open claims, the next also replays the earliest of them in order, never
-    more than ``claims_per_task``.
+    pass fails to halve the open claims, the next also splits them into tangles that share no item.
+    It replays those side by side, each in order and at most ``claims_per_task`` claims far.
     """
     open_claims = claims.select(F.col(group).alias("group"), F.col(item).alias("item"))
     losers = [open_claims.select("group").limit(0)]
     count_before = math.inf
-    while True:
-        contested = materialize(_contested(open_claims))
-        count = contested.count()
-        if count == 0:
-            return union_all(losers).toDF(group)
-        beaten = _behind_a_sure_winner(contested)
-        if count > count_before / 2:
-            beaten = beaten.union(_replay_earliest(contested, claims_per_task))
-        losers.append(materialize(beaten.distinct()))
-        by_group = salted(contested, "group", spread_by="item")
-        open_claims = lookup(contested.drop("first"), losers[-1], by_group, "left_anti")
-        count_before = count
+    with Scratch(claims.sparkSession) as scratch:
+        while count := (contested := scratch.materialize(_contested(open_claims))).count():
+            beaten = _behind_a_sure_winner(contested)
+            if count > count_before / 2:
+                beaten = beaten.union(_replay_tangles(contested, claims_per_task, scratch))
+            losers.append(scratch.materialize(beaten.distinct()))
+            by_group = salted(contested, "group", spread_by="item")
+            open_claims = lookup(contested.drop("first"), losers[-1], by_group, "left_anti")
+            count_before = count
+        return materialize(union_all(losers).toDF(group))
 
 
 def _contested(claims: DataFrame) -> DataFrame:
@@ -64,21 +65,32 @@ def _behind_a_sure_winner(contested: DataFrame) -> DataFrame:
     return lookup(behind, unsure, by_first, "left_anti").select("group")
 
 
-def _replay_earliest(contested: DataFrame, limit: int) -> DataFrame:
-    """The losers among the earliest claims, whose outcomes no later claim can change."""
+def _replay_tangles(contested: DataFrame, limit: int, scratch: Scratch) -> DataFrame:
+    """The losers among each tangle's earliest claims, whose outcomes no later claim can change."""
+    rivals = contested.where(F.col("group") > F.col("first")).select("group", "first")
+    tangles = connected_components(rivals.distinct().toDF("a", "b"), scratch)
+    by_group = salted(contested, "group", spread_by="item")
+    tangled = scratch.materialize(lookup(contested, tangles.toDF("group", "tangle"), by_group))
+    return (
+        with_running(tangled, ["tangle"], ["group", "item"], turn=running_count())
+        .where(F.col("turn") <= limit)
+        .groupBy("tangle")
+        .applyInArrow(_replay(), "group bigint")
+    )
+
 
-    def replay(batches):
+def _replay() -> Callable[[pa.Table], pa.Table]:
+    # A local function travels with its tasks, so the executors need no copy of this package.
+    def replay(claims):
         wanted = {}
-        for batch in batches:
-            for claim in batch.to_pylist():
-                wanted.setdefault(claim["group"], []).append(claim["item"])
+        for group, item in zip(claims["group"].to_pylist(), claims["item"].to_pylist()):
+            wanted.setdefault(group, []).append(item)
         taken, beaten = set(), []
         for group in sorted(wanted):
             if taken.isdisjoint(wanted[group]):
                 taken.update(wanted[group])
             else:
                 beaten.append(group)
-        yield pa.record_batch({"group": pa.array(beaten, pa.int64())})
+        return pa.table({"group": pa.array(beaten, pa.int64())})
 
-    earliest = contested.orderBy("group", "item").limit(limit)
-    return earliest.coalesce(1).mapInArrow(replay, "group bigint")
+    return replay

@@ -7,6 +7,7 @@ ever overwritten.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 import uuid
@@ -19,22 +20,27 @@ from pyspark.sql import DataFrame, SparkSession
 from kithbook.concurrency import side_by_side
 from kithbook.schema import Table
 from kithbook.sources import storage
-from kithbook.sources.tables import Source, dataset_path, folders_of, table_paths, verify_tables
-from kithbook.sources.workspace import fresh_folder, write_and_read
-
-MANIFEST = "_manifest"
+from kithbook.sources.tables import (
+    MANIFEST,
+    Source,
+    dataset_path,
+    folders_of,
+    is_published,
+    table_paths,
+    verify_tables,
+)
+from kithbook.sources.workspace import Scratch, fresh_folder, write_and_read
 
 
 class OutputConflict(ValueError):
     """The output folder is an input, or already holds the result of a different request."""
 
 
-class Draft:
-    """The hidden folder that a step fills before it is published."""
+class Draft(Scratch):
+    """The hidden folder that a step fills before it is published, and its intermediate tables."""
 
     def __init__(self, spark: SparkSession, parent: str):
-        self._spark = spark
-        self._scratch = fresh_folder(spark, "intermediate")
+        super().__init__(spark)
         self.path = f"{parent}/_draft-{uuid.uuid4().hex}"
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
@@ -49,18 +55,10 @@ class Draft:
         """Add a few figures to the output."""
         storage.write_text(self._spark, f"{self.path}/{name}.json", json.dumps(value, indent=2))
 
-    def materialize(self, rows: DataFrame) -> DataFrame:
-        """Store rows that the step reads more than once in the shared folder, until it ends."""
-        return write_and_read(self._spark, rows, f"{self._scratch}/{uuid.uuid4().hex}")
-
     def discard(self) -> None:
         """Remove the intermediate tables, and the draft itself unless it was published."""
-        for own_folder in (self._scratch, self.path):
-            storage.remove(self._spark, own_folder)
-
-
-def _is_published(spark: SparkSession, folder: str) -> bool:
-    return storage.exists(spark, f"{folder}/{MANIFEST}.json")
+        super().discard()
+        storage.remove(self._spark, self.path)
 
 
 def publish(
@@ -68,7 +66,7 @@ def publish(
 ) -> None:
     """Have ``build`` fill ``folder``, unless an earlier run did so for the same ``request``."""
     if storage.exists(spark, folder):
-        if not _is_published(spark, folder):
+        if not is_published(spark, folder):
             raise OutputConflict(f"{folder} exists, but is not published output")
         answered = read_json(spark, folder, MANIFEST)["request"]
         if answered != request:
@@ -96,12 +94,17 @@ def output_folder(spark: SparkSession, source: Source, output: str | None) -> st
     return target
 
 
-def describe_paths(spark: SparkSession, paths: Sequence[str]) -> dict[str, int]:
-    return {storage.qualified(spark, path): storage.size_in_bytes(spark, path) for path in paths}
+def describe_paths(spark: SparkSession, paths: Sequence[str]) -> dict[str, str]:
+    """Each path with a digest of its files' names, sizes and times of last change."""
+    listings = (json.dumps(storage.data_files(spark, path), sort_keys=True) for path in paths)
+    return {
+        storage.qualified(spark, path): hashlib.sha256(listing.encode()).hexdigest()
+        for path, listing in zip(paths, listings)
+    }
 
 
-def describe_inputs(spark: SparkSession, source: Source, tables: Sequence[Table]) -> dict[str, int]:
-    """The path and size of each input, by which a restart notices that they have changed.
+def describe_inputs(spark: SparkSession, source: Source, tables: Sequence[Table]) -> dict:
+    """The path and state of each input, by which a restart notices that they have changed.
 
     A DataFrame is known by its plan instead, which is the same only within one application.
     """
@@ -142,7 +145,7 @@ def run_step(
 def tables_after(spark: SparkSession, source: Source, output: str) -> list[str]:
     """The source that shows the tables as the steps published in ``output`` left them."""
     folders = (f"{output}/{name}" for name in storage.list_names(spark, output) if name[0] != "_")
-    steps = [folder for folder in folders if _is_published(spark, folder)]
+    steps = [folder for folder in folders if is_published(spark, folder)]
     if not steps:
         raise FileNotFoundError(f"no step is published in {output}")
     steps.sort(key=lambda step: read_json(spark, step, MANIFEST)["published_at"])

@@ -26,9 +26,19 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(location).isDirectory()
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
+def data_files(spark: SparkSession, path: str) -> dict[str, str]:
+    """The files that Spark reads at or under a path, each with its size and time of last change."""
     system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
+    found = {}
+    for status in system.listStatus(location):
+        entry = status.getPath().toString()
+        if entry.rpartition("/")[2].startswith(("_", ".")):
+            continue
+        if status.isDirectory():
+            found |= data_files(spark, entry)
+        else:
+            found[entry] = f"{status.getLen()} bytes at {status.getModificationTime()}"
+    return found
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

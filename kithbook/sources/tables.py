@@ -21,9 +21,12 @@ from pyspark.sql import types as T
 from kithbook.concurrency import side_by_side
 from kithbook.schema import ALL_TABLES, Table
 from kithbook.sources import storage
+from kithbook.sources.footers import differences_between_files
 
 Source = str | os.PathLike | Sequence[str] | Mapping[str, DataFrame]
 
+MANIFEST = "_manifest"
+
 
 class SchemaMismatch(ValueError):
     """A table lacks a declared column or holds it in another type."""
@@ -33,6 +36,11 @@ def dataset_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def is_published(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder is the finished output of a step."""
+    return storage.exists(spark, f"{folder}/{MANIFEST}.json")
+
+
 def folders_of(source: Source) -> list[str]:
     """The folders of a source, oldest first. A source of DataFrames has none."""
     if isinstance(source, Mapping):
@@ -74,6 +82,13 @@ def read_table(spark: SparkSession, source: Source, table: Table) -> DataFrame:
     return spark.read.schema(table.struct).parquet(*table_paths(spark, source, table))
 
 
+def read_if_present(spark: SparkSession, source: Source, table: Table) -> DataFrame:
+    """A table that an earlier run may have left, or else no rows."""
+    if has_table(spark, source, table):
+        return read_table(spark, source, table)
+    return no_rows(spark, table.struct)
+
+
 def read_tables(spark: SparkSession, source: Source, *tables: Table) -> list[DataFrame]:
     return [read_table(spark, source, table) for table in tables]
 
@@ -111,15 +126,23 @@ def schema_differences(table: Table, actual: T.StructType) -> list[str]:
 
 
 def verify_tables(spark: SparkSession, source: Source, *tables: Table) -> None:
-    """Refuse tables that differ from their declarations, judging by file footers alone.
+    """Refuse tables of which any file differs from the declaration.
 
     Spark would read a missing column as nulls, which a write would then store for good.
     """
-    stored = side_by_side(spark, [partial(read_as_stored, spark, source, t) for t in tables])
-    differences = [
-        difference
-        for table, rows in zip(tables, stored)
-        for difference in schema_differences(table, rows.schema)
-    ]
-    if differences:
-        raise SchemaMismatch("; ".join(differences))
+    if isinstance(source, Mapping):
+        found = [schema_differences(table, source[table.name].schema) for table in tables]
+    else:
+        parts = [(table, path) for table in tables for path in table_paths(spark, source, table)]
+        found = side_by_side(spark, [partial(_stored_differences, spark, *part) for part in parts])
+    if any(found):
+        raise SchemaMismatch("; ".join(difference for each in found for difference in each))
+
+
+def _stored_differences(spark: SparkSession, table: Table, path: str) -> list[str]:
+    rows = spark.read.parquet(path)
+    differences = schema_differences(table, rows.schema)
+    # A step writes all files of a table at once, so one of them speaks for all.
+    if differences or is_published(spark, path.rpartition("/")[0]) or len(rows.inputFiles()) < 2:
+        return differences
+    return differences_between_files(spark, table, path)

@@ -15,7 +15,6 @@ from kithbook.sources import storage
 from kithbook.sources.publishing import (
     Draft,
     OutputConflict,
-    describe_paths,
     describe_request,
     output_folder,
     publish,
@@ -62,11 +61,13 @@ def open_sink(
 
     Refuses to resume a job with other input paths or ``parameters`` than it was started with.
     """
-    sizes = {table: describe_paths(spark, table_paths(spark, source, table)) for table in reads}
+    paths = {table: table_paths(spark, source, table) for table in reads}
     # The folder of a stream may still be waiting for its first file.
-    verify_tables(spark, source, *(table for table in reads if any(sizes[table].values())))
+    filled = [t for t in reads if any(storage.data_files(spark, path) for path in paths[t])]
+    verify_tables(spark, source, *filled)
     folder = f"{output_folder(spark, source, output)}/{name}"
-    request = describe_request([path for table in reads for path in sizes[table]], parameters)
+    inputs = [storage.qualified(spark, path) for table in reads for path in paths[table]]
+    request = describe_request(inputs, parameters)
     publish(spark, f"{folder}/definition", lambda draft: None, request)
     return Sink(spark, folder)
 

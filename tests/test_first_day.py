@@ -1,4 +1,4 @@
-"""A tiny business, made up for the test, taken from four contacts to its reports.
+"""The golden fixture: a tiny fictional business, taken from four contacts to its reports.
 
 All expected rows are worked out by hand.
 """

@@ -1,10 +1,11 @@
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from kithbook.schema import CONTACTS, LEADS
+from kithbook.schema import CONTACTS, LEADS, ORDERS
 from kithbook.sources.publishing import OutputConflict, publish, read_output, tables_after
-from kithbook.sources.tables import create_views, read_table
+from kithbook.sources.tables import SchemaMismatch, create_views, read_table, verify_tables
 from tests.support import file_contents, rows_of, write_rows
 
 
@@ -51,3 +52,19 @@ def test_a_folder_that_someone_else_made_is_left_alone(spark, tables):
     with pytest.raises(OutputConflict, match="is not published output"):
         publish(spark, folder, lambda draft: draft.write("contacts", spark.range(1)), {})
     assert file_contents(folder) == before
+
+
+@pytest.mark.parametrize("column", ["customer_id", "description", "amount", "created_at"])
+def test_every_file_of_a_table_is_verified(spark, awkward, tmp_path, column):
+    orders, folder = pq.read_table(f"{awkward}/{ORDERS.name}.parquet"), tmp_path / f"{ORDERS.name}.parquet"
+    folder.mkdir()
+    for name in "abc":
+        pq.write_table(orders, folder / f"{name}.parquet")
+    verify_tables(spark, tmp_path, ORDERS)
+    pq.write_table(orders.drop_columns(column), folder / "b.parquet")
+    with pytest.raises(SchemaMismatch, match=f"{column} is missing in .*b.parquet"):
+        verify_tables(spark, tmp_path, ORDERS)
+    flags = orders.drop_columns(column).append_column(column, [[True] * len(orders)])
+    pq.write_table(flags, folder / "b.parquet")
+    with pytest.raises(SchemaMismatch, match="different types"):
+        verify_tables(spark, tmp_path, ORDERS)

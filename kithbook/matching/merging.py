@@ -21,7 +21,7 @@ from kithbook.reports.summaries import (
 from kithbook.schema import CONTACTS, CUSTOMERS, INTERACTIONS, LEADS, ORDERS, STORED_TABLES
 from kithbook.sources.publishing import Draft, read_output, run_step
 from kithbook.sources.tables import Source, read_as_stored, read_tables
-from kithbook.writes.rows import update_rows
+from kithbook.writes.rows import update_rows, used_ids
 
 
 def merge_duplicate_contacts(
@@ -31,7 +31,8 @@ def merge_duplicate_contacts(
 
     The survivor takes over the group's interactions and leads, and the group's lowest customer,
     which takes over the orders of the others. All five tables are published, together with
-    ``removed_contacts`` and ``removed_customers``, which say where each removed id went.
+    ``removed_contacts`` and ``removed_customers``, which say where each removed id went. No new
+    row will get such an id.
     """
 
     def moved(rows: DataFrame, moves: DataFrame, key: str) -> DataFrame:
@@ -51,6 +52,7 @@ def merge_duplicate_contacts(
                 ORDERS.name: moved(orders, customer_moves, "customer_id"),
                 CONTACTS.name: without_children(contacts, contact_moves, "contact_id"),
                 CUSTOMERS.name: without_children(rehomed, customer_moves, "customer_id"),
+                **used_ids(spark, source),
             }
         )
 

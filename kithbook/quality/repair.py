@@ -11,6 +11,7 @@ from kithbook.quality.rules import missing_parents
 from kithbook.schema import STORED_TABLES
 from kithbook.sources.publishing import Draft, read_output, run_step
 from kithbook.sources.tables import Source, read_as_stored
+from kithbook.writes.rows import used_ids
 
 # Parents come before their children.
 _LINKS = [(table, field) for table in STORED_TABLES for field in table.fields if field.parent]
@@ -31,7 +32,7 @@ def set_aside_orphans(spark: SparkSession, source: Source, output: str | None =
             missing, key = missing_parents(rows, field.name, parents), salted(rows, field.name)
             repaired[table.name] = lookup(rows, missing, key, "left_anti")
             repaired[f"orphaned_{table.name}"] = lookup(rows, missing, key, "left_semi")
-        draft.write_all(repaired)
+        draft.write_all(repaired | used_ids(spark, source))
 
     folder = run_step(spark, "set_aside_orphans", source, output, STORED_TABLES, build)
     return union_all(

@@ -71,11 +71,16 @@ def orphans(rows: DataFrame, foreign_key: str, parents: DataFrame, row_id: str =
 
 
 def violations(
-    table: Table, new_rows: DataFrame, stored: DataFrame, parents: Mapping[str, DataFrame]
+    table: Table,
+    new_rows: DataFrame,
+    stored: DataFrame,
+    parents: Mapping[str, DataFrame],
+    amended: Mapping[str, Column],
 ) -> DataFrame:
-    """Every declared rule that adding ``new_rows`` would break: ``rule``, ``row_id``, ``value``.
+    """Every rule that adding ``new_rows`` would break: ``rule``, ``row_id``, ``value``.
 
-    ``parents`` holds, by name, the tables that the foreign keys point to.
+    ``parents`` holds, by name, the tables that the foreign keys point to. ``amended`` holds faults
+    that come beside the declared ones, or in the place of one with the same name.
     """
 
     def report(rule: str, field: Field) -> dict[str, Column]:
@@ -89,7 +94,9 @@ def violations(
         (fault, report(rule, field))
         for field in table.fields
         for rule, fault in field_faults(field).items()
+        if rule not in amended
     ]
+    row_tests += [(fault, report(rule, table.fields[0])) for rule, fault in amended.items()]
     parts = [findings(new_rows, row_tests)]
     both = new_rows.withColumn("is_new", F.lit(True)).unionByName(stored, allowMissingColumns=True)
     for field in table.fields:

@@ -1,4 +1,4 @@
-"""Declarations of the five stored tables and the six feeds that change them.
+"""Declarations of the five stored tables and the seven feeds that change them.
 
 Parquet enforces no keys, defaults or value lists, so each rule is declared once here. Reads take
 their types from these declarations, and writes and quality checks take their rules from them.
@@ -212,9 +212,15 @@ INTERACTION_FEED = Table(
     ),
 )
 
+ERASURE_REQUESTS = Table(
+    "erasure_requests",
+    (Field("request_id", ID), Field("email", TEXT), Field("requested_at", INSTANT)),
+)
+
 STORED_TABLES = (CONTACTS, INTERACTIONS, LEADS, CUSTOMERS, ORDERS)
+# The feeds of a regular run. Erasure is a job of its own.
 FEEDS = (CONTACT_IMPORTS, LEAD_IMPORTS, ORDER_IMPORTS, STAGE_MOVES, ORDER_UPDATES, INTERACTION_FEED)
-ALL_TABLES = STORED_TABLES + FEEDS
+ALL_TABLES = (*STORED_TABLES, *FEEDS, ERASURE_REQUESTS)
 
 
 def children_of(parent: Table) -> list[tuple[Table, Field]]:

@@ -12,17 +12,27 @@ from kithbook.functions.times import DEFAULT_CLOCK
 from kithbook.operators.claims import losing_groups
 from kithbook.operators.joins import flag_matches, lookup
 from kithbook.quality.rules import declared_faults
-from kithbook.schema import CONTACT_IMPORTS, CONTACTS
+from kithbook.schema import CONTACT_IMPORTS, CONTACTS, Table
 from kithbook.sources.publishing import Draft, run_step
 from kithbook.sources.tables import Source, read_as_stored, read_table
-from kithbook.sources.workspace import materialize
-from kithbook.writes.ledger import Ledger
+from kithbook.sources.workspace import Scratch, materialize
+from kithbook.writes.amendments import Amendments
+from kithbook.writes.ledger import Ledger, Prepared
 from kithbook.writes.loading import Load, run_load
-from kithbook.writes.rows import apply_defaults, assign_ids, highest_id, update_rows
-from kithbook.writes.verdicts import accepted, feed_key, judge, refuse_batches, whole_batches
+from kithbook.writes.rows import as_new_rows, assign_ids, highest_id, update_rows
+from kithbook.writes.verdicts import (
+    Judge,
+    accepted,
+    feed_key,
+    judge,
+    refuse_batches,
+    whole_batches,
+)
 
 
-def judge_contact_imports(lines: DataFrame, taken: DataFrame | None = None) -> DataFrame:
+def judge_contact_imports(
+    lines: DataFrame, taken: DataFrame | None = None, judge: Judge = judge
+) -> DataFrame:
     """Refuse the batches that lack a name or an email, or have one email on two lines.
 
     Given a table of ``taken`` emails, also refuse the batches that hold one of those.
@@ -53,12 +63,66 @@ def net_upserts(lines: DataFrame, sequence: str) -> DataFrame:
     )
 
 
-def new_contacts(upserts: DataFrame, after: int, clock: datetime) -> DataFrame:
+def new_contacts(
+    upserts: DataFrame, after: int, clock: datetime, table: Table = CONTACTS
+) -> DataFrame:
     """Contacts for the net upserts of unknown emails, numbered in order of first appearance."""
     given = upserts.withColumnsRenamed(
         {"first_name": "name", "new_company": "company", "new_phone": "phone"}
     )
-    return assign_ids(apply_defaults(given, CONTACTS, clock), ["first_seen", "email"], after)
+    return assign_ids(as_new_rows(given, table, clock), ["first_seen", "email"], after)
+
+
+def prepare_upserts(
+    spark: SparkSession, source: Source, clock: datetime, scratch: Scratch
+) -> Prepared:
+    contacts = read_as_stored(spark, source, CONTACTS)
+    ledger, amendments = Ledger(spark, source, CONTACT_IMPORTS, scratch), Amendments.of(contacts)
+    table = amendments.widen(CONTACTS)
+    as_upserted = amendments.judge_as(lambda lines: _upserted(lines, contacts, table, clock))
+    verdicts = scratch.materialize(judge_contact_imports(ledger.pending, judge=as_upserted))
+    upserts = net_upserts(accepted(verdicts), "batch_id")
+    stored = contacts.select("email", "name", F.col("id").alias("key"))
+    matching = lookup(upserts, lookup(stored, ledger.sequence, "key", "left"), "email", "left")
+    matched, after = side_by_side(
+        spark, [lambda: scratch.materialize(matching), lambda: highest_id(spark, source, CONTACTS)]
+    )
+
+    # A late batch gives the name only if it would have made the contact, had it come in time.
+    is_earlier = F.col("first_seen") < F.col("made_by")
+    is_outdated = F.col("last_seen") < F.col("changed_by")
+    known = matched.dropna(subset="key")
+    changes = known.select(
+        F.col("key").alias("id"),
+        F.when(is_earlier, F.col("first_name")).otherwise(F.col("name")).alias("new_name"),
+        "new_company",
+        "new_phone",
+        is_outdated.alias("keep_company"),
+        is_outdated.alias("keep_phone"),
+    )
+    unknown = matched.where(F.col("key").isNull()).select(upserts.columns)
+    inserted = new_contacts(unknown, after, clock, table)
+    merged = update_rows(contacts, changes, "id", clock).unionByName(
+        inserted.select(table.columns), allowMissingColumns=True
+    )
+    sequence = known.select(
+        "key",
+        F.when(is_earlier, F.col("first_seen")).otherwise(F.col("made_by")).alias("made_by"),
+        F.greatest("last_seen", "changed_by").alias("changed_by"),
+    ).union(inserted.select("id", "first_seen", "last_seen"))
+    records = ledger.advance(sequence) | ledger.settle(verdicts)
+    return Prepared(verdicts, {CONTACTS.name: merged, **records})
+
+
+def _upserted(lines: DataFrame, contacts: DataFrame, table: Table, clock: datetime) -> DataFrame:
+    """Each line as the contact that it would make, or as it would leave the stored one."""
+    kept = [name for name in table.columns if name not in ("company", "phone", "updated_at")]
+    stored = contacts.select("email", F.struct(*kept).alias("_stored"))
+    both = lookup(as_new_rows(lines, table, clock), stored, feed_key(lines, "email"), "left")
+    is_new = F.col("_stored").isNull()
+    return both.withColumns(
+        {name: F.when(is_new, F.col(name)).otherwise(F.col("_stored")[name]) for name in kept}
+    )
 
 
 def upsert_contacts(
@@ -71,30 +135,16 @@ def upsert_contacts(
     """
 
     def build(draft: Draft) -> None:
-        contacts = read_as_stored(spark, source, CONTACTS)
-        ledger = Ledger(spark, source, CONTACT_IMPORTS)
-        verdicts = draft.materialize(judge_contact_imports(ledger.pending))
-        upserts = net_upserts(accepted(verdicts), "batch_id")
-        matching = lookup(upserts, contacts.select("email", "id"), "email", "left")
-        matched, after = side_by_side(
-            spark,
-            [lambda: draft.materialize(matching), lambda: highest_id(spark, source, CONTACTS)],
-        )
-        known = matched.dropna(subset="id").select("id", "new_company", "new_phone")
-        updated = update_rows(contacts, known, "id", clock)
-        unknown = matched.where(F.col("id").isNull()).drop("id")
-        inserted = new_contacts(unknown, after, clock).select(CONTACTS.columns)
-        merged = updated.unionByName(inserted, allowMissingColumns=True)
-        draft.write_all({CONTACTS.name: merged, **ledger.settle(verdicts)})
+        draft.write_all(prepare_upserts(spark, source, clock, draft).tables)
 
     reads = [CONTACTS, CONTACT_IMPORTS]
     folder = run_step(spark, "upsert_contacts", source, output, reads, build, clock=clock)
     return read_table(spark, folder, CONTACTS)
 
 
-def judge_contact_inserts(lines: DataFrame, contacts: DataFrame) -> DataFrame:
+def judge_contact_inserts(lines: DataFrame, contacts: DataFrame, judge: Judge = judge) -> DataFrame:
     """Also refuse the batches with an email that is stored, or inserted by an earlier batch."""
-    verdicts = materialize(judge_contact_imports(lines, taken=contacts.select("email")))
+    verdicts = materialize(judge_contact_imports(lines, contacts.select("email"), judge))
     too_late = losing_groups(accepted(verdicts), "batch_id", "email")
     batch = feed_key(verdicts, "batch_id")
     return refuse_batches(verdicts, too_late, "conflicts_with_earlier_batch", batch)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +16,19 @@ from kithbook.reports.summaries import customer_contacts
 from kithbook.schema import CONTACTS, CUSTOMERS, LEADS
 from kithbook.sources.publishing import Draft, read_output, run_step
 from kithbook.sources.tables import Source, read_as_stored, read_table, read_tables
-from kithbook.writes.rows import apply_defaults, assign_ids, highest_id, refuse_if_any
-from kithbook.writes.verdicts import accepted, judge, refused
+from kithbook.sources.workspace import Scratch, materialize
+from kithbook.writes.amendments import Amendments
+from kithbook.writes.ledger import Prepared
+from kithbook.writes.loading import ADDED
+from kithbook.writes.rows import as_new_rows, assign_ids, highest_id, refuse_if_any
+from kithbook.writes.verdicts import Judge, accepted, judge, refused
 
+_READS = (CONTACTS, LEADS, CUSTOMERS)
 
-def judge_won_leads(contacts: DataFrame, leads: DataFrame, customers: DataFrame) -> DataFrame:
+
+def judge_won_leads(
+    contacts: DataFrame, leads: DataFrame, customers: DataFrame, judge: Judge = judge
+) -> DataFrame:
     """Each Won lead with the reasons, if any, why it makes no new customer."""
     wins = leads.where(F.col("stage") == "Won").select(F.col("id").alias("lead_id"), "contact_id")
     known = contacts.select(F.col("id").alias("contact_id"), F.lit(True).alias("is_known"))
@@ -38,6 +47,22 @@ def judge_won_leads(contacts: DataFrame, leads: DataFrame, customers: DataFrame)
     return judge(described, faults).select(*wins.columns, "reasons")
 
 
+def prepare_promotion(
+    spark: SparkSession, source: Source, clock: datetime, scratch: Scratch
+) -> Prepared:
+    """The customers are given as they were, beside the ``added`` ones."""
+    stored = read_as_stored(spark, source, CUSTOMERS)
+    amendments = Amendments.of(stored)
+    as_customers = partial(as_new_rows, table=amendments.widen(CUSTOMERS), clock=clock)
+    tables = read_tables(spark, source, *_READS)
+    judged = judge_won_leads(*tables, amendments.judge_as(as_customers))
+    verdicts, after = side_by_side(
+        spark, [lambda: scratch.materialize(judged), lambda: highest_id(spark, source, CUSTOMERS)]
+    )
+    added = assign_ids(as_customers(accepted(verdicts).select("contact_id")), ["contact_id"], after)
+    return Prepared(verdicts, {CUSTOMERS.name: stored, ADDED: added, "skipped": refused(verdicts)})
+
+
 def promote_won_leads(
     spark: SparkSession,
     source: Source,
@@ -50,25 +75,18 @@ def promote_won_leads(
     Leads that cannot make a customer are published as ``skipped``, so the job is safe to repeat.
     With ``strict`` any such lead raises ``WriteRefused`` instead, and nothing is written.
     """
-    reads = [CONTACTS, LEADS, CUSTOMERS]
 
     def build(draft: Draft) -> None:
-        judged = judge_won_leads(*read_tables(spark, source, *reads))
+        tables = prepare_promotion(spark, source, clock, draft).tables
         if strict:
-            refuse_if_any(refused(judged), CUSTOMERS)
-        verdicts, after = side_by_side(
-            spark, [lambda: draft.materialize(judged), lambda: highest_id(spark, source, CUSTOMERS)]
-        )
-        promoted = apply_defaults(accepted(verdicts).select("contact_id"), CUSTOMERS, clock)
-        added, _ = draft.write_all(
-            {"added": assign_ids(promoted, ["contact_id"], after), "skipped": refused(verdicts)}
-        )
-        stored = read_as_stored(spark, source, CUSTOMERS)
+            refuse_if_any(materialize(tables["skipped"]), CUSTOMERS)
+        stored = tables.pop(CUSTOMERS.name)
+        added, _ = draft.write_all(tables)
         draft.write(CUSTOMERS.name, stored.unionByName(added, allowMissingColumns=True))
 
     folder = run_step(
-        spark, "promote_won_leads", source, output, reads, build, clock=clock, strict=strict
+        spark, "promote_won_leads", source, output, _READS, build, clock=clock, strict=strict
     )
-    first_new_id = read_output(spark, folder, "added").agg(F.min("id")).scalar()
+    first_new_id = read_output(spark, folder, ADDED).agg(F.min("id")).scalar()
     is_new = F.coalesce(F.col("id") >= first_new_id, F.lit(False))
     return read_table(spark, folder, CUSTOMERS).withColumn("is_new", is_new)

@@ -13,10 +13,12 @@ from kithbook.operators.joins import flag_matches
 from kithbook.schema import CHANNELS, CONTACTS, INTERACTION_FEED, INTERACTIONS
 from kithbook.sources.tables import Source
 from kithbook.writes.loading import Load, run_load
-from kithbook.writes.verdicts import feed_key, judge
+from kithbook.writes.verdicts import Judge, feed_key, judge
 
 
-def judge_messages(messages: DataFrame, contacts: DataFrame, has_repeats: bool = True) -> DataFrame:
+def judge_messages(
+    messages: DataFrame, contacts: DataFrame, has_repeats: bool = True, judge: Judge = judge
+) -> DataFrame:
     """Decode and judge each message on its own, and once.
 
     Adds ``channel``, ``notes``, ``received_at``, ``reasons`` and ``states_time``, which tells a
@@ -69,11 +71,12 @@ def append_interactions(
     output: str | None = None,
     clock: datetime = DEFAULT_CLOCK,
     copy_log: bool = True,
+    cluster: bool = False,
 ) -> DataFrame:
     """Append the valid messages of known contacts to the log, and return the added rows.
 
     The log is the largest table. Without ``copy_log`` only its new rows are published, which costs
-    as much as the feed, but leaves the log dependent on the earlier folders.
+    as much as the feed, but leaves the log dependent on the earlier folders. With ``cluster`` what
+    is published is stored by contact, at the price of sorting it.
     """
-    layout = "whole" if copy_log else "extension"
-    return run_load(spark, INTERACTION_LOAD, source, output, clock, layout)
+    return run_load(spark, INTERACTION_LOAD, source, output, clock, cluster, copy_log)

@@ -16,10 +16,10 @@ from kithbook.sources.tables import Source
 from kithbook.writes.loading import Load, run_load
 from kithbook.writes.rows import default_where_null
 from kithbook.writes.updating import Update, run_update
-from kithbook.writes.verdicts import feed_key, judge, whole_batches
+from kithbook.writes.verdicts import Judge, feed_key, judge, whole_batches
 
 
-def judge_lead_imports(lines: DataFrame, contacts: DataFrame) -> DataFrame:
+def judge_lead_imports(lines: DataFrame, contacts: DataFrame, judge: Judge = judge) -> DataFrame:
     """Resolve each email to its ``contact_id``, and refuse the batches with an invalid line."""
     people = contact_details(contacts).select("email", "contact_id")
     resolved = lookup(lines, people, feed_key(lines, "email"), "left")
@@ -40,10 +40,17 @@ LEAD_LOAD = Load(
 
 
 def insert_leads_by_email(
-    spark: SparkSession, source: Source, output: str | None = None, clock: datetime = DEFAULT_CLOCK
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    clock: datetime = DEFAULT_CLOCK,
+    cluster: bool = False,
 ) -> DataFrame:
-    """Append the valid batches of lead imports, and return the added leads."""
-    return run_load(spark, LEAD_LOAD, source, output, clock)
+    """Append the valid batches of lead imports, and return the added leads.
+
+    With ``cluster`` the new table is stored by contact, at the price of sorting it.
+    """
+    return run_load(spark, LEAD_LOAD, source, output, clock, cluster)
 
 
 STAGE_UPDATE = Update(
@@ -57,7 +64,14 @@ STAGE_UPDATE = Update(
 
 
 def update_lead_stage(
-    spark: SparkSession, source: Source, output: str | None = None, clock: datetime = DEFAULT_CLOCK
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    clock: datetime = DEFAULT_CLOCK,
+    cluster: bool = False,
 ) -> DataFrame:
-    """Give all leads of a contact the stage of its last valid move, and return the new table."""
-    return run_update(spark, STAGE_UPDATE, source, output, clock)
+    """Give all leads of a contact the stage of its last valid move, and return the new table.
+
+    With ``cluster`` the new table is stored by contact, at the price of sorting it.
+    """
+    return run_update(spark, STAGE_UPDATE, source, output, clock, cluster)

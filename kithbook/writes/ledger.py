@@ -3,33 +3,72 @@
 Each write publishes it beside the new table, as ``applied_<feed>``. A later run that reads both
 skips the rows in it, so a feed can be offered again and again as it grows. Refused rows are not
 recorded, and get another chance once what they lacked is there.
+
+A feed that replaces values also has ``sequence_of_<feed>``, which says for each key which numbers
+set them. So a row that comes a run late replaces only what it would have replaced in order.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
-from kithbook.schema import Table
-from kithbook.sources.tables import Source, has_table, no_rows, read_table
-from kithbook.sources.workspace import materialize
+from kithbook.schema import ID, Field, Table
+from kithbook.sources.tables import Source, has_table, read_if_present, read_table
+from kithbook.sources.workspace import Scratch
 from kithbook.writes.verdicts import QUARANTINE, accepted, refused
 
 
+class Prepared(NamedTuple):
+    """A write that is worked out but not published: a verdict per pending row, and its tables."""
+
+    verdicts: DataFrame
+    tables: dict[str, DataFrame]
+
+
+def applied_rows(feed: Table) -> Table:
+    return Table(f"applied_{feed.name}", feed.fields[:1])
+
+
+def applied_sequence(feed: Table) -> Table:
+    """Per ``key``, the number that made its row, if one did, and the highest that has changed it."""
+    columns = ("key", "made_by", "changed_by")
+    return Table(f"sequence_of_{feed.name}", tuple(Field(name, ID) for name in columns))
+
+
 class Ledger:
-    """One feed of a source. ``pending`` holds its rows that no earlier run has applied."""
+    """One feed of a source. ``pending`` holds its rows that no earlier run has applied.
 
-    def __init__(self, spark: SparkSession, source: Source, feed: Table):
+    The rows come from the path ``offered`` instead, if there is one.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: Source,
+        feed: Table,
+        scratch: Scratch,
+        offered: str | None = None,
+    ):
         self._feed = feed
-        self._table = Table(f"applied_{feed.name}", feed.fields[:1])
-        self._applied = no_rows(spark, self._table.struct)
-        self.pending = read_table(spark, source, feed)
-        if has_table(spark, source, self._table):
-            self._applied = read_table(spark, source, self._table)
-            self.pending = materialize(self.pending.join(self._applied, feed.key, "left_anti"))
+        self._applied = read_if_present(spark, source, applied_rows(feed))
+        self.sequence = read_if_present(spark, source, applied_sequence(feed))
+        reader = spark.read.schema(feed.struct)
+        self.pending = reader.parquet(offered) if offered else read_table(spark, source, feed)
+        if has_table(spark, source, applied_rows(feed)):
+            unseen = self.pending.join(self._applied, feed.key, "left_anti")
+            self.pending = scratch.materialize(unseen)
 
     def settle(self, verdicts: DataFrame) -> dict[str, DataFrame]:
         """The longer ledger and the quarantine, given one verdict for each pending row."""
+        applied = self._applied.union(accepted(verdicts).select(self._feed.key))
         return {
-            self._table.name: self._applied.union(accepted(verdicts).select(self._feed.key)),
+            applied_rows(self._feed).name: applied,
             QUARANTINE: refused(verdicts).select(*self._feed.columns, "reasons"),
         }
+
+    def advance(self, sequence: DataFrame) -> dict[str, DataFrame]:
+        """The record of the sequence with the rows of these keys replaced."""
+        others = self.sequence.join(sequence, "key", "left_anti")
+        return {applied_sequence(self._feed).name: others.unionByName(sequence)}

@@ -5,27 +5,31 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
-from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kithbook.concurrency import side_by_side
 from kithbook.schema import Table
-from kithbook.sources.publishing import Draft, read_output, run_step
+from kithbook.sources.publishing import Draft, describe_paths, read_output, run_step
 from kithbook.sources.tables import Source, extension_of, read_as_stored, read_tables
+from kithbook.sources.workspace import Scratch
+from kithbook.writes.amendments import Amendments
 from kithbook.writes.layout import clustered
-from kithbook.writes.ledger import Ledger
-from kithbook.writes.rows import apply_defaults, assign_ids, highest_id
+from kithbook.writes.ledger import Ledger, Prepared
+from kithbook.writes.rows import as_new_rows, assign_ids, highest_id
 from kithbook.writes.verdicts import accepted
 
+ADDED = "added"
+
 
 @dataclass(frozen=True)
 class Load:
     """How one feed is appended to one table.
 
-    ``judge`` takes the feed followed by the ``lookups`` tables and returns each feed row once,
-    with its ``reasons``. ``convert`` takes the accepted rows and the clock and gives their values
-    the form in which they are stored. New ids rise along ``order``.
+    ``judge`` takes the feed, the ``lookups`` tables and a ``Judge``, and returns each feed row once,
+    with its ``reasons``. ``convert`` takes such rows and the clock and gives their values the form
+    in which they are stored. New ids rise along ``order``. ``offered`` is a path to take the rows
+    from instead of the feed, like a quarantine.
     """
 
     name: str
@@ -35,6 +39,29 @@ class Load:
     order: tuple[str, ...]
     judge: Callable[..., DataFrame]
     convert: Callable[[DataFrame, datetime], DataFrame] = lambda rows, clock: rows
+    offered: str | None = None
+
+    def prepare(
+        self, spark: SparkSession, source: Source, clock: datetime, scratch: Scratch
+    ) -> Prepared:
+        """The table is given as it was, beside the ``added`` rows."""
+        stored = read_as_stored(spark, source, self.table)
+        ledger = Ledger(spark, source, self.feed, scratch, self.offered)
+        amendments = Amendments.of(stored)
+        table = amendments.widen(self.table)
+
+        def stored_form(lines: DataFrame) -> DataFrame:
+            return as_new_rows(self.convert(lines, clock), table, clock)
+
+        lookups = read_tables(spark, source, *self.lookups)
+        judged = self.judge(ledger.pending, *lookups, judge=amendments.judge_as(stored_form))
+        verdicts, after = side_by_side(
+            spark,
+            [lambda: scratch.materialize(judged), lambda: highest_id(spark, source, self.table)],
+        )
+        numbered = assign_ids(stored_form(accepted(verdicts)), self.order, after)
+        added = numbered.select(self.feed.key, *table.columns)
+        return Prepared(verdicts, {table.name: stored, ADDED: added, **ledger.settle(verdicts)})
 
 
 def run_load(
@@ -43,40 +70,35 @@ def run_load(
     source: Source,
     output: str | None,
     clock: datetime,
-    layout: Literal["whole", "clustered", "extension"] = "whole",
+    cluster: bool = False,
+    copy: bool = True,
 ) -> DataFrame:
     """Publish the longer table, its ``added`` rows, the ledger and the quarantine.
 
-    With the ``extension`` layout only the new rows are written, and the table is read from this
-    folder together with the earlier ones.
+    With ``cluster`` what is written of the table is sorted by its foreign key. Without ``copy`` that
+    is only the new rows, and the table is read from this folder together with the earlier ones.
 
     Returns the added rows, each with the sequence number of the feed row that it came from.
     """
     feed, table = load.feed, load.table
 
-    def store(draft: Draft, new_rows: DataFrame) -> None:
-        if layout == "extension":
-            draft.write(extension_of(table), new_rows)
-            return
-        stored = read_as_stored(spark, source, table)
-        longer = stored.unionByName(new_rows, allowMissingColumns=True)
-        draft.write(table.name, clustered(longer, table) if layout == "clustered" else longer)
-
     def build(draft: Draft) -> None:
-        ledger = Ledger(spark, source, feed)
-        judged = load.judge(ledger.pending, *read_tables(spark, source, *load.lookups))
-        verdicts, after = side_by_side(
-            spark, [lambda: draft.materialize(judged), lambda: highest_id(spark, source, table)]
-        )
+        records = load.prepare(spark, source, clock, draft).tables
+        stored, added = records.pop(table.name), records.pop(ADDED)
 
         def append() -> None:
-            complete = apply_defaults(load.convert(accepted(verdicts), clock), table, clock)
-            numbered = assign_ids(complete, load.order, after)
-            added = draft.write("added", numbered.select(feed.key, *table.columns))
-            store(draft, added.drop(feed.key))
-
-        side_by_side(spark, [append, lambda: draft.write_all(ledger.settle(verdicts))])
-
-    reads = [table, feed, *load.lookups]
-    folder = run_step(spark, load.name, source, output, reads, build, clock=clock, layout=layout)
-    return read_output(spark, folder, "added")
+            new_rows = draft.write(ADDED, added).drop(feed.key)
+            kept = stored if copy else stored.limit(0)
+            rows = kept.unionByName(new_rows, allowMissingColumns=True)
+            name = table.name if copy else extension_of(table)
+            draft.write(name, clustered(rows, table) if cluster else rows)
+
+        side_by_side(spark, [append, lambda: draft.write_all(records)])
+
+    reads, parameters = [table, *load.lookups], {"clock": clock, "cluster": cluster, "copy": copy}
+    if load.offered:
+        parameters["offered"] = describe_paths(spark, [load.offered])
+    else:
+        reads.append(feed)
+    folder = run_step(spark, load.name, source, output, reads, build, **parameters)
+    return read_output(spark, folder, ADDED)

@@ -1,17 +1,30 @@
-"""Changing the schema of a stored table."""
+"""Changing a stored table's columns and rules, so that all later writes follow."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kithbook.functions.times import DEFAULT_CLOCK
+from kithbook.quality.audit import Rule, breaches, one_of
 from kithbook.schema import CONTACTS, UPDATED_AT, Field, Table
 from kithbook.sources.publishing import Draft, read_output, run_step
 from kithbook.sources.tables import SchemaMismatch, Source, read_as_stored
+from kithbook.writes.amendments import Amendments
 from kithbook.writes.rows import default_of
 
+# A field adds a column. A rule is put in force, in the place of any earlier one of its name.
+Migration = Field | Rule
+
+
+def allow_values(column: str, values: Sequence[str]) -> Rule:
+    """The migration that sets or replaces the list of values that a column may hold."""
+    return one_of(f"bad_{column}", column, values)
+
 
 def with_new_column(rows: DataFrame, field: Field, clock: datetime = DEFAULT_CLOCK) -> DataFrame:
     """Add a column with its default on every row. Refuses a name that is taken, in any case."""
@@ -19,7 +32,10 @@ def with_new_column(rows: DataFrame, field: Field, clock: datetime = DEFAULT_CLO
         raise SchemaMismatch(f"the column {field.name} exists already")
     if field.required and field.default is None and not field.clocked:
         raise SchemaMismatch(f"the required column {field.name} needs a default")
-    return rows.withColumn(field.name, default_of(field, clock))
+    if field.unique or field.parent or field.allowed or field.non_negative:
+        raise ValueError(f"state what {field.name} may hold as a rule of its own")
+    wider = rows.withColumn(field.name, default_of(field, clock))
+    return _amend(Amendments.of(rows), field).attach_to(wider)
 
 
 def add_column_backfill(
@@ -30,7 +46,10 @@ def add_column_backfill(
     table: Table = CONTACTS,
     field: Field = UPDATED_AT,
 ) -> DataFrame:
-    """Publish a table that lacks ``field`` with that column added, and return it."""
+    """Publish a table that lacks ``field`` with that column added, and return it.
+
+    Rows that later writes add get the default too.
+    """
     older = Table(table.name, tuple(each for each in table.fields if each.name != field.name))
 
     def build(draft: Draft) -> None:
@@ -40,3 +59,60 @@ def add_column_backfill(
         spark, "add_column_backfill", source, output, [older], build, clock=clock, field=field
     )
     return read_output(spark, folder, table.name)
+
+
+def migrate_table(
+    spark: SparkSession,
+    source: Source,
+    table: Table,
+    migrations: Sequence[Migration],
+    output: str | None = None,
+    clock: datetime = DEFAULT_CLOCK,
+) -> DataFrame:
+    """Apply migrations in order, and return each one's ``position``, ``name`` and ``outcome``.
+
+    A rule that any stored row breaks is ``refused`` and changes nothing; those rows are published as
+    ``breaches``. A migration that the table has had before is ``already_applied``. One scan tests
+    all rules, and one more rewrites the table.
+    """
+
+    def build(draft: Draft) -> None:
+        rows = read_as_stored(spark, source, table)
+        amendments = Amendments.of(rows)
+        due = {n: m for n, m in enumerate(migrations, 1) if repr(m) not in amendments.migrations}
+        for field in (each for each in due.values() if isinstance(each, Field)):
+            rows = with_new_column(rows, field, clock)
+        found = draft.write("breaches", _breaches_by_position(rows, table, due))
+        counts = dict(found.groupBy("position").count().collect())
+
+        log = []
+        for position, migration in enumerate(migrations, 1):
+            outcome = "refused" if position in counts else "already_applied"
+            if position in due and position not in counts:
+                outcome, amendments = "accepted", _amend(amendments, migration)
+            log.append((position, migration.name, outcome, counts.get(position, 0)))
+        columns = "position int, name string, outcome string, breach_count bigint"
+        record = spark.createDataFrame(log, columns)
+        draft.write_all({table.name: amendments.attach_to(rows), "migrations": record})
+
+    name = f"migrate_{table.name}"
+    folder = run_step(spark, name, source, output, [table], build, clock=clock, steps=migrations)
+    return read_output(spark, folder, "migrations")
+
+
+def _breaches_by_position(rows: DataFrame, table: Table, due: dict[int, Migration]) -> DataFrame:
+    rules = [replace(each, name=str(n)) for n, each in due.items() if isinstance(each, Rule)]
+    found = breaches(rows, table, rules or [Rule("0", "true", table.key)])
+    return found.select(F.col("rule").cast("int").alias("position"), "row_id", "value")
+
+
+def _amend(amendments: Amendments, migration: Migration) -> Amendments:
+    columns, rules = dict(amendments.columns), dict(amendments.rules)
+    if isinstance(migration, Rule):
+        rules[migration.name] = migration.condition
+    else:
+        filling = {"default": migration.default, "clocked": migration.clocked}
+        columns[migration.name] = {"type": migration.data_type.simpleString(), "filling": filling}
+        if migration.required:
+            rules[f"missing_{migration.name}"] = f"`{migration.name}` IS NOT NULL"
+    return Amendments(columns, rules, [*amendments.migrations, repr(migration)])

@@ -17,10 +17,12 @@ from kithbook.sources.tables import Source
 from kithbook.writes.loading import Load, run_load
 from kithbook.writes.rows import default_where_null
 from kithbook.writes.updating import Update, run_update
-from kithbook.writes.verdicts import feed_key, judge, whole_batches
+from kithbook.writes.verdicts import Judge, feed_key, judge, whole_batches
 
 
-def judge_order_imports(lines: DataFrame, customers: DataFrame, contacts: DataFrame) -> DataFrame:
+def judge_order_imports(
+    lines: DataFrame, customers: DataFrame, contacts: DataFrame, judge: Judge = judge
+) -> DataFrame:
     """Resolve each email to its ``customer_id``, and refuse the batches with an invalid line."""
     buyers = customer_details(customers, contacts).select("email", "customer_id")
     faults = {
@@ -59,7 +61,7 @@ def insert_orders_by_email(
 
     With ``cluster`` the new table is stored by customer, at the price of sorting it.
     """
-    return run_load(spark, ORDER_LOAD, source, output, clock, "clustered" if cluster else "whole")
+    return run_load(spark, ORDER_LOAD, source, output, clock, cluster)
 
 
 STATUS_UPDATE = Update(

@@ -2,45 +2,65 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kithbook.functions.times import DEFAULT_CLOCK
 from kithbook.operators.joins import union_all
-from kithbook.schema import (
-    CONTACT_IMPORTS,
-    CONTACTS,
-    CUSTOMERS,
-    INTERACTION_FEED,
-    LEAD_IMPORTS,
-    ORDER_IMPORTS,
-    ORDER_UPDATES,
-    STAGE_MOVES,
+from kithbook.schema import CONTACT_IMPORTS, CONTACTS, CUSTOMERS, FEEDS, STORED_TABLES
+from kithbook.sources.tables import Source, has_table, read_as_stored, read_table
+from kithbook.sources.workspace import Scratch, materialize
+from kithbook.writes.contacts import prepare_upserts
+from kithbook.writes.customers import prepare_promotion
+from kithbook.writes.interactions import INTERACTION_LOAD
+from kithbook.writes.leads import LEAD_LOAD, STAGE_UPDATE
+from kithbook.writes.ledger import applied_rows, applied_sequence
+from kithbook.writes.loading import ADDED
+from kithbook.writes.orders import ORDER_LOAD, STATUS_UPDATE
+
+# The writes of a full run in order, each as its feed, its table and how it is worked out.
+_WRITES = (
+    (CONTACT_IMPORTS, CONTACTS, prepare_upserts),
+    *((each.feed, each.table, each.prepare) for each in (INTERACTION_LOAD, LEAD_LOAD, STAGE_UPDATE)),
+    (None, CUSTOMERS, prepare_promotion),
+    *((each.feed, each.table, each.prepare) for each in (ORDER_LOAD, STATUS_UPDATE)),
 )
-from kithbook.sources.tables import Source, read_table, read_tables
-from kithbook.writes.contacts import judge_contact_imports
-from kithbook.writes.interactions import judge_messages
-from kithbook.writes.leads import STAGE_UPDATE, judge_lead_imports
-from kithbook.writes.orders import STATUS_UPDATE, judge_order_imports
 
 
-def preview_feeds(spark: SparkSession, source: Source) -> DataFrame:
-    """How many rows of each feed would be accepted, and how many refused for each reason.
+def preview_feeds(
+    spark: SparkSession, source: Source, clock: datetime = DEFAULT_CLOCK
+) -> DataFrame:
+    """How many rows of each feed a full run would accept, and how many refuse for each reason.
 
-    It writes nothing, so a broken sender can be noticed before the run. Each feed is judged against
-    the stored tables alone, and a row with several faults counts under each.
+    It publishes nothing, so a broken sender can be noticed before the run. Each feed is judged
+    against the tables as the feeds before it would leave them. Rows that an earlier run took count
+    as ``already_applied``, and a row with several faults counts under each.
     """
-    contacts, customers = read_tables(spark, source, CONTACTS, CUSTOMERS)
-    judges = {
-        CONTACT_IMPORTS: judge_contact_imports,
-        INTERACTION_FEED: lambda messages: judge_messages(messages, contacts),
-        LEAD_IMPORTS: lambda lines: judge_lead_imports(lines, contacts),
-        STAGE_MOVES: lambda moves: STAGE_UPDATE.judge(moves.distinct()),
-        ORDER_IMPORTS: lambda lines: judge_order_imports(lines, customers, contacts),
-        ORDER_UPDATES: lambda updates: STATUS_UPDATE.judge(updates.distinct()),
-    }
-    outcome = F.explode(F.split(F.coalesce("reasons", F.lit("accepted")), ",")).alias("outcome")
-    outcomes = union_all(
-        judge(read_table(spark, source, feed)).select(F.lit(feed.name).alias("feed"), outcome)
-        for feed, judge in judges.items()
-    )
-    return outcomes.groupBy("feed", "outcome").agg(F.count("*").alias("row_count"))
+    with Scratch(spark) as scratch:
+        outcomes = union_all(_outcomes(spark, source, clock, scratch))
+        return materialize(outcomes.groupBy("feed", "outcome").agg(F.count("*").alias("row_count")))
+
+
+def _outcomes(
+    spark: SparkSession, source: Source, clock: datetime, scratch: Scratch
+) -> Iterator[DataFrame]:
+    records = [each for feed in FEEDS for each in (feed, applied_rows(feed), applied_sequence(feed))]
+    state = {t.name: read_table(spark, source, t) for t in records if has_table(spark, source, t)}
+    state |= {table.name: read_as_stored(spark, source, table) for table in STORED_TABLES}
+    outcome = F.explode(F.split(F.coalesce("reasons", F.lit("accepted")), ","))
+    for feed, table, prepare in _WRITES:
+        verdicts, tables = prepare(spark, state, clock, scratch)
+        rows = tables[table.name]
+        if ADDED in tables:
+            rows = rows.unionByName(tables[ADDED], allowMissingColumns=True).select(rows.columns)
+        state[table.name] = rows
+        if feed:
+            name = F.lit(feed.name).alias("feed")
+            yield verdicts.select(name, outcome.alias("outcome"))
+            if applied_rows(feed).name in state:
+                offered = state[feed.name].select(feed.key).distinct()
+                again = offered.join(state[applied_rows(feed).name], feed.key, "left_semi")
+                yield again.select(name, F.lit("already_applied").alias("outcome"))

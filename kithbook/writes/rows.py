@@ -12,18 +12,22 @@ from kithbook.functions.times import DEFAULT_CLOCK, instant, utc_date
 from kithbook.operators.joins import JoinKey, lookup, union_all
 from kithbook.operators.running import running_count, with_running
 from kithbook.quality.rules import violations
-from kithbook.schema import DATE, Field, Table, children_of
+from kithbook.schema import DATE, ID, STORED_TABLES, TEXT, Field, Table, children_of
 from kithbook.sources.tables import (
     SchemaMismatch,
     Source,
     has_table,
     read_as_stored,
+    read_if_present,
     read_table,
     schema_differences,
 )
 from kithbook.sources.workspace import materialize
+from kithbook.writes.amendments import Amendments
 
 _MAX_ID = 2**63 - 1
+# Steps that remove rows publish this, so that the ids of those rows are never given again.
+USED_IDS = Table("used_ids", (Field("table_name", TEXT), Field("id", ID)))
 
 
 class WriteRefused(ValueError):
@@ -53,6 +57,11 @@ def apply_defaults(rows: DataFrame, table: Table, clock: datetime = DEFAULT_CLOC
     return rows.withColumns({field.name: default_of(field, clock) for field in omitted})
 
 
+def as_new_rows(rows: DataFrame, table: Table, clock: datetime) -> DataFrame:
+    """The rows as they would be stored, with a null for the id that they have yet to get."""
+    return apply_defaults(rows, table, clock).withColumn("id", F.lit(None).cast(ID))
+
+
 def default_where_null(rows: DataFrame, field: Field, clock: datetime) -> DataFrame:
     """Fill a column of a feed in which null means "not given"."""
     return rows.withColumn(field.name, F.coalesce(field.name, default_of(field, clock)))
@@ -61,11 +70,11 @@ def default_where_null(rows: DataFrame, field: Field, clock: datetime) -> DataFr
 def highest_id(spark: SparkSession, source: Source, table: Table) -> int:
     """The id after which new rows of the table are numbered.
 
-    Ids that other tables of the source point to count even if their row is missing, or else a new
-    row would adopt a stranger's orphans. Ids in the upper half of the free range can only be
-    placeholders, which numbering never reaches. Parquet statistics answer most of that search.
+    The ids of removed rows count. So do ids that other tables point to though their row is missing,
+    or else a new row would adopt a stranger's orphans. Ids in the upper half of the free range can
+    only be placeholders, which numbering never reaches. Parquet statistics answer most of that.
     """
-    stored = max(read_table(spark, source, table).agg(F.max("id")).first()[0] or 0, 0)
+    stored = max(_highest_used_id(spark, source, table).first().id or 0, 0)
     mentions = [
         read_table(spark, source, child).select(F.col(field.name).alias("id"))
         for child, field in children_of(table)
@@ -77,6 +86,17 @@ def highest_id(spark: SparkSession, source: Source, table: Table) -> int:
     return union_all(mentions).where(dangling).agg(F.max("id")).first()[0] or stored
 
 
+def used_ids(spark: SparkSession, source: Source) -> dict[str, DataFrame]:
+    """The record of the highest id that each table has ever held, for a step to publish."""
+    return {USED_IDS.name: union_all(_highest_used_id(spark, source, t) for t in STORED_TABLES)}
+
+
+def _highest_used_id(spark: SparkSession, source: Source, table: Table) -> DataFrame:
+    recorded = read_if_present(spark, source, USED_IDS).where(F.col("table_name") == table.name)
+    ids = read_table(spark, source, table).select("id").union(recorded.select("id"))
+    return ids.select(F.lit(table.name).alias("table_name"), F.max("id").alias("id"))
+
+
 def assign_ids(rows: DataFrame, order: Sequence[str], after: int) -> DataFrame:
     """Number rows from ``after + 1`` along ``order``, however they are partitioned."""
     numbered = with_running(rows, [], order, id=running_count())
@@ -90,16 +110,18 @@ def insert_rows(
     order: Sequence[str],
     clock: datetime = DEFAULT_CLOCK,
 ) -> DataFrame:
-    """The table with ``rows`` added. Raises ``WriteRefused`` if any row breaks a declared rule."""
+    """The table with ``rows`` added. Raises ``WriteRefused`` if any row breaks one of its rules."""
     spark = rows.sparkSession
     stored = read_as_stored(spark, source, table)
     after = highest_id(spark, source, table)
+    amendments = Amendments.of(stored)
+    table = amendments.widen(table)
     complete = apply_defaults(materialize(rows), table, clock)
     new_rows = assign_ids(complete, order, after).select(table.columns)
     if differences := schema_differences(table, new_rows.schema):
         raise SchemaMismatch("; ".join(differences))
     parents = {f.parent.name: read_table(spark, source, f.parent) for f in table.fields if f.parent}
-    refuse_if_any(violations(table, new_rows, stored, parents), table)
+    refuse_if_any(violations(table, new_rows, stored, parents, amendments.faults()), table)
     return stored.unionByName(new_rows, allowMissingColumns=True)
 
 
@@ -114,12 +136,18 @@ def stamp_updated_at(rows: DataFrame, matched: Column, clock: datetime) -> DataF
 def update_rows(rows: DataFrame, changes: DataFrame, on: JoinKey, clock: datetime) -> DataFrame:
     """Apply ``changes``, at most one per key, and stamp the rows that they match.
 
-    Each column ``new_x`` of a change replaces the row's ``x``, even with null.
+    Each column ``new_x`` of a change replaces the row's ``x``, even with null, unless the change
+    has a true ``keep_x``.
     """
     matched = F.col("_matched")
     joined = lookup(rows, changes.withColumn("_matched", F.lit(True)), on, "left")
+
+    def applies(name: str) -> Column:
+        is_kept = F.col(f"keep_{name}") if f"keep_{name}" in changes.columns else F.lit(False)
+        return matched & ~is_kept.eqNullSafe(True)
+
     replaced = {
-        name: F.when(matched, F.col(f"new_{name}")).otherwise(F.col(name))
+        name: F.when(applies(name), F.col(f"new_{name}")).otherwise(F.col(name))
         for name in rows.columns
         if f"new_{name}" in changes.columns
     }

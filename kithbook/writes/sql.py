@@ -8,6 +8,7 @@ from kithbook.functions.sql import (
     ORDER_STATUSES,
     PARSED_AMOUNT,
     STAGES,
+    folded,
     union_all,
 )
 from kithbook.schema import CONTACTS, CUSTOMERS, INTERACTIONS, LEADS, ORDERS, Table, children_of
@@ -100,35 +101,38 @@ SELECT message_id, {next_id(INTERACTIONS, "message_id")} AS id, contact_id, chan
 FROM ({JUDGED_MESSAGES}) WHERE outcome = 'accepted'
 """
 
-_SOUND_LEAD_LINES = _whole_batches(
-    """
-    SELECT DISTINCT line.*, id AS contact_id FROM lead_imports line LEFT JOIN contacts USING (email)
-    """,
-    f"contact_id IS NOT NULL AND lead_score IN {LEAD_SCORES} AND coalesce(stage IN {STAGES}, true)",
-)
+JUDGED_LEAD_LINES = f"""
+SELECT DISTINCT line.*, id AS contact_id,
+    id IS NOT NULL AND lead_score IN {LEAD_SCORES} AND coalesce(stage IN {STAGES}, true) AS is_valid
+FROM lead_imports line LEFT JOIN contacts USING (email)
+"""
 
 INSERTED_LEADS = f"""
 SELECT line_id, {next_id(LEADS, "line_id")} AS id, contact_id, lead_score,
     coalesce(stage, 'New') AS stage, source, {_STAMPS}
-FROM ({_SOUND_LEAD_LINES})
+FROM ({_whole_batches(JUDGED_LEAD_LINES, "is_valid")})
 """
 
-_SOUND_ORDER_LINES = _whole_batches(
-    f"""
-    SELECT DISTINCT line.*, k.id AS customer_id, {PARSED_AMOUNT} AS price
-    FROM order_imports line
-    LEFT JOIN contacts person USING (email)
-    LEFT JOIN customers k ON k.contact_id = person.id
-    """,
-    f"customer_id IS NOT NULL AND price >= 0 AND coalesce(status IN {ORDER_STATUSES}, true)",
-)
-
-INSERTED_ORDERS = f"""
-SELECT line_id, {next_id(ORDERS, "line_id")} AS id, customer_id, description, price AS amount,
-    coalesce(status, 'Pending') AS status, {_STAMPS}
-FROM ({_SOUND_ORDER_LINES})
+JUDGED_ORDER_LINES = f"""
+SELECT DISTINCT line.*, k.id AS customer_id, {PARSED_AMOUNT} AS price,
+    k.id IS NOT NULL AND price >= 0 AS is_payable,
+    is_payable AND coalesce(line.status IN {ORDER_STATUSES}, true) AS is_valid
+FROM order_imports line
+LEFT JOIN contacts person USING (email)
+LEFT JOIN customers k ON k.contact_id = person.id
 """
 
+
+def inserted_orders(is_valid: str) -> str:
+    return f"""
+    SELECT line_id, {next_id(ORDERS, "line_id")} AS id, customer_id, description, price AS amount,
+        coalesce(status, 'Pending') AS status, {_STAMPS}
+    FROM ({_whole_batches(JUDGED_ORDER_LINES, is_valid)})
+    """
+
+
+INSERTED_ORDERS = inserted_orders("is_valid")
+
 MOVED_LEADS = f"""
 SELECT id, contact_id, lead_score, coalesce(new_stage, stage) AS stage, source, created_at,
     if(new_stage IS NULL, updated_at, {CLOCK}) AS updated_at
@@ -168,3 +172,34 @@ ROWS_PER_KEY = union_all(
         ("leads", "contact_id"),
     ]
 )
+
+ERASURE_RECEIPTS = f"""
+WITH people AS (SELECT id, {folded("email")} AS key FROM contacts),
+requests AS (
+    SELECT *,
+        CASE
+            WHEN key IS NULL THEN 'invalid'
+            WHEN request_id > min(request_id) OVER (PARTITION BY key) THEN 'repeat'
+            ELSE if(key IN (SELECT key FROM people), 'erased', 'not_found')
+        END AS outcome
+    FROM (SELECT DISTINCT request_id, {folded("email")} AS key FROM erasure_requests)
+), held (contact_id, kind, amount) AS (
+    SELECT id, 'contact', NULL FROM contacts
+    UNION ALL SELECT contact_id, 'interaction', NULL FROM interactions
+    UNION ALL SELECT contact_id, 'lead', NULL FROM leads
+    UNION ALL SELECT contact_id, 'customer', NULL FROM customers
+    UNION ALL SELECT contact_id, 'order', amount
+        FROM customer_orders JOIN customers ON customers.id = customer_id
+)
+SELECT request_id, outcome,
+    count(*) FILTER (kind = 'contact') AS contact_count,
+    count(*) FILTER (kind = 'interaction') AS interaction_count,
+    count(*) FILTER (kind = 'lead') AS lead_count,
+    count(*) FILTER (kind = 'customer') AS customer_count,
+    count(*) FILTER (kind = 'order') AS order_count,
+    coalesce(sum(amount), 0)::DECIMAL(20, 2) AS order_total
+FROM requests
+LEFT JOIN people ON people.key = if(outcome = 'erased', requests.key, NULL)
+LEFT JOIN held ON contact_id = people.id
+GROUP BY ALL
+"""

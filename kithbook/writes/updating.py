@@ -8,15 +8,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kithbook.operators.joins import JoinKey, lookup
 from kithbook.operators.skew import salted
 from kithbook.quality.rules import field_faults
 from kithbook.schema import Table
 from kithbook.sources.publishing import Draft, run_step
 from kithbook.sources.tables import Source, read_as_stored, read_table
+from kithbook.sources.workspace import Scratch
+from kithbook.writes.amendments import Amendments
 from kithbook.writes.layout import clustered
-from kithbook.writes.ledger import Ledger
-from kithbook.writes.rows import update_rows
-from kithbook.writes.verdicts import accepted, judge
+from kithbook.writes.ledger import Ledger, Prepared
+from kithbook.writes.rows import stamp_updated_at, update_rows
+from kithbook.writes.verdicts import accepted, feed_key, judge, refused
 
 
 @dataclass(frozen=True)
@@ -30,15 +33,59 @@ class Update:
     target: str
     key: str
 
-    def judge(self, requests: DataFrame) -> DataFrame:
+    def judge(self, requests: DataFrame, amendments: Amendments = Amendments()) -> DataFrame:
         """Refuse each request without an allowed value. Any allowed value may follow any other."""
-        return judge(requests, field_faults(self.feed.field(self.column)))
+        declared, amended = field_faults(self.feed.field(self.column)), amendments.faults()
+        return judge(requests, {name: amended.get(name, fault) for name, fault in declared.items()})
 
-    def changes(self, requests: DataFrame) -> DataFrame:
-        """Each ``key`` with the value of its last valid request, as ``new_<column>``."""
-        last = F.max_by(self.column, self.feed.key).alias(f"new_{self.column}")
-        valid = accepted(self.judge(requests))
-        return valid.groupBy(F.col(self.target).alias(self.key)).agg(last)
+    def changes(self, verdicts: DataFrame) -> DataFrame:
+        """Each ``key`` with the ``number`` of its last accepted request, and its ``new_<column>``."""
+        return (
+            accepted(verdicts)
+            .dropna(subset=self.target)
+            .groupBy(F.col(self.target).alias("key"))
+            .agg(
+                F.max(self.feed.key).alias("number"),
+                F.max_by(self.column, self.feed.key).alias(f"new_{self.column}"),
+            )
+        )
+
+    def prepare(
+        self, spark: SparkSession, source: Source, clock: datetime, scratch: Scratch
+    ) -> Prepared:
+        stored = read_as_stored(spark, source, self.table)
+        ledger, amendments = Ledger(spark, source, self.feed, scratch), Amendments.of(stored)
+        by_key = self.key if self.key == self.table.key else salted(stored, self.key)
+        verdicts = self.judge(ledger.pending, amendments)
+        if amendments.rules:
+            verdicts = scratch.materialize(self._refuse_breaches(verdicts, stored, by_key, clock))
+
+        changes = lookup(self.changes(verdicts), ledger.sequence, "key", "left")
+        is_outdated = (F.col("number") < F.col("changed_by")).alias(f"keep_{self.column}")
+        in_order = changes.select(F.col("key").alias(self.key), f"new_{self.column}", is_outdated)
+        highest = F.greatest("number", "changed_by").alias("changed_by")
+        tables = {
+            self.table.name: update_rows(stored, in_order, by_key, clock),
+            **ledger.advance(changes.select("key", "made_by", highest)),
+            **ledger.settle(verdicts.distinct()),
+        }
+        return Prepared(verdicts.distinct(), tables)
+
+    def _refuse_breaches(
+        self, verdicts: DataFrame, stored: DataFrame, by_key: JoinKey, clock: datetime
+    ) -> DataFrame:
+        """Also refuse each request that would make any of its rows break a migrated rule."""
+        asked = accepted(verdicts).groupBy(F.col(self.target).alias(self.key))
+        would_be = lookup(stored, asked.agg(F.collect_set(self.column).alias("_values")), by_key)
+        would_be = stamp_updated_at(would_be, F.lit(True), clock)
+        would_be = would_be.withColumn(self.column, F.explode("_values"))
+        breaches = (
+            refused(judge(would_be, Amendments.of(stored).faults()))
+            .groupBy(F.col(self.key).alias(self.target), self.column)
+            .agg(F.min("reasons").alias("_breach"))
+        )
+        marked = lookup(verdicts, breaches, [feed_key(verdicts, self.target), self.column], "left")
+        return marked.withColumn("reasons", F.coalesce("reasons", "_breach")).drop("_breach")
 
 
 def run_update(
@@ -53,15 +100,10 @@ def run_update(
     feed, table = update.feed, update.table
 
     def build(draft: Draft) -> None:
-        stored, ledger = read_as_stored(spark, source, table), Ledger(spark, source, feed)
-        key = update.key if update.key == table.key else salted(stored, update.key)
-        updated = update_rows(stored, update.changes(ledger.pending), key, clock)
-        draft.write_all(
-            {
-                table.name: clustered(updated, table) if cluster else updated,
-                **ledger.settle(update.judge(ledger.pending).distinct()),
-            }
-        )
+        tables = update.prepare(spark, source, clock, draft).tables
+        if cluster:
+            tables[table.name] = clustered(tables[table.name], table)
+        draft.write_all(tables)
 
     folder = run_step(
         spark, update.name, source, output, [table, feed], build, clock=clock, cluster=cluster

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithbook.operators.joins import JoinKey, flag_matches
-from kithbook.operators.skew import salted
+from kithbook.operators.skew import SaltedKey, salted
 
 QUARANTINE = "quarantine"
+BATCH_REFUSED = "batch_refused"
+
+Judge = Callable[[DataFrame, Mapping[str, Column]], DataFrame]
 
 
 def judge(rows: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
@@ -28,11 +31,11 @@ def refuse_batches(judged: DataFrame, batches: DataFrame, reason: str, on: JoinK
 
 def whole_batches(judged: DataFrame, feed: DataFrame) -> DataFrame:
     """Let one refused line of the feed refuse its whole batch, and merge redelivered lines."""
-    verdicts = refuse_batches(judged, refused(judged), "batch_refused", feed_key(feed, "batch_id"))
+    verdicts = refuse_batches(judged, refused(judged), BATCH_REFUSED, feed_key(feed, "batch_id"))
     return verdicts.distinct()
 
 
-def feed_key(feed: DataFrame, column: str) -> JoinKey:
+def feed_key(feed: DataFrame, column: str) -> SaltedKey:
     """A column of a feed as a join key, whose hot values are spread by sequence number."""
     return salted(feed, column, spread_by=feed.columns[0])
 

@@ -185,6 +185,9 @@ class _Maker:
             contact_id = self.pointer(self.contact_ids, nullable=True)
             return {"contact_id": contact_id, "payload": self.payload()}
 
+        def erasure():
+            return {"email": self.mostly(self.emails[::3], [new_emails[0], None], 0.2)}
+
         return {
             "contact_imports": self.feed("line_id", 240, contact_line),
             "lead_imports": self.feed("line_id", 200, lead_line),
@@ -192,6 +195,7 @@ class _Maker:
             "stage_moves": self.feed("move_id", 200, move),
             "order_updates": self.feed("update_id", 200, update),
             "interaction_feed": self.feed("message_id", 400, message),
+            "erasure_requests": self.feed("request_id", 60, erasure),
         }
 
 

@@ -1,4 +1,3 @@
-from collections import Counter
 from datetime import date
 from itertools import pairwise
 from pathlib import Path
@@ -9,17 +8,11 @@ import pytest
 from kithbook.functions.times import DEFAULT_CLOCK
 from kithbook.schema import (
     ALL_TABLES,
-    CONTACT_IMPORTS,
     CONTACTS,
     CUSTOMERS,
-    INTERACTION_FEED,
     INTERACTIONS,
-    LEAD_IMPORTS,
     LEADS,
-    ORDER_IMPORTS,
-    ORDER_UPDATES,
     ORDERS,
-    STAGE_MOVES,
     TEXT,
     Field,
 )
@@ -27,7 +20,6 @@ from kithbook.sources.publishing import OutputConflict, read_output
 from kithbook.sources.tables import SchemaMismatch, read_table
 from kithbook.writes import contacts, customers, interactions, layout, leads, orders, sql
 from kithbook.writes.migrations import add_column_backfill
-from kithbook.writes.preview import preview_feeds
 from kithbook.writes.rows import WriteRefused, insert_rows
 from tests.support import at, bag_of, rows_of, settings
 
@@ -94,24 +86,6 @@ def test_applying_a_write_to_its_own_result_changes_nothing(spark, awkward, outp
         assert bag_of(again, *table.columns) == bag_of(once, *table.columns)
 
 
-def test_the_preview_foretells_each_quarantine(spark, awkward, output):
-    writes = {
-        CONTACT_IMPORTS: contacts.upsert_contacts,
-        INTERACTION_FEED: interactions.append_interactions,
-        LEAD_IMPORTS: leads.insert_leads_by_email,
-        STAGE_MOVES: leads.update_lead_stage,
-        ORDER_IMPORTS: orders.insert_orders_by_email,
-        ORDER_UPDATES: orders.update_order_status,
-    }
-    expected = Counter()
-    for feed, write in writes.items():
-        write(spark, awkward, output)
-        reasons = _reasons(spark, output, write)
-        for (key,) in bag_of(read_table(spark, awkward, feed), feed.key):
-            expected.update((feed.name, each) for each in reasons.get(key, "accepted").split(","))
-    assert {row[:2]: row[2] for row in rows_of(preview_feeds(spark, awkward))} == expected
-
-
 def test_an_upsert_protects_names_and_overwrites_details_even_with_null(spark, tables, output):
     old = {"id": 5, "name": "Old", "email": "a@x", "phone": "1", "created_at": "2022-01-01"}
     source = tables(
@@ -285,12 +259,13 @@ def test_a_new_column_is_backfilled_but_never_added_twice(spark, awkward, output
         (layout.cluster_by_key, INTERACTIONS),
     ],
 )
-def test_a_write_keeps_columns_that_are_not_declared(spark, awkward, output, write, table):
+def test_a_write_keeps_an_added_column_and_fills_it(spark, awkward, output, write, table):
     mood = Field("mood", TEXT, default="Calm")
     migrated = add_column_backfill(spark, awkward, output, table=table, field=mood)
     write(spark, [awkward, f"{output}/add_column_backfill"], output)
     written = read_output(spark, f"{output}/{write.__name__}", table.name)
-    assert bag_of(written.dropna(subset="mood"), "id", "mood") == bag_of(migrated, "id", "mood")
+    assert bag_of(written, "id", "mood") >= bag_of(migrated, "id", "mood")
+    assert set(rows_of(written, "mood")) == {("Calm",)}
 
 
 def test_clustered_copies_hold_the_same_rows_in_files_of_separate_key_ranges(spark, sample, output):

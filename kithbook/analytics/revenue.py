@@ -106,7 +106,8 @@ def revenue_bridge(
     """Why each finished UTC quarter's paid total differs from the one before.
 
     The difference is split by customer: ``new`` ones, ``returning`` ones that had skipped a
-    quarter, ``grown`` and ``shrunk`` ones that paid in both, and ``lapsed`` ones that stopped.
+    quarter, ``grown``, ``flat`` and ``shrunk`` ones that paid in both, and ``lapsed`` ones that
+    stopped.
     """
     paid = (
         read_table(spark, source, ORDERS)
@@ -122,7 +123,8 @@ def revenue_bridge(
     cause = (
         F.when(earlier.isNull(), "new")
         .when(before.isNull(), "returning")
-        .when(F.col("paid") >= before, "grown")
+        .when(F.col("paid") > before, "grown")
+        .when(F.col("paid") == before, "flat")
         .otherwise("shrunk")
     )
 

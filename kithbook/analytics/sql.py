@@ -258,6 +258,7 @@ SELECT quarter,
         WHEN is_first THEN 'new'
         WHEN earlier IS NULL THEN 'returning'
         WHEN now IS NULL THEN 'lapsed'
+        WHEN now = earlier THEN 'flat'
         ELSE if(now < earlier, 'shrunk', 'grown')
     END AS cause,
     count(*) AS customer_count,

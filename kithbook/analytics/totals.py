@@ -1,70 +1,158 @@
-"""A stored table of per-customer totals that follows payments and refunds without a rebuild."""
+"""A stored table of per-customer totals that follows orders and payments without a rebuild.
+
+Each refresh publishes a new version, which starts from the last one and reads only the files of
+orders and updates that have come since. Beside the totals it records the updates that it applied,
+so that one which is delivered again, or after a later one, changes nothing.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithbook.analytics.revenue import STATUS_TOTALS
-from kithbook.functions.money import or_zero, total_where, total_with_status
-from kithbook.reports.summaries import orders_by_customer
-from kithbook.schema import ORDER_UPDATES, ORDERS
-from kithbook.sources.publishing import Draft, output_folder, read_output, run_step
-from kithbook.sources.tables import Source, read_tables
+from kithbook.functions.money import or_zero
+from kithbook.operators.joins import lookup, union_all
+from kithbook.operators.latest import first_per_key
+from kithbook.schema import ORDER_UPDATES, ORDERS, Table
+from kithbook.sources import storage
+from kithbook.sources.publishing import (
+    Draft,
+    describe_inputs,
+    output_folder,
+    read_json,
+    read_output,
+    run_step,
+)
+from kithbook.sources.tables import (
+    Source,
+    dataset_path,
+    folders_of,
+    no_rows,
+    read_table,
+    table_paths,
+)
 from kithbook.writes.orders import STATUS_UPDATE
 
 TOTALS = "customer_totals"
-
-
-def status_totals(orders: DataFrame) -> DataFrame:
-    totals = (or_zero(name).alias(name) for name in STATUS_TOTALS)
-    return orders_by_customer(orders).select("customer_id", *totals)
-
-
-def with_updates_applied(totals: DataFrame, orders: DataFrame, updates: DataFrame) -> DataFrame:
-    """Move the amount of each order whose status changes from one total to another."""
-
-    def net_inflow(status: str) -> Column:
-        arriving = total_where(F.col("new_status") == status)
-        return or_zero(arriving) - or_zero(total_with_status(status))
-
-    changes = (
-        orders.join(STATUS_UPDATE.changes(updates), "id")
-        .where(F.col("new_status") != F.col("status"))
-        .groupBy("customer_id")
-        .agg(
-            F.struct(*(net_inflow(s).alias(name) for name, s in STATUS_TOTALS.items())).alias("by"),
-            F.count("*").alias("changed_orders"),
-        )
-    )
-    return totals.join(changes, "customer_id", "left").select(
-        "customer_id",
-        *(or_zero(F.col(name) + or_zero(F.col("by")[name])).alias(name) for name in STATUS_TOTALS),
-        or_zero("by.paid_total").alias("paid_change"),
-        F.zeroifnull("changed_orders").alias("changed_orders"),
-    )
+_STATUSES = "order_statuses"
+_STATUS_COLUMNS = "id bigint, number bigint, new_status string"
+_BASE, _REFRESHED = "stored_totals", "refreshed_totals"
 
 
 def refresh_customer_totals(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
-    """Store the totals of the stored orders once, then publish them with the updates merged in.
+    """Store the totals of the stored orders, then publish them with the updates merged in.
 
-    Call it again with the same output whenever the feed has grown. Only orders that updates change
-    are aggregated again, and always against the first totals, so no update can count twice.
+    Call it again with the same output whenever orders or updates have been added. ``paid_change``
+    and ``changed_orders`` compare with the statuses that the orders are stored with. If a file of
+    orders has been rewritten, the totals start afresh.
     """
     output = output_folder(spark, source, output)
-    orders, updates = read_tables(spark, source, ORDERS, ORDER_UPDATES)
+    orders, updates = (_files(spark, source, table) for table in (ORDERS, ORDER_UPDATES))
+    names = storage.list_names(spark, output)
+    versions = [f"{output}/{name}" for name in names if name.startswith(_REFRESHED)]
+    suffix = f"_{len(versions):08}" if versions else ""
+    seen = read_json(spark, versions[-1], "seen") if versions else None
+    if seen and (seen["orders"], seen["updates"]) == (orders, updates):
+        return read_output(spark, versions[-1], TOTALS)
 
     def store(draft: Draft) -> None:
-        draft.write(TOTALS, status_totals(orders))
+        stored = read_table(spark, source, ORDERS)
+        draft.write(TOTALS, _summed([_contributions(stored, F.col("status"))]))
 
-    stored = run_step(spark, "stored_totals", source, output, [ORDERS], store)
+    if seen and seen["orders"].items() <= orders.items():
+        start = versions[-1]
+    else:
+        start = run_step(spark, _BASE + suffix, source, output, [ORDERS], store)
+        seen = {"orders": orders, "updates": {}, "first_version": len(versions)}
 
     def refresh(draft: Draft) -> None:
-        totals = read_output(spark, stored, TOTALS)
-        draft.write(TOTALS, with_updates_applied(totals, orders, updates))
+        applied = _applied_statuses(spark, versions[seen["first_version"] :])
+        requests = _read_new(spark, source, ORDER_UPDATES, updates, seen["updates"])
+        changes = draft.write(_STATUSES, _later_than(applied, requests))
+        added = _read_new(spark, source, ORDERS, orders, seen["orders"])
+        all_orders = _read_new(spark, source, ORDERS, orders, {})
+        moves = _movements(all_orders, added, applied, changes)
+        draft.write(TOTALS, _summed([read_output(spark, start, TOTALS), *moves]))
+        draft.write_json("seen", seen | {"orders": orders, "updates": updates})
+
+    folder = run_step(spark, _REFRESHED + suffix, source, output, [ORDERS, ORDER_UPDATES], refresh)
+    return read_output(spark, folder, TOTALS)
+
+
+def _files(spark: SparkSession, source: Source, table: Table) -> dict:
+    """A table's files with their states. A DataFrame counts as one file."""
+    if not folders_of(source):
+        return describe_inputs(spark, source, [table])
+    listings = (storage.data_files(spark, path) for path in table_paths(spark, source, table))
+    return {file: state for listing in listings for file, state in listing.items()}
+
+
+def _read_new(
+    spark: SparkSession, source: Source, table: Table, files: Mapping, seen: Mapping
+) -> DataFrame:
+    new = [file for file, state in files.items() if seen.get(file) != state]
+    if not new:
+        return no_rows(spark, table.struct)
+    if not folders_of(source):
+        return read_table(spark, source, table)
+    return spark.read.schema(table.struct).parquet(*new)
+
+
+def _applied_statuses(spark: SparkSession, versions: Sequence[str]) -> DataFrame:
+    paths = [dataset_path(version, _STATUSES) for version in versions]
+    return spark.read.schema(_STATUS_COLUMNS).parquet(*paths)
+
+
+def _beside_last(rows: DataFrame, applied: DataFrame) -> DataFrame:
+    """Add the ``last`` update that was applied to each order."""
+    last = first_per_key(applied.join(rows, "id", "left_semi"), ["id"], F.desc("number"))
+    return rows.join(last.select("id", F.struct("number", "new_status").alias("last")), "id", "left")
+
+
+def _later_than(applied: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each order's last valid request, if no later one is applied, with the status that it ends."""
+    fresh = STATUS_UPDATE.changes(STATUS_UPDATE.judge(requests)).withColumnRenamed("key", "id")
+    return (
+        _beside_last(fresh, applied)
+        .where(F.col("last").isNull() | (F.col("number") > F.col("last.number")))
+        .select(*fresh.columns, F.col("last.new_status").alias("old_status"))
+    )
+
+
+def _movements(
+    orders: DataFrame, added: DataFrame, applied: DataFrame, changes: DataFrame
+) -> list[DataFrame]:
+    """Added orders enter as earlier updates left them. Then each change moves its order's amount."""
+    # Updates mostly concern recent orders, so this range lets the scan skip the older files.
+    low, high = (F.lit(end) for end in changes.agg(F.min("id"), F.max("id")).first())
+    moved = lookup(orders.where(F.col("id").between(low, high)), changes, "id")
+    return [
+        _contributions(_beside_last(added, applied), F.coalesce("last.new_status", "status")),
+        _contributions(moved, F.coalesce("old_status", "status"), sign=-1),
+        _contributions(moved, F.col("new_status")),
+    ]
+
+
+def _contributions(orders: DataFrame, status: Column, sign: int = 1) -> DataFrame:
+    """What each order adds to its customer's row while it has this status."""
+
+    def amount_if(condition: Column) -> Column:
+        return or_zero(F.when(condition, sign * F.col("amount")))
+
+    return orders.select(
+        "customer_id",
+        *(amount_if(status == each).alias(name) for name, each in STATUS_TOTALS.items()),
+        (amount_if(status == "Paid") - amount_if(F.col("status") == "Paid")).alias("paid_change"),
+        F.when(status != F.col("status"), sign).otherwise(0).alias("changed_orders"),
+    )
+
 
-    version = f"totals_after_{updates.count()}_updates"
-    refreshed = run_step(spark, version, source, output, [ORDERS, ORDER_UPDATES], refresh)
-    return read_output(spark, refreshed, TOTALS)
+def _summed(parts: Sequence[DataFrame]) -> DataFrame:
+    money = (or_zero(F.sum(name)).alias(name) for name in (*STATUS_TOTALS, "paid_change"))
+    changed = F.sum("changed_orders").alias("changed_orders")
+    return union_all(parts).groupBy("customer_id").agg(*money, changed)

@@ -143,3 +143,30 @@ def test_totals_follow_a_growing_feed_without_a_rebuild(spark, tables, output):
     write_rows(f"{source}/order_updates.parquet", "order_updates", [payment, refund])
     assert rows_of(totals.refresh_customer_totals(spark, source, output)) == [(1, 10, 0, 10, 0, 2)]
     assert file_contents(f"{output}/stored_totals") == first_totals
+
+
+def test_totals_follow_new_files_and_equal_a_rebuild(spark, tables, tmp_path, output):
+    source = [tables(), str(tmp_path)]
+    days = [
+        ([{"id": 1, "status": "Pending"}], [(9, 1, "Paid"), (4, 2, "Refunded")]),
+        ([{"id": 2, "customer_id": 2}], [(3, 1, "Refunded"), (9, 1, "Paid")]),
+        ([{"id": 3, "amount": "5.00"}], [(10, 1, "Pending"), (11, 3, "Refunded")]),
+    ]
+    for day, (orders, updates) in enumerate(days):
+        updates = [dict(zip(("update_id", "order_id", "status"), each)) for each in updates]
+        for name, rows in (("customer_orders", orders), ("order_updates", updates)):
+            (tmp_path / f"{name}.parquet").mkdir(exist_ok=True)
+            write_rows(tmp_path / f"{name}.parquet" / f"{day}.parquet", name, rows)
+        refreshed = sorted(rows_of(totals.refresh_customer_totals(spark, source, output)))
+        assert refreshed == sorted(rows_of(totals.refresh_customer_totals(spark, source)))
+    assert refreshed == [(1, 0, 10, 5, -5, 1), (2, 0, 0, 10, -10, 1)]
+    assert len(list((tmp_path / "output").glob("stored_totals*"))) == 1
+
+    write_rows(tmp_path / "customer_orders.parquet" / "1.parquet", "customer_orders", [])
+    assert rows_of(totals.refresh_customer_totals(spark, source, output)) == refreshed[:1]
+
+
+def test_a_customer_who_pays_the_same_again_is_flat(spark, tables):
+    source = tables(customer_orders=[{"created_at": "2024-07-01"}, {"created_at": "2024-10-01"}])
+    bridge = rows_of(revenue.revenue_bridge(spark, source), "cause", "customer_count", "paid_change")
+    assert sorted(bridge) == [("flat", 1, 0), ("new", 1, 10)]

@@ -52,6 +52,12 @@ def parse_amount(text: Column) -> Column:
     return F.when(text.rlike(_PLAIN_NUMBER), text.try_cast(MONEY))
 
 
+def is_below_zero(text: Column) -> Column:
+    """Whether a typed amount is a number that is negative to the cent, however large it is."""
+    is_signed_number = text.rlike(_PLAIN_NUMBER) & F.ltrim(text).startswith("-")
+    return is_signed_number & ~text.try_cast(MONEY).eqNullSafe(0)
+
+
 def amount_fault(text: Column) -> Column:
     """Why a typed amount cannot be stored; null if it can, or if there is no text."""
     amount = text.try_cast(MONEY)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithbook.concurrency import side_by_side
-from kithbook.functions.money import amount_fault
+from kithbook.functions.money import amount_fault, is_below_zero
 from kithbook.operators.joins import union_all
 from kithbook.quality.rules import findings, is_disallowed, orphans, sharing_a_value
 from kithbook.schema import (
@@ -143,20 +143,24 @@ def check_foreign_key(spark: SparkSession, source: Source) -> DataFrame:
 
 def check_order_amounts(spark: SparkSession, source: Source) -> DataFrame:
     """Each typed or stored amount that is ``not_a_number``, ``out_of_range`` or ``negative``."""
+    return _faulty_amounts(spark, source, amount_fault(F.col("value")))
+
+
+def _faulty_amounts(spark: SparkSession, source: Source, rule: Column) -> DataFrame:
     orders, imports = read_tables(spark, source, ORDERS, ORDER_IMPORTS)
     stored = _values(orders.where(F.col("amount") < 0), ORDERS, "amount")
     return (
         _values(imports, ORDER_IMPORTS, "amount")
         .unionByName(stored.withColumn("value", F.col("value").cast("string")))
-        .select("table_name", "row_id", amount_fault(F.col("value")).alias("rule"), "value")
+        .select("table_name", "row_id", rule.alias("rule"), "value")
         .where(F.col("rule").isNotNull())
         .distinct()
     )
 
 
 def check_non_negative(spark: SparkSession, source: Source) -> DataFrame:
-    """The amounts below zero. Zero itself passes."""
-    return check_order_amounts(spark, source).where(F.col("rule") == "negative")
+    """The amounts below zero, also those that are out of range. Zero itself passes."""
+    return _faulty_amounts(spark, source, F.when(is_below_zero(F.col("value")), "negative"))
 
 
 def check_money_range(spark: SparkSession, source: Source) -> DataFrame:

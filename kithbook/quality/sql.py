@@ -93,7 +93,10 @@ UNION
 SELECT 'customer_orders', id, 'negative', amount::TEXT FROM customer_orders WHERE amount < 0
 """
 
-NEGATIVE_AMOUNTS = f"FROM ({BAD_AMOUNTS}) WHERE rule = 'negative'"
+NEGATIVE_AMOUNTS = f"""
+SELECT * REPLACE ('negative' AS rule) FROM ({BAD_AMOUNTS})
+WHERE rule = 'negative' OR (rule = 'out_of_range' AND try_cast(value AS DOUBLE) < 0)
+"""
 
 OVERSIZED_AMOUNTS = f"FROM ({BAD_AMOUNTS}) WHERE rule = 'out_of_range'"
 

@@ -75,3 +75,10 @@ def test_setting_orphans_aside_loses_nothing_and_leaves_none(spark, awkward, out
         assert aside
         assert kept + aside == bag_of(read_table(spark, awkward, table))
     assert repair.set_aside_orphans(spark, [awkward, folder]).isEmpty()
+
+
+def test_a_negative_amount_is_listed_even_if_it_is_also_out_of_range(spark, tables):
+    typed = ["-250000000", " -0.005", "-0.004", "-0", "250000000", "-x"]
+    source = tables(order_imports=[{"amount": amount} for amount in typed])
+    listed = rows_of(checks.check_non_negative(spark, source), "value")
+    assert sorted(listed) == [(" -0.005",), ("-250000000",)]

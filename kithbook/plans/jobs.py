@@ -15,28 +15,45 @@ from pyspark.sql import functions as F
 
 from kithbook.functions.times import DEFAULT_CLOCK
 from kithbook.operators.joins import row_counts
-from kithbook.plans.plan import Plan, run_plan
+from kithbook.plans.plan import Plan, Write, run_plan
 from kithbook.reports import activity, customers, leads, orders, overview
+from kithbook.reports.summaries import ACTIVITY, SPENDING
 from kithbook.schema import CONTACTS, CUSTOMERS, INTERACTIONS, LEADS, ORDERS, STORED_TABLES
 from kithbook.sources.tables import Source
 from kithbook.writes.contacts import upsert_contacts
 from kithbook.writes.customers import promote_won_leads
 from kithbook.writes.interactions import append_interactions
-from kithbook.writes.leads import insert_leads_by_email, update_lead_stage
-from kithbook.writes.orders import insert_orders_by_email, update_order_status
+from kithbook.writes.leads import LEAD_LOAD, update_lead_stage
+from kithbook.writes.loading import Load, run_load
+from kithbook.writes.orders import ORDER_LOAD, insert_orders_by_email, update_order_status
+
+
+def _new_rows_only(load: Load) -> Write:
+    """A load that spares itself the copy of its table, since the next write rewrites that anyway."""
+    return lambda spark, source, *rest: run_load(spark, load, source, *rest, copy=False)
+
 
 CONTACT_BOOK = Plan(
-    writes={"upsert_contacts": upsert_contacts, "append_interactions": append_interactions},
+    writes={
+        "upsert_contacts": upsert_contacts,
+        "append_interactions": partial(append_interactions, cluster=True),
+    },
     reports=(
         activity.recent_activity,
         activity.interactions_per_contact,
         activity.silent_contact_names,
     ),
     reported_tables=(CONTACTS, INTERACTIONS),
+    summaries=[[ACTIVITY]],
+    # A message names its contact by id, and no new contact gets an id that a message names.
+    aside=["append_interactions"],
 )
 
 LEAD_DESK = Plan(
-    writes={"insert_leads_by_email": insert_leads_by_email, "update_lead_stage": update_lead_stage},
+    writes={
+        "insert_leads_by_email": _new_rows_only(LEAD_LOAD),
+        "update_lead_stage": partial(update_lead_stage, cluster=True),
+    },
     reports=(
         leads.hot_leads,
         leads.lead_overview,
@@ -44,6 +61,7 @@ LEAD_DESK = Plan(
         leads.recently_touched_leads,
     ),
     reported_tables=(CONTACTS, INTERACTIONS, LEADS),
+    summaries=[[ACTIVITY]],
 )
 
 ORDER_DESK = Plan(
@@ -60,6 +78,7 @@ ORDER_DESK = Plan(
         customers.big_spenders,
     ),
     reported_tables=(CONTACTS, CUSTOMERS, ORDERS),
+    summaries=[[SPENDING]],
 )
 
 ANALYSIS = Plan(
@@ -75,6 +94,7 @@ ANALYSIS = Plan(
         customers.customer_tiers,
     ),
     reported_tables=STORED_TABLES,
+    summaries=[[ACTIVITY, SPENDING], [overview.PROFILES]],
 )
 
 FULL_RUN = Plan(
@@ -82,7 +102,7 @@ FULL_RUN = Plan(
         **CONTACT_BOOK.writes,
         **LEAD_DESK.writes,
         "promote_won_leads": promote_won_leads,
-        "insert_orders_by_email": insert_orders_by_email,
+        "insert_orders_by_email": _new_rows_only(ORDER_LOAD),
         "update_order_status": partial(update_order_status, cluster=True),
     },
     reports=tuple(
@@ -93,6 +113,8 @@ FULL_RUN = Plan(
         )
     ),
     reported_tables=STORED_TABLES,
+    summaries=ANALYSIS.summaries,
+    aside=CONTACT_BOOK.aside,
 )
 
 
@@ -159,11 +181,11 @@ def run_all_in_order(
     :func:`append_interactions`.
     """
     outcome = run_plan(spark, _with_log_option(FULL_RUN, copy_log), source, output, clock)
-    return overview.contact_profiles(spark, outcome.tables).select(
+    return outcome.summary(overview.PROFILES).select(
         "email", "name", "lead_stage", "is_customer", "lifetime_value", "last_channel"
     )
 
 
 def _with_log_option(plan: Plan, copy_log: bool) -> Plan:
-    append = partial(append_interactions, copy_log=copy_log)
+    append = partial(plan.writes["append_interactions"], copy_log=copy_log)
     return replace(plan, writes=plan.writes | {"append_interactions": append})

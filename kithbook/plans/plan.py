@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from kithbook.concurrency import side_by_side
+from kithbook.reports.summaries import Summary
 from kithbook.schema import Table
 from kithbook.sources.publishing import Draft, describe_inputs, output_folder, publish
 from kithbook.sources.tables import Source, folders_of, read_table, verify_tables
@@ -20,11 +21,17 @@ Write = Callable[[SparkSession, Source, str, datetime], DataFrame]
 
 @dataclass(frozen=True)
 class Plan:
-    """Writes, by the name of the folder that each publishes, and reports on the given tables."""
+    """Writes, by the name of the folder that each publishes, and reports on the given tables.
+
+    The writes named in ``aside`` neither need nor serve the others, and run beside them. The
+    ``summaries`` are computed once for all reports, each group after the one before.
+    """
 
     writes: dict[str, Write]
     reports: Sequence[Report]
     reported_tables: Sequence[Table]
+    summaries: Sequence[Sequence[Summary]] = ()
+    aside: Collection[str] = ()
 
 
 @dataclass(frozen=True)
@@ -38,11 +45,18 @@ class Outcome:
     def report(self, report: Report) -> DataFrame:
         return self.spark.read.parquet(report_folder(self.output, report))
 
+    def summary(self, summary: Summary) -> DataFrame:
+        return self.spark.read.parquet(_summary_folder(self.output, summary))
+
 
 def report_folder(output: str, report: Report) -> str:
     return f"{output}/reports/{report.__name__}"
 
 
+def _summary_folder(output: str, summary: Summary) -> str:
+    return f"{output}/summaries/{summary.name}"
+
+
 def run_plan(
     spark: SparkSession, plan: Plan, source: Source, output: str | None, clock: datetime
 ) -> Outcome:
@@ -53,9 +67,17 @@ def run_plan(
     if plan.writes and not folders_of(source):
         raise ValueError("a job that writes tables takes its input from folders")
     output = output_folder(spark, source, output)
-    for name, write in plan.writes.items():
-        write(spark, source, output, clock)
-        source = [*folders_of(source), f"{output}/{name}"]
+    inputs = folders_of(source)
+
+    def in_turn(names: Sequence[str]) -> None:
+        for done, name in enumerate(names):
+            so_far = [*inputs, *(f"{output}/{earlier}" for earlier in names[:done])]
+            plan.writes[name](spark, so_far, output, clock)
+
+    if plan.writes:
+        chains = [[name for name in plan.writes if name not in plan.aside], list(plan.aside)]
+        side_by_side(spark, [partial(in_turn, names) for names in chains])
+        source = [*inputs, *(f"{output}/{name}" for name in plan.writes)]
     _publish_reports(spark, plan, source, output)
     return Outcome(spark, output, source)
 
@@ -66,10 +88,18 @@ def _publish_reports(spark: SparkSession, plan: Plan, source: Source, output: st
     # A DataFrame keeps the list of files that it was opened with, so all reports see one state.
     state = {table.name: read_table(spark, source, table) for table in plan.reported_tables}
 
+    def publish_summary(summary: Summary) -> DataFrame:
+        rows, folder = summary.compute(spark, state), _summary_folder(output, summary)
+        publish(spark, folder, lambda draft: rows.write.parquet(draft.path), request)
+        return spark.read.schema(rows.schema).parquet(folder)
+
     def publish_report(report: Report) -> None:
         def build(draft: Draft) -> None:
             report(spark, state).write.parquet(draft.path)
 
         publish(spark, report_folder(output, report), build, request)
 
+    for group in plan.summaries:
+        stored = side_by_side(spark, [partial(publish_summary, summary) for summary in group])
+        state |= {summary.name: rows for summary, rows in zip(group, stored)}
     side_by_side(spark, [partial(publish_report, report) for report in plan.reports])

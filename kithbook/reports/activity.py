@@ -5,51 +5,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithbook.operators.joins import lookup, with_children, without_children
+from kithbook.operators.joins import lookup
 from kithbook.operators.latest import newest_first
-from kithbook.reports.summaries import activity_by_contact, contact_details
+from kithbook.reports.summaries import ACTIVITY, contact_details
 from kithbook.schema import CONTACTS, INTERACTIONS
-from kithbook.sources.tables import Source, read_tables
-
-# How many interactions of unknown contacts the search for the newest ones can step over.
-_SPARE_CANDIDATES = 20
+from kithbook.sources.tables import Source, read_table, read_tables
 
 
 def recent_activity(spark: SparkSession, source: Source, limit: int = 5) -> DataFrame:
-    """The newest interactions of known contacts, with the contact's name."""
+    """The newest interactions of known contacts, with the contact's name.
+
+    They all belong to the ``limit`` contacts who were in touch last, and none is older than the last
+    touch of any of those. So the notes are read only from that time on.
+    """
     contacts, interactions = read_tables(spark, source, CONTACTS, INTERACTIONS)
-    people = contact_details(contacts)
+    latest = (
+        contact_details(contacts)
+        .join(ACTIVITY.read(spark, source), "contact_id")
+        .orderBy(F.desc("recency"))
+        .limit(limit)
+        .select("contact_id", "name", F.unix_micros("recency.received_at").alias("micros"))
+        .toArrow()
+    )
+    if 0 < limit == len(latest):
+        time, since = F.col("received_at"), F.lit(latest["micros"][-1].as_py()).cast("bigint")
+        interactions = interactions.where(time.isNull() | (time >= F.timestamp_micros(since)))
     return (
-        lookup(_shortlist(interactions, people, limit), people, "contact_id")
+        lookup(interactions, spark.createDataFrame(latest), "contact_id")
         .orderBy(*newest_first("received_at"))
         .limit(limit)
         .select("name", "channel", "notes", "received_at")
     )
 
 
-def _shortlist(interactions: DataFrame, people: DataFrame, limit: int) -> DataFrame:
-    """A few rows that are sure to include the newest ``limit`` interactions of known contacts.
-
-    A scan without the notes finds how far back those reach, so that notes are read from there on
-    only. If too many of the newest rows have no contact, the whole log is returned instead.
-    """
-    order = newest_first("received_at")
-
-    def newest(rows: DataFrame) -> DataFrame:
-        return rows.orderBy(*order).limit(limit + _SPARE_CANDIDATES)
-
-    known, oldest = (
-        newest(interactions)
-        .join(people, "contact_id")
-        .agg(F.count("*"), F.unix_micros(F.min("received_at")))
-        .first()
-    )
-    if known < limit:
-        return interactions
-    time = F.col("received_at")
-    return newest(interactions.where(time.isNull() | (time >= F.timestamp_micros(F.lit(oldest)))))
-
-
 def interactions_per_contact(spark: SparkSession, source: Source) -> DataFrame:
     """Interactions per contact name, busiest first. Namesakes merge, and silent names show 0."""
     return _counts_by_name(spark, source).orderBy(F.desc("interaction_count"), "name")
@@ -61,10 +49,9 @@ def silent_contact_names(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _counts_by_name(spark: SparkSession, source: Source) -> DataFrame:
-    contacts, interactions = read_tables(spark, source, CONTACTS, INTERACTIONS)
     return (
-        contact_details(contacts)
-        .join(activity_by_contact(interactions), "contact_id", "left")
+        contact_details(read_table(spark, source, CONTACTS))
+        .join(ACTIVITY.read(spark, source), "contact_id", "left")
         .groupBy("name")
         .agg(F.zeroifnull(F.sum("interaction_count")).alias("interaction_count"))
     )
@@ -72,11 +59,14 @@ def _counts_by_name(spark: SparkSession, source: Source) -> DataFrame:
 
 def contacts_with_interactions(spark: SparkSession, source: Source) -> DataFrame:
     """The contacts with at least one interaction."""
-    contacts, interactions = read_tables(spark, source, CONTACTS, INTERACTIONS)
-    return with_children(contacts, interactions, "contact_id").select("id", "name", "email")
+    return _contacts_by_activity(spark, source, "left_semi")
 
 
 def contacts_without_interactions(spark: SparkSession, source: Source) -> DataFrame:
     """The contacts with no interaction, judged by id and so whatever their namesakes have."""
-    contacts, interactions = read_tables(spark, source, CONTACTS, INTERACTIONS)
-    return without_children(contacts, interactions, "contact_id").select("id", "name", "email")
+    return _contacts_by_activity(spark, source, "left_anti")
+
+
+def _contacts_by_activity(spark: SparkSession, source: Source, how: str) -> DataFrame:
+    active = ACTIVITY.read(spark, source).select(F.col("contact_id").alias("id"))
+    return read_table(spark, source, CONTACTS).join(active, "id", how).select("id", "name", "email")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithbook.functions.money import GOLD_FROM, SILVER_FROM, exact_mean, tier, to_cents
-from kithbook.reports.summaries import customer_details, orders_by_customer
+from kithbook.reports.summaries import SPENDING, customer_details
 from kithbook.schema import CONTACTS, CUSTOMERS, MONEY_TOTAL, ORDERS
 from kithbook.sources.tables import Source, read_table, read_tables
 
@@ -35,7 +35,7 @@ def high_average_customers(
     The exact mean decides, so a customer just above 100 qualifies and still shows 100.00.
     """
     return (
-        orders_by_customer(read_table(spark, source, ORDERS))
+        SPENDING.read(spark, source)
         .where(F.col("mean_amount") > threshold)
         .orderBy(F.desc("mean_amount"), "customer_id")
         .select("customer_id", to_cents(F.col("mean_amount")).alias("avg_total"))
@@ -48,7 +48,7 @@ def customer_tiers(
     """Each buyer's lifetime value, Pending and Refunded orders included, and the tier it earns."""
     value = F.col("total_amount")
     return (
-        orders_by_customer(read_table(spark, source, ORDERS))
+        SPENDING.read(spark, source)
         .select(
             "customer_id", value.alias("lifetime_value"), tier(value, gold, silver).alias("tier")
         )
@@ -58,11 +58,11 @@ def customer_tiers(
 
 def customer_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Orders and totals per customer name. Namesakes merge, and a total of nothing is null."""
-    contacts, customers, orders = read_tables(spark, source, CONTACTS, CUSTOMERS, ORDERS)
+    contacts, customers = read_tables(spark, source, CONTACTS, CUSTOMERS)
     totals = ("total_amount", "paid_total", "pending_total")
     return (
         customer_details(customers, contacts)
-        .join(orders_by_customer(orders), "customer_id", "left")
+        .join(SPENDING.read(spark, source), "customer_id", "left")
         .groupBy("name")
         .agg(
             F.zeroifnull(F.sum("order_count")).alias("order_count"),
@@ -76,10 +76,11 @@ def big_spenders(spark: SparkSession, source: Source) -> DataFrame:
 
     Customers without a Paid order do not lower that mean, and namesakes stay apart.
     """
-    contacts, customers, orders = read_tables(spark, source, CONTACTS, CUSTOMERS, ORDERS)
+    contacts, customers = read_tables(spark, source, CONTACTS, CUSTOMERS)
     payers = (
-        orders_by_customer(orders.where(F.col("status") == "Paid"))
+        SPENDING.read(spark, source)
+        .dropna(subset="paid_total")
         .join(customer_details(customers, contacts), "customer_id")
-        .select("name", F.col("total_amount").alias("paid_total"))
+        .select("name", "paid_total")
     )
     return payers.where(F.col("paid_total") > payers.agg(exact_mean("paid_total")).scalar())

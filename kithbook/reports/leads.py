@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from kithbook.operators.joins import lookup
 from kithbook.operators.latest import newest_first
 from kithbook.operators.skew import salted
-from kithbook.reports.summaries import activity_by_contact, contact_details
-from kithbook.schema import CONTACTS, INTERACTIONS, LEADS, PROMISING_SCORES
-from kithbook.sources.tables import Source, read_tables
+from kithbook.reports.summaries import ACTIVITY, contact_details
+from kithbook.schema import CONTACTS, LEADS, PROMISING_SCORES
+from kithbook.sources.tables import Source, read_table, read_tables
 
 
 def hot_leads(spark: SparkSession, source: Source, score: str = "Hot") -> DataFrame:
@@ -28,35 +28,33 @@ def lead_overview(spark: SparkSession, source: Source) -> DataFrame:
 
     Each lead brings all interactions of its contact, so two equal leads count them twice.
     """
-    contacts, interactions, leads = read_tables(spark, source, CONTACTS, INTERACTIONS, LEADS)
-    return _attention(leads, contacts, interactions).orderBy(
-        "interaction_count", "name", "lead_score", "stage"
-    )
+    leads, people = read_table(spark, source, LEADS), _contacts_with_counts(spark, source)
+    return _attention(leads, people).orderBy("interaction_count", "name", "lead_score", "stage")
 
 
 def neglected_leads(
     spark: SparkSession, source: Source, scores: Sequence[str] = PROMISING_SCORES
 ) -> DataFrame:
     """The rows of the lead overview that have one of these scores and no interaction."""
-    contacts, interactions, leads = read_tables(spark, source, CONTACTS, INTERACTIONS, LEADS)
+    leads, people = read_table(spark, source, LEADS), _contacts_with_counts(spark, source)
     promising = leads.where(F.col("lead_score").isin(*scores))
-    return _attention(promising, contacts, interactions).where(F.col("interaction_count") == 0)
+    return _attention(promising, people).where(F.col("interaction_count") == 0)
 
 
-def _attention(leads: DataFrame, contacts: DataFrame, interactions: DataFrame) -> DataFrame:
+def _attention(leads: DataFrame, people: DataFrame) -> DataFrame:
     return (
         leads.groupBy("contact_id", "lead_score", "stage")
         .agg(F.count("*").alias("lead_count"))
-        .join(_contacts_with_counts(contacts, interactions), "contact_id")
+        .join(people, "contact_id")
         .groupBy("name", "lead_score", "stage")
         .agg(F.sum(F.col("lead_count") * F.col("n_interactions")).alias("interaction_count"))
     )
 
 
-def _contacts_with_counts(contacts: DataFrame, interactions: DataFrame) -> DataFrame:
+def _contacts_with_counts(spark: SparkSession, source: Source) -> DataFrame:
     return (
-        contact_details(contacts)
-        .join(activity_by_contact(interactions), "contact_id", "left")
+        contact_details(read_table(spark, source, CONTACTS))
+        .join(ACTIVITY.read(spark, source), "contact_id", "left")
         .select("contact_id", "name", F.zeroifnull("interaction_count").alias("n_interactions"))
     )
 
@@ -66,9 +64,9 @@ def lead_interaction_counts(spark: SparkSession, source: Source) -> DataFrame:
 
     Scores sort as text, descending, which gives Warm, Hot, Cold.
     """
-    contacts, interactions, leads = read_tables(spark, source, CONTACTS, INTERACTIONS, LEADS)
+    leads, people = read_table(spark, source, LEADS), _contacts_with_counts(spark, source)
     return (
-        lookup(leads, _contacts_with_counts(contacts, interactions), salted(leads, "contact_id"))
+        lookup(leads, people, salted(leads, "contact_id"))
         .orderBy(F.desc("lead_score"), "id")
         .select("name", "lead_score", "stage", "n_interactions")
     )

@@ -7,10 +7,15 @@ from pyspark.sql import functions as F
 
 from kithbook.functions.money import or_zero
 from kithbook.operators.joins import lookup, without_children
-from kithbook.operators.latest import newest_per_key
 from kithbook.operators.skew import salted
-from kithbook.reports.summaries import accounts, contact_details
-from kithbook.schema import STORED_TABLES
+from kithbook.reports.summaries import (
+    ACTIVITY,
+    SPENDING,
+    Summary,
+    contact_details,
+    customer_contacts,
+)
+from kithbook.schema import CONTACTS, CUSTOMERS, LEADS
 from kithbook.sources.tables import Source, read_tables
 
 
@@ -21,7 +26,7 @@ def contact_360(spark: SparkSession, source: Source) -> DataFrame:
     lifetime value, so that column must not be summed.
     """
     return (
-        contact_profiles(spark, source)
+        PROFILES.read(spark, source)
         .orderBy(F.desc("lifetime_value"), "name", F.coalesce("lead_id", "contact_id"))
         .select("name", "lead_stage", "is_customer", "lifetime_value", "last_channel")
     )
@@ -29,19 +34,19 @@ def contact_360(spark: SparkSession, source: Source) -> DataFrame:
 
 def contact_profiles(spark: SparkSession, source: Source) -> DataFrame:
     """The rows of :func:`contact_360` in no order, with the email and the contact and lead ids."""
-    contacts, interactions, leads, customers, orders = read_tables(spark, source, *STORED_TABLES)
-    last_touches = newest_per_key(interactions, "contact_id", "received_at")
+    contacts, leads, customers = read_tables(spark, source, CONTACTS, LEADS, CUSTOMERS)
+    accounts = customer_contacts(customers).join(SPENDING.read(spark, source), "customer_id", "left")
     profiles = (
         contact_details(contacts)
-        .join(accounts(customers, orders), "contact_id", "left")
-        .join(last_touches, "contact_id", "left")
+        .join(accounts, "contact_id", "left")
+        .join(ACTIVITY.read(spark, source), "contact_id", "left")
         .select(
             "contact_id",
             "email",
             "name",
             F.col("customer_id").isNotNull().alias("is_customer"),
             or_zero("total_amount").alias("lifetime_value"),
-            F.col("channel").alias("last_channel"),
+            "last_channel",
         )
     )
     # Spark cannot split the right side of a left join, which is where the leads of a hot contact
@@ -51,3 +56,6 @@ def contact_profiles(spark: SparkSession, source: Source) -> DataFrame:
         "contact_id", F.col("id").alias("lead_id"), F.col("stage").alias("lead_stage")
     ).unionByName(leadless.select(F.col("id").alias("contact_id")), allowMissingColumns=True)
     return lookup(lines, profiles, salted(leads, "contact_id", spread_by="lead_id"))
+
+
+PROFILES = Summary("contact_profiles", contact_profiles)

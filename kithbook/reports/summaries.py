@@ -5,11 +5,32 @@ Each offers more columns than most callers need; Spark computes only those that
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithbook.functions.money import exact_mean, total_with_status
-from kithbook.schema import OPEN_STAGES
+from kithbook.operators.latest import recency
+from kithbook.schema import INTERACTIONS, OPEN_STAGES, ORDERS
+from kithbook.sources.tables import Source, read_table
+
+
+@dataclass(frozen=True)
+class Summary:
+    """A table that several reports derive from the stored ones.
+
+    A job that publishes many reports computes it once, and hands it to them as part of their source.
+    """
+
+    name: str
+    compute: Callable[[SparkSession, Source], DataFrame]
+
+    def read(self, spark: SparkSession, source: Source) -> DataFrame:
+        if isinstance(source, Mapping) and self.name in source:
+            return source[self.name]
+        return self.compute(spark, source)
 
 
 def contact_details(contacts: DataFrame) -> DataFrame:
@@ -31,6 +52,8 @@ def activity_by_contact(interactions: DataFrame) -> DataFrame:
     return interactions.groupBy("contact_id").agg(
         F.count("*").alias("interaction_count"),
         F.max("received_at").alias("last_interaction_at"),
+        F.max(recency("received_at")).alias("recency"),
+        F.max_by("channel", recency("received_at")).alias("last_channel"),
     )
 
 
@@ -57,3 +80,13 @@ def orders_by_customer(orders: DataFrame) -> DataFrame:
 def accounts(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Every customer with both its ids and its order summary, which is null without orders."""
     return customer_contacts(customers).join(orders_by_customer(orders), "customer_id", "left")
+
+
+ACTIVITY = Summary(
+    "contact_activity",
+    lambda spark, source: activity_by_contact(read_table(spark, source, INTERACTIONS)),
+)
+SPENDING = Summary(
+    "customer_spending",
+    lambda spark, source: orders_by_customer(read_table(spark, source, ORDERS)),
+)

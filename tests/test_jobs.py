@@ -1,14 +1,23 @@
+from collections import Counter
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from kithbook.matching.merging import merge_duplicate_contacts
 from kithbook.plans import jobs, sql
+from kithbook.plans.plan import run_plan
 from kithbook.reports import sql as report_sql
 from kithbook.reports.customers import customer_tiers
-from kithbook.schema import INTERACTIONS
+from kithbook.schema import CONTACTS, INTERACTIONS, LEADS, ORDERS
 from kithbook.sources import storage
-from kithbook.sources.publishing import OutputConflict, tables_after
+from kithbook.sources.publishing import OutputConflict, read_output, tables_after
 from kithbook.sources.tables import read_table
+from kithbook.writes.contacts import upsert_contacts
+from kithbook.writes.leads import update_lead_stage
+from kithbook.writes.orders import update_order_status
+from kithbook.writes.preview import preview_feeds
 from tests.support import assert_matches_sql, at, file_contents, rows_of, write_rows
 
 STATED_IN_SQL = {
@@ -118,3 +127,85 @@ def test_an_output_is_not_reused_for_another_clock_or_other_input(spark, tables,
     write_rows(f"{source}/lead_imports.parquet", "lead_imports", [{"email": "a@x"}])
     with pytest.raises(OutputConflict):
         jobs.run_lead_desk(spark, source, output)
+
+
+def test_an_input_that_changes_but_keeps_its_size_is_noticed(spark, tables, output):
+    source = tables(order_updates=[{"order_id": 1}])
+    feed = Path(source, "order_updates.parquet")
+    update_order_status(spark, source, output)
+    size = feed.stat().st_size
+    write_rows(feed, "order_updates", [{"order_id": 2}])
+    assert feed.stat().st_size == size
+    with pytest.raises(OutputConflict):
+        update_order_status(spark, source, output)
+
+
+def test_rows_that_come_a_run_late_replace_only_what_they_would_have(spark, tables, tmp_path):
+    source = inbox = tables(contacts=[{"name": "Kept", "email": "k"}], leads=[{}], customer_orders=[{}])
+    for number, stage, status in [(10, "Won", "Refunded"), (5, "New", "Paid"), (7, "Lost", "Paid")]:
+        batch = {"batch_id": number, "name": f"From {number}", "phone": str(number)}
+        feeds = {
+            "contact_imports": [
+                {"line_id": 2 * number + n, "email": email, **batch} for n, email in enumerate("kn")
+            ],
+            "stage_moves": [{"move_id": number, "stage": stage}],
+            "order_updates": [{"update_id": number, "order_id": 1, "status": status}],
+        }
+        for name, rows in feeds.items():
+            write_rows(f"{inbox}/{name}.parquet", name, rows)
+        output = str(tmp_path / str(number))
+        for write in (upsert_contacts, update_lead_stage, update_order_status):
+            write(spark, source, output)
+        source = tables_after(spark, source, output)
+    contacts = rows_of(read_table(spark, source, CONTACTS), "email", "name", "phone")
+    assert sorted(contacts) == [("k", "Kept", "10"), ("n", "From 5", "10")]
+    assert rows_of(read_table(spark, source, LEADS), "stage") == [("Won",)]
+    assert rows_of(read_table(spark, source, ORDERS), "status") == [("Refunded",)]
+
+
+def test_the_id_of_a_merged_contact_is_never_given_again(spark, tables, tmp_path):
+    source = tables(contacts=[{"email": "a"}, {"email": "A"}], contact_imports=[{"email": "new"}])
+    for day in ("first", "second"):
+        merge_duplicate_contacts(spark, source, str(tmp_path / day))
+        source = tables_after(spark, source, str(tmp_path / day))
+    assert sorted(rows_of(upsert_contacts(spark, source), "id", "email")) == [(1, "a"), (3, "new")]
+
+
+FEED_OF_WRITE = {
+    "upsert_contacts": "contact_imports",
+    "append_interactions": "interaction_feed",
+    "insert_leads_by_email": "lead_imports",
+    "update_lead_stage": "stage_moves",
+    "insert_orders_by_email": "order_imports",
+    "update_order_status": "order_updates",
+}
+
+
+def test_the_preview_foretells_a_full_run_on_a_first_and_a_second_day(spark, awkward, tmp_path):
+    source, applied = awkward, Counter()
+    for output in (str(tmp_path / "first"), str(tmp_path / "second")):
+        foretold = {row[:2]: row[2] for row in rows_of(preview_feeds(spark, source))}
+        jobs.run_all_in_order(spark, source, output)
+        happened = Counter()
+        for write, feed in FEED_OF_WRITE.items():
+            for (reasons,) in rows_of(read_output(spark, f"{output}/{write}", "quarantine"), "reasons"):
+                happened.update((feed, reason) for reason in reasons.split(","))
+            ledger = read_output(spark, f"{output}/{write}", f"applied_{feed}").count()
+            happened[feed, "already_applied"] = applied[feed]
+            happened[feed, "accepted"], applied[feed] = ledger - applied[feed], ledger
+        assert foretold == +happened
+        source = tables_after(spark, source, output)
+
+
+def test_the_reports_of_a_full_run_share_their_scans(spark, awkward, output, monkeypatch):
+    plans, write = {}, DataFrameWriter.parquet
+
+    def write_and_record(writer, path):
+        plans[path] = {file.partition(".parquet")[0] for file in writer._df.inputFiles()}
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_record)
+    run_plan(spark, replace(jobs.FULL_RUN, writes={}), awkward, output, at("2025-01-01"))
+    assert len(plans) == 23
+    assert sum(any(name.endswith("/interactions") for name in read) for read in plans.values()) == 2
+    assert sum(any("/contact_profiles/" in name for name in read) for read in plans.values()) == 1

@@ -46,7 +46,9 @@ def customer_churn_model(
             customers.select("customer_id", churned, probability.alias("churn_probability")),
         )
         draft.write_json("model", {"folds": [asdict(model) for model in models]})
-        draft.write_json("quality", classifier_quality(scores, churned, F.col("churn_probability")))
+        quality = classifier_quality(scores, churned, F.col("churn_probability"))
+        is_constant = any(model.is_constant for model in models)
+        draft.write_json("quality", quality | {"is_constant": is_constant})
 
     folder = run_step(spark, "customer_churn_model", source, output, _READS, build, clock=clock)
     return read_output(spark, folder, "scores")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import UTC, datetime
 
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kithbook.functions.text import folded
 from kithbook.functions.times import MICROS_PER_DAY, instant, micros_between
-from kithbook.models.linear import MIN_EXAMPLES, LinearModel, fit_linear
+from kithbook.models.linear import WEIGHT_DECIMALS, LinearModel, fit_linear
 from kithbook.models.quality import classifier_quality
 from kithbook.operators.joins import lookup
 from kithbook.operators.running import last_seen, running_total, with_running
@@ -21,19 +20,23 @@ from kithbook.sources.publishing import Draft, read_json, read_output, run_step
 from kithbook.sources.tables import Source, read_tables
 
 TEST_FROM = datetime(2024, 7, 1, tzinfo=UTC)
-# The commonest sources get a weight each, and all others share the base rate.
-WEIGHTED_SOURCES = 24
-# One contact's leads together weigh at most this much, so that a catch-all cannot steer the model.
-MAX_CONTACT_WEIGHT = 20
+# The pull of a source's effect toward none, worth about four times as many leads.
+SOURCE_PRIOR = 4
 _READS = (CONTACTS, INTERACTIONS, LEADS)
 
 
 def lead_win_model(
-    spark: SparkSession, source: Source, output: str | None = None, test_from: datetime = TEST_FROM
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    test_from: datetime = TEST_FROM,
+    contact_weight: int = 20,
 ) -> DataFrame:
     """Learn from the closed leads made before ``test_from``, and score every lead.
 
-    Later closed leads measure the model, beside a ranking by Hot, Warm and Cold alone.
+    Later closed leads measure the model, beside a ranking by Hot, Warm and Cold alone. The weight
+    of one contact's leads in training levels off smoothly at ``contact_weight``, so that a catch-all
+    cannot steer the model.
     """
     won = F.col("stage") == "Won"
     split = (
@@ -44,28 +47,32 @@ def lead_win_model(
 
     def build(draft: Draft) -> None:
         leads = draft.materialize(_leads_as_made(spark, source).withColumn("split", split))
-        training = draft.materialize(_weighted(leads.where(F.col("split") == "train")))
-        sources = _commonest_sources(training)
-        model = fit_linear(training, "binomial", won, _features(sources), F.col("weight"))
-        draft.write_json("model", {"sources": sources, "regression": asdict(model)})
+        training = leads.where(F.col("split") == "train")
+        training = draft.materialize(_weighted(training, contact_weight))
+        model = fit_linear(training, "binomial", won, _features(), F.col("weight"))
+        draft.write_json("model", {"regression": asdict(model)})
+        effects = draft.write("source_effects", _source_effects(training, model, won))
 
-        scored = leads.withColumn("win_probability", model.predict(_features(sources)))
+        scored = _scored(leads, model, effects)
         draft.write("scores", scored.select("lead_id", "split", "win_probability"))
         test = scored.where(F.col("split") == "test")
         by_label = F.when(F.col("lead_score") == "Hot", 1).when(F.col("lead_score") == "Warm", 0.5)
         baseline = classifier_quality(test, won, by_label.otherwise(0))["roc_auc"]
         quality = classifier_quality(test, won, F.col("win_probability"))
-        draft.write_json("quality", {**quality, "roc_auc_of_lead_score": baseline})
+        quality |= {"roc_auc_of_lead_score": baseline, "is_constant": model.is_constant}
+        draft.write_json("quality", quality)
 
-    folder = run_step(spark, "lead_win_model", source, output, _READS, build, test_from=test_from)
+    parameters = {"test_from": test_from, "contact_weight": contact_weight}
+    folder = run_step(spark, "lead_win_model", source, output, _READS, build, **parameters)
     return read_output(spark, folder, "scores")
 
 
 def score_leads(spark: SparkSession, source: Source, model_folder: str) -> DataFrame:
     """Score the leads of a source with the model that :func:`lead_win_model` published."""
-    saved = read_json(spark, model_folder, "model")
-    probability = LinearModel(**saved["regression"]).predict(_features(saved["sources"]))
-    return _leads_as_made(spark, source).select("lead_id", probability.alias("win_probability"))
+    model = LinearModel(**read_json(spark, model_folder, "model")["regression"])
+    effects = read_output(spark, model_folder, "source_effects")
+    scored = _scored(_leads_as_made(spark, source), model, effects)
+    return scored.select("lead_id", "win_probability")
 
 
 def _leads_as_made(spark: SparkSession, source: Source) -> DataFrame:
@@ -103,20 +110,28 @@ def _leads_as_made(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _weighted(leads: DataFrame) -> DataFrame:
-    crowded = leads.groupBy("contact_id").count().where(F.col("count") > MAX_CONTACT_WEIGHT)
-    weight = F.coalesce(MAX_CONTACT_WEIGHT / F.col("count"), F.lit(1.0))
-    contact = salted(leads, "contact_id", spread_by="lead_id")
-    return lookup(leads, crowded, contact, "left").withColumn("weight", weight).drop("count")
+def _weighted(leads: DataFrame, contact_weight: int) -> DataFrame:
+    crowding = F.count("*") / contact_weight
+    weights = leads.groupBy("contact_id").agg((F.tanh(crowding) / crowding).alias("weight"))
+    return lookup(leads, weights, salted(leads, "contact_id", spread_by="lead_id"))
 
 
-def _commonest_sources(leads: DataFrame) -> list[str]:
-    counts = leads.dropna(subset="source").groupBy("source").count()
-    ranked = counts.where(F.col("count") >= MIN_EXAMPLES).orderBy(F.desc("count"), "source")
-    return [row.source for row in ranked.take(WEIGHTED_SOURCES)]
+def _source_effects(training: DataFrame, model: LinearModel, won: Column) -> DataFrame:
+    """What every source adds to the log odds, by one Newton step from the regression's forecast."""
+    expected, weight = model.predict(_features()), F.col("weight")
+    surprise = F.sum(weight * (won.cast("int") - expected))
+    certainty = F.sum(weight * expected * (1 - expected)) + SOURCE_PRIOR
+    effect = F.round(surprise / certainty, WEIGHT_DECIMALS).alias("effect")
+    return training.dropna(subset="source").groupBy("source").agg(effect)
 
 
-def _features(sources: Sequence[str]) -> dict[str, Column]:
+def _scored(leads: DataFrame, model: LinearModel, effects: DataFrame) -> DataFrame:
+    with_effects = lookup(leads, effects, salted(leads, "source", spread_by="lead_id"), "left")
+    probability = model.predict(_features(), offset=F.zeroifnull("effect"))
+    return with_effects.withColumn("win_probability", probability)
+
+
+def _features() -> dict[str, Column]:
     quiet_days = micros_between("last_touch_at", "created_at") / MICROS_PER_DAY
     return {
         "is_hot": F.col("lead_score") == "Hot",
@@ -127,5 +142,4 @@ def _features(sources: Sequence[str]) -> dict[str, Column]:
         "touches": F.col("touches") / (F.col("touches") + 3),
         "meetings": F.col("meetings") / (F.col("meetings") + 1),
         "touched_lately": F.exp(-quiet_days / 30),
-        **{f"source_{rank}": F.col("source") == name for rank, name in enumerate(sources)},
     }

@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 Family = Literal["binomial", "poisson"]
 
-# With fewer examples of an outcome than this, a model learns only the overall rate.
-MIN_EXAMPLES = 10
 # The pull of the weights toward zero, worth about this many rows.
 PRIOR_ROWS = 4
 # Later digits depend on the order in which tasks finish.
@@ -30,9 +28,13 @@ class LinearModel:
     intercept: float
     weights: Mapping[str, float]
 
-    def predict(self, features: Mapping[str, Column]) -> Column:
+    @property
+    def is_constant(self) -> bool:
+        return not self.weights
+
+    def predict(self, features: Mapping[str, Column], offset: Column | float = 0.0) -> Column:
         terms = (weight * _as_number(features[name]) for name, weight in self.weights.items())
-        score = sum(terms, F.lit(self.intercept))
+        score = sum(terms, F.lit(self.intercept) + offset)
         return 1 / (1 + F.exp(-score)) if self.family == "binomial" else F.exp(score)
 
 
@@ -47,7 +49,10 @@ def fit_linear(
     features: Mapping[str, Column],
     weight: Column | None = None,
 ) -> LinearModel:
-    """Fit a model in a handful of passes over ``rows``. A null feature counts as 0."""
+    """Fit a model in a handful of passes over ``rows``. A null feature counts as 0.
+
+    Nothing can be fitted if an outcome never occurs or no feature varies. The model is then constant.
+    """
     examples = rows.select(
         label.cast("double").alias("label"),
         (F.lit(1.0) if weight is None else weight).alias("weight"),
@@ -61,7 +66,7 @@ def fit_linear(
     ).first()
     informative = [name for name in features if facts.varies[name]]
     scarcest = min(facts.positives, facts.zeros) if family == "binomial" else facts.positives
-    if scarcest < MIN_EXAMPLES or not informative:
+    if not scarcest or not informative:
         rate = facts.rate or 0.5
         intercept = math.log(rate / (1 - rate) if family == "binomial" else rate)
         return LinearModel(family, intercept, {})

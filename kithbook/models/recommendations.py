@@ -1,9 +1,9 @@
 """Suggesting services from what similar customers order.
 
-Customers tend to stay in one line of business, which shows as a word that keeps coming back in
-their orders, like "payroll". Customers with the same such word are peers, and each is offered the
-services that most of its peers have bought and it has not. No step pairs customers or services, or
-scores every service for every customer: all work is proportional to the number of orders.
+The *circle* of a service is the customers who have it among their few most ordered ones. All that
+they have bought makes up the circle's list, and a customer is offered what leads the list of its own
+favourite. So each purchase is paired with a few services and not with all others, however large its
+customer. Only co-purchases count, and not the wording of a service.
 """
 
 from __future__ import annotations
@@ -13,11 +13,11 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kithbook.functions.text import folded, words
+from kithbook.functions.text import folded
 from kithbook.functions.times import instant
-from kithbook.operators.joins import lookup
-from kithbook.operators.latest import first_per_key
+from kithbook.operators.joins import JoinKey, lookup
 from kithbook.operators.running import running_count, with_running
+from kithbook.operators.skew import salted
 from kithbook.schema import ORDERS
 from kithbook.sources.publishing import Draft, read_output, run_step
 from kithbook.sources.tables import Source, read_table
@@ -33,17 +33,18 @@ def service_recommendations(
     output: str | None = None,
     cut: datetime = CUT,
     slots: int = 5,
+    favourites: int = 3,
 ) -> DataFrame:
     """For each customer with an order before ``cut``, the best services that it had not bought.
 
-    Later orders only measure the result: the published quality counts how many suggestions were
-    bought, beside the same count for the best sellers.
+    A customer is in the circles of this many ``favourites``. Later orders only measure the result:
+    the published quality counts how many suggestions were bought, and how many best sellers.
     """
 
     def build(draft: Draft) -> None:
         orders = read_table(spark, source, ORDERS)
         history = draft.materialize(_purchases(orders.where(F.col("created_at") < instant(cut))))
-        circles = draft.materialize(_circles(history, draft.materialize(_word_uses(history))))
+        circles = draft.materialize(_circles(history, favourites))
         lists = _ranked_lists(draft.materialize(_buyer_counts(history, circles)))
         offers = draft.materialize(_best_unbought(history, circles, lists, slots))
         suggested = offers.select("customer_id", F.posexplode("suggested").alias("slot", "service"))
@@ -51,8 +52,9 @@ def service_recommendations(
         later = _purchases(orders.where(F.col("created_at") >= instant(cut)))
         draft.write_json("quality", _hits(offers, later))
 
+    parameters = {"cut": cut, "slots": slots, "favourites": favourites}
     folder = run_step(
-        spark, "service_recommendations", source, output, [ORDERS], build, cut=cut, slots=slots
+        spark, "service_recommendations", source, output, [ORDERS], build, **parameters
     )
     return read_output(spark, folder, "recommendations")
 
@@ -66,47 +68,28 @@ def _purchases(orders: DataFrame) -> DataFrame:
     )
 
 
-def _word_uses(history: DataFrame) -> DataFrame:
-    """In how many of a customer's orders each word, a possible ``circle``, occurs."""
+def _circles(history: DataFrame, favourites: int) -> DataFrame:
+    """Each customer's ``circles``: its most ordered services, and on a tie the more widely bought."""
+    buyers = history.groupBy("service").agg(F.count("*").alias("buyers"))
+    liking = Window.partitionBy("customer_id").orderBy(F.desc("orders"), F.desc("buyers"), "service")
     return (
-        history.withColumn("circle", F.explode(F.array_distinct(words("service"))))
-        .groupBy("customer_id", "circle")
-        .agg(F.sum("orders").alias("uses"))
+        lookup(history, buyers, salted(history, "service", spread_by="customer_id"))
+        .withColumn("place", F.row_number().over(liking))
+        .where(F.col("place") <= favourites)
+        .groupBy("customer_id")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "service")))["service"].alias("circles"))
     )
 
 
-def _circles(history: DataFrame, uses: DataFrame) -> DataFrame:
-    """Each customer's ``circle``: the word that best marks its line of business.
-
-    A word marks a line of business to the extent that whoever orders it once orders it again more
-    often than chance. A customer's word is the one with most such weight in its orders.
-    """
-    sizes = history.groupBy("customer_id").agg(F.sum("orders").alias("size"))
-    # Figures are shares of a customer's orders, so that a huge customer weighs like any other.
-    shares = lookup(uses, sizes, "customer_id").withColumns(
-        {
-            "share": F.col("uses") / F.col("size"),
-            "again": F.try_divide(F.col("uses") - 1, F.col("size") - 1),
-        }
-    )
-    share, again = F.col("share"), F.col("again")
-    repeat_rate = F.sum(share * again) / (F.sum(F.when(again.isNotNull(), share)) + 0.5)
-    chance = F.sum(share) / max(sizes.count(), 1)
-    loyalty = shares.groupBy("circle").agg(F.round(repeat_rate - chance, 6).alias("loyalty"))
-    weighted = lookup(uses, loyalty.where(F.col("loyalty") > 0), "circle")
-    strongest = (F.col("uses") * F.col("loyalty")).desc()
-    best = first_per_key(weighted, ["customer_id"], strongest, F.col("circle"))
-    return best.select("customer_id", "circle")
-
-
-def _in_both_circles(rows: DataFrame, circles: DataFrame) -> DataFrame:
-    """Each row of a customer once for its own circle, if it has one, and once for everyone."""
-    both = F.explode(F.array_compact(F.array("circle", F.lit(_EVERYONE))))
-    return lookup(rows, circles, "customer_id", "left").withColumn("circle", both)
+def _in_circles(rows: DataFrame, circles: DataFrame, by_customer: JoinKey) -> DataFrame:
+    """Each row of a customer once for each ``circle`` of that customer, and once for everyone."""
+    each = F.explode(F.array_append("circles", _EVERYONE))
+    return lookup(rows, circles, by_customer).withColumn("circle", each).drop("circles")
 
 
 def _buyer_counts(history: DataFrame, circles: DataFrame) -> DataFrame:
-    return _in_both_circles(history, circles).groupBy("circle", "service").count()
+    by_customer = salted(history, "customer_id", spread_by="service")
+    return _in_circles(history, circles, by_customer).groupBy("circle", "service").count()
 
 
 def _ranked_lists(counts: DataFrame) -> DataFrame:
@@ -125,10 +108,12 @@ def _best_unbought(
     history: DataFrame, circles: DataFrame, lists: DataFrame, slots: int
 ) -> DataFrame:
     """Per customer, the arrays ``suggested`` and ``best_sellers`` of services new to it."""
-    ranks = _ranks_to_read(history, slots)
+    first_circles = circles.withColumn("circles", F.slice("circles", 1, 1))
+    by_customer = salted(history, "customer_id", spread_by="rank")
+    wanted = _in_circles(_ranks_to_read(history, slots), first_circles, by_customer)
     place = F.row_number().over(Window.partitionBy("customer_id", "circle").orderBy("rank"))
     shortlisted = (
-        lookup(_in_both_circles(ranks, circles), lists, ["circle", "rank"])
+        lookup(wanted, lists, ["circle", salted(wanted, "rank", spread_by="customer_id")])
         .join(history, ["customer_id", "service"], "left_anti")
         .withColumn("place", place)
         .where(F.col("place") <= slots)

@@ -32,12 +32,17 @@ BASKET_ORDERS = 20
 
 
 def customer_spend_forecast(
-    spark: SparkSession, source: Source, output: str | None = None, cut: datetime = CUT
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    cut: datetime = CUT,
+    customer_weight: int = 30,
 ) -> DataFrame:
     """Forecast the three months from ``cut`` on, beside the real totals of those and the last.
 
     Nothing from the cut on bears on the forecast. The published quality sets its error beside that
-    of simply repeating the previous quarter.
+    of simply repeating the previous quarter. A customer's weight in training levels off smoothly at
+    that of ``customer_weight`` orders a quarter, so that a huge one does not decide the fit alone.
     """
 
     def build(draft: Draft) -> None:
@@ -45,21 +50,24 @@ def customer_spend_forecast(
         views = draft.materialize(_customers_at_cuts(orders, cut, TRAINING_QUARTERS))
         present = views.where(F.col("quarters_back") == 0)
         # Fitting the ratio to the pace, weighted by the pace, is a Poisson model with an exposure.
-        # The weight is capped so that one huge customer does not decide the fit alone.
         model = fit_linear(
             views.where(F.col("quarters_back") > 0),
             "poisson",
             F.col("actual_orders") / _pace(),
             _features(),
-            weight=F.least(_pace(), F.lit(STEADY_ORDERS)),
+            weight=customer_weight * F.tanh(_pace() / customer_weight),
         )
         basket = present.agg(F.try_divide(F.sum("total"), F.sum("orders"))).first()[0]
         saved = {"regression": asdict(model), "usual_basket": float(basket or 0)}
         draft.write_json("model", saved)
         forecast = present.select("customer_id", "previous_total", "actual_total", _predict(saved))
-        draft.write_json("quality", _errors(draft.write("forecast", forecast)))
+        errors = _errors(draft.write("forecast", forecast))
+        draft.write_json("quality", errors | {"is_constant": model.is_constant})
 
-    folder = run_step(spark, "customer_spend_forecast", source, output, [ORDERS], build, cut=cut)
+    parameters = {"cut": cut, "customer_weight": customer_weight}
+    folder = run_step(
+        spark, "customer_spend_forecast", source, output, [ORDERS], build, **parameters
+    )
     return read_output(spark, folder, "forecast")
 
 

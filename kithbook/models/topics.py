@@ -1,45 +1,36 @@
 """Discovering what the interaction notes are about.
 
-Stock phrases such as "Left a voicemail" or "No action needed" would dominate any clustering, and
-say nothing about the subject. So clauses that recur word for word in many notes are found first
-and set aside. What is left of each note, its gist, is clustered by wording. The clustering starts
-too fine and merges clusters that are alike, so the number of topics comes from the data.
+A subject shows as a phrase that recurs in many notes and in many different clauses, like "wants a
+discount". A stock phrase like "No action needed" recurs as well, but always as the same clause, and
+a frame like "Spoke to ..." is in nearly every note. So every phrase of up to three words gets a
+weight from those three counts, and a note's topic is its heaviest phrase. No text is left out, no
+vocabulary is fixed, and the number of topics comes from the data.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, NGram, Normalizer, StopWordsRemover
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kithbook.functions.text import words
 from kithbook.operators.joins import lookup
+from kithbook.operators.latest import first_per_key
 from kithbook.operators.skew import salted
 from kithbook.schema import INTERACTIONS
 from kithbook.sources.publishing import Draft, read_output, run_step
 from kithbook.sources.tables import Source, read_table
 
-# A clause is a stock phrase if it occurs in this share of all notes, and in at least this many.
-STOCK_SHARE, MIN_STOCK_NOTES = 0.006, 5
-MAX_STOCK_PHRASES = 1000
-VOCABULARY_SIZE = 4096
-FINE_CLUSTERS = 80
-# Clusters whose mean directions have a greater cosine than this are one topic.
-SAME_TOPIC = 0.5
-# How much terms like "for the" count toward that likeness.
-FILLER_WEIGHT = 0.5
+PHRASE_WORDS = 3
 KEYWORDS_PER_TOPIC = 3
 
 # Keywords that give a discovered topic a broad name. They have no part in finding the topics.
 THEMES = {
     "pricing": ("price", "pricing", "cost", "charge", "quote", "discount", "budget", "offers"),
-    "billing": ("bill", "billed", "invoice", "pay", "paid", "receipt", "refund", "money"),
+    "billing": ("bill", "billed", "invoice", "pay", "paid", "unpaid", "receipt", "refund", "money"),
     "faults": ("error", "fault", "fails", "broken", "slow", "lost", "cannot", "fix"),
-    "scheduling": ("date", "deadline", "schedule", "booked", "start", "kick"),
+    "scheduling": ("date", "deadline", "schedule", "booked", "start", "kick-off"),
     "agreements": ("signed", "terms", "clause", "renewal", "cancel"),
     "feedback": ("pleased", "happy", "recommend", "doubts", "complaint"),
 }
@@ -58,15 +49,14 @@ def interaction_note_topics(
 
     def build(draft: Draft) -> None:
         log = read_table(spark, source, INTERACTIONS)
-        notes = draft.materialize(log.select("id", _clauses("notes").alias("clauses")))
-        gists = draft.materialize(notes.select("id", _gist(_stock_phrases(notes)).alias("gist")))
-        wordings = draft.materialize(_with_terms(gists.groupBy("gist").count()))
-        labelled = draft.materialize(_with_topics(wordings, themes))
-        tags = lookup(gists, labelled, salted(gists, "gist"), "left").drop("gist", "count")
-        topics = labelled.groupBy("topic", "keywords", "theme").agg(
-            F.sum("count").alias("note_count"), F.max_by("gist", "count").alias("example")
-        )
-        draft.write_all({"tags": tags, "topics": topics})
+        uses = draft.materialize(log.select("id", F.explode_outer(_clauses("notes")).alias("clause")))
+        clauses = draft.materialize(uses.dropna().groupBy("clause").agg(F.count("*").alias("uses")))
+        phrased = draft.materialize(_heaviest_phrases(clauses, log.count()))
+        weighed = lookup(uses, phrased, salted(uses, "clause"), "left")
+        notes = draft.materialize(first_per_key(weighed, ["id"], F.desc("weight"), F.col("clause")))
+        topics = draft.write("topics", _describe(notes, themes))
+        names = topics.select("topic", "keywords", "theme")
+        draft.write("tags", lookup(notes.select("id", "topic"), names, salted(notes, "topic"), "left"))
 
     folder = run_step(
         spark, "interaction_note_topics", source, output, [INTERACTIONS], build, themes=themes
@@ -80,81 +70,80 @@ def _clauses(text: str) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(clause), 0))
 
 
-def _stock_phrases(notes: DataFrame) -> list[str]:
-    threshold = max(MIN_STOCK_NOTES, STOCK_SHARE * notes.count())
-    counts = notes.select(F.explode("clauses").alias("clause")).groupBy("clause").count()
-    common = counts.where(F.col("count") >= threshold).orderBy(F.desc("count"), "clause")
-    return [row.clause for row in common.take(MAX_STOCK_PHRASES)]
-
-
-def _gist(stock_phrases: list[str]) -> Column:
-    """A note without its stock phrases; the whole note if it has nothing else."""
-    own = F.filter("clauses", lambda clause: ~clause.isin(stock_phrases))
-    return F.concat_ws(". ", F.when(F.size(own) > 0, own).otherwise(F.col("clauses")))
-
-
-def _with_terms(gists: DataFrame) -> DataFrame:
-    """Add each gist's words and pairs of neighbouring words, leaving out gists that have none."""
-    worded = gists.where(F.col("gist") != "").withColumn("words", words("gist"))
-    paired = NGram(n=2, inputCol="words", outputCol="pairs").transform(worded)
-    return paired.select(*gists.columns, F.array_union("words", "pairs").alias("terms"))
-
-
-def _with_topics(wordings: DataFrame, themes: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Cluster distinct gists, each weighted by its number of notes, and describe the clusters."""
-    if wordings.isEmpty():
-        blanks = {"topic": F.lit(0), "keywords": F.lit(""), "theme": F.lit("")}
-        return wordings.drop("terms").withColumns(blanks)
-    vectors, terms = _as_vectors(wordings)
-    # The block solver fails when there are fewer distinct points than clusters.
-    model = KMeans(k=FINE_CLUSTERS, weightCol="count", maxIter=8, solver="row", seed=1).fit(vectors)
-
-    fillers = set(StopWordsRemover.loadDefaultStopWords("english")) - {"cannot"}
-    weights = [FILLER_WEIGHT if fillers.issuperset(term.split()) else 1 for term in terms]
-    # Squaring plays down the terms that only some notes of a cluster have.
-    topic_of_cluster, directions = _merge_alike(np.square(model.clusterCenters()) * weights)
-    keywords = _keywords(directions, terms, fillers)
-    topic = F.get(F.lit(topic_of_cluster), "prediction")
-    return model.transform(vectors).select(
-        "gist",
-        "count",
-        topic.alias("topic"),
-        F.get(F.lit([", ".join(each) for each in keywords]), topic).alias("keywords"),
-        F.get(F.lit([_theme(each, themes) for each in keywords]), topic).alias("theme"),
+def _words(clause: str) -> Column:
+    return F.regexp_extract_all(clause, F.lit(r"\p{L}[\p{L}\p{M}'-]*"), 0)
+
+
+def _is_filler(word: Column) -> Column:
+    return word.isin(sorted(set(StopWordsRemover.loadDefaultStopWords("english")) - {"cannot"}))
+
+
+def _with_content_words(clauses: DataFrame) -> DataFrame:
+    """One row for each clause and ``word`` of it that is no filler."""
+    worded = clauses.withColumn("word", F.explode(F.array_distinct(_words("clause"))))
+    return worded.where(~_is_filler(F.col("word")))
+
+
+def _with_phrases(clauses: DataFrame) -> DataFrame:
+    """One row for each clause and ``topic`` phrase of it, with the phrase's ``size`` in words."""
+    start, size = F.col("start"), F.col("size")
+    return (
+        clauses.withColumn("words", _words("clause"))
+        .select("*", F.posexplode("words").alias("start", "first_word"))
+        .withColumn("size", F.explode(F.sequence(F.lit(1), F.lit(PHRASE_WORDS))))
+        .where(start + size <= F.size("words"))
+        .withColumn("topic", F.concat_ws(" ", F.slice("words", start + 1, size)))
+        .drop("words")
     )
 
 
-def _as_vectors(wordings: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Add ``features`` of length 1, so that long and short gists compare; also give the terms."""
-    counter = CountVectorizer(inputCol="terms", outputCol="seen", vocabSize=VOCABULARY_SIZE)
-    fitted = counter.fit(wordings)
-    scaler = Normalizer(inputCol="seen", outputCol="features")
-    return scaler.transform(fitted.transform(wordings)), fitted.vocabulary
-
-
-def _merge_alike(centres: np.ndarray) -> tuple[list[int], np.ndarray]:
-    """The topic of each cluster, and each topic's direction, by merging the closest pair first."""
-    labels = np.arange(len(centres))
-    while True:
-        _, labels = np.unique(labels, return_inverse=True)
-        sums = np.eye(labels.max() + 1)[labels].T @ centres
-        directions = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-12)
-        likeness = np.triu(directions @ directions.T, k=1)
-        if likeness.max() <= SAME_TOPIC:
-            return labels.tolist(), directions
-        kept, merged = np.unravel_index(likeness.argmax(), likeness.shape)
-        labels[labels == merged] = kept
-
-
-def _keywords(directions: np.ndarray, terms: Sequence[str], fillers: set[str]) -> list[list[str]]:
-    """Each topic's heaviest single words, down to half the weight of the first."""
-    weights = directions * [" " not in term and term not in fillers for term in terms]
-    return [
-        [terms[i] for i in np.argsort(-row)[:KEYWORDS_PER_TOPIC] if row[i] > row.max() / 2]
-        for row in weights
-    ]
-
-
-def _theme(keywords: Sequence[str], themes: Mapping[str, Sequence[str]]) -> str:
-    """The theme of the first keyword that has one."""
-    return next((name for word in keywords for name in themes if word in themes[name]), "other")
+def _heaviest_phrases(clauses: DataFrame, note_count: int) -> DataFrame:
+    """Each clause with its heaviest phrase as ``topic``, and that phrase's ``weight`` in it."""
+    # A clause can be very long, so its many phrases carry only its number.
+    numbered = clauses.withColumn("number", F.xxhash64("clause"))
+    phrases = _with_phrases(numbered).drop("clause")
+    # A phrase that opens with a filler, like "for the payroll", is a piece of a longer thought.
+    telling = F.col("size") ** 2 * F.when(_is_filler(F.col("first_word")), 0.01).otherwise(1)
+    weights = phrases.groupBy("topic").agg(
+        (F.log(F.sum("uses") + 0.01) * F.log1p(F.count("*")) * F.max(telling)).alias("weight")
+    )
+    weighed = lookup(phrases, weights, salted(phrases, "topic", spread_by="number"))
+    best = first_per_key(weighed, ["number"], F.desc("weight"), F.col("start"), F.col("size"))
+
+    words = _with_content_words(numbered).drop("clause")
+    shares = words.groupBy("word").agg((F.sum("uses") / max(note_count, 1)).alias("share"))
+    commonest = (
+        lookup(words, shares, salted(words, "word", spread_by="number"))
+        .groupBy("number")
+        .agg(F.max("share").alias("share"))
+    )
+    distinction = F.greatest(1 - F.zeroifnull("share"), F.lit(0.001))
+    return (
+        numbered.join(best.select("number", "topic", "weight"), "number")
+        .join(commonest, "number", "left")
+        .select("clause", "topic", (F.col("weight") * distinction).alias("weight"))
+    )
+
+
+def _describe(notes: DataFrame, themes: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Each topic's size and an example, with keywords and a theme from words that most of it has."""
+    clauses = notes.dropna(subset="topic").groupBy("topic", "clause").count()
+    sizes = clauses.groupBy("topic").agg(
+        F.sum("count").alias("note_count"),
+        F.max(F.struct("count", "clause"))["clause"].alias("example"),
+    )
+    word = F.col("word")
+    theme = F.coalesce(*(F.when(word.isin(*own), name) for name, own in themes.items()), F.lit(None))
+    ranking = Window.partitionBy("topic").orderBy(F.col("theme").isNull(), F.desc("count"), "word")
+    ranked = F.sort_array(F.collect_list(F.struct("rank", "word", "theme")))
+    counts = _with_content_words(clauses).groupBy("topic", "word").agg(F.sum("count").alias("count"))
+    named = (
+        lookup(counts, sizes.drop("example"), "topic")
+        .where(2 * F.col("count") > F.col("note_count"))
+        .withColumn("theme", theme.cast("string"))
+        .withColumn("rank", F.row_number().over(ranking))
+        .where(F.col("rank") <= KEYWORDS_PER_TOPIC)
+        .groupBy("topic")
+        .agg(F.concat_ws(", ", ranked["word"]).alias("keywords"), ranked[0]["theme"].alias("theme"))
+    )
+    return sizes.join(named, "topic", "left").fillna({"keywords": "", "theme": "other"})

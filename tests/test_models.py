@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kithbook.models import sql
+from kithbook.models import recommendations, sql
 from kithbook.models.channels import missing_channel_model, suggest_channels
 from kithbook.models.churn import customer_churn_model
 from kithbook.models.lead_wins import lead_win_model, score_leads
@@ -13,10 +13,12 @@ from kithbook.models.recommendations import service_recommendations
 from kithbook.models.segments import customer_segments
 from kithbook.models.spend import CUT, customer_spend_forecast, forecast_spend
 from kithbook.models.topics import interaction_note_topics
+from kithbook.operators.skew import salted
 from kithbook.schema import CHANNELS, LEADS, ORDERS, STORED_TABLES
 from kithbook.sources.publishing import read_json, read_output
 from kithbook.sources.tables import read_table
-from tests.support import assert_matches_sql, at, bag_of, rows_of, run_sql
+from kithbook.sources.workspace import materialize
+from tests.support import assert_matches_sql, at, bag_of, rows_of, run_sql, settings
 
 
 def _roc_auc(scores, outcomes):
@@ -70,6 +72,22 @@ def test_a_catch_all_contact_does_not_steer_the_lead_model(spark, sample, output
     assert quality["roc_auc"] > quality["roc_auc_of_lead_score"] + 0.03
 
 
+def test_the_rarest_of_many_sources_still_moves_a_score(spark, tables):
+    outcomes = [(f"fair {n % 40}", ("Won", "Lost")[n // 40 % 2]) for n in range(800)]
+    outcomes += [("rare", "Won")] * 8
+    leads = [{"contact_id": n, "source": s, "stage": stage} for n, (s, stage) in enumerate(outcomes)]
+    scores = dict(rows_of(lead_win_model(spark, tables(leads=leads)), "lead_id", "win_probability"))
+    assert scores[808] > scores[1] + 0.1
+
+
+def test_a_few_examples_are_learned_from_and_a_constant_model_says_so(spark, tables, tmp_path):
+    won, lost = {"lead_score": "Hot", "stage": "Won"}, {"lead_score": "Cold", "stage": "Lost"}
+    for name, leads, is_constant in [("both", [won, won, lost], False), ("one", [won, won], True)]:
+        lead_win_model(spark, tables(leads=leads), str(tmp_path / name))
+        quality = read_json(spark, f"{tmp_path}/{name}/lead_win_model", "quality")
+        assert quality["is_constant"] == is_constant
+
+
 def test_churn_is_recognised_without_seeing_the_customers_own_status(spark, sample, output):
     scores = customer_churn_model(spark, sample, output).toPandas().set_index("customer_id")
     auc = _roc_auc(scores.churn_probability, scores.is_churned)
@@ -153,7 +171,9 @@ def test_every_buyer_gets_as_many_new_services_as_there_are(spark, any_tables):
         assert len(set(offer)) == len(offer) == min(5, len(catalogue - own))
 
 
-def test_suggestions_are_bought_more_often_than_best_sellers(spark, sample, output):
+@pytest.mark.parametrize("names", ["description", "md5(nullif(lower(trim(description)), ''))"])
+def test_suggestions_are_bought_more_often_than_best_sellers(spark, sample, output, names):
+    sample = {ORDERS.name: read_table(spark, sample, ORDERS).withColumn("description", F.expr(names))}
     before, after = _purchases(spark, sample)
     buyers = Counter(service for own in before.values() for service in own)
     best_sellers = sorted(buyers, key=lambda service: (-buyers[service], service))
@@ -168,6 +188,17 @@ def test_suggestions_are_bought_more_often_than_best_sellers(spark, sample, outp
     assert quality == {"hits": hits, "best_seller_hits": bar}
 
 
+def test_the_purchases_of_one_huge_customer_are_paired_in_many_tasks(spark, as_if_large):
+    history = spark.range(4_000).selectExpr("1L AS customer_id", "string(id) AS service", "1 AS orders")
+    history = materialize(history)
+    by_customer = salted(history, "customer_id", spread_by="service")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        pairs = recommendations._in_circles(history, recommendations._circles(history, 3), by_customer)
+        sizes = bag_of(pairs, F.spark_partition_id())
+    assert sizes.total() == 4_000 * 4
+    assert max(sizes.values()) < sizes.total() / 3
+
+
 def test_segments_are_tight_and_customers_lie_nearest_their_own(spark, sample, output):
     buyers = customer_segments(spark, sample, output).toPandas()
     logs = np.log1p(buyers[["recency_days", "order_count", "order_total"]].astype(float).clip(0))
@@ -209,6 +240,38 @@ def test_topics_follow_the_subject_and_not_the_stock_phrases(spark, tables, outp
     assert len(subjects) <= topics.count() <= 2 * len(subjects)
 
 
+# Subjects made up for the tests below.
+SUBJECTS = {
+    "The invoice is still unpaid": "billing",
+    "Asked for a lower price": "pricing",
+    "The export ends with an error": "faults",
+}
+
+
+def _themes(spark, tables, notes):
+    tags = interaction_note_topics(spark, tables(interactions=[{"notes": text} for text in notes]))
+    return [theme for _, theme in sorted(rows_of(tags, "id", "theme"))]
+
+
+def _made_up_words(count):
+    generator = random.Random(count)
+    return ["".join(generator.choices("bdgklmaeiou", k=8)) for _ in range(count)]
+
+
+@pytest.mark.parametrize("people", [4, 600])
+def test_a_subject_that_recurs_word_for_word_is_a_topic(spark, tables, people):
+    pick, names = random.Random(1).choice, _made_up_words(people)
+    chosen = [pick(list(SUBJECTS)) for _ in range(3_000)]
+    notes = [f"{subject}. Spoke to {pick(names)} {pick(names)}." for subject in chosen]
+    assert _themes(spark, tables, notes) == [SUBJECTS[subject] for subject in chosen]
+
+
+def test_a_rare_subject_is_kept_among_thousands_of_commoner_words(spark, tables):
+    generator, words = random.Random(2), _made_up_words(5_000)
+    notes = [" ".join(generator.choices(words, k=12)) for _ in range(4_000)]
+    assert _themes(spark, tables, [*SUBJECTS] * 3 + notes)[:3] == list(SUBJECTS.values())
+
+
 FIXED_PARTS = {
     lead_win_model: (sql.LEAD_SPLITS, "win_probability BETWEEN 0 AND 1"),
     customer_churn_model: (sql.CHURN_LABELS, "churn_probability BETWEEN 0 AND 1"),

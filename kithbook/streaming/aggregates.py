@@ -1,4 +1,4 @@
-"""Live counts and totals, held in Spark's state store and pre-aggregated before each shuffle."""
+"""Live counts and totals, pre-aggregated before each shuffle."""
 
 from __future__ import annotations
 
@@ -29,8 +29,15 @@ CUSTOMER_TIERS = LiveTable(
 )
 DAILY_COUNTS = LiveTable(
     "daily_channel_counts",
-    "activity_date date, channel string, interaction_count bigint, contact_count bigint",
+    "activity_date date, channel string, interaction_count bigint, contact_count bigint, day int",
     keys=("activity_date", "channel"),
+    part="day",
+)
+DAILY_CONTACTS = LiveTable(
+    "daily_contacts",
+    "day int, channel string, contact_id bigint",
+    keys=("day", "channel", "contact_id"),
+    part="day",
 )
 
 
@@ -82,37 +89,31 @@ def stream_daily_channel_counts(
 ) -> DataFrame:
     """Keep exact counts of interactions and distinct contacts per UTC day and channel current.
 
-    A stream cannot count distinct values. So beside each day's total, the state holds an entry for
-    each of its contacts, and an entry that only the present micro-batch has touched is a new one.
+    A stream cannot count distinct values. So a second table lists who has been counted, and each
+    micro-batch reads only the days that it brings rows for.
     """
     sink = open_sink(spark, "stream_daily_channel_counts", source, output, [INTERACTIONS])
-    entries = (
+    touches = (
         read_stream(spark, source, INTERACTIONS, pace)
         .where(F.col("received_at").isNotNull())
-        .select(
-            utc_date("received_at").alias("activity_date"),
-            "channel",
-            F.explode(F.array("contact_id", F.lit(None))).alias("contact_id"),
-            F.current_timestamp().alias("batch"),
-        )
-        .groupBy("activity_date", "channel", "contact_id")
-        .agg(F.count("*").alias("n"), (F.min("batch") == F.max("batch")).alias("is_new"))
+        .select(F.unix_date(utc_date("received_at")).alias("day"), "channel", "contact_id")
     )
 
-    def apply(changed: DataFrame, batch: Batch) -> None:
-        is_total = F.col("contact_id").isNull()
-        day = F.struct(*DAILY_COUNTS.keys)
-        before = batch.read(DAILY_COUNTS).select(day.alias("day"), "contact_count")
+    def apply(rows: DataFrame, batch: Batch) -> None:
+        days = [day for (day,) in rows.select("day").distinct().collect()]
+        newcomers = batch.draft.materialize(rows.distinct().subtract(batch.read(DAILY_CONTACTS, days)))
+        one, zero = F.lit(1), F.lit(0)
+        totals = ("interaction_count", "contact_count")
         counts = (
-            changed.groupBy(*DAILY_COUNTS.keys)
-            .agg(
-                F.max(F.when(is_total, F.col("n"))).alias("interaction_count"),
-                F.count_if(~is_total & F.col("is_new")).alias("new_contacts"),
-            )
-            .join(before, day == F.col("day"), "left")
-            .withColumn("contact_count", F.zeroifnull("contact_count") + F.col("new_contacts"))
+            batch.read(DAILY_COUNTS, days)
+            .select("day", "channel", *totals)
+            .union(rows.select("day", "channel", one, zero))
+            .union(newcomers.select("day", "channel", zero, one))
+            .groupBy("day", "channel")
+            .agg(*(F.sum(name).alias(name) for name in totals))
+            .withColumn("activity_date", F.date_from_unix_date("day"))
         )
-        batch.write({DAILY_COUNTS: counts})
+        batch.write({DAILY_COUNTS: batch.draft.materialize(counts), DAILY_CONTACTS: newcomers})
 
-    run_stream(entries, sink, apply, pace)
-    return sink.read(DAILY_COUNTS)
+    run_stream(touches, sink, apply, pace)
+    return sink.read(DAILY_COUNTS).drop("day")

@@ -4,36 +4,69 @@ A join of the two streams would need a watermark, and so would lose late answers
 pair every lead of a busy contact with all its interactions. Instead time is cut into slots as long
 as the grace period, and only a contact's first and last touch in each slot are kept. A lead's
 grace period covers the end of one slot and the start of the next, so two lookups settle it.
+
+All three tables are kept in parts by slot, and a micro-batch reads only the parts that it concerns.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+import math
+from dataclasses import dataclass, replace
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithbook.functions.times import DEFAULT_CLOCK, floor_divide, in_micros, instant
-from kithbook.operators.joins import lookup
+from kithbook.functions.times import (
+    DEFAULT_CLOCK,
+    MICROS_PER_DAY,
+    floor_divide,
+    in_micros,
+    instant,
+)
+from kithbook.operators.joins import lookup, union_all
+from kithbook.operators.skew import salted
 from kithbook.schema import INTERACTIONS, LEADS, PROMISING_SCORES
 from kithbook.sources.tables import Source
+from kithbook.streaming.clock import read_ticks, tick
 from kithbook.streaming.runner import CATCH_UP, Pace, open_sink, read_stream, run_stream
 from kithbook.streaming.sink import Batch, LiveTable
 
 ALERTS = LiveTable(
     "alerts",
     "lead_id bigint, contact_id bigint, lead_score string, created_at timestamp, "
-    "due_at timestamp, is_withdrawn boolean",
+    "due_at timestamp, part bigint, is_withdrawn boolean",
     keys=("lead_id",),
     removed_flag="is_withdrawn",
+    part="part",
 )
+# The unanswered leads that are not due yet.
+WAITING = replace(ALERTS, name="waiting")
 TOUCHES = LiveTable(
     "touches",
-    "contact_id bigint, slot bigint, first_at timestamp, last_at timestamp",
+    "contact_id bigint, slot bigint, part bigint, first_at timestamp, last_at timestamp",
     keys=("contact_id", "slot"),
+    part="part",
 )
 
 
+@dataclass(frozen=True)
+class _Calendar:
+    """Slots one microsecond longer than the grace period, in parts of at least a day."""
+
+    grace: int
+
+    @property
+    def part_length(self) -> int:
+        return (self.grace + 1) * math.ceil(MICROS_PER_DAY / (self.grace + 1))
+
+    def slot(self, time: Column | str) -> Column:
+        return floor_divide(F.unix_micros(time), self.grace + 1)
+
+    def part(self, time: Column | str) -> Column:
+        return floor_divide(F.unix_micros(time), self.part_length)
+
+
 def stream_unanswered_leads(
     spark: SparkSession,
     source: Source,
@@ -44,46 +77,85 @@ def stream_unanswered_leads(
 ) -> DataFrame:
     """Keep a table of the Hot and Warm leads with no interaction in their ``grace`` period.
 
-    An answer that arrives late withdraws the alert. Returns the alerts due by ``clock``.
+    An alert is raised once that period is over by ``clock``, or by the real time in a job that keeps
+    running. An answer that arrives late withdraws it. Returns the alerts due by ``clock``.
     """
     reads = [LEADS, INTERACTIONS]
     sink = open_sink(spark, "stream_unanswered_leads", source, output, reads, grace=grace)
-    slot_length = in_micros(grace) + 1
+    calendar = _Calendar(in_micros(grace))
     watched = (
         read_stream(spark, source, LEADS, pace)
         .where(F.col("lead_score").isin(*PROMISING_SCORES) & F.col("created_at").isNotNull())
         .select(F.col("id").alias("lead_id"), "contact_id", "lead_score", "created_at")
-        .withColumn("due_at", F.timestamp_micros(F.unix_micros("created_at") + in_micros(grace)))
+        .withColumn("due_at", F.timestamp_micros(F.unix_micros("created_at") + calendar.grace))
     )
     touched = (
         read_stream(spark, source, INTERACTIONS, pace)
         .where(F.col("received_at").isNotNull())
         .select("contact_id", "received_at")
     )
+    is_due = F.col("due_at") <= instant(clock)
+    tick(sink, datetime.now(UTC) if pace.interval else clock)
+    events = (
+        watched.unionByName(touched, allowMissingColumns=True)
+        .withColumn("part", calendar.part(F.coalesce("created_at", "received_at")))
+        .unionByName(read_ticks(sink), allowMissingColumns=True)
+    )
 
     def apply(rows: DataFrame, batch: Batch) -> None:
-        new_leads = rows.where(F.col("lead_id").isNotNull()).select(watched.columns)
-        fresh = _touches(rows.where(F.col("lead_id").isNull()), slot_length)
-        known = batch.read(TOUCHES)
-        revised = batch.draft.materialize(
-            _combined(fresh, known.join(fresh, list(TOUCHES.keys), "left_semi"))
-        )
-        nearby = _combined(known, revised).where(_spanned_by(new_leads, slot_length))
-        raised = _settle(new_leads, nearby, slot_length).where(~F.col("is_withdrawn"))
-        withdrawn = _settle(batch.read(ALERTS), revised, slot_length).where("is_withdrawn")
-        batch.write({ALERTS: raised.unionByName(withdrawn), TOUCHES: revised})
-
-    run_stream(watched.unionByName(touched, allowMissingColumns=True), sink, apply, pace)
-    due = sink.read(ALERTS).where(F.col("due_at") <= instant(clock))
-    return due.select("lead_id", "contact_id", "lead_score", "due_at")
-
-
-def _slot(time: str, slot_length: int) -> Column:
-    return floor_divide(F.unix_micros(time), slot_length)
-
-
-def _touches(interactions: DataFrame, slot_length: int) -> DataFrame:
-    return interactions.groupBy("contact_id", _slot("received_at", slot_length).alias("slot")).agg(
+        batch.write(_changes(rows, batch, calendar))
+        if pace.interval:
+            tick(sink, datetime.now(UTC))
+
+    run_stream(events, sink, apply, pace)
+    return sink.read(ALERTS).where(is_due).select("lead_id", "contact_id", "lead_score", "due_at")
+
+
+def _changes(rows: DataFrame, batch: Batch, calendar: _Calendar) -> dict[LiveTable, DataFrame]:
+    is_lead, is_touch = F.col("lead_id").isNotNull(), F.col("received_at").isNotNull()
+    earlier = batch.recall("clock").get("now")
+    lead_parts, touch_parts, now = rows.agg(
+        F.collect_set(F.when(is_lead, F.col("part"))),
+        F.collect_set(F.when(is_touch, F.col("part"))),
+        F.greatest(F.max("tick"), F.lit(earlier).cast("bigint")),
+    ).first()
+    batch.draft.write_json("clock", {"now": now})
+
+    fresh = _touches(rows.where(is_touch), calendar)
+    known = batch.read(TOUCHES, touch_parts).join(fresh, list(TOUCHES.keys), "left_semi")
+    revised = batch.draft.materialize(_combined(fresh, known))
+    nearby = batch.read(TOUCHES, {part + step for part in lead_parts for step in (0, 1)})
+
+    answerable = {part - step for part in touch_parts for step in (0, 1)}
+    last_due = (now - calendar.grace) // calendar.part_length
+    ripe = {part for part in batch.parts(WAITING) if part <= last_due}
+    if earlier is not None:
+        ripe = {part for part in ripe if part >= (earlier - calendar.grace) // calendar.part_length}
+    open_leads = {
+        "new": rows.where(is_lead),
+        "waiting": batch.read(WAITING, answerable | ripe),
+        "raised": batch.read(ALERTS, answerable),
+    }
+    columns = ALERTS.struct.names[:-1]
+    leads = union_all(
+        each.select(*columns, F.lit(was).alias("was")) for was, each in open_leads.items()
+    )
+    settled = batch.draft.materialize(_settle(leads, _combined(nearby, revised), calendar))
+
+    was, answered = F.col("was"), F.col("is_withdrawn")
+    is_due = F.unix_micros("due_at") <= now
+    waits = ~answered & ~is_due
+    waiting = settled.where(F.when(was == "new", waits).when(was == "waiting", ~waits))
+    return {
+        ALERTS: settled.where(F.when(was == "raised", answered).otherwise(is_due & ~answered)),
+        WAITING: waiting.withColumn("is_withdrawn", ~waits),
+        TOUCHES: revised,
+    }
+
+
+def _touches(interactions: DataFrame, calendar: _Calendar) -> DataFrame:
+    slot = calendar.slot("received_at").alias("slot")
+    return interactions.groupBy("contact_id", slot, "part").agg(
         F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at")
     )
 
@@ -91,27 +163,20 @@ def _touches(interactions: DataFrame, slot_length: int) -> DataFrame:
 def _combined(touches: DataFrame, more: DataFrame) -> DataFrame:
     return (
         touches.unionByName(more)
-        .groupBy(*TOUCHES.keys)
+        .groupBy(*TOUCHES.keys, "part")
         .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
     )
 
 
-def _spanned_by(leads: DataFrame, slot_length: int) -> Column:
-    """A scan filter for the slots in which these leads can be answered."""
-    slot = _slot("created_at", slot_length)
-    first, last = leads.agg(F.min(slot), F.max(slot) + 1).first()
-    return F.col("slot").between(F.lit(first), F.lit(last))
-
-
-def _settle(leads: DataFrame, touches: DataFrame, slot_length: int) -> DataFrame:
-    """Set ``is_withdrawn`` to whether one of the touches lies in the lead's grace period."""
-    keys = list(TOUCHES.keys)
-    own_slot = touches.select(*keys, "last_at")
-    next_slot = touches.withColumn("slot", F.col("slot") - 1).select(*keys, "first_at")
-    slotted = leads.withColumn("slot", _slot("created_at", slot_length))
+def _settle(leads: DataFrame, touches: DataFrame, calendar: _Calendar) -> DataFrame:
+    """Add ``is_withdrawn``: whether one of the touches lies in the lead's grace period."""
+    own_slot = touches.select(*TOUCHES.keys, "last_at")
+    next_slot = touches.withColumn("slot", F.col("slot") - 1).select(*TOUCHES.keys, "first_at")
+    slotted = leads.withColumn("slot", calendar.slot("created_at"))
+    keys = [salted(leads, "contact_id", spread_by="lead_id"), "slot"]
     answered = (F.col("last_at") >= F.col("created_at")) | (F.col("first_at") <= F.col("due_at"))
     return (
         lookup(lookup(slotted, own_slot, keys, "left"), next_slot, keys, "left")
         .withColumn("is_withdrawn", F.coalesce(answered, F.lit(False)))
-        .select(ALERTS.struct.names)
+        .select(*leads.columns, "is_withdrawn")
     )

@@ -4,17 +4,24 @@ Each micro-batch publishes one folder, ``batches/<number>``, with its rows for a
 job. For a keyed table these are only the changed rows, so writing costs as much as the batch and
 not as much as the table. Every so often a batch holds the whole table instead, which bounds what a
 reader has to merge.
+
+A table that is kept in *parts* is never rewritten whole. An index says which batches hold rows of
+which part, so a reader of a few parts opens only those, and each part is compacted on its own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import json
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kithbook.concurrency import side_by_side
 from kithbook.operators.joins import union_all
 from kithbook.operators.latest import first_per_key
 from kithbook.sources import storage
@@ -23,19 +30,24 @@ from kithbook.sources.tables import dataset_path, no_rows
 
 BATCHES_PER_SNAPSHOT = 16
 
+_BATCH = T.StructField("_batch", T.IntegerType())
+_FIRSTS = "map<string, int>"
+
 
 @dataclass(frozen=True)
 class LiveTable:
     """A table that a stream writes.
 
     Without ``keys`` it only grows. With them a later row replaces an earlier one, or removes it if
-    the later row's ``removed_flag`` column is true.
+    the later row's ``removed_flag`` column is true. ``part`` names a number column that stays the same
+    for a key, and whose values are as few as the days of a calendar.
     """
 
     name: str
     ddl: str
     keys: tuple[str, ...] = ()
     removed_flag: str | None = None
+    part: str | None = None
 
     @property
     def struct(self) -> T.StructType:
@@ -58,14 +70,18 @@ class Sink:
         names = storage.list_names(self.spark, f"{self.folder}/batches")
         return [int(name) for name in names if name.isdigit()]
 
-    def read(self, table: LiveTable, before: int | None = None) -> DataFrame:
-        """The table as it stands, or as it stood ``before`` the batch with that number."""
+    def read(
+        self, table: LiveTable, before: int | None = None, parts: Collection[int] | None = None
+    ) -> DataFrame:
+        """The table or some ``parts`` of it, as it stands or stood ``before`` a batch number."""
         if before is None:
             before = max(self.batches(), default=-1) + 1
         if before == 0:
             return self.initial.get(table, no_rows(self.spark, table.struct))
         if not table.keys:
             return self._scan(table, range(before))
+        if table.part:
+            return self._read_parts(table, self.index(table, before), parts)
         snapshot = next(filter(_is_snapshot, reversed(range(before))))
         rows = self._scan(table, [snapshot])
         later = [
@@ -77,9 +93,31 @@ class Sink:
         changes = first_per_key(union_all(later), table.keys, F.desc("_batch")).drop("_batch")
         return _merged(table, rows, changes)
 
-    def _scan(self, table: LiveTable, batches: Sequence[int]) -> DataFrame:
+    def index(self, table: LiveTable, before: int) -> dict[int, list[int]]:
+        """For each part, the batches with its rows, from the last one that holds all of them."""
+        if before == 0:
+            return {}
+        index = read_json(self.spark, self.batch_folder(before - 1), f"{table.name}_index")
+        return {int(part): batches for part, batches in index.items()}
+
+    def _read_parts(
+        self, table: LiveTable, index: Mapping[int, list[int]], parts: Collection[int] | None
+    ) -> DataFrame:
+        wanted = {part: own for part, own in index.items() if parts is None or part in parts}
+        if not wanted:
+            return no_rows(self.spark, table.struct)
+        part = F.col(table.part)
+        firsts = F.from_json(F.lit(json.dumps({p: own[0] for p, own in wanted.items()})), _FIRSTS)
+        rows = self._scan(table, set(chain(*wanted.values())), _BATCH)
+        rows = rows.where(f"{table.part} IN ({', '.join(map(str, wanted))})")
+        rows = rows.where(F.col(_BATCH.name) >= firsts[part.cast("string")])
+        if any(len(own) > 1 for own in wanted.values()):
+            rows = first_per_key(rows, table.keys, F.desc(_BATCH.name))
+        return _still_there(table, rows).drop(_BATCH.name)
+
+    def _scan(self, table: LiveTable, batches: Iterable[int], *more: T.StructField) -> DataFrame:
         paths = [dataset_path(self.batch_folder(number), table.name) for number in batches]
-        return self.spark.read.schema(table.struct).parquet(*paths)
+        return self.spark.read.schema(T.StructType([*table.struct, *more])).parquet(*paths)
 
 
 @dataclass(frozen=True)
@@ -90,37 +128,64 @@ class Batch:
     number: int
     draft: Draft
 
-    def read(self, table: LiveTable) -> DataFrame:
-        """The table as the earlier batches left it."""
-        return self.sink.read(table, before=self.number)
+    def read(self, table: LiveTable, parts: Collection[int] | None = None) -> DataFrame:
+        """The table, or some parts of it, as the earlier batches left it."""
+        return self.sink.read(table, self.number, parts)
+
+    def parts(self, table: LiveTable) -> list[int]:
+        return list(self.sink.index(table, self.number))
+
+    def recall(self, name: str) -> dict:
+        """The figures that the batch before wrote under this name; none in the first batch."""
+        if self.number == 0:
+            return {}
+        return read_json(self.sink.spark, self.sink.batch_folder(self.number - 1), name)
 
     def write(self, changes: Mapping[LiveTable, DataFrame]) -> None:
         """Record the new and changed rows of each table."""
-        contents = {}
-        for table, rows in changes.items():
-            rows = rows.select(table.struct.names)
-            if table.keys and _is_snapshot(self.number):
-                rows = _merged(table, self.read(table), rows)
-            contents[table.name] = rows
-        self.draft.write_all(contents)
+        side_by_side(self.sink.spark, [partial(self._write, *item) for item in changes.items()])
 
     def reserve_ids(self, count: int, highest_stored_id: int) -> int:
         """Take ``count`` ids that no earlier batch took, and return the one before the first."""
-        after = highest_stored_id
-        if self.number > 0:
-            previous = self.sink.batch_folder(self.number - 1)
-            after = max(after, read_json(self.sink.spark, previous, "numbering")["highest_id"])
+        after = max(highest_stored_id, self.recall("numbering").get("highest_id", 0))
         self.draft.write_json("numbering", {"highest_id": after + count})
         return after
 
+    def _write(self, table: LiveTable, changes: DataFrame) -> None:
+        rows = changes.select(table.struct.names)
+        if table.part:
+            rows = self._indexed(table, rows)
+        elif table.keys and _is_snapshot(self.number):
+            rows = _merged(table, self.read(table), rows)
+        self.draft.write(table.name, rows)
+
+    def _indexed(self, table: LiveTable, changes: DataFrame) -> DataFrame:
+        """Enter the changed parts in the index, and add all rows of those in too many batches."""
+        index = self.sink.index(table, self.number)
+        changed = [part for (part,) in changes.select(table.part).distinct().collect()]
+        index |= {part: [*index.get(part, []), self.number] for part in changed}
+        if scattered := [part for part in changed if len(index[part]) > BATCHES_PER_SNAPSHOT]:
+            # Removals stay in, since the other parts still need them.
+            changes = _untouched(table, self.read(table, scattered), changes).unionByName(changes)
+            index |= dict.fromkeys(scattered, [self.number])
+        self.draft.write_json(f"{table.name}_index", index)
+        # Sorted files have statistics by which a reader skips the other parts.
+        return changes.withColumn(_BATCH.name, F.lit(self.number)).orderBy(table.part, *table.keys)
+
 
 def _is_snapshot(number: int) -> bool:
     return number % BATCHES_PER_SNAPSHOT == 0
 
 
 def _merged(table: LiveTable, rows: DataFrame, changes: DataFrame) -> DataFrame:
+    return _untouched(table, rows, changes).unionByName(_still_there(table, changes))
+
+
+def _untouched(table: LiveTable, rows: DataFrame, changes: DataFrame) -> DataFrame:
     # Keys are compared as a struct, in which null equals null.
     key = F.struct(*table.keys)
-    untouched = rows.join(changes.select(key.alias("_key")), key == F.col("_key"), "left_anti")
-    kept = changes.where(~F.col(table.removed_flag)) if table.removed_flag else changes
-    return untouched.unionByName(kept)
+    return rows.join(changes.select(key.alias("_key")), key == F.col("_key"), "left_anti")
+
+
+def _still_there(table: LiveTable, rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col(table.removed_flag)) if table.removed_flag else rows

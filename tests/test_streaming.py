@@ -150,7 +150,10 @@ def test_an_alert_falls_due_and_a_late_answer_withdraws_it(spark, tables, tmp_pa
     inbox = Inbox(tmp_path / "inbox", tables(), query)
 
     def alerts_on(day):
-        return rows_of(query(spark, inbox.source, output, at(day)), "lead_id")
+        returned = rows_of(query(spark, inbox.source, output, at(day)), "lead_id")
+        written = Sink(spark, f"{output}/{query.__name__}").read(alerts.ALERTS)
+        assert rows_of(written, "lead_id") == returned
+        return returned
 
     inbox.deliver(
         leads=[{"created_at": "2024-05-01"}],
@@ -162,6 +165,26 @@ def test_an_alert_falls_due_and_a_late_answer_withdraws_it(spark, tables, tmp_pa
     assert alerts_on("2024-12-31") == []
 
 
+def test_a_small_batch_reads_only_the_slots_that_it_concerns(
+    spark, tables, tmp_path, output, monkeypatch
+):
+    query = alerts.stream_unanswered_leads
+    inbox = Inbox(tmp_path / "inbox", tables(), query)
+    inbox.deliver(leads=[{"created_at": "2023-05-01"}], interactions=[{"received_at": "2023-01-01"}])
+    query(spark, inbox.source, output)
+    opened, read = [], sink.Batch.read
+
+    def read_and_record(batch, *what):
+        opened.extend(read(batch, *what).inputFiles())
+        return read(batch, *what)
+
+    monkeypatch.setattr(sink.Batch, "read", read_and_record)
+    later = {"id": 2, "created_at": "2024-05-01", "received_at": "2024-05-02"}
+    inbox.deliver(leads=[later], interactions=[later])
+    assert rows_of(query(spark, inbox.source, output), "lead_id") == [(1,)]
+    assert not opened
+
+
 def test_a_job_with_an_interval_keeps_picking_up_files(spark, tables, tmp_path, output):
     query = aggregates.stream_contact_activity
     inbox = Inbox(tmp_path / "inbox", tables(), query)

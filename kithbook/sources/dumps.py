@@ -1,8 +1,8 @@
 """Exchanging the stored tables with a SQL database, as CSV dumps.
 
 The dialect is that of ``COPY ... WITH (FORMAT csv, HEADER)``: quotes are doubled, a value may span
-lines, an empty field is null and ``""`` is empty text. Such a file cannot be split, so a large
-table should be dumped as a folder of many files.
+lines, an empty field is null and ``""`` is empty text. A table may be one file of any size, or
+a folder of files.
 """
 
 from __future__ import annotations
@@ -16,19 +16,16 @@ from kithbook.concurrency import side_by_side
 from kithbook.operators.joins import row_counts
 from kithbook.schema import STORED_TABLES, Field, Table
 from kithbook.sources.publishing import Draft, describe_paths, output_folder, publish, run_step
-from kithbook.sources.tables import Source, read_table
+from kithbook.sources.records import read_records
+from kithbook.sources.tables import SchemaMismatch, Source, read_table
 
 _DIALECT = {
-    "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_WRITING = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSxxx"}
+_WRITING = {"header": True, "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSxxx"}
 _READING = {
-    "multiLine": True,
-    "lineSep": "\n",
-    "enforceSchema": False,
     "mode": "FAILFAST",
     # Spark reads its null marker as null even when quoted. A database's text cannot be this one,
     # so empty text stays apart from an empty field.
@@ -46,8 +43,8 @@ def export_dumps(spark: SparkSession, source: Source, output: str | None = None)
     def build(draft: Draft) -> None:
         side_by_side(spark, [partial(dump, draft, table) for table in STORED_TABLES])
 
-    folder = run_step(spark, "export_dumps", source, output, STORED_TABLES, build)
-    return row_counts({table.name: _read_dump(spark, folder, table) for table in STORED_TABLES})
+    run_step(spark, "export_dumps", source, output, STORED_TABLES, build)
+    return row_counts({table.name: read_table(spark, source, table) for table in STORED_TABLES})
 
 
 def import_dumps(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -57,12 +54,15 @@ def import_dumps(spark: SparkSession, source: str, output: str | None = None) ->
     the import and publishes nothing.
     """
 
+    def load(draft: Draft, table: Table) -> None:
+        draft.write(table.name, _parse(read_records(spark, _dump_path(source, table), draft), table))
+
     def build(draft: Draft) -> None:
-        draft.write_all({table.name: _read_dump(spark, source, table) for table in STORED_TABLES})
+        side_by_side(spark, [partial(load, draft, table) for table in STORED_TABLES])
 
     folder = f"{output_folder(spark, source, output)}/import_dumps"
-    sizes = describe_paths(spark, [_dump_path(source, table) for table in STORED_TABLES])
-    publish(spark, folder, build, {"inputs": sizes})
+    inputs = describe_paths(spark, [_dump_path(source, table) for table in STORED_TABLES])
+    publish(spark, folder, build, {"inputs": inputs})
     return row_counts({table.name: read_table(spark, folder, table) for table in STORED_TABLES})
 
 
@@ -70,9 +70,14 @@ def _dump_path(folder: str, table: Table) -> str:
     return f"{folder}/{table.name}.csv"
 
 
-def _read_dump(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+def _parse(records: DataFrame, table: Table) -> DataFrame:
+    is_header = F.col("line") == 1
+    names = F.lower(F.regexp_replace("record", '["\r]', ""))
+    if wrong := records.where(is_header & (names != ",".join(table.columns))).take(1):
+        raise SchemaMismatch(f"the header does not conform to {table.name}: {wrong[0].record}")
     as_text = ", ".join(f"{name} string" for name in table.columns)
-    rows = spark.read.schema(as_text).options(**_DIALECT, **_READING).csv(_dump_path(folder, table))
+    fields = F.from_csv("record", as_text, _DIALECT | _READING)
+    rows = records.where(~is_header & (F.col("record") != "")).select(F.inline(F.array(fields)))
     return rows.select(*(_typed(table, field) for field in table.fields))
 
 

@@ -4,9 +4,11 @@ import pytest
 
 from kithbook.schema import CONTACTS, STORED_TABLES
 from kithbook.sources.dumps import export_dumps, import_dumps
+from kithbook.sources.records import read_records
 from kithbook.sources.sql import STORED_ROW_COUNTS
 from kithbook.sources.tables import read_table
-from tests.support import assert_matches_sql, at, bag_of, rows_of
+from kithbook.sources.workspace import Scratch
+from tests.support import assert_matches_sql, at, bag_of, rows_of, settings
 
 
 def test_tables_survive_a_trip_through_csv(spark, any_tables, output):
@@ -51,3 +53,15 @@ def test_columns_in_another_order_fail_the_import(spark, dumps):
     swapped = ["id", "email", "name", *CONTACTS.columns[3:]]
     with pytest.raises(Exception, match="header does not conform"):
         import_dumps(spark, dumps("7,k@x,Kim,,,,", header=swapped))
+
+
+def test_one_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, as_if_large, dumps, output):
+    # Made-up names, with lines that look like records of their own.
+    names = {n: f'"{n}' + '\n9,Fake,f@x,,,,\n\n""' * (n % 4 * n // 9) for n in range(200)}
+    folder = dumps(*(f'{n},"{name.replace(chr(34), 2 * chr(34))}",{n}@x,,,,' for n, name in names.items()))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}), Scratch(spark) as scratch:
+        records = read_records(spark, f"{folder}/contacts.csv", scratch)
+        assert len(set(rows_of(records.selectExpr("spark_partition_id()")))) > 1
+        import_dumps(spark, folder, output)
+    contacts = read_table(spark, f"{output}/import_dumps", CONTACTS)
+    assert sorted(rows_of(contacts, "id", "name")) == list(names.items())

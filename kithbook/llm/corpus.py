@@ -1,10 +1,12 @@
-"""The tables of a corpus, and the key by which a document's row is found again."""
+"""The tables of a corpus, the key by which a row is found again, and joins on common values."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kithbook.operators.joins import lookup
+from kithbook.operators.skew import salted
 from kithbook.sources.tables import dataset_path
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -45,3 +47,11 @@ def row_key() -> list[Column]:
 def keyed_rows(documents: DataFrame) -> DataFrame:
     """Each document's key beside the struct ``row``, inside which no column name can clash."""
     return documents.select(*row_key(), F.struct("*").alias("row"))
+
+
+def join_common(rows: DataFrame, entries: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Join rows to the one entry of their key, any value of which may be very common.
+
+    Text is skewed at every scale, so beside salting, the join stays open to adaptive splitting.
+    """
+    return lookup(rows, entries, salted(rows, key, spread_by), splittable=True)

@@ -32,10 +32,8 @@ from kithbook.llm.batches import (
     run_starts,
     split_words,
 )
-from kithbook.llm.corpus import ROW_KEY, keyed_rows, or_empty, row_key
+from kithbook.llm.corpus import ROW_KEY, join_common, keyed_rows, or_empty, row_key
 from kithbook.operators.components import connected_components
-from kithbook.operators.joins import lookup
-from kithbook.operators.skew import salted
 from kithbook.sources.workspace import Scratch, materialize
 
 # A block holds about this much text. A short text counts as a longer one, which bounds their number.
@@ -100,10 +98,9 @@ def jaccard_classes(
         classes = nodes.groupBy("label").agg(
             F.min("doc_id").alias("class_id"), F.sum("copies").alias("class_size")
         )
-        named = lookup(nodes, classes, salted(nodes, "label", spread_by="node"))
+        named = join_common(nodes, classes, "label", spread_by="node")
         results = ["class_id", "class_size", "n_links"]
-        digest = salted(rows, "digest", spread_by="node")
-        judged = lookup(rows, named.select("digest", *results), digest)
+        judged = join_common(rows, named.select("digest", *results), "digest", spread_by="node")
         return materialize(judged.select("doc_id", *results))
 
 
@@ -184,7 +181,7 @@ def _assign_blocks(nodes: DataFrame, block_bytes: int, scratch: Scratch) -> Data
         .where(F.col("members") > 1)
         .drop("members")
     )
-    filed = scratch.materialize(lookup(filed, shared, salted(filed, "band", spread_by="node")))
+    filed = scratch.materialize(join_common(filed, shared, "band", spread_by="node"))
 
     # A node's lowest candidate is mostly that of its candidates too, so they share a block.
     homes = filed.groupBy("node", "weight").agg(
@@ -193,13 +190,13 @@ def _assign_blocks(nodes: DataFrame, block_bytes: int, scratch: Scratch) -> Data
     sizes = homes.groupBy("home").agg(F.ceil(F.sum("weight") / block_bytes).alias("blocks"))
     block = F.xxhash64("home", F.pmod(F.xxhash64("node"), "blocks"))
     blocked = scratch.materialize(
-        lookup(homes, sizes, salted(filed, "home", spread_by="node")).select(
+        join_common(homes, sizes, "home", spread_by="node").select(
             "node", block.alias("block"), F.explode("bands").alias("band")
         )
     )
     present = blocked.groupBy("band").agg(F.collect_set("block").alias("blocks"))
     return (
-        lookup(blocked, present, salted(blocked, "band", spread_by="node"))
+        join_common(blocked, present, "band", spread_by="node")
         .groupBy("node", "block")
         .agg(F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("partners"))
         .join(nodes.select("node", "copies", "bands", *ROW_KEY), "node")

@@ -38,10 +38,9 @@ from kithbook.llm.batches import (
     ranges,
     run_starts,
 )
-from kithbook.llm.corpus import ROW_KEY, keyed_rows, or_empty, row_key
+from kithbook.llm.corpus import ROW_KEY, join_common, keyed_rows, or_empty, row_key
 from kithbook.llm.suffix_array import adjacent_common_prefixes, suffix_array
 from kithbook.operators.joins import lookup
-from kithbook.operators.skew import salted
 from kithbook.sources.workspace import Scratch, materialize
 
 WINDOW = 200
@@ -235,7 +234,7 @@ def _passage_places(anchors: DataFrame, window: int, group_bytes: int) -> DataFr
     end = F.col("start") + F.col("windows")
     continues = F.lag(_seam(end, stretch)).over(in_text).eqNullSafe(_seam(F.col("start"), stretch))
     return (
-        lookup(anchors.drop("occurrences"), repeated, salted(anchors, "anchor", spread_by="id_key"))
+        join_common(anchors.drop("occurrences"), repeated, "anchor", spread_by="id_key")
         .withColumns({"group": F.xxhash64("region", part), "is_spread": F.col("parts") > 1})
         .withColumn("passage", F.count_if(~continues).over(in_text))
         .groupBy(*ROW_KEY, "passage", "group", "is_spread")

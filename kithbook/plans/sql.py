@@ -1,6 +1,6 @@
 """The result of each job, stated in DuckDB SQL. The tests hold the Spark code to these."""
 
-from kithbook.functions.sql import union_all
+from kithbook.functions.sql import ORDER_STATUSES, union_all
 from kithbook.reports import sql as reports
 from kithbook.writes import sql as writes
 
@@ -56,3 +56,78 @@ ANALYSIS_ROW_COUNTS = union_all(
         "contact_360": reports.CONTACT_360,
     }.items()
 )
+
+# Each migrated rule binds a line only if no stored order breaks it.
+_VALID_AFTER_MIGRATIONS = f"""
+is_payable
+AND (price > 0 OR EXISTS (FROM customer_orders o WHERE o.amount <= 0))
+AND (status IS DISTINCT FROM 'Refunded' OR EXISTS (
+    FROM customer_orders o WHERE o.status = 'Refunded' AND o.updated_at <= o.created_at))
+AND (coalesce(status IN {ORDER_STATUSES}, true) OR status = 'Cancelled' AND NOT EXISTS (
+    FROM customer_orders o WHERE o.status NOT IN {ORDER_STATUSES} AND o.status <> 'Cancelled'))
+"""
+
+MIGRATED_ORDERS = f"""
+SELECT 'stored' AS origin, id AS source_id, *, 'USD' AS currency FROM customer_orders
+UNION ALL
+SELECT 'import', *, 'USD' FROM ({writes.inserted_orders(_VALID_AFTER_MIGRATIONS)})
+"""
+
+ROWS_PER_KEY_AFTER_LOADS = union_all(
+    f"""
+    SELECT '{table}' AS table_name, {key} AS key_value, count(*) AS row_count,
+        count({feed_key}) AS added_count, max({time}) AS last_at
+    FROM (FROM {table} UNION ALL BY NAME FROM ({added})) GROUP BY {key}
+    """
+    for table, key, time, added, feed_key in [
+        ("interactions", "contact_id", "received_at", writes.APPENDED_INTERACTIONS, "message_id"),
+        ("leads", "contact_id", "created_at", writes.INSERTED_LEADS, "line_id"),
+        ("customer_orders", "customer_id", "created_at", writes.INSERTED_ORDERS, "line_id"),
+    ]
+)
+
+
+def _bad_lines(lines: str) -> str:
+    return f"""
+    SELECT batch_id, count(*) AS lines, count(*) FILTER (is_valid IS NOT TRUE) AS bad
+    FROM ({lines}) GROUP BY batch_id
+    """
+
+
+RETRIED_BATCHES = union_all(
+    f"""
+    SELECT '{feed}' AS feed, batch_id, early.lines AS line_count, early.bad AS bad_lines_before,
+        late.bad AS bad_lines_after, late.bad = 0 AS is_loaded
+    FROM ({_bad_lines(lines)}) early JOIN ({_after(steps, _bad_lines(lines))}) late USING (batch_id)
+    WHERE early.bad > 0
+    """
+    for feed, lines, steps in [
+        ("lead_imports", writes.JUDGED_LEAD_LINES, _CONTACT_STEPS[:1]),
+        (
+            "order_imports",
+            writes.JUDGED_ORDER_LINES,
+            [_CONTACT_STEPS[0], _LEAD_STEPS[0], _ORDER_STEPS[0]],
+        ),
+    ]
+)
+
+PORTAL_PAGES = """
+WITH listed AS (
+    SELECT k.id AS customer_id, name, o.id, amount, o.status,
+        row_number() OVER (PARTITION BY k.id ORDER BY o.created_at DESC NULLS FIRST, o.id DESC) AS n
+    FROM customers k JOIN contacts ON contacts.id = contact_id
+    LEFT JOIN customer_orders o ON o.customer_id = k.id
+), pages AS (
+    SELECT customer_id, (n + 19) // 20 AS page_number,
+        coalesce(list(id ORDER BY n) FILTER (id IS NOT NULL), []) AS order_ids
+    FROM listed GROUP BY ALL
+), accounts AS (
+    SELECT customer_id, (max(n) + 19) // 20 AS page_count, name, count(id) AS order_count,
+        sum(amount) AS total_amount, sum(amount) FILTER (status = 'Paid') AS paid_total,
+        sum(amount) FILTER (status = 'Pending') AS pending_total
+    FROM listed GROUP BY ALL
+)
+SELECT customer_id, page_number, page_count, name, order_ids, order_count, total_amount, paid_total,
+    pending_total
+FROM pages JOIN accounts USING (customer_id)
+"""

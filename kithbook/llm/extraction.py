@@ -102,7 +102,7 @@ def _is_copy(lines: Sequence[Line], content: list[int], shared: set[int], same_p
 
 
 def _article_region(lines: Sequence[Line], own: list[int]) -> range:
-    """The article element with the body text, or else the smallest block with that and the headline.
+    """The article element with the body text, or else the smallest block with it and the headline.
 
     The body is the first kind of block after the headline that holds a good part of the page's own
     text. A page without a headline keeps everything from its first own line to its last.

@@ -26,7 +26,7 @@ from kithbook.llm.expressions import (
 )
 
 # The symbols of a text: its words, and single characters of Thai, Lao, Chinese and Japanese.
-_UNSPACED = r"฀-໿⺀-鿿"
+_UNSPACED = r"\x{0E00}-\x{0EFF}\x{2E80}-\x{9FFF}"
 WORD_SYMBOL = rf"[^\s{_UNSPACED}]+|[{_UNSPACED}]"
 CHARACTER_SYMBOL = r"(?s)."
 
@@ -53,7 +53,7 @@ def order_min_hash(
 def likeness(first: Column | str, second: Column | str) -> Column:
     """The share of slots on which two fingerprints agree, from 0 to 1; null if either is null."""
     agreements = F.zip_with(F.split(first, "-"), F.split(second, "-"), lambda a, b: a == b)
-    return let(agreements, lambda slots: count_where(slots, lambda same: same) / F.array_size(slots))
+    return let(agreements, lambda each: count_where(each, lambda same: same) / F.array_size(each))
 
 
 def _kmers(symbols: Column, k: int) -> Column:

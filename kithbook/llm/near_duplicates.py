@@ -5,7 +5,7 @@ Ullman, "Mining of massive datasets", chapter 3.
 
 Exact copies count as one *node*. Two nodes are candidates if a band of their signatures is equal,
 and every candidate pair is verified on the full n-gram sets. Pairs never become rows, though. Nodes
-are gathered into *blocks* of bounded size, similar ones together, and each two blocks with a band in
+are gathered into *blocks* of bounded size, similar ones together, and two blocks with a band in
 common form a *tile*. One task verifies all candidates of a tile and reports one row per node.
 """
 
@@ -36,7 +36,7 @@ from kithbook.llm.corpus import ROW_KEY, join_common, keyed_rows, or_empty, row_
 from kithbook.operators.components import connected_components
 from kithbook.sources.workspace import Scratch, materialize
 
-# A block holds about this much text. A short text counts as a longer one, which bounds their number.
+# A block holds about this much text. Short texts count as longer ones, which bounds their number.
 BLOCK_BYTES = 2**22
 _LEAST_WEIGHT = 2**12
 # N-grams in more texts of a tile than this are counted by a matrix product, others pair by pair.
@@ -59,7 +59,7 @@ class Similarity:
         self.banding()
 
     def banding(self) -> tuple[int, int]:
-        """Bands and rows per band: the most rows, so the fewest candidates, that reach the recall."""
+        """Bands and rows: the most rows, so the fewest candidates, that reach the recall."""
         for rows in range(self.max_hashes, 0, -1):
             hit = min(self.threshold**rows, self.recall)
             bands = math.ceil(math.log1p(-self.recall) / math.log1p(-hit))
@@ -127,7 +127,7 @@ def _one_per_key(rows: DataFrame) -> DataFrame:
 def _join(
     documents: DataFrame, similarity: Similarity, block_bytes: int, scratch: Scratch
 ) -> tuple[DataFrame, DataFrame]:
-    """The rows with their text's ``digest``, and the nodes with ``n_links`` and a class ``label``."""
+    """The rows with a ``digest``, and the nodes with ``n_links`` and a class ``label``."""
     text = or_empty("text")
     # Storing the rows fixes their numbers, so that a task that is run again sees the same ones.
     rows = scratch.materialize(
@@ -173,7 +173,7 @@ def _join(
 
 
 def _assign_blocks(nodes: DataFrame, block_bytes: int, scratch: Scratch) -> DataFrame:
-    """The nodes that have candidates, each with its ``block`` and the ``partners`` that hold those."""
+    """The nodes with candidates, each with its ``block`` and the ``partners`` that hold those."""
     filed = nodes.select("node", "weight", F.explode("bands").alias("band"))
     shared = (
         filed.groupBy("band")
@@ -204,7 +204,7 @@ def _assign_blocks(nodes: DataFrame, block_bytes: int, scratch: Scratch) -> Data
 
 
 def _verify(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """For each linked node of a tile, the rows that it is linked to and its component's lowest node."""
+    """For each linked node of a tile, its number of links and the lowest node of its component."""
     tile = tile.sort_by("node")
     node, block, copies = (tile[name].to_numpy() for name in ("node", "block", "copies"))
     linked = np.zeros((len(node), len(node)), bool)

@@ -46,7 +46,7 @@ def plan_sequences(histogram: Mapping[int, int], capacity: int) -> list[Pattern]
     """Fill sequence after sequence as far as the remaining pieces allow, the longest piece first.
 
     A filling stays the best while its pieces last, so it is repeated that often. This at least
-    halves a count of at most ``capacity / length``, which bounds the patterns by thrice the capacity.
+    halves a count of at most ``capacity / length``, so there are under ``3 * capacity`` patterns.
     """
     if not all(length and 0 < length <= capacity for length in histogram):
         raise ValueError(f"every piece must have 1 to {capacity} tokens")

@@ -61,7 +61,8 @@ def _scramble(value: Column, cipher: Feistel, alphabets: Sequence[str]) -> Colum
         return F.zip_with(moved, own, lambda digit, among: F.substring(among, digit + 1, 1))
 
     found = matches(value, symbol)
-    return _replace(value, symbol, let(F.transform(found, alphabet_of), lambda a: permuted(found, a)))
+    others = let(F.transform(found, alphabet_of), lambda own: permuted(found, own))
+    return _replace(value, symbol, others)
 
 
 def _scramble_between(

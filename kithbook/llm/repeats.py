@@ -5,7 +5,7 @@ No machine could sort the suffixes of a whole corpus, so they are dealt out in a
 equal *windows* (strings of the minimum length) to the same suffix array:
 
 1. Each window picks about half of itself as its *anchor*, by its content alone. Neighbouring
-   windows mostly pick the same one, so a text has one anchor for about every third of a window. This
+   windows mostly pick the same one, so there is an anchor about every third of a window. This
    is the mod-minimizer of Groot Koerkamp and Pibiri (2024).
 2. A window can repeat only if its anchor does. Those windows go to the group of their anchor's
    first occurrence, consecutive ones together as one *passage*.
@@ -263,7 +263,7 @@ def _search_groups(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[p
 
 
 def _search(passages: pa.Table, window: int) -> Iterator[pa.RecordBatch]:
-    """The repeated spans of some passages, and a digest of each distinct window of spread groups."""
+    """The repeated spans of passages, and a digest of each distinct window of spread groups."""
     distinct = passages["bytes"].combine_chunks().dictionary_encode()
     text_of = distinct.indices.to_numpy()
     data, offsets = as_bytes(distinct.dictionary)

@@ -136,17 +136,19 @@ def _encoder(definition: str, ranks: dict[bytes, int] | None) -> ArrayFunction:
         return partial(_encode_each, partial(map, encode))
 
     # On ordinary words tiktoken gives the same ids in a quarter of the time.
-    quick = tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    quick = tiktoken.Encoding(
+        "plain", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    ).encode_ordinary
     added = (re.escape(each.content) for each in tokenizer.get_added_tokens_decoder().values())
     is_unusual = re.compile("|".join([f"^.{{{_LONG_SEGMENT}}}", *added]), re.DOTALL).search
     return partial(
         encode_by_segments,
-        lambda segments: [encode(s) if is_unusual(s) else quick.encode_ordinary(s) for s in segments],
+        lambda segments: [encode(each) if is_unusual(each) else quick(each) for each in segments],
     )
 
 
 def _plain_ranks(definition: dict) -> dict[bytes, int] | None:
-    """The vocabulary of a byte-level BPE with the usual split, whose ids are its order of merging."""
+    """The vocabulary of a byte-level BPE with the usual split, whose ids rise with its merges."""
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
     is_plain = (
         definition["normalizer"] is None

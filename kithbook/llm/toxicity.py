@@ -44,7 +44,7 @@ _WINDOWS_AT_ONCE = 1024
 
 @dataclass(frozen=True)
 class Schedule:
-    """How long and how fast to learn. The tables take plain steps, and the network those of Adam."""
+    """How long and how fast to learn. The tables take plain steps, and the network Adam's."""
 
     steps: int = 500
     batch_bytes: int = 2**15

@@ -45,7 +45,7 @@ ODD_TEXTS = [
     "one",
     "a a a a",
     "x\ty\rz\x0bw\x0cv\x1cu\x00t",
-    "naïve  café   spaces  　 end \n it's 12 345!\r\n",
+    "naïve  café \u00a0 spaces\u2003 \u3000 end \n it's 12 345!\r\n",
     "😀 emoji 😀 and 漢字かな混じり文 <|endoftext|> too",
     "same line\nsame line\n \n \nsame line \nsame line",
     "z" * 5_000,

@@ -21,7 +21,8 @@ def _is_held_out(doc_id):
 
 
 @pytest.mark.parametrize(
-    ("query", "label", "threshold"), [(quality_scores, "quality", 0.3), (toxicity_scores, "toxic", 0.5)]
+    ("query", "label", "threshold"),
+    [(quality_scores, "quality", 0.3), (toxicity_scores, "toxic", 0.5)],
 )
 def test_held_out_labels_of_the_sample_are_predicted(spark, large_sample, query, label, threshold):
     labels = spark.read.parquet(f"{large_sample}/labels.parquet").select("doc_id", label)

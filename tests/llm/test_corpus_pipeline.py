@@ -35,14 +35,15 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         results.append(materialize(stage(spark, results[-1], folder)))
     assert all(each.dtypes == results[0].dtypes for each in results[:-1])
 
-    texts = [dict(rows_of(each.where("doc_id BETWEEN 1 AND 7"), "doc_id", "text")) for each in results[:-1]]
+    planted = [each.where("doc_id BETWEEN 1 AND 7") for each in results]
+    texts = [dict(rows_of(each, "doc_id", "text")) for each in planted[:-1]]
     assert [sorted(each) for each in texts[1:]] == [[1, 2, 3, 4, 5, 6]] + [[1, 4, 5, 6]] * 3
-    assert texts[3] == dict([rows[0], (4, f"{prose(90, 4)} <>"), (5, f"[] {prose(90, 5)}"), rows[5]])
+    assert texts[3] == {1: clean, 4: f"{prose(90, 4)} <>", 5: f"[] {prose(90, 5)}", 6: rows[5][1]}
     assert [doc_id for doc_id, text in texts[4].items() if text != texts[3][doc_id]] == [6]
     assert all(len(text) == n_chars for text, n_chars in rows_of(results[4], "text", "n_chars"))
 
     decode = Tokenizer.from_file(str(vocabulary_file("byte_bpe_50k.json"))).decode
-    pieces = rows_of(results[5].where("doc_id BETWEEN 1 AND 7"), "doc_id", "ids")
+    pieces = rows_of(planted[5], "doc_id", "ids")
     assert {doc_id: decode(np.frombuffer(ids, "<u4")) for doc_id, ids in pieces} == texts[4]
     assert results[5].where("start = 0").count() == results[4].count()
 

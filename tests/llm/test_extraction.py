@@ -115,7 +115,8 @@ def test_the_alignment_is_a_longest_common_subsequence(own, other):
     def longest(a, b):
         if a == len(own) or b == len(other):
             return 0
-        return max(longest(a + 1, b), longest(a, b + 1), longest(a + 1, b + 1) + (own[a] == other[b]))
+        paired = longest(a + 1, b + 1) + (own[a] == other[b])
+        return max(longest(a + 1, b), longest(a, b + 1), paired)
 
     positions, rest = common_subsequence(own, other), iter(other)
     assert positions == sorted(set(positions))

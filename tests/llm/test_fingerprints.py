@@ -23,7 +23,8 @@ def test_fingerprints_match_ranking_every_kmer_for_every_slot(spark):
         for at, kmer in enumerate(zip(words, words[1:], words[2:])):
             kmers += [(doc_id, slot, at, seen[kmer], *kmer) for slot in range(8)]
             seen[kmer] += 1
-    rows = spark.createDataFrame(kmers, "id int, slot long, at int, n int, a string, b string, c string")
+    columns = "id int, slot long, at int, n int, a string, b string, c string"
+    rows = spark.createDataFrame(kmers, columns)
     plain = F.pmod(F.xxhash64("a", "b", "c"), 2**32)
     value = F.when(F.col("n") == 0, plain).otherwise(F.pmod(F.xxhash64(plain, "n"), 2**32))
     turned = Window.partitionBy("id", "slot").orderBy(F.pmod(value - F.col("slot") * 2**29, 2**32))
@@ -51,7 +52,7 @@ def test_likeness_falls_with_the_number_of_edits(spark):
 
 
 def test_order_and_repeats_count_although_the_set_of_kmers_is_the_same(spark):
-    halves = [[" ".join(f"{side}{n}-{at}" for at in range(200)) for side in "ab"] for n in range(20)]
+    halves = [[" ".join(f"{s}{n}-{at}" for at in range(200)) for s in "ab"] for n in range(20)]
     swapped = [(f"{a} {b}", f"{b} {a}") for a, b in halves]
     assert _mean_likeness(spark, swapped, k=1, tuple_size=1) == 1
     assert _mean_likeness(spark, swapped, k=1) == pytest.approx(0.5, abs=0.06)

@@ -21,7 +21,8 @@ def _corpus():
     texts += [f"{passage} {prose(30, seed)}" for seed in range(100, 130)]
     # These have 8, 10 and 11 n-grams, each a subset of the next.
     texts += [" ".join(map(str, range(words))) for words in (12, 14, 15)]
-    return [*enumerate(texts), *ODD_DOCUMENTS, (None, texts[2]), (3_000, texts[3].replace(" ", "\n"))]
+    texts.append(texts[3].replace(" ", "\n"))
+    return [*enumerate(texts), *ODD_DOCUMENTS, (None, texts[2])]
 
 
 CORPUS = _corpus()

@@ -33,7 +33,9 @@ VALUES = {
     "password=0123456789abcdef01": "secret",
     'token = "madeUpValue99"': "secret",
 }
-INVALID = "4111111111111112 GB83WEST12345698765432 666-45-6789 300.1.2.3 1.2.3.4.5 2023-02-29 1850-01-01"
+INVALID = (
+    "4111111111111112 GB83WEST12345698765432 666-45-6789 300.1.2.3 1.2.3.4.5 2023-02-29 1850-01-01"
+)
 
 
 def _replace(spark, texts, secret=SECRET):
@@ -92,7 +94,7 @@ def test_another_secret_gives_other_pseudonyms(spark, pseudonyms):
 
 def test_the_cipher_is_a_permutation(spark):
     digits = F.expr("array(id % 7, id div 7 % 10, id div 70)")
-    moved = spark.range(7 * 10 * 13).select(Feistel(SECRET, "test").permute(digits, F.lit([7, 10, 13])))
+    moved = spark.range(910).select(Feistel(SECRET, "test").permute(digits, F.lit([7, 10, 13])))
     numbers = [a + 7 * b + 70 * c for ((a, b, c),) in rows_of(moved)]
     assert sorted(numbers) == list(range(910))
     assert sum(number == at for at, number in enumerate(numbers)) < 10
@@ -123,7 +125,7 @@ def test_no_personal_value_of_the_sample_is_left(spark, sample):
     for doc_id, text in rows_of(read_documents(spark, sample), "doc_id", "text"):
         new_text, n_replaced, _ = results[doc_id]
         values = planted.findall(text)
-        no_cards = [each for each in values if re.fullmatch(r"\d{16}", each) and not _passes_luhn(each)]
+        no_cards = [each for each in re.findall(r"\b\d{16}\b", text) if not _passes_luhn(each)]
         assert [each for each in values if each in new_text] == no_cards
         assert n_replaced == len(values) - len(no_cards)
         assert planted.sub("", new_text) == planted.sub("", text)

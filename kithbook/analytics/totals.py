@@ -111,7 +111,8 @@ def _applied_statuses(spark: SparkSession, versions: Sequence[str]) -> DataFrame
 def _beside_last(rows: DataFrame, applied: DataFrame) -> DataFrame:
     """Add the ``last`` update that was applied to each order."""
     last = first_per_key(applied.join(rows, "id", "left_semi"), ["id"], F.desc("number"))
-    return rows.join(last.select("id", F.struct("number", "new_status").alias("last")), "id", "left")
+    update = F.struct("number", "new_status").alias("last")
+    return rows.join(last.select("id", update), "id", "left")
 
 
 def _later_than(applied: DataFrame, requests: DataFrame) -> DataFrame:
@@ -127,7 +128,7 @@ def _later_than(applied: DataFrame, requests: DataFrame) -> DataFrame:
 def _movements(
     orders: DataFrame, added: DataFrame, applied: DataFrame, changes: DataFrame
 ) -> list[DataFrame]:
-    """Added orders enter as earlier updates left them. Then each change moves its order's amount."""
+    """Added orders enter as earlier updates left them. Then each change moves an amount."""
     # Updates mostly concern recent orders, so this range lets the scan skip the older files.
     low, high = (F.lit(end) for end in changes.agg(F.min("id"), F.max("id")).first())
     moved = lookup(orders.where(F.col("id").between(low, high)), changes, "id")

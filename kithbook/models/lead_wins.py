@@ -35,8 +35,8 @@ def lead_win_model(
     """Learn from the closed leads made before ``test_from``, and score every lead.
 
     Later closed leads measure the model, beside a ranking by Hot, Warm and Cold alone. The weight
-    of one contact's leads in training levels off smoothly at ``contact_weight``, so that a catch-all
-    cannot steer the model.
+    of one contact's leads in training levels off smoothly at ``contact_weight``, so that a
+    catch-all cannot steer the model.
     """
     won = F.col("stage") == "Won"
     split = (

@@ -51,7 +51,7 @@ def fit_linear(
 ) -> LinearModel:
     """Fit a model in a handful of passes over ``rows``. A null feature counts as 0.
 
-    Nothing can be fitted if an outcome never occurs or no feature varies. The model is then constant.
+    Only if an outcome never occurs, or no feature varies, is the model constant.
     """
     examples = rows.select(
         label.cast("double").alias("label"),

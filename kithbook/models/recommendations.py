@@ -1,7 +1,7 @@
 """Suggesting services from what similar customers order.
 
 The *circle* of a service is the customers who have it among their few most ordered ones. All that
-they have bought makes up the circle's list, and a customer is offered what leads the list of its own
+they have bought makes up the circle's list, and a customer is offered what leads the list of its
 favourite. So each purchase is paired with a few services and not with all others, however large its
 customer. Only co-purchases count, and not the wording of a service.
 """
@@ -69,9 +69,10 @@ def _purchases(orders: DataFrame) -> DataFrame:
 
 
 def _circles(history: DataFrame, favourites: int) -> DataFrame:
-    """Each customer's ``circles``: its most ordered services, and on a tie the more widely bought."""
+    """Each customer's ``circles``: its most ordered services, on a tie the more widely bought."""
     buyers = history.groupBy("service").agg(F.count("*").alias("buyers"))
-    liking = Window.partitionBy("customer_id").orderBy(F.desc("orders"), F.desc("buyers"), "service")
+    order = (F.desc("orders"), F.desc("buyers"), "service")
+    liking = Window.partitionBy("customer_id").orderBy(*order)
     return (
         lookup(history, buyers, salted(history, "service", spread_by="customer_id"))
         .withColumn("place", F.row_number().over(liking))

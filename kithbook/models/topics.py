@@ -49,14 +49,16 @@ def interaction_note_topics(
 
     def build(draft: Draft) -> None:
         log = read_table(spark, source, INTERACTIONS)
-        uses = draft.materialize(log.select("id", F.explode_outer(_clauses("notes")).alias("clause")))
+        clause = F.explode_outer(_clauses("notes")).alias("clause")
+        uses = draft.materialize(log.select("id", clause))
         clauses = draft.materialize(uses.dropna().groupBy("clause").agg(F.count("*").alias("uses")))
         phrased = draft.materialize(_heaviest_phrases(clauses, log.count()))
         weighed = lookup(uses, phrased, salted(uses, "clause"), "left")
         notes = draft.materialize(first_per_key(weighed, ["id"], F.desc("weight"), F.col("clause")))
         topics = draft.write("topics", _describe(notes, themes))
         names = topics.select("topic", "keywords", "theme")
-        draft.write("tags", lookup(notes.select("id", "topic"), names, salted(notes, "topic"), "left"))
+        tags = lookup(notes.select("id", "topic"), names, salted(notes, "topic"), "left")
+        draft.write("tags", tags)
 
     folder = run_step(
         spark, "interaction_note_topics", source, output, [INTERACTIONS], build, themes=themes
@@ -86,14 +88,17 @@ def _with_content_words(clauses: DataFrame) -> DataFrame:
 
 def _with_phrases(clauses: DataFrame) -> DataFrame:
     """One row for each clause and ``topic`` phrase of it, with the phrase's ``size`` in words."""
-    start, size = F.col("start"), F.col("size")
+    words, size = F.col("words"), F.col("size")
+
+    def phrase_from(first_word: Column, start: Column) -> Column:
+        topic = F.concat_ws(" ", F.slice(words, start + 1, size))
+        return F.struct(start.alias("start"), first_word.alias("first_word"), topic.alias("topic"))
+
+    first_words = F.slice(words, 1, F.greatest(F.size(words) - size + 1, F.lit(0)))
     return (
-        clauses.withColumn("words", _words("clause"))
-        .select("*", F.posexplode("words").alias("start", "first_word"))
+        clauses.select("number", "uses", _words("clause").alias("words"))
         .withColumn("size", F.explode(F.sequence(F.lit(1), F.lit(PHRASE_WORDS))))
-        .where(start + size <= F.size("words"))
-        .withColumn("topic", F.concat_ws(" ", F.slice("words", start + 1, size)))
-        .drop("words")
+        .select("number", "uses", "size", F.inline(F.transform(first_words, phrase_from)))
     )
 
 
@@ -101,7 +106,7 @@ def _heaviest_phrases(clauses: DataFrame, note_count: int) -> DataFrame:
     """Each clause with its heaviest phrase as ``topic``, and that phrase's ``weight`` in it."""
     # A clause can be very long, so its many phrases carry only its number.
     numbered = clauses.withColumn("number", F.xxhash64("clause"))
-    phrases = _with_phrases(numbered).drop("clause")
+    phrases = _with_phrases(numbered)
     # A phrase that opens with a filler, like "for the payroll", is a piece of a longer thought.
     telling = F.col("size") ** 2 * F.when(_is_filler(F.col("first_word")), 0.01).otherwise(1)
     weights = phrases.groupBy("topic").agg(
@@ -126,17 +131,19 @@ def _heaviest_phrases(clauses: DataFrame, note_count: int) -> DataFrame:
 
 
 def _describe(notes: DataFrame, themes: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Each topic's size and an example, with keywords and a theme from words that most of it has."""
+    """Each topic's size and an example, with keywords and a theme from its usual words."""
     clauses = notes.dropna(subset="topic").groupBy("topic", "clause").count()
     sizes = clauses.groupBy("topic").agg(
         F.sum("count").alias("note_count"),
         F.max(F.struct("count", "clause"))["clause"].alias("example"),
     )
     word = F.col("word")
-    theme = F.coalesce(*(F.when(word.isin(*own), name) for name, own in themes.items()), F.lit(None))
+    matches = (F.when(word.isin(*keywords), name) for name, keywords in themes.items())
+    theme = F.coalesce(*matches, F.lit(None))
     ranking = Window.partitionBy("topic").orderBy(F.col("theme").isNull(), F.desc("count"), "word")
     ranked = F.sort_array(F.collect_list(F.struct("rank", "word", "theme")))
-    counts = _with_content_words(clauses).groupBy("topic", "word").agg(F.sum("count").alias("count"))
+    worded = _with_content_words(clauses)
+    counts = worded.groupBy("topic", "word").agg(F.sum("count").alias("count"))
     named = (
         lookup(counts, sizes.drop("example"), "topic")
         .where(2 * F.col("count") > F.col("note_count"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kithbook.operators.skew import SaltedKey, max_pieces, will_be_broadcast
+from kithbook.operators.skew import SaltedKey, will_be_broadcast
 
 JoinKey = str | SaltedKey | Sequence[str | SaltedKey]
 

@@ -29,7 +29,7 @@ from kithbook.writes.orders import ORDER_LOAD, insert_orders_by_email, update_or
 
 
 def _new_rows_only(load: Load) -> Write:
-    """A load that spares itself the copy of its table, since the next write rewrites that anyway."""
+    """A load that does not copy its table, since the next write rewrites that anyway."""
     return lambda spark, source, *rest: run_load(spark, load, source, *rest, copy=False)
 
 

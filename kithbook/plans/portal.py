@@ -81,10 +81,12 @@ def _pages(contacts: DataFrame, customers: DataFrame, orders: DataFrame, size: i
     accounts = customer_details(customers, contacts).join(
         orders_by_customer(orders), "customer_id", "left"
     )
-    return lookup(filled.union(empty), accounts, salted(orders, "customer_id", "page_number")).select(
+    by_customer = salted(orders, "customer_id", spread_by="page_number")
+    page_count = floor_divide(F.col("order_count") + size - 1, size)
+    return lookup(filled.union(empty), accounts, by_customer).select(
         "customer_id",
         "page_number",
-        F.coalesce(floor_divide(F.col("order_count") + size - 1, size), F.lit(1)).alias("page_count"),
+        F.coalesce(page_count, F.lit(1)).alias("page_count"),
         "name",
         F.col("orders.id").alias("order_ids"),
         F.zeroifnull("order_count").alias("order_count"),

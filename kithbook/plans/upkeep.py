@@ -57,11 +57,11 @@ def run_schema_migrations(
     migrate_table(spark, source, ORDERS, migrations, output, clock)
     migrated = _after(source, output, f"migrate_{ORDERS.name}")
     added = insert_orders_by_email(spark, migrated, output, clock)
-    stored = read_as_stored(spark, migrated, ORDERS)
-    return stored.select(F.lit("stored").alias("origin"), F.col("id").alias("source_id"), "*").unionByName(
-        added.withColumn("origin", F.lit("import")).withColumnRenamed("line_id", "source_id"),
-        allowMissingColumns=True,
+    stored = read_as_stored(spark, migrated, ORDERS).select(
+        F.lit("stored").alias("origin"), F.col("id").alias("source_id"), "*"
     )
+    imported = added.withColumn("origin", F.lit("import")).withColumnRenamed("line_id", "source_id")
+    return stored.unionByName(imported, allowMissingColumns=True)
 
 
 def maintain_key_layout(
@@ -117,7 +117,8 @@ def retry_quarantine(
     each batch with its numbers of lines, and of bad lines then and now.
     """
     output = output_folder(spark, source, output)
-    retry = replace(load, name=f"retry_{load.feed.name}", offered=dataset_path(refused_in, QUARANTINE))
+    quarantine = dataset_path(refused_in, QUARANTINE)
+    retry = replace(load, name=f"retry_{load.feed.name}", offered=quarantine)
     run_load(spark, retry, source, output, clock)
 
     def batches(folder: str, lines: str, bad_lines: str) -> DataFrame:

@@ -20,7 +20,7 @@ _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd G HH:mm:ss.SSSSSS", "timeZone": "U
 def diff_snapshots(
     spark: SparkSession, older: Source, newer: Source, output: str | None = None
 ) -> DataFrame:
-    """Publish ``changes_to_<table>``, with the whole ``old`` and ``new`` row of each id that differs.
+    """Publish ``changes_to_<table>``, with the ``old`` and ``new`` row of each id that differs.
 
     Returns those ids, each as an insert, a delete, or an update with its ``changed_columns``. Null
     equals null, and a column that only one state has counts as null in the other.
@@ -34,7 +34,8 @@ def diff_snapshots(
         verify_tables(spark, older, *STORED_TABLES)
         side_by_side(spark, [partial(compare, draft, table) for table in STORED_TABLES])
 
-    output, since = output_folder(spark, older, output), describe_inputs(spark, older, STORED_TABLES)
+    output = output_folder(spark, older, output)
+    since = describe_inputs(spark, older, STORED_TABLES)
     folder = run_step(spark, "diff_snapshots", newer, output, STORED_TABLES, build, since=since)
     return union_all(
         read_output(spark, folder, f"changes_to_{table.name}").select(

@@ -15,8 +15,8 @@ from kithbook.sources.tables import Source, read_table, read_tables
 def recent_activity(spark: SparkSession, source: Source, limit: int = 5) -> DataFrame:
     """The newest interactions of known contacts, with the contact's name.
 
-    They all belong to the ``limit`` contacts who were in touch last, and none is older than the last
-    touch of any of those. So the notes are read only from that time on.
+    They all belong to the ``limit`` contacts who were in touch last, and none is older than the
+    last touch of any of those. So the notes are read only from that time on.
     """
     contacts, interactions = read_tables(spark, source, CONTACTS, INTERACTIONS)
     latest = (

@@ -35,7 +35,8 @@ def contact_360(spark: SparkSession, source: Source) -> DataFrame:
 def contact_profiles(spark: SparkSession, source: Source) -> DataFrame:
     """The rows of :func:`contact_360` in no order, with the email and the contact and lead ids."""
     contacts, leads, customers = read_tables(spark, source, CONTACTS, LEADS, CUSTOMERS)
-    accounts = customer_contacts(customers).join(SPENDING.read(spark, source), "customer_id", "left")
+    spending = SPENDING.read(spark, source)
+    accounts = customer_contacts(customers).join(spending, "customer_id", "left")
     profiles = (
         contact_details(contacts)
         .join(accounts, "contact_id", "left")

@@ -21,7 +21,7 @@ from kithbook.sources.tables import Source, read_table
 class Summary:
     """A table that several reports derive from the stored ones.
 
-    A job that publishes many reports computes it once, and hands it to them as part of their source.
+    A job that publishes many reports computes it once, and hands it to them in their source.
     """
 
     name: str

@@ -55,7 +55,8 @@ def import_dumps(spark: SparkSession, source: str, output: str | None = None) ->
     """
 
     def load(draft: Draft, table: Table) -> None:
-        draft.write(table.name, _parse(read_records(spark, _dump_path(source, table), draft), table))
+        records = read_records(spark, _dump_path(source, table), draft)
+        draft.write(table.name, _parse(records, table))
 
     def build(draft: Draft) -> None:
         side_by_side(spark, [partial(load, draft, table) for table in STORED_TABLES])

@@ -2,7 +2,7 @@
 
 Merging the footers shows conflicting types, but hides a column that only some files lack. Those
 files are found by reading the column with a stand-in for where it is missing, and filtering for the
-stand-in. It lies outside the usual range, so the statistics in the footers rule out all other files.
+stand-in. It lies outside the usual range, so the footers' statistics rule out all other files.
 """
 
 from __future__ import annotations

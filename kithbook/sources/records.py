@@ -15,7 +15,7 @@ from kithbook.sources.workspace import Scratch
 
 
 def read_records(spark: SparkSession, path: str, scratch: Scratch) -> DataFrame:
-    """Each ``record`` of a file or folder as text, with the ``line`` of its file where it starts."""
+    """Each ``record`` of a file or folder, with the ``line`` of its file where it starts."""
     # Storing the lines fixes their order, so that a task that is run again sees the same one.
     lines = scratch.materialize(
         spark.read.text(path, lineSep="\n").select(

@@ -17,8 +17,8 @@ _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
-    Only a local session may go without one, since its executors all run in one process. It then gets
-    a temporary folder, which is removed when the application ends.
+    Only a local session may go without one, since its executors all run in one process. It then
+    gets a temporary folder, which is removed when the application ends.
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

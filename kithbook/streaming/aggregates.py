@@ -101,7 +101,8 @@ def stream_daily_channel_counts(
 
     def apply(rows: DataFrame, batch: Batch) -> None:
         days = [day for (day,) in rows.select("day").distinct().collect()]
-        newcomers = batch.draft.materialize(rows.distinct().subtract(batch.read(DAILY_CONTACTS, days)))
+        counted = batch.read(DAILY_CONTACTS, days)
+        newcomers = batch.draft.materialize(rows.distinct().subtract(counted))
         one, zero = F.lit(1), F.lit(0)
         totals = ("interaction_count", "contact_count")
         counts = (

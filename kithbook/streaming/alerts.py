@@ -77,8 +77,8 @@ def stream_unanswered_leads(
 ) -> DataFrame:
     """Keep a table of the Hot and Warm leads with no interaction in their ``grace`` period.
 
-    An alert is raised once that period is over by ``clock``, or by the real time in a job that keeps
-    running. An answer that arrives late withdraws it. Returns the alerts due by ``clock``.
+    An alert is raised once that period is over by ``clock``, or by the real time in a job that
+    keeps running. A late answer withdraws it. Returns the alerts due by ``clock``.
     """
     reads = [LEADS, INTERACTIONS]
     sink = open_sink(spark, "stream_unanswered_leads", source, output, reads, grace=grace)

@@ -39,8 +39,8 @@ class LiveTable:
     """A table that a stream writes.
 
     Without ``keys`` it only grows. With them a later row replaces an earlier one, or removes it if
-    the later row's ``removed_flag`` column is true. ``part`` names a number column that stays the same
-    for a key, and whose values are as few as the days of a calendar.
+    the later row's ``removed_flag`` column is true. ``part`` names a number column that stays the
+    same for a key, and whose values are as few as the days of a calendar.
     """
 
     name: str

@@ -9,7 +9,6 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +22,7 @@ _METADATA_KEY = "kithbook.amendments"
 
 @dataclass(frozen=True)
 class Amendments:
-    """Added ``columns``, ``rules`` as SQL conditions by name, and the ``migrations`` that made them.
+    """Added ``columns``, ``rules`` as named SQL conditions, and the ``migrations`` so far.
 
     A rule with the name of a declared fault, like ``bad_status``, replaces that.
     """
@@ -53,7 +52,7 @@ class Amendments:
         return {name: ~F.expr(condition) for name, condition in self.rules.items()}
 
     def judge_as(self, stored_form: Callable[[DataFrame], DataFrame]) -> Judge:
-        """A judge that also holds each row, in the form in which it would be stored, to the rules."""
+        """A judge that also holds each row, as it would be stored, to the rules."""
         if not self.rules:
             return judge
 

@@ -45,8 +45,8 @@ def erase_contacts(
     """Remove the contacts that requests name, and return a receipt for each request.
 
     Emails match whatever their case and outer spaces. A contact's interactions, leads and customer
-    go with it, and its orders move to one placeholder customer, which is made when first needed. All
-    five tables are published together. Earlier folders still hold the removed rows, and must be
+    go with it, and its orders move to one placeholder customer, which is made when first needed.
+    All five tables are published together. Earlier folders still hold the removed rows, and must be
     retired in turn.
     """
 
@@ -65,8 +65,8 @@ def erase_contacts(
         people, buyers = erased.select("contact_id"), erased.select("customer_id").dropna()
         kept = {
             CONTACTS: without_children(contacts, people, "contact_id"),
-            INTERACTIONS: lookup(interactions, people, salted(interactions, "contact_id"), "left_anti"),
-            LEADS: lookup(leads, people, salted(leads, "contact_id"), "left_anti"),
+            INTERACTIONS: _without_rows_of(people, interactions),
+            LEADS: _without_rows_of(people, leads),
             CUSTOMERS: without_children(customers, buyers, "customer_id"),
         }
 
@@ -102,8 +102,12 @@ def _key() -> Column:
     return folded("email").alias("key")
 
 
+def _without_rows_of(people: DataFrame, rows: DataFrame) -> DataFrame:
+    return lookup(rows, people, salted(rows, "contact_id"), "left_anti")
+
+
 def _with_row(stored: DataFrame, table: Table, values: dict, clock: datetime) -> DataFrame:
-    given = [F.lit(value).cast(table.field(name).data_type).alias(name) for name, value in values.items()]
+    given = [F.lit(values[name]).cast(table.field(name).data_type).alias(name) for name in values]
     row = stored.sparkSession.range(1).select(given)
     complete = apply_defaults(row, Amendments.of(stored).widen(table), clock)
     return stored.unionByName(complete, allowMissingColumns=True)

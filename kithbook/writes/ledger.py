@@ -32,7 +32,7 @@ def applied_rows(feed: Table) -> Table:
 
 
 def applied_sequence(feed: Table) -> Table:
-    """Per ``key``, the number that made its row, if one did, and the highest that has changed it."""
+    """Per ``key``, the number that made its row, if any, and the highest that changed it."""
     columns = ("key", "made_by", "changed_by")
     return Table(f"sequence_of_{feed.name}", tuple(Field(name, ID) for name in columns))
 

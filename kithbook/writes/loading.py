@@ -26,10 +26,10 @@ ADDED = "added"
 class Load:
     """How one feed is appended to one table.
 
-    ``judge`` takes the feed, the ``lookups`` tables and a ``Judge``, and returns each feed row once,
-    with its ``reasons``. ``convert`` takes such rows and the clock and gives their values the form
-    in which they are stored. New ids rise along ``order``. ``offered`` is a path to take the rows
-    from instead of the feed, like a quarantine.
+    ``judge`` takes the feed, the ``lookups`` tables and a ``Judge``, and returns each feed row
+    once, with its ``reasons``. ``convert`` takes such rows and the clock and gives their values the
+    form in which they are stored. New ids rise along ``order``. ``offered`` is a path to take the
+    rows from instead of the feed, like a quarantine.
     """
 
     name: str
@@ -75,8 +75,8 @@ def run_load(
 ) -> DataFrame:
     """Publish the longer table, its ``added`` rows, the ledger and the quarantine.
 
-    With ``cluster`` what is written of the table is sorted by its foreign key. Without ``copy`` that
-    is only the new rows, and the table is read from this folder together with the earlier ones.
+    With ``cluster`` what is written of the table is sorted by its foreign key. Without ``copy``
+    that is only the new rows, and the table is read from this folder and the earlier ones.
 
     Returns the added rows, each with the sequence number of the feed row that it came from.
     """

@@ -71,9 +71,9 @@ def migrate_table(
 ) -> DataFrame:
     """Apply migrations in order, and return each one's ``position``, ``name`` and ``outcome``.
 
-    A rule that any stored row breaks is ``refused`` and changes nothing; those rows are published as
-    ``breaches``. A migration that the table has had before is ``already_applied``. One scan tests
-    all rules, and one more rewrites the table.
+    A rule that any stored row breaks is ``refused`` and changes nothing; those rows are published
+    as ``breaches``. A migration that the table has had before is ``already_applied``. One scan
+    tests all rules, and one more rewrites the table.
     """
 
     def build(draft: Draft) -> None:

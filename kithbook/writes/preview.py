@@ -24,9 +24,9 @@ from kithbook.writes.orders import ORDER_LOAD, STATUS_UPDATE
 # The writes of a full run in order, each as its feed, its table and how it is worked out.
 _WRITES = (
     (CONTACT_IMPORTS, CONTACTS, prepare_upserts),
-    *((each.feed, each.table, each.prepare) for each in (INTERACTION_LOAD, LEAD_LOAD, STAGE_UPDATE)),
+    *((w.feed, w.table, w.prepare) for w in (INTERACTION_LOAD, LEAD_LOAD, STAGE_UPDATE)),
     (None, CUSTOMERS, prepare_promotion),
-    *((each.feed, each.table, each.prepare) for each in (ORDER_LOAD, STATUS_UPDATE)),
+    *((w.feed, w.table, w.prepare) for w in (ORDER_LOAD, STATUS_UPDATE)),
 )
 
 
@@ -47,7 +47,7 @@ def preview_feeds(
 def _outcomes(
     spark: SparkSession, source: Source, clock: datetime, scratch: Scratch
 ) -> Iterator[DataFrame]:
-    records = [each for feed in FEEDS for each in (feed, applied_rows(feed), applied_sequence(feed))]
+    records = [*FEEDS, *map(applied_rows, FEEDS), *map(applied_sequence, FEEDS)]
     state = {t.name: read_table(spark, source, t) for t in records if has_table(spark, source, t)}
     state |= {table.name: read_as_stored(spark, source, table) for table in STORED_TABLES}
     outcome = F.explode(F.split(F.coalesce("reasons", F.lit("accepted")), ","))

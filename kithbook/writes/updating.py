@@ -39,7 +39,7 @@ class Update:
         return judge(requests, {name: amended.get(name, fault) for name, fault in declared.items()})
 
     def changes(self, verdicts: DataFrame) -> DataFrame:
-        """Each ``key`` with the ``number`` of its last accepted request, and its ``new_<column>``."""
+        """Each ``key`` with the ``number`` and ``new_<column>`` of its last accepted request."""
         return (
             accepted(verdicts)
             .dropna(subset=self.target)

@@ -168,5 +168,5 @@ def test_totals_follow_new_files_and_equal_a_rebuild(spark, tables, tmp_path, ou
 
 def test_a_customer_who_pays_the_same_again_is_flat(spark, tables):
     source = tables(customer_orders=[{"created_at": "2024-07-01"}, {"created_at": "2024-10-01"}])
-    bridge = rows_of(revenue.revenue_bridge(spark, source), "cause", "customer_count", "paid_change")
+    bridge = rows_of(revenue.revenue_bridge(spark, source).drop("quarter"))
     assert sorted(bridge) == [("flat", 1, 0), ("new", 1, 10)]

@@ -58,7 +58,8 @@ def test_columns_in_another_order_fail_the_import(spark, dumps):
 def test_one_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, as_if_large, dumps, output):
     # Made-up names, with lines that look like records of their own.
     names = {n: f'"{n}' + '\n9,Fake,f@x,,,,\n\n""' * (n % 4 * n // 9) for n in range(200)}
-    folder = dumps(*(f'{n},"{name.replace(chr(34), 2 * chr(34))}",{n}@x,,,,' for n, name in names.items()))
+    quoted = {n: name.replace('"', '""') for n, name in names.items()}
+    folder = dumps(*(f'{n},"{name}",{n}@x,,,,' for n, name in quoted.items()))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}), Scratch(spark) as scratch:
         records = read_records(spark, f"{folder}/contacts.csv", scratch)
         assert len(set(rows_of(records.selectExpr("spark_partition_id()")))) > 1

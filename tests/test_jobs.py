@@ -141,7 +141,8 @@ def test_an_input_that_changes_but_keeps_its_size_is_noticed(spark, tables, outp
 
 
 def test_rows_that_come_a_run_late_replace_only_what_they_would_have(spark, tables, tmp_path):
-    source = inbox = tables(contacts=[{"name": "Kept", "email": "k"}], leads=[{}], customer_orders=[{}])
+    stored = {"name": "Kept", "email": "k"}
+    source = inbox = tables(contacts=[stored], leads=[{}], customer_orders=[{}])
     for number, stage, status in [(10, "Won", "Refunded"), (5, "New", "Paid"), (7, "Lost", "Paid")]:
         batch = {"batch_id": number, "name": f"From {number}", "phone": str(number)}
         feeds = {
@@ -188,7 +189,8 @@ def test_the_preview_foretells_a_full_run_on_a_first_and_a_second_day(spark, awk
         jobs.run_all_in_order(spark, source, output)
         happened = Counter()
         for write, feed in FEED_OF_WRITE.items():
-            for (reasons,) in rows_of(read_output(spark, f"{output}/{write}", "quarantine"), "reasons"):
+            refused = read_output(spark, f"{output}/{write}", "quarantine")
+            for (reasons,) in rows_of(refused, "reasons"):
                 happened.update((feed, reason) for reason in reasons.split(","))
             ledger = read_output(spark, f"{output}/{write}", f"applied_{feed}").count()
             happened[feed, "already_applied"] = applied[feed]

@@ -75,7 +75,7 @@ def test_a_catch_all_contact_does_not_steer_the_lead_model(spark, sample, output
 def test_the_rarest_of_many_sources_still_moves_a_score(spark, tables):
     outcomes = [(f"fair {n % 40}", ("Won", "Lost")[n // 40 % 2]) for n in range(800)]
     outcomes += [("rare", "Won")] * 8
-    leads = [{"contact_id": n, "source": s, "stage": stage} for n, (s, stage) in enumerate(outcomes)]
+    leads = [{"contact_id": n, "source": s, "stage": end} for n, (s, end) in enumerate(outcomes)]
     scores = dict(rows_of(lead_win_model(spark, tables(leads=leads)), "lead_id", "win_probability"))
     assert scores[808] > scores[1] + 0.1
 
@@ -173,7 +173,8 @@ def test_every_buyer_gets_as_many_new_services_as_there_are(spark, any_tables):
 
 @pytest.mark.parametrize("names", ["description", "md5(nullif(lower(trim(description)), ''))"])
 def test_suggestions_are_bought_more_often_than_best_sellers(spark, sample, output, names):
-    sample = {ORDERS.name: read_table(spark, sample, ORDERS).withColumn("description", F.expr(names))}
+    renamed = read_table(spark, sample, ORDERS).withColumn("description", F.expr(names))
+    sample = {ORDERS.name: renamed}
     before, after = _purchases(spark, sample)
     buyers = Counter(service for own in before.values() for service in own)
     best_sellers = sorted(buyers, key=lambda service: (-buyers[service], service))
@@ -189,11 +190,12 @@ def test_suggestions_are_bought_more_often_than_best_sellers(spark, sample, outp
 
 
 def test_the_purchases_of_one_huge_customer_are_paired_in_many_tasks(spark, as_if_large):
-    history = spark.range(4_000).selectExpr("1L AS customer_id", "string(id) AS service", "1 AS orders")
-    history = materialize(history)
+    columns = ("1L AS customer_id", "string(id) AS service", "1 AS orders")
+    history = materialize(spark.range(4_000).selectExpr(*columns))
+    circles = recommendations._circles(history, 3)
     by_customer = salted(history, "customer_id", spread_by="service")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        pairs = recommendations._in_circles(history, recommendations._circles(history, 3), by_customer)
+        pairs = recommendations._in_circles(history, circles, by_customer)
         sizes = bag_of(pairs, F.spark_partition_id())
     assert sizes.total() == 4_000 * 4
     assert max(sizes.values()) < sizes.total() / 3

@@ -56,7 +56,8 @@ def test_a_folder_that_someone_else_made_is_left_alone(spark, tables):
 
 @pytest.mark.parametrize("column", ["customer_id", "description", "amount", "created_at"])
 def test_every_file_of_a_table_is_verified(spark, awkward, tmp_path, column):
-    orders, folder = pq.read_table(f"{awkward}/{ORDERS.name}.parquet"), tmp_path / f"{ORDERS.name}.parquet"
+    orders = pq.read_table(f"{awkward}/{ORDERS.name}.parquet")
+    folder = tmp_path / f"{ORDERS.name}.parquet"
     folder.mkdir()
     for name in "abc":
         pq.write_table(orders, folder / f"{name}.parquet")

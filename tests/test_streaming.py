@@ -170,7 +170,8 @@ def test_a_small_batch_reads_only_the_slots_that_it_concerns(
 ):
     query = alerts.stream_unanswered_leads
     inbox = Inbox(tmp_path / "inbox", tables(), query)
-    inbox.deliver(leads=[{"created_at": "2023-05-01"}], interactions=[{"received_at": "2023-01-01"}])
+    early = {"created_at": "2023-05-01", "received_at": "2023-01-01"}
+    inbox.deliver(leads=[early], interactions=[early])
     query(spark, inbox.source, output)
     opened, read = [], sink.Batch.read
 

@@ -71,9 +71,10 @@ def test_later_writes_follow_the_accepted_migrations(spark, tables, tmp_path, ou
     orders = rows_of(read_as_stored(spark, source, ORDERS), "id", "status", "currency")
     assert sorted(orders) == [(1, "Paid", "USD"), (2, "Void", "USD"), (3, "Void", "USD")]
 
-    without_currency = read_as_stored(spark, source, ORDERS).withColumn("currency", F.lit(None).cast(TEXT))
+    no_text = F.lit(None).cast(TEXT)
+    copies = read_table(spark, source, ORDERS).drop("id")
     with pytest.raises(WriteRefused, match="missing_currency"):
-        insert_rows(source, ORDERS, without_currency.drop("id"), ["amount"])
+        insert_rows(source, ORDERS, copies.withColumn("currency", no_text), ["amount"])
     again = migrate_table(spark, source, ORDERS, migrations, str(tmp_path / "again"))
     assert bag_of(again, "outcome") == {("already_applied",): 3, ("refused",): 1}
 
@@ -147,8 +148,8 @@ def test_portal_documents_read_back_exactly_from_few_files(spark, awkward, outpu
     lines = [line for file in files for line in file.read_bytes().splitlines()]
     documents = [json.loads(line, parse_float=Decimal) for line in lines]
     assert all("pending_total" in document for document in documents)
-    small = min((d for d in documents if d["orders"]), key=lambda d: d["order_count"])["customer_id"]
-    large = max(documents, key=lambda document: document["order_count"])["customer_id"]
+    buyers = sorted((d["order_count"], d["customer_id"]) for d in documents if d["orders"])
+    (_, small), (_, large) = buyers[0], buyers[-1]
     assert len(portal.fetch_pages(spark, folder, small).inputFiles()) <= 2 < len(files)
     stored = read_table(spark, awkward, ORDERS).where(F.col("customer_id") == large)
     served = portal.fetch_pages(spark, folder, large).select(F.inline("orders"))

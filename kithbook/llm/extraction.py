@@ -105,7 +105,7 @@ def _article_region(lines: Sequence[Line], own: list[int]) -> range:
     """The article element with the body text, or else the smallest block with it and the headline.
 
     The body is the first kind of block after the headline that holds a good part of the page's own
-    text. A page without a headline keeps everything from its first own line to its last.
+    text. Without a headline, the body's block is widened until it meets the template.
     """
     headings = [at for tag in ("h1", "h2") for at in own if lines[at].tag == tag]
     headline = headings[0] if headings else -1
@@ -119,14 +119,13 @@ def _article_region(lines: Sequence[Line], own: list[int]) -> range:
     if article:
         inside = [at for at, line in enumerate(lines) if line.article == article]
         return range(inside[0], inside[-1] + 1)
-    if not headings:
-        return range(own[0], own[-1] + 1)
-    core = [headline, *(at for at in own if lines[at].kind == lines[start].kind)]
+    core = [*headings[:1], *(at for at in own if lines[at].kind == lines[start].kind)]
     first, end = min(core), max(core) + 1
     depth = min((line.depth for line in lines[first + 1 : end]), default=0)
-    while first > own[0] and lines[first].depth >= depth:
+    adjoining = set() if headings else set(own)
+    while first > own[0] and (lines[first].depth >= depth or first - 1 in adjoining):
         first -= 1
-    while end <= own[-1] and lines[end].depth >= depth:
+    while end <= own[-1] and (lines[end].depth >= depth or end in adjoining):
         end += 1
     return range(first, end)
 

@@ -27,6 +27,8 @@ LAYOUTS = {
         <div class=b><div class=c><h2>{title}</h2><p>{first}</p><div>Tell a friend</div>
         <p>{second}</p></div><div class=d><h3>Your views</h3><div><p>{comment}</p></div></div></div>
         <ul><li><a href=/x>{teaser}</a></ul><div>Imprint</div>""",
+    "table": """<table><tr><td>Our pages<td><b>{title}</b><p>{first}<p>{second}</td></tr>
+        <tr><td>Guest book<tr><td class=g>{comment}</table>""",
     "marked": """<title>{title}</title><nav>{teaser}</nav><main><article><header><h1>{title}</h1>
         </header><p>{first}<div class=adBox>{teaser}</div><p>{second}<p>Print this story</p>
         <article>{comment}</article></article><aside>{comment}</aside></main>
@@ -46,9 +48,9 @@ def _extract(spark, pages):
 
 def test_what_neighbours_share_is_deleted_and_the_article_stays(spark):
     pages, expected = [], {}
-    for number in range(450):
+    for number in range(452):
         # Each section of the one large host has a template of its own.
-        section, layout = list(LAYOUTS.items())[number % 3]
+        section, layout = list(LAYOUTS.items())[number % 4]
         host = "big.example" if number < 444 else f"{section}.example"
         (parts, text), url = _article(number), f"https://{host}/{section}/{number}"
         pages.append((number, url, layout.format(**parts)))

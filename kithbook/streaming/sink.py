@@ -106,11 +106,13 @@ class Sink:
         wanted = {part: own for part, own in index.items() if parts is None or part in parts}
         if not wanted:
             return no_rows(self.spark, table.struct)
-        part = F.col(table.part)
-        firsts = F.from_json(F.lit(json.dumps({p: own[0] for p, own in wanted.items()})), _FIRSTS)
-        rows = self._scan(table, set(chain(*wanted.values())), _BATCH)
+        batches = sorted(set(chain(*wanted.values())))
+        rows = self._scan(table, batches, _BATCH)
         rows = rows.where(f"{table.part} IN ({', '.join(map(str, wanted))})")
-        rows = rows.where(F.col(_BATCH.name) >= firsts[part.cast("string")])
+        # A batch may also hold outdated rows of a part that has been compacted since.
+        if later := {part: own[0] for part, own in wanted.items() if own[0] > batches[0]}:
+            first = F.from_json(F.lit(json.dumps(later)), _FIRSTS)[F.col(table.part).cast("string")]
+            rows = rows.where(F.col(_BATCH.name) >= F.zeroifnull(first))
         if any(len(own) > 1 for own in wanted.values()):
             rows = first_per_key(rows, table.keys, F.desc(_BATCH.name))
         return _still_there(table, rows).drop(_BATCH.name)

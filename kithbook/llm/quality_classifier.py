@@ -13,17 +13,10 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
-
-from kithbook.llm.batches import (
-    chunked_udf,
-    chunks_of,
-    hash_ngrams,
-    owners,
-    run_starts,
-    split_words,
-)
+
+from kithbook.llm.batches import chunks_of, hash_ngrams, owners, run_starts, split_words
 from kithbook.llm.examples import Examples, sigmoid
+from kithbook.llm.scoring import Classifier
 
 FEATURE_BITS = 20
 NGRAM_SIZES = (1, 2)
@@ -42,7 +35,7 @@ class Ftrl:
 
 
 @dataclass(frozen=True)
-class QualityModel:
+class QualityModel(Classifier):
     weights: np.ndarray
     bias: float
 
@@ -50,11 +43,6 @@ class QualityModel:
         features, values, offsets = sparse_features(texts)
         return sigmoid(np.add.reduceat(self.weights[features] * values, offsets[:-1]) + self.bias)
 
-    def score(self, spark: SparkSession, text: Column | str) -> Column:
-        """The probability of label 1 for a whole text. A null text is scored as an empty one."""
-        model = spark.sparkContext.broadcast(self)
-        return chunked_udf(lambda: lambda t: pa.array(model.value.probabilities(t)), "double")(text)
-
 
 def sparse_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each text's damped n-gram counts at unit length, as a compressed sparse row matrix.

@@ -17,12 +17,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
 
 from kithbook.llm import recurrent
 from kithbook.llm.batches import (
     as_bytes,
-    chunked_udf,
     chunks_of,
     hash_ngrams,
     hash_words,
@@ -32,6 +30,7 @@ from kithbook.llm.batches import (
     split_words,
 )
 from kithbook.llm.examples import Examples, sigmoid
+from kithbook.llm.scoring import Classifier
 
 WINDOW_WORDS = 32
 STRIDE = 24
@@ -92,16 +91,11 @@ def cut_windows(texts: pa.Array) -> Windows:
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
+class ToxicityModel(Classifier):
     word_table: np.ndarray
     ngram_table: np.ndarray
     network: recurrent.Weights
 
-    def score(self, spark: SparkSession, text: Column | str) -> Column:
-        """The probability of label 1 for a whole text. A null text is scored as an empty one."""
-        model = spark.sparkContext.broadcast(self)
-        return chunked_udf(lambda: lambda t: pa.array(model.value.probabilities(t)), "double")(text)
-
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         windows = cut_windows(texts)
         logits = self.window_logits(self.word_vectors(windows), windows.words)

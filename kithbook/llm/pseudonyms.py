@@ -69,7 +69,8 @@ def _scramble_between(
     value: Column, head: str, tail: str, cipher: Feistel, alphabets: Sequence[str]
 ) -> Column:
     """Scramble all but the start and the end, which match ``head`` and ``tail``."""
-    start, middle, end = (F.regexp_extract(value, f"^({head})(.*?)({tail})$", n) for n in (1, 2, 3))
+    parts = rf"(?s)^({head})(.*?)({tail})\z"
+    start, middle, end = (F.regexp_extract(value, parts, number) for number in (1, 2, 3))
     return F.concat(start, let(middle, lambda part: _scramble(part, cipher, alphabets)), end)
 
 

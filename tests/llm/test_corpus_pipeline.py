@@ -42,9 +42,10 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert [doc_id for doc_id, text in texts[4].items() if text != texts[3][doc_id]] == [6]
     assert all(len(text) == n_chars for text, n_chars in rows_of(results[4], "text", "n_chars"))
 
-    decode = Tokenizer.from_file(str(vocabulary_file("byte_bpe_50k.json"))).decode
+    encode = Tokenizer.from_file(str(vocabulary_file("byte_bpe_50k.json"))).encode
     pieces = rows_of(planted[5], "doc_id", "ids")
-    assert {doc_id: decode(np.frombuffer(ids, "<u4")) for doc_id, ids in pieces} == texts[4]
+    expected = {doc_id: [*encode(text).ids, 0] for doc_id, text in texts[4].items()}
+    assert {doc_id: np.frombuffer(ids, "<u4").tolist() for doc_id, ids in pieces} == expected
     assert results[5].where("start = 0").count() == results[4].count()
 
 

@@ -31,6 +31,7 @@ VALUES = {
     "+44 20 7946 0958": "phone",
     "Jo.Doe42@mail.example.com": "email",
     "password=0123456789abcdef01": "secret",
+    "passwd=made\x85up42": "secret",
     'token = "madeUpValue99"': "secret",
 }
 INVALID = (

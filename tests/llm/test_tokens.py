@@ -20,7 +20,8 @@ def _jumbles():
     """Made-up texts that mix every kind of white space with whatever the split pattern knows."""
     generator = random.Random(0)
     spaces = [chr(point) for point in range(0x3001) if chr(point).isspace()]
-    parts = [*spaces, *" " * 12, *"ab 's 'll ' 12 ٣ é è © !? 漢 😀 \u0301 \u200b <|endoftext|>".split()]
+    others = "ab 's 'll ' 12 ٣ é è © !? 漢 😀 \u0301 \u200b <|endoftext|>".split()
+    parts = [*spaces, *" " * 12, *others]
     return [(n, "".join(generator.choices(parts, k=n % 40))) for n in range(1_500)]
 
 

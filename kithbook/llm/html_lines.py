@@ -30,6 +30,8 @@ _FURNITURE_WORDS = frozenset(
     """.split()
 )
 _NAME_WORD = re.compile("[A-Z]?[a-z0-9]+")
+# A name like "has-sidebar" describes the layout around an element, and not the element.
+_LAYOUT_NAME = re.compile(r"\b(?:has|with|no|without)[-_]\S+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -69,6 +71,7 @@ class _Element:
     article: int = 0
     is_furniture: bool = False
     holds_headline: bool = False
+    in_main: bool = False
     characters: int = 0
 
 
@@ -126,6 +129,9 @@ class _LineParser(HTMLParser):
             if element.holds_headline and 2 * element.characters > root.characters:
                 element.is_furniture = False
             element.is_furniture |= element.parent.is_furniture
+        if any(element.in_main and element.characters for element in elements):
+            for element in self._elements:
+                element.is_furniture |= not (element.in_main or element.article)
         return [
             Line(text, block.tag, block.kind, depth, block.article, block.is_furniture or is_link)
             for text, block, depth, is_link in self._blocks
@@ -137,15 +143,18 @@ class _LineParser(HTMLParser):
         if self._open[-1].tag == tag and tag in _ITEM_TAGS:
             self._leave()
         parent = self._open[-1]
-        if tag in ("article", "header") and parent.article:
-            # An article within an article is a comment on it, but its own header is part of it.
-            is_furniture = tag == "article"
+        if tag == "article" and parent.article:
+            # An article within an article is a comment on it.
+            is_furniture = True
+        elif tag == "header" and (parent.article or parent.in_main):
+            is_furniture = False
         else:
             is_furniture = tag in _FURNITURE_TAGS or (tag != "body" and _is_marked(attributes))
         nesting = (parent.kind, tag, attributes.get("class"))
         kind = self._kinds.setdefault(nesting, len(self._kinds) + 1)
         article = parent.article or (len(self._elements) if tag == "article" else 0)
         element = _Element(tag, parent, kind, article, is_furniture, tag in ("h1", "main"))
+        element.in_main = parent.in_main or "main" in (tag, attributes.get("role"))
         self._elements.append(element)
         self._open.append(element)
         self._open_tags[tag] += 1
@@ -172,8 +181,9 @@ def _is_marked(attributes: dict[str, str | None]) -> bool:
     if not attributes:
         return False
     names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
+    words = _NAME_WORD.findall(_LAYOUT_NAME.sub("", names))
     return (
-        not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(names)))
+        not _FURNITURE_WORDS.isdisjoint(map(str.lower, words))
         or "hidden" in attributes
         or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
     )

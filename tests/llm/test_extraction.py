@@ -94,6 +94,8 @@ def test_no_pages_have_no_text(spark):
         ("<p>see <a href=/x>this</a></p><div><a href=/y>Home</a> | <a href=/z>Up</a>", "see this"),
         ("<div hidden>no</div><p style='display: none'>no<p>yes <span class=ad>no</span>", "yes"),
         ("<form><div class=has-sidebar><h1>Title</h1><p>Body</p></div></form>", "Title Body"),
+        ("<div class='page with-sidebar'><p>Body</div><div class=sidebar>no</div>", "Body"),
+        ("<div>no</div><main><header><h1>Title</h1></header><p>Body</main>no", "Title Body"),
         ("</div><![odd[ x ]]><p>cut off <", "cut off <"),
     ],
 )

@@ -6,11 +6,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithbook.llm.corpus import or_empty
 from kithbook.operators.joins import union_all
+from kithbook.operators.latest import first_per_key
+from kithbook.sources.workspace import Scratch
 
 MAX_ROWS_PER_LABEL = 5_000
 MAX_BYTES_PER_LABEL = 2**24
@@ -51,30 +53,32 @@ def draw_examples(
         .groupBy("doc_id")
         .agg(F.min(label).alias("label"), F.max(label).alias("highest"))
         .where(F.col("label") == F.col("highest"))
-        .select("doc_id", "label", F.xxhash64("doc_id").alias("lot"))
+        .select("doc_id", F.col("label").cast("int"), F.xxhash64("doc_id").alias("lot"))
     )
     counts = dict(agreed.groupBy("label").count().collect())
     drawn = union_all(
         agreed.where(F.col("label") == value).orderBy("lot").limit(max_rows) for value in (0, 1)
     )
-    size = F.octet_length("text")
-    one_text = Window.partitionBy("doc_id").orderBy("text")
-    sample = (
-        documents.select("doc_id", or_empty("text").alias("text"))
-        .join(F.broadcast(drawn), "doc_id")
-        .where(size <= max_bytes)
-        .withColumn("turn", F.row_number().over(one_text))
-        .where(F.col("turn") == 1)
-        .withColumn("so_far", F.sum(size).over(Window.partitionBy("label").orderBy("lot")))
-        .where(F.col("so_far") <= max_bytes)
-        .select("lot", "label", "text")
-        .toArrow()
-        .sort_by("lot")
-    )
+    texts = documents.select("doc_id", or_empty("text").alias("text"))
+    fitting = texts.join(F.broadcast(drawn), "doc_id").where(F.octet_length("text") <= max_bytes)
+    with Scratch(documents.sparkSession) as scratch:
+        candidates = scratch.materialize(first_per_key(fitting, ["doc_id"], F.col("text")))
+        sample = _within_budget(candidates, max_bytes).toArrow().sort_by("lot")
     base_rate = _smoothed_rate(counts.get(1, 0), sum(counts.values()))
     return Examples(sample["text"].combine_chunks(), sample["label"].to_numpy(), base_rate)
 
 
+def _within_budget(candidates: DataFrame, max_bytes: int) -> DataFrame:
+    """For each label, the rows with the lowest lots whose texts together fit."""
+    sizes = candidates.select("lot", "label", F.octet_length("text")).collect()
+    used, last_lots = [0, 0], [None, None]
+    for lot, label, size in sorted(sizes):
+        used[label] += size
+        if used[label] <= max_bytes:
+            last_lots[label] = lot
+    return candidates.where(F.col("lot") <= F.get(F.lit(last_lots), "label"))
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * logits)
 

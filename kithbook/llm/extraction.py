@@ -109,6 +109,8 @@ def _article_region(lines: Sequence[Line], own: list[int]) -> range:
     """
     headings = [at for tag in ("h1", "h2") for at in own if lines[at].tag == tag]
     headline = headings[0] if headings else -1
+    if not headings:
+        own = [at for at in own if lines[at].article] or own
     weights = Counter()
     for at in own:
         weights[lines[at].kind] += len(lines[at].text) * (at > headline)

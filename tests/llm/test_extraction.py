@@ -96,6 +96,7 @@ def test_no_pages_have_no_text(spark):
         ("<form><div class=has-sidebar><h1>Title</h1><p>Body</p></div></form>", "Title Body"),
         ("<div class='page with-sidebar'><p>Body</div><div class=sidebar>no</div>", "Body"),
         ("<div>no</div><main><header><h1>Title</h1></header><p>Body</main>no", "Title Body"),
+        ("<div>a teaser</div><article><p>Body</article>", "Body"),
         ("</div><![odd[ x ]]><p>cut off <", "cut off <"),
     ],
 )

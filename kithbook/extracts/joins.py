@@ -44,7 +44,8 @@ def orders_with_emails(spark: SparkSession, source: Source) -> DataFrame:
 def customer_activity(spark: SparkSession, source: Source) -> DataFrame:
     """Each customer with the number and last time of its interactions, null if it has none."""
     customers, interactions = read_tables(spark, source, CUSTOMERS, INTERACTIONS)
-    activity = activity_by_contact(interactions)
+    columns = ("contact_id", "interaction_count", "last_interaction_at")
+    activity = activity_by_contact(interactions).select(*columns)
     return customer_contacts(customers).join(activity, "contact_id", "left")
 
 

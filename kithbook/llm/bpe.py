@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import Column, SparkSession
 from sentencepiece import SentencePieceProcessor
 
-from kithbook.llm.batches import ArrayFunction, as_bytes, chunked_udf, from_bytes
+from kithbook.llm.batches import ArrayFunction, as_bytes, chunked_udf, chunks_of, from_bytes
 from kithbook.llm.tokens import (
     ENCODING_CHUNK_BYTES,
     ID_BYTES,
@@ -95,6 +95,25 @@ class BytePairCodec:
         """The bytes that ids stand for. An id outside the vocabulary is an error."""
         return chunked_udf(lambda: _decoder(self._model.value), "binary")(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of a text's ``ids`` and the bytes ``decoded`` from them.
+
+        It needs one Python worker for each task, where the two steps apart need two.
+        """
+
+        def prepare() -> ArrayFunction:
+            encode, decode = _encoder(self._model.value), _decoder(self._model.value)
+
+            def both(texts: pa.Array) -> pa.Array:
+                ids = encode(texts)
+                decoded = pa.concat_arrays([decode(ids[rows]) for rows in chunks_of(ids)])
+                return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+            return both
+
+        returns = "struct<ids: binary, decoded: binary>"
+        return chunked_udf(prepare, returns, ENCODING_CHUNK_BYTES)(text)
+
 
 def _encoder(model: bytes) -> ArrayFunction:
     processor = SentencePieceProcessor(model_proto=model)

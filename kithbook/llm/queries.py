@@ -88,12 +88,12 @@ def pseudonymized_texts(spark: SparkSession, folder: str) -> DataFrame:
 def encoding_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of what they decode to."""
     codec = BytePairCodec(spark, vocabulary_file("byte_bpe_50k.tiktoken"))
-    encoded = read_documents(spark, folder).select("doc_id", codec.encode("text").alias("ids"))
-    return encoded.select(
+    trips = read_documents(spark, folder).select("doc_id", codec.round_trip("text").alias("trip"))
+    return trips.select(
         "doc_id",
-        token_count("ids").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        token_count("trip.ids").alias("n_tokens"),
+        F.sha2("trip.ids", 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 

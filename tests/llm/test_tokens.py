@@ -63,6 +63,8 @@ def test_nothing_encodes_to_nothing(spark, rows):
     codec = BytePairCodec(spark, vocabulary_file("byte_bpe_50k.tiktoken"))
     decoded = frame_of(spark, rows).select(codec.decode(codec.encode("text")))
     assert rows_of(decoded) == [(b"",)] * len(rows)
+    trips = frame_of(spark, rows).select(codec.round_trip("text"))
+    assert rows_of(trips) == [({"ids": b"", "decoded": b""},)] * len(rows)
 
 
 def test_ranks_with_a_gap_are_refused(tmp_path):

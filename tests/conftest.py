@@ -18,9 +18,14 @@ INPUT_SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark():
-    local = {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8"}
-    # Spark keeps the plans of a thousand past queries by default, which crowds a small heap.
-    session = build_session("kithbook-tests", local | {"spark.sql.ui.retainedExecutions": "20"})
+    local = {
+        "spark.master": "local[*]",
+        "spark.driver.memory": "3g",
+        "spark.sql.shuffle.partitions": "8",
+        # Spark keeps the plans of a thousand past queries by default, which crowds a small heap.
+        "spark.sql.ui.retainedExecutions": "20",
+    }
+    session = build_session("kithbook-tests", local)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kithbook.operators.joins import lookup
@@ -49,6 +49,12 @@ def keyed_rows(documents: DataFrame) -> DataFrame:
     return documents.select(*row_key(), F.struct("*").alias("row"))
 
 
+def few_per_key(rows: DataFrame, count: int) -> DataFrame:
+    """Any ``count`` of the rows that share a key. Spark thins them out before it shuffles them."""
+    turn = F.row_number().over(Window.partitionBy(ROW_KEY).orderBy(ROW_KEY))
+    return rows.withColumn("turn", turn).where(F.col("turn") <= count).drop("turn")
+
+
 def join_common(rows: DataFrame, entries: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Join rows to the one entry of their key, any value of which may be very common.
 

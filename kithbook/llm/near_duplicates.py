@@ -4,20 +4,26 @@ See Broder, "On the resemblance and containment of documents" (1997), and Leskov
 Ullman, "Mining of massive datasets", chapter 3.
 
 Exact copies count as one *node*. Two nodes are candidates if a band of their signatures is equal,
-and every candidate pair is verified on the full n-gram sets. Pairs never become rows, though. Nodes
-are gathered into *blocks* of bounded size, similar ones together, and two blocks with a band in
-common form a *tile*. One task verifies all candidates of a tile and reports one row per node.
+and every candidate pair is decided on the full n-gram sets. Pairs never become rows, though:
+
+1. Nodes with the same lowest candidate are each compared with their most typical one, the *pivot*.
+   Those close to it form a *core*. Jaccard distance obeys the triangle inequality, so all pairs in
+   a core are links, and a core of any size costs one comparison for each node.
+2. For all other pairs, nodes are gathered into *blocks* of bounded size, similar ones together, and
+   two blocks with a band in common form a *tile*. One task verifies all candidates of a tile and
+   reports one row per node.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithbook.llm.batches import (
@@ -32,7 +38,7 @@ from kithbook.llm.batches import (
     run_starts,
     split_words,
 )
-from kithbook.llm.corpus import ROW_KEY, join_common, keyed_rows, or_empty, row_key
+from kithbook.llm.corpus import ROW_KEY, few_per_key, join_common, keyed_rows, or_empty, row_key
 from kithbook.operators.components import connected_components
 from kithbook.sources.workspace import Scratch, materialize
 
@@ -58,6 +64,11 @@ class Similarity:
             raise ValueError("words must be positive, threshold in (0, 1] and recall in (0, 1)")
         self.banding()
 
+    @property
+    def least(self) -> Fraction:
+        """The threshold as a fraction, so that no rounding decides a pair that lies just at it."""
+        return Fraction(self.threshold).limit_denominator()
+
     def banding(self) -> tuple[int, int]:
         """Bands and rows: the most rows, so the fewest candidates, that reach the recall."""
         for rows in range(self.max_hashes, 0, -1):
@@ -71,6 +82,13 @@ class Similarity:
         words = split_words(texts)
         return hash_ngrams(words.hashes(), words.per_text, self.words)
 
+    def ngram_sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The distinct n-grams of each text, in ascending order."""
+        for rows in chunks_of(texts):
+            ngrams, counts = self.ngrams(texts[rows])
+            for own in map(np.sort, np.split(ngrams, offsets_of(counts)[1:-1])):
+                yield own[run_starts(own)]
+
     def band_hashes(self, texts: pa.Array) -> pa.Array:
         """For each text, one hash per band of its MinHash signature."""
         bands, rows = self.banding()
@@ -94,7 +112,8 @@ def jaccard_classes(
     memory of a task and does not affect the result.
     """
     with Scratch(documents.sparkSession) as scratch:
-        rows, nodes = _join(documents, similarity, block_bytes, scratch)
+        # Two texts within half the allowed distance of a pivot are within all of it of each other.
+        rows, nodes = _join(documents, similarity, (1 + similarity.least) / 2, block_bytes, scratch)
         classes = nodes.groupBy("label").agg(
             F.min("doc_id").alias("class_id"), F.sum("copies").alias("class_size")
         )
@@ -112,22 +131,25 @@ def drop_near_duplicates(
     The lowest id stays, a null id only if there is no other, and one of several repeated rows.
     """
     with Scratch(documents.sparkSession) as scratch:
-        _, nodes = _join(documents, similarity, block_bytes, scratch)
+        # No links are counted here, and all texts linked to a pivot are in one class anyway.
+        _, nodes = _join(documents, similarity, similarity.least, block_bytes, scratch)
         first = F.min(F.struct(F.col("doc_id").isNull().alias("has_no_id"), *ROW_KEY))
         firsts = nodes.groupBy("label").agg(first.alias("first"))
         kept = materialize(firsts.select([f"first.{name}" for name in ROW_KEY]))
-    return _one_per_key(keyed_rows(documents).join(kept, ROW_KEY, "left_semi")).select("row.*")
-
-
-def _one_per_key(rows: DataFrame) -> DataFrame:
-    turn = F.row_number().over(Window.partitionBy(ROW_KEY).orderBy(ROW_KEY))
-    return rows.withColumn("turn", turn).where(F.col("turn") == 1).drop("turn")
+    return few_per_key(keyed_rows(documents).join(kept, ROW_KEY, "left_semi"), 1).select("row.*")
 
 
 def _join(
-    documents: DataFrame, similarity: Similarity, block_bytes: int, scratch: Scratch
+    documents: DataFrame,
+    similarity: Similarity,
+    core_similarity: Fraction,
+    block_bytes: int,
+    scratch: Scratch,
 ) -> tuple[DataFrame, DataFrame]:
-    """The rows with a ``digest``, and the nodes with ``n_links`` and a class ``label``."""
+    """The rows with a ``digest``, and the nodes with ``n_links`` and a class ``label``.
+
+    All nodes with at least ``core_similarity`` to one pivot count as linked to each other.
+    """
     text = or_empty("text")
     # Storing the rows fixes their numbers, so that a task that is run again sees the same ones.
     rows = scratch.materialize(
@@ -147,18 +169,17 @@ def _join(
             F.coalesce(F.min_by("id_key", "doc_id"), F.min("id_key")).alias("id_key"),
         )
     )
-    places = scratch.materialize(_assign_blocks(nodes, block_bytes, scratch))
-    texts = _one_per_key(documents.select(*row_key(), text.alias("text")).join(places, ROW_KEY))
-    verified = scratch.materialize(
-        texts.withColumn("partner", F.explode("partners"))
-        .select(
-            F.least("block", "partner").alias("low_block"),
-            F.greatest("block", "partner").alias("high_block"),
-            *("block", "node", "copies", "bands", "text"),
-        )
+    candidates = scratch.materialize(_candidates(nodes, scratch))
+    texts = documents.select(*row_key(), text.alias("text")).join(candidates, ROW_KEY)
+    texts = scratch.materialize(few_per_key(texts, 1).drop(*ROW_KEY))
+    members = scratch.materialize(_mark_cores(texts, similarity, core_similarity))
+    tiles = (
+        texts.select("node", "copies", "bands", "text")
+        .join(scratch.materialize(_tile_places(members, block_bytes, scratch)), "node")
         .groupBy("low_block", "high_block")
         .applyInArrow(lambda tile: _verify(tile, similarity), "node long, root long, links long")
     )
+    verified = scratch.materialize(tiles.unionByName(_core_links(members)))
     edges = verified.where(F.col("node") != F.col("root")).select("node", "root").toDF("a", "b")
     links = verified.groupBy("node").agg(F.sum("links").alias("links"))
     return rows, scratch.materialize(
@@ -172,35 +193,89 @@ def _join(
     )
 
 
-def _assign_blocks(nodes: DataFrame, block_bytes: int, scratch: Scratch) -> DataFrame:
-    """The nodes with candidates, each with its ``block`` and the ``partners`` that hold those."""
-    filed = nodes.select("node", "weight", F.explode("bands").alias("band"))
+def _candidates(nodes: DataFrame, scratch: Scratch) -> DataFrame:
+    """The nodes that have candidates, each with its ``shared_bands`` and its ``pivot``."""
+    filed = nodes.select("node", F.explode("bands").alias("band"))
     shared = (
         filed.groupBy("band")
-        .agg(F.min("node").alias("home"), F.count("*").alias("members"))
-        .where(F.col("members") > 1)
-        .drop("members")
+        .agg(F.min("node").alias("home"), F.count("*").alias("holders"))
+        .where(F.col("holders") > 1)
+    )
+    # A node's lowest candidate is mostly that of its candidates too, so they share a pivot.
+    homes = scratch.materialize(
+        join_common(filed, shared, "band", spread_by="node")
+        .groupBy("node")
+        .agg(
+            F.min("home").alias("home"),
+            F.sum("holders").alias("typicality"),
+            F.collect_list("band").alias("shared_bands"),
+        )
     )
-    filed = scratch.materialize(join_common(filed, shared, "band", spread_by="node"))
+    most_typical = F.max(F.struct("typicality", "node"))["node"]
+    pivots = homes.groupBy("home").agg(most_typical.alias("pivot"))
+    return (
+        join_common(homes, pivots, "home", spread_by="node")
+        .select("node", "pivot", "shared_bands")
+        .join(nodes.select("node", "copies", "weight", "bands", *ROW_KEY), "node")
+    )
+
 
-    # A node's lowest candidate is mostly that of its candidates too, so they share a block.
-    homes = filed.groupBy("node", "weight").agg(
-        F.min("home").alias("home"), F.collect_list("band").alias("bands")
+def _mark_cores(texts: DataFrame, similarity: Similarity, least: Fraction) -> DataFrame:
+    """The nodes without their texts, and whether each is ``in_core`` of its pivot."""
+
+    def compare(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for pair in batches:
+            counts = [
+                (len(np.intersect1d(own, other, assume_unique=True)), len(own) + len(other))
+                for own, other in zip(*map(similarity.ngram_sets, pair))
+            ]
+            yield pa.array(_reaches(least, *np.array(counts, np.int64).reshape(-1, 2).T))
+
+    pivots = texts.where(F.col("node") == F.col("pivot")).select("pivot", "text")
+    in_core = F.arrow_udf(compare, "boolean")("text", "pivot_text")
+    return join_common(texts, pivots.toDF("pivot", "pivot_text"), "pivot", spread_by="node").select(
+        "node", "copies", "weight", "shared_bands", "pivot", in_core.alias("in_core")
+    )
+
+
+def _reaches(least: Fraction, shared: np.ndarray, summed_sizes: np.ndarray) -> np.ndarray:
+    return shared * least.denominator >= (summed_sizes - shared) * least.numerator
+
+
+def _core_links(members: DataFrame) -> DataFrame:
+    """For each node of a core, its pivot as ``root`` and its number of ``links`` in the core."""
+    inside = members.where("in_core").select("node", "pivot", "copies")
+    totals = inside.groupBy("pivot").agg(F.sum("copies").alias("total"))
+    return join_common(inside, totals, "pivot", spread_by="node").select(
+        "node", F.col("pivot").alias("root"), (F.col("total") - F.col("copies")).alias("links")
     )
-    sizes = homes.groupBy("home").agg(F.ceil(F.sum("weight") / block_bytes).alias("blocks"))
-    block = F.xxhash64("home", F.pmod(F.xxhash64("node"), "blocks"))
-    blocked = scratch.materialize(
-        join_common(homes, sizes, "home", spread_by="node").select(
-            "node", block.alias("block"), F.explode("bands").alias("band")
+
+
+def _tile_places(members: DataFrame, block_bytes: int, scratch: Scratch) -> DataFrame:
+    """A row for each node and tile in which it has a candidate that is not in the same core.
+
+    A core is one *family*, and the other nodes of its pivot are another. No block mixes families.
+    """
+    members = members.withColumn("family", F.xxhash64("pivot", "in_core"))
+    sizes = members.groupBy("family").agg(F.ceil(F.sum("weight") / block_bytes).alias("blocks"))
+    block = F.xxhash64("family", F.pmod(F.xxhash64("node"), "blocks")).alias("block")
+    filed = scratch.materialize(
+        join_common(members, sizes, "family", spread_by="node").select(
+            "node", "family", "in_core", block, F.explode("shared_bands").alias("band")
         )
     )
-    present = blocked.groupBy("band").agg(F.collect_set("block").alias("blocks"))
-    return (
-        join_common(blocked, present, "band", spread_by="node")
-        .groupBy("node", "block")
-        .agg(F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("partners"))
-        .join(nodes.select("node", "copies", "bands", *ROW_KEY), "node")
+    present = filed.drop("node").distinct()
+    others = present.select("band", "family", "block").toDF("band", "other_family", "partner")
+    # Choosing the families first keeps the blocks of one core from ever being paired.
+    partners = (
+        present.join(others.drop("partner").distinct(), "band")
+        .where(~F.col("in_core") | (F.col("family") != F.col("other_family")))
+        .join(others, ["band", "other_family"])
+        .select("band", "block", "partner")
     )
+    tile = {"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")}
+    places = filed.join(partners, ["band", "block"]).withColumns(tile)
+    return places.select("node", "block", *tile).distinct()
 
 
 def _verify(tile: pa.Table, similarity: Similarity) -> pa.Table:
@@ -216,8 +291,7 @@ def _verify(tile: pa.Table, similarity: Similarity) -> pa.Table:
 
     sizes, common = _overlaps(tile["text"].combine_chunks(), similarity)
     both = common[np.minimum(first, second), np.maximum(first, second)].astype(np.int64)
-    least = Fraction(similarity.threshold).limit_denominator()
-    is_link = both * least.denominator >= (sizes[first] + sizes[second] - both) * least.numerator
+    is_link = _reaches(similarity.least, both, sizes[first] + sizes[second])
     ends = np.concatenate([first[is_link], second[is_link]])
     others = np.concatenate([second[is_link], first[is_link]])
 

@@ -14,7 +14,7 @@ _FUNCTION_WORDS = "the of and to in is".split()
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = """
 row ids start length lot number offset sequence_id id_key text_key bytes spans group node label
-digest bands host path page position neighbours _slice score result rules removed turn
+digest bands host path page position neighbours _slice score result rules removed turn pivot count
 """.split()
 
 

@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from kithbook.llm import near_duplicates
 from kithbook.llm.near_duplicates import Similarity, drop_near_duplicates, jaccard_classes
 from tests.llm.corpus import ODD_DOCUMENTS, cluttered, frame_of, prose, with_edits
 from tests.support import bag_of
@@ -65,6 +66,30 @@ def test_exactly_the_first_row_of_each_class_stays(spark):
     assert bag_of(kept, "doc_id", "text") <= Counter(CORPUS)
 
 
+@pytest.fixture
+def without_tiles(monkeypatch):
+    def refuse(tile, similarity):
+        raise AssertionError("some texts were compared pair by pair")
+
+    monkeypatch.setattr(near_duplicates, "_verify", refuse)
+
+
+def test_the_links_of_close_copies_are_counted_without_pairing_them(spark, without_tiles):
+    original = prose(300, seed=60)
+    rows = [(at, f"{original} visitor {at // 2}") for at in range(600)]
+    classes = jaccard_classes(frame_of(spark, rows), block_bytes=30_000)
+    assert bag_of(classes) == Counter((at, 0, 600, 599) for at in range(600))
+
+
+def test_variants_of_one_text_are_dropped_without_pairing_them(spark, without_tiles):
+    # Every variant is linked to the original, but hardly any to another variant.
+    original = prose(300, seed=61)
+    texts = [with_edits(original, 5, seed) for seed in range(200)]
+    rows = list(enumerate([original, *texts]))
+    kept = drop_near_duplicates(frame_of(spark, rows), block_bytes=30_000)
+    assert bag_of(kept, "doc_id") == Counter([(0,)])
+
+
 def test_no_documents_have_no_classes(spark):
     assert jaccard_classes(frame_of(spark, [])).count() == 0
 

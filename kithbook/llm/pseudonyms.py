@@ -28,6 +28,13 @@ DATE_LAYOUTS = ("yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy", "MM/dd/yyyy")
 _DIGITS = (string.digits,)
 _HEXADECIMAL = (string.digits, "abcdef", "ABCDEF")
 _ALPHANUMERIC = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
+# The first and last code points of the accented Latin, the Greek and the Cyrillic letters.
+_SCRIPTS = ((0x00C0, 0x017F), (0x0386, 0x03CE), (0x0400, 0x045F))
+_FURTHER_LETTERS = tuple(
+    "".join(filter(has_case, map(chr, range(first, last + 1))))
+    for first, last in _SCRIPTS
+    for has_case in (str.islower, str.isupper)
+)
 _SECRET_NAME = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?(?:= ?["']?|: ?["'])"""
 
 
@@ -171,8 +178,8 @@ def _phone(value: Column, cipher: Feistel) -> Column:
 
 
 def _email(value: Column, cipher: Feistel) -> Column:
-    """Keeps the top-level domain, and letters outside ASCII."""
-    return _scramble_between(value, "", r"\.\p{L}+", cipher, _ALPHANUMERIC)
+    """Keeps the top-level domain, and letters that are neither ASCII nor in ``_SCRIPTS``."""
+    return _scramble_between(value, "", r"\.\p{L}+", cipher, _ALPHANUMERIC + _FURTHER_LETTERS)
 
 
 def _secret(value: Column, cipher: Feistel) -> Column:

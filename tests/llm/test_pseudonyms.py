@@ -1,4 +1,5 @@
 import re
+import unicodedata
 from collections import Counter
 from datetime import date, timedelta
 
@@ -85,6 +86,18 @@ def test_equal_values_stay_linked_across_documents_and_layouts(pseudonyms):
     assert new["29.02.2024"].split(".")[::-1] == new["2024-02-29"].split("-")
 
 
+def test_names_beyond_ascii_are_hidden_in_their_own_script_and_case(spark):
+    def looks(name):
+        return [(unicodedata.name(each).split()[0], each.isupper()) for each in name]
+
+    names = ["Иван.Петров", "Δημήτρης", "Żółć"]
+    results = _replace(spark, [f"{name}@example.org" for name in names])
+    for name in names:
+        pseudonym = results[f"{name}@example.org"]["text"].partition("@")[0]
+        assert sum(old == new for old, new in zip(name, pseudonym)) < len(name) / 2
+        assert looks(pseudonym) == looks(name)
+
+
 def test_invalid_values_stay(pseudonyms):
     assert pseudonyms[INVALID] == {"text": INVALID, "kinds": []}
 

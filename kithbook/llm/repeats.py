@@ -38,7 +38,7 @@ from kithbook.llm.batches import (
     ranges,
     run_starts,
 )
-from kithbook.llm.corpus import ROW_KEY, join_common, keyed_rows, or_empty, row_key
+from kithbook.llm.corpus import ROW_KEY, few_per_key, join_common, keyed_rows, or_empty, row_key
 from kithbook.llm.suffix_array import adjacent_common_prefixes, suffix_array
 from kithbook.operators.joins import lookup
 from kithbook.sources.workspace import Scratch, materialize
@@ -72,6 +72,7 @@ def repeated_spans(
     )
     spark = documents.sparkSession
     with Scratch(spark) as scratch:
+        texts = _at_most_twice(texts, scratch)
         with Scratch(spark) as brief:
             anchors = brief.materialize(_anchors(texts, window))
             places = scratch.materialize(_passage_places(anchors, window, group_bytes))
@@ -146,6 +147,19 @@ def _without(data: Column, spans: Column) -> Column:
     return F.concat_ws("", gaps)
 
 
+def _at_most_twice(texts: DataFrame, scratch: Scratch) -> DataFrame:
+    """Let two rows stand for all with their key, which would otherwise meet in one task.
+
+    Such rows have one text and share their spans, and two repeat every window that more would.
+    """
+    counts = texts.groupBy(ROW_KEY).count()
+    crowded = scratch.materialize(counts.where(F.col("count") > 2).select(ROW_KEY))
+    if crowded.isEmpty():
+        return texts
+    pairs = scratch.materialize(few_per_key(texts.join(crowded, ROW_KEY, "left_semi"), 2))
+    return texts.join(crowded, ROW_KEY, "left_anti").unionByName(pairs)
+
+
 def _anchors(texts: DataFrame, window: int) -> DataFrame:
     starts = F.sequence(F.lit(0), F.octet_length("bytes") - window, F.lit(_STRETCH))
     stretch = F.substring("bytes", F.col("start") + 1, _STRETCH + window - 1)

@@ -9,10 +9,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from kithbook.llm import repeats
 from kithbook.llm.repeats import remove_repeats, without_repeats
 from kithbook.llm.suffix_array import adjacent_common_prefixes, suffix_array
 from tests.llm.corpus import ODD_DOCUMENTS, cluttered, frame_of, prose, with_edits
-from tests.support import rows_of
+from tests.support import bag_of, rows_of
 
 
 @settings(deadline=None, database=None, max_examples=300)
@@ -79,5 +80,21 @@ def test_shortened_texts_keep_their_characters_whole(spark):
     assert sorted(rows_of(result, "doc_id", "text")) == [(1, "éé"), (2, "©è"), (3, "")]
 
 
+def test_a_row_that_is_repeated_many_times_does_not_crowd_one_task(spark, monkeypatch):
+    search = repeats._search_groups
+
+    def search_few(batches, window):
+        batches = list(batches)
+        if sum(map(len, batches)) > 200:
+            raise AssertionError("the passages of every copy reached one task")
+        return search(batches, window)
+
+    monkeypatch.setattr(repeats, "_search_groups", search_few)
+    text = prose(100, seed=5)
+    rows = [(None, text)] * 1_000 + [(1, f"<{text[:300]}>")]
+    result = remove_repeats(frame_of(spark, rows))
+    assert bag_of(result, "doc_id", "kept_bytes") == Counter({(None, b""): 1_000, (1, b"<>"): 1})
+
+
 def test_no_documents_have_no_repeats(spark):
     assert remove_repeats(frame_of(spark, [])).count() == 0

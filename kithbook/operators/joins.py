@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,7 +16,12 @@ JoinKey = str | SaltedKey | Sequence[str | SaltedKey]
 
 
 def lookup(
-    rows: DataFrame, entries: DataFrame, on: JoinKey, how: str = "inner", splittable: bool = False
+    rows: DataFrame,
+    entries: DataFrame,
+    on: JoinKey,
+    how: str = "inner",
+    splittable: bool = False,
+    unique: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to ``entries``, which has one row per value of the id or text columns ``on``.
 
@@ -26,7 +31,8 @@ def lookup(
 
     Where nothing is hot, or the entries are broadcast, this is a plain join, which lets filters
     cross it and later steps share its partitioning. With ``splittable`` it gives that up even then,
-    so that adaptive execution can split what the sample missed.
+    so that adaptive execution can split what the sample missed. ``unique`` says that the rows too
+    are one per key, so that nothing can be hot.
     """
     parts = [on] if isinstance(on, str | SaltedKey) else list(on)
     keys = [part.name if isinstance(part, SaltedKey) else part for part in parts]
@@ -38,7 +44,7 @@ def lookup(
         entries = entries.join(rows, keys, "left_semi")
     sampled = next((part for part in parts if isinstance(part, SaltedKey)), None)
     if not (sampled and (hot := sampled.hot_values())):
-        return _join(rows, entries, keys, how, splittable or not sampled)
+        return _join(rows, entries, keys, how, splittable or not (sampled or unique))
     key, pieces_by_value = F.col(sampled.name), F.create_map(*map(F.lit, chain(*hot.items())))
     pieces = F.when(key.isin(*hot), pieces_by_value[key]).otherwise(1)
     rows, entries = _with_salt(rows, entries, pieces, sampled.spread_by)
@@ -82,6 +88,33 @@ def flag_matches(rows: DataFrame, keys: DataFrame, on: JoinKey, flag: str) -> Da
     return flagged.withColumn(flag, F.col(flag).isNotNull())
 
 
+def flag_groups(
+    rows: DataFrame,
+    key: SaltedKey,
+    flag: str,
+    condition: Column,
+    subkeys: Sequence[str] = (),
+    **aggregates: Column,
+) -> DataFrame:
+    """Add a column that says whether the ``aggregates`` of the row's group meet the condition.
+
+    A group is the rows that are equal in ``key`` and ``subkeys``; a row with a null there has none.
+    Where no key is hot this takes one shuffle by ``key``, which later steps can share. Otherwise
+    the groups are aggregated apart and looked up, which computes the rows twice but spreads them.
+    """
+    keys = [key.name, *subkeys]
+    if key.hot_values():
+        groups = rows.groupBy(keys).agg(*(each.alias(name) for name, each in aggregates.items()))
+        return flag_matches(rows, groups.where(condition).select(keys), [key, *subkeys], flag)
+    group = Window.partitionBy(keys)
+    is_met = reduce(lambda so_far, name: so_far & F.col(name).isNotNull(), keys, condition)
+    return (
+        rows.repartition(key.name)
+        .withColumns({name: each.over(group) for name, each in aggregates.items()})
+        .select(*rows.columns, is_met.eqNullSafe(True).alias(flag))
+    )
+
+
 def with_children(parents: DataFrame, children: DataFrame, foreign_key: str) -> DataFrame:
     """The parents whose id some child holds."""
     return parents.join(_parent_ids(children, foreign_key), "id", "left_semi")

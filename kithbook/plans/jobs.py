@@ -17,7 +17,13 @@ from kithbook.functions.times import DEFAULT_CLOCK
 from kithbook.operators.joins import row_counts
 from kithbook.plans.plan import Plan, Write, run_plan
 from kithbook.reports import activity, customers, leads, orders, overview
-from kithbook.reports.summaries import ACTIVITY, SPENDING
+from kithbook.reports.summaries import (
+    ACTIVITY,
+    LEAD_ACTIVITY,
+    NAME_ACTIVITY,
+    NAMED_CUSTOMERS,
+    SPENDING,
+)
 from kithbook.schema import CONTACTS, CUSTOMERS, INTERACTIONS, LEADS, ORDERS, STORED_TABLES
 from kithbook.sources.tables import Source
 from kithbook.writes.contacts import upsert_contacts
@@ -44,7 +50,7 @@ CONTACT_BOOK = Plan(
         activity.silent_contact_names,
     ),
     reported_tables=(CONTACTS, INTERACTIONS),
-    summaries=[[ACTIVITY]],
+    summaries=[[ACTIVITY], [NAME_ACTIVITY]],
     # A message names its contact by id, and no new contact gets an id that a message names.
     aside=["append_interactions"],
 )
@@ -61,7 +67,7 @@ LEAD_DESK = Plan(
         leads.recently_touched_leads,
     ),
     reported_tables=(CONTACTS, INTERACTIONS, LEADS),
-    summaries=[[ACTIVITY]],
+    summaries=[[ACTIVITY], [LEAD_ACTIVITY]],
 )
 
 ORDER_DESK = Plan(
@@ -78,7 +84,7 @@ ORDER_DESK = Plan(
         customers.big_spenders,
     ),
     reported_tables=(CONTACTS, CUSTOMERS, ORDERS),
-    summaries=[[SPENDING]],
+    summaries=[[SPENDING, NAMED_CUSTOMERS]],
 )
 
 ANALYSIS = Plan(
@@ -94,7 +100,7 @@ ANALYSIS = Plan(
         customers.customer_tiers,
     ),
     reported_tables=STORED_TABLES,
-    summaries=[[ACTIVITY, SPENDING], [overview.PROFILES]],
+    summaries=[[SPENDING], [overview.CONTACT_SHEET], [overview.PROFILES]],
 )
 
 FULL_RUN = Plan(

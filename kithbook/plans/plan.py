@@ -90,16 +90,17 @@ def _publish_reports(spark: SparkSession, plan: Plan, source: Source, output: st
 
     def publish_summary(summary: Summary) -> DataFrame:
         rows, folder = summary.compute(spark, state), _summary_folder(output, summary)
-        publish(spark, folder, lambda draft: rows.write.parquet(draft.path), request)
+        publish(spark, folder, lambda draft: draft.fill(rows), request)
         return spark.read.schema(rows.schema).parquet(folder)
 
     def publish_report(report: Report) -> None:
         def build(draft: Draft) -> None:
-            report(spark, state).write.parquet(draft.path)
+            draft.fill(report(spark, state))
 
         publish(spark, report_folder(output, report), build, request)
 
     for group in plan.summaries:
         stored = side_by_side(spark, [partial(publish_summary, summary) for summary in group])
-        state |= {summary.name: rows for summary, rows in zip(group, stored)}
+        for summary, rows in zip(group, stored):
+            state |= {summary.name: rows, **summary.parts(rows)}
     side_by_side(spark, [partial(publish_report, report) for report in plan.reports])

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithbook.operators.joins import lookup
 from kithbook.operators.latest import newest_first
-from kithbook.reports.summaries import ACTIVITY, contact_details
-from kithbook.schema import CONTACTS, INTERACTIONS
-from kithbook.sources.tables import Source, read_table, read_tables
+from kithbook.reports.summaries import NAME_ACTIVITY, PEOPLE
+from kithbook.schema import INTERACTIONS
+from kithbook.sources.tables import Source, read_table
 
 
 def recent_activity(spark: SparkSession, source: Source, limit: int = 5) -> DataFrame:
@@ -18,10 +18,10 @@ def recent_activity(spark: SparkSession, source: Source, limit: int = 5) -> Data
     They all belong to the ``limit`` contacts who were in touch last, and none is older than the
     last touch of any of those. So the notes are read only from that time on.
     """
-    contacts, interactions = read_tables(spark, source, CONTACTS, INTERACTIONS)
+    interactions = read_table(spark, source, INTERACTIONS)
     latest = (
-        contact_details(contacts)
-        .join(ACTIVITY.read(spark, source), "contact_id")
+        PEOPLE.read(spark, source)
+        .where(F.col("interaction_count").isNotNull())
         .orderBy(F.desc("recency"))
         .limit(limit)
         .select("contact_id", "name", F.unix_micros("recency.received_at").alias("micros"))
@@ -40,33 +40,24 @@ def recent_activity(spark: SparkSession, source: Source, limit: int = 5) -> Data
 
 def interactions_per_contact(spark: SparkSession, source: Source) -> DataFrame:
     """Interactions per contact name, busiest first. Namesakes merge, and silent names show 0."""
-    return _counts_by_name(spark, source).orderBy(F.desc("interaction_count"), "name")
+    return NAME_ACTIVITY.read(spark, source).orderBy(F.desc("interaction_count"), "name")
 
 
 def silent_contact_names(spark: SparkSession, source: Source) -> DataFrame:
     """The names under which nothing was ever logged. An active namesake hides a silent contact."""
-    return _counts_by_name(spark, source).where(F.col("interaction_count") == 0)
-
-
-def _counts_by_name(spark: SparkSession, source: Source) -> DataFrame:
-    return (
-        contact_details(read_table(spark, source, CONTACTS))
-        .join(ACTIVITY.read(spark, source), "contact_id", "left")
-        .groupBy("name")
-        .agg(F.zeroifnull(F.sum("interaction_count")).alias("interaction_count"))
-    )
+    return NAME_ACTIVITY.read(spark, source).where(F.col("interaction_count") == 0)
 
 
 def contacts_with_interactions(spark: SparkSession, source: Source) -> DataFrame:
     """The contacts with at least one interaction."""
-    return _contacts_by_activity(spark, source, "left_semi")
+    return _contacts_by_activity(spark, source, F.col("interaction_count").isNotNull())
 
 
 def contacts_without_interactions(spark: SparkSession, source: Source) -> DataFrame:
     """The contacts with no interaction, judged by id and so whatever their namesakes have."""
-    return _contacts_by_activity(spark, source, "left_anti")
+    return _contacts_by_activity(spark, source, F.col("interaction_count").isNull())
 
 
-def _contacts_by_activity(spark: SparkSession, source: Source, how: str) -> DataFrame:
-    active = ACTIVITY.read(spark, source).select(F.col("contact_id").alias("id"))
-    return read_table(spark, source, CONTACTS).join(active, "id", how).select("id", "name", "email")
+def _contacts_by_activity(spark: SparkSession, source: Source, condition: Column) -> DataFrame:
+    chosen = PEOPLE.read(spark, source).where(condition)
+    return chosen.select(F.col("contact_id").alias("id"), "name", "email")

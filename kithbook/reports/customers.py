@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithbook.functions.money import GOLD_FROM, SILVER_FROM, exact_mean, tier, to_cents
-from kithbook.reports.summaries import SPENDING, customer_details
-from kithbook.schema import CONTACTS, CUSTOMERS, MONEY_TOTAL, ORDERS
+from kithbook.reports.summaries import NAMED_CUSTOMERS, SPENDING
+from kithbook.schema import CUSTOMERS, MONEY_TOTAL, ORDERS
 from kithbook.sources.tables import Source, read_tables
 
 
@@ -58,10 +58,9 @@ def customer_tiers(
 
 def customer_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Orders and totals per customer name. Namesakes merge, and a total of nothing is null."""
-    contacts, customers = read_tables(spark, source, CONTACTS, CUSTOMERS)
     totals = ("total_amount", "paid_total", "pending_total")
     return (
-        customer_details(customers, contacts)
+        NAMED_CUSTOMERS.read(spark, source)
         .join(SPENDING.read(spark, source), "customer_id", "left")
         .groupBy("name")
         .agg(
@@ -76,11 +75,10 @@ def big_spenders(spark: SparkSession, source: Source) -> DataFrame:
 
     Customers without a Paid order do not lower that mean, and namesakes stay apart.
     """
-    contacts, customers = read_tables(spark, source, CONTACTS, CUSTOMERS)
     payers = (
         SPENDING.read(spark, source)
         .dropna(subset="paid_total")
-        .join(customer_details(customers, contacts), "customer_id")
+        .join(NAMED_CUSTOMERS.read(spark, source), "customer_id")
         .select("name", "paid_total")
     )
     return payers.where(F.col("paid_total") > payers.agg(exact_mean("paid_total")).scalar())

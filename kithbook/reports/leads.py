@@ -7,20 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithbook.operators.joins import lookup
 from kithbook.operators.latest import newest_first
-from kithbook.operators.skew import salted
-from kithbook.reports.summaries import ACTIVITY, contact_details
-from kithbook.schema import CONTACTS, LEADS, PROMISING_SCORES
-from kithbook.sources.tables import Source, read_table, read_tables
+from kithbook.reports.summaries import LEAD_ACTIVITY, NAMED_LEADS
+from kithbook.schema import PROMISING_SCORES
+from kithbook.sources.tables import Source
 
 
 def hot_leads(spark: SparkSession, source: Source, score: str = "Hot") -> DataFrame:
     """The leads of one score, at any stage, with the details needed to reach their contact."""
-    contacts, leads = read_tables(spark, source, CONTACTS, LEADS)
-    chosen = leads.where(F.col("lead_score") == score)
-    reachable = lookup(chosen, contact_details(contacts), salted(chosen, "contact_id"))
-    return reachable.select("name", "email", "stage", "source")
+    chosen = NAMED_LEADS.read(spark, source).where(F.col("lead_score") == score)
+    return chosen.select("name", "email", "stage", "source")
 
 
 def lead_overview(spark: SparkSession, source: Source) -> DataFrame:
@@ -28,35 +24,21 @@ def lead_overview(spark: SparkSession, source: Source) -> DataFrame:
 
     Each lead brings all interactions of its contact, so two equal leads count them twice.
     """
-    leads, people = read_table(spark, source, LEADS), _contacts_with_counts(spark, source)
-    return _attention(leads, people).orderBy("interaction_count", "name", "lead_score", "stage")
+    leads = LEAD_ACTIVITY.read(spark, source)
+    return _attention(leads).orderBy("interaction_count", "name", "lead_score", "stage")
 
 
 def neglected_leads(
     spark: SparkSession, source: Source, scores: Sequence[str] = PROMISING_SCORES
 ) -> DataFrame:
     """The rows of the lead overview that have one of these scores and no interaction."""
-    leads, people = read_table(spark, source, LEADS), _contacts_with_counts(spark, source)
-    promising = leads.where(F.col("lead_score").isin(*scores))
-    return _attention(promising, people).where(F.col("interaction_count") == 0)
+    promising = LEAD_ACTIVITY.read(spark, source).where(F.col("lead_score").isin(*scores))
+    return _attention(promising).where(F.col("interaction_count") == 0)
 
 
-def _attention(leads: DataFrame, people: DataFrame) -> DataFrame:
-    return (
-        leads.groupBy("contact_id", "lead_score", "stage")
-        .agg(F.count("*").alias("lead_count"))
-        .join(people, "contact_id")
-        .groupBy("name", "lead_score", "stage")
-        .agg(F.sum(F.col("lead_count") * F.col("n_interactions")).alias("interaction_count"))
-    )
-
-
-def _contacts_with_counts(spark: SparkSession, source: Source) -> DataFrame:
-    return (
-        contact_details(read_table(spark, source, CONTACTS))
-        .join(ACTIVITY.read(spark, source), "contact_id", "left")
-        .select("contact_id", "name", F.zeroifnull("interaction_count").alias("n_interactions"))
-    )
+def _attention(leads: DataFrame) -> DataFrame:
+    total = F.zeroifnull(F.sum("interaction_count")).alias("interaction_count")
+    return leads.groupBy("name", "lead_score", "stage").agg(total)
 
 
 def lead_interaction_counts(spark: SparkSession, source: Source) -> DataFrame:
@@ -64,9 +46,9 @@ def lead_interaction_counts(spark: SparkSession, source: Source) -> DataFrame:
 
     Scores sort as text, descending, which gives Warm, Hot, Cold.
     """
-    leads, people = read_table(spark, source, LEADS), _contacts_with_counts(spark, source)
     return (
-        lookup(leads, people, salted(leads, "contact_id"))
+        LEAD_ACTIVITY.read(spark, source)
+        .withColumn("n_interactions", F.zeroifnull("interaction_count"))
         .orderBy(F.desc("lead_score"), "id")
         .select("name", "lead_score", "stage", "n_interactions")
     )
@@ -74,9 +56,8 @@ def lead_interaction_counts(spark: SparkSession, source: Source) -> DataFrame:
 
 def recently_touched_leads(spark: SparkSession, source: Source) -> DataFrame:
     """All leads, most recently updated first."""
-    contacts, leads = read_tables(spark, source, CONTACTS, LEADS)
     return (
-        lookup(leads, contact_details(contacts), salted(leads, "contact_id"))
+        NAMED_LEADS.read(spark, source)
         .orderBy(*newest_first("updated_at"))
         .select("name", "lead_score", "stage", "updated_at")
     )

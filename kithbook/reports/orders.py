@@ -9,9 +9,9 @@ from kithbook.functions.money import exact_mean, to_cents
 from kithbook.operators.joins import lookup
 from kithbook.operators.latest import newest_first, newest_per_key
 from kithbook.operators.skew import salted
-from kithbook.reports.summaries import customer_details
-from kithbook.schema import CONTACTS, CUSTOMERS, MONEY, ORDERS
-from kithbook.sources.tables import Source, read_table, read_tables
+from kithbook.reports.summaries import NAMED_CUSTOMERS
+from kithbook.schema import MONEY, ORDERS
+from kithbook.sources.tables import Source, read_table
 
 
 def orders_for_customer(spark: SparkSession, source: Source, customer_id: int = 42) -> DataFrame:
@@ -26,9 +26,9 @@ def orders_by_status(spark: SparkSession, source: Source, status: str = "Paid")
 
 def order_history(spark: SparkSession, source: Source) -> DataFrame:
     """The orders of known buyers, with the buyer's name, newest first."""
-    contacts, customers, orders = read_tables(spark, source, CONTACTS, CUSTOMERS, ORDERS)
+    orders = read_table(spark, source, ORDERS)
     return (
-        lookup(orders, customer_details(customers, contacts), salted(orders, "customer_id"))
+        lookup(orders, NAMED_CUSTOMERS.read(spark, source), salted(orders, "customer_id"))
         .orderBy(*newest_first("created_at"))
         .select("name", "description", "amount", "status", "created_at")
     )
@@ -36,10 +36,10 @@ def order_history(spark: SparkSession, source: Source) -> DataFrame:
 
 def latest_order_per_customer(spark: SparkSession, source: Source) -> DataFrame:
     """The newest order of each known buyer, by customer id."""
-    contacts, customers, orders = read_tables(spark, source, CONTACTS, CUSTOMERS, ORDERS)
+    orders = read_table(spark, source, ORDERS)
     return (
         newest_per_key(orders, "customer_id", "created_at")
-        .join(customer_details(customers, contacts), "customer_id")
+        .join(NAMED_CUSTOMERS.read(spark, source), "customer_id")
         .select("customer_id", "name", "description", "amount", "created_at")
         .orderBy("customer_id")
     )

@@ -6,14 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithbook.functions.money import or_zero
-from kithbook.operators.joins import lookup, without_children
+from kithbook.operators.joins import lookup
 from kithbook.operators.skew import salted
 from kithbook.reports.summaries import (
-    ACTIVITY,
+    LEAD_ACTIVITY,
+    NAMED_CUSTOMERS,
+    NAMED_LEADS,
+    PEOPLE,
     SPENDING,
     Summary,
     contact_details,
     customer_contacts,
+    lead_details,
 )
 from kithbook.schema import CONTACTS, CUSTOMERS, LEADS
 from kithbook.sources.tables import Source, read_tables
@@ -34,29 +38,61 @@ def contact_360(spark: SparkSession, source: Source) -> DataFrame:
 
 def contact_profiles(spark: SparkSession, source: Source) -> DataFrame:
     """The rows of :func:`contact_360` in no order, with the email and the contact and lead ids."""
-    contacts, leads, customers = read_tables(spark, source, CONTACTS, LEADS, CUSTOMERS)
-    spending = SPENDING.read(spark, source)
-    accounts = customer_contacts(customers).join(spending, "customer_id", "left")
-    profiles = (
-        contact_details(contacts)
-        .join(accounts, "contact_id", "left")
-        .join(ACTIVITY.read(spark, source), "contact_id", "left")
+    return (
+        CONTACT_SHEET.read(spark, source)
+        .where(F.col("is_lead") | ~F.col("has_leads"))
+        .withColumn("account", F.explode_outer("accounts"))
         .select(
             "contact_id",
+            F.col("id").alias("lead_id"),
+            F.col("stage").alias("lead_stage"),
             "email",
             "name",
-            F.col("customer_id").isNotNull().alias("is_customer"),
-            or_zero("total_amount").alias("lifetime_value"),
+            F.col("account.customer_id").isNotNull().alias("is_customer"),
+            or_zero("account.total_amount").alias("lifetime_value"),
             "last_channel",
         )
     )
+
+
+def _contact_sheet(spark: SparkSession, source: Source) -> DataFrame:
+    """A line for each contact and one for each of its leads, with all that is known of the contact.
+
+    Names and emails are the bulk of what reports join. Here they are joined once, to everything.
+    """
+    contacts, leads, customers = read_tables(spark, source, CONTACTS, LEADS, CUSTOMERS)
+    accounts = (
+        customer_contacts(customers)
+        .join(SPENDING.read(spark, source), "customer_id", "left")
+        .groupBy("contact_id")
+        .agg(F.collect_list(F.struct("customer_id", "total_amount")).alias("accounts"))
+    )
+    people = PEOPLE.read(spark, source).join(accounts, "contact_id", "left")
     # Spark cannot split the right side of a left join, which is where the leads of a hot contact
-    # would be. So the output rows are listed first, and each looks up its contact's profile.
-    leadless = without_children(contacts, leads, "contact_id")
-    lines = leads.select(
-        "contact_id", F.col("id").alias("lead_id"), F.col("stage").alias("lead_stage")
-    ).unionByName(leadless.select(F.col("id").alias("contact_id")), allowMissingColumns=True)
-    return lookup(lines, profiles, salted(leads, "contact_id", spread_by="lead_id"))
+    # would be. So the lines are listed first, and each looks up its contact.
+    own_lines = (
+        contacts.select(F.col("id").alias("contact_id"), F.lit(False).alias("has_leads"))
+        .union(leads.select("contact_id", F.lit(True)))
+        .groupBy("contact_id")
+        .agg(F.max("has_leads").alias("has_leads"), F.lit(False).alias("is_lead"))
+    )
+    lead_lines = lead_details(leads).withColumn("is_lead", F.lit(True))
+    lines = lead_lines.unionByName(own_lines, allowMissingColumns=True)
+    sheet = lookup(lines, people, salted(leads, "contact_id"))
+    keyless = contact_details(contacts).where(F.col("contact_id").isNull())
+    return sheet.unionByName(keyless.withColumn("is_lead", F.lit(False)), allowMissingColumns=True)
+
+
+def _parts_of_sheet(sheet: DataFrame) -> dict[str, DataFrame]:
+    leads, people = sheet.where("is_lead"), sheet.where(~F.col("is_lead"))
+    customer_id = F.explode("accounts.customer_id").alias("customer_id")
+    return {
+        PEOPLE.name: people,
+        NAMED_CUSTOMERS.name: people.select("contact_id", customer_id, "name"),
+        NAMED_LEADS.name: leads,
+        LEAD_ACTIVITY.name: leads,
+    }
 
 
+CONTACT_SHEET = Summary("contact_sheet", _contact_sheet, _parts_of_sheet)
 PROFILES = Summary("contact_profiles", contact_profiles)

@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithbook.functions.money import exact_mean, total_with_status
+from kithbook.operators.joins import lookup
 from kithbook.operators.latest import recency
-from kithbook.schema import INTERACTIONS, OPEN_STAGES, ORDERS
-from kithbook.sources.tables import Source, read_table
+from kithbook.operators.skew import salted
+from kithbook.schema import CONTACTS, CUSTOMERS, INTERACTIONS, LEADS, OPEN_STAGES, ORDERS
+from kithbook.sources.tables import Source, read_table, read_tables
 
 
 @dataclass(frozen=True)
@@ -22,10 +24,12 @@ class Summary:
     """A table that several reports derive from the stored ones.
 
     A job that publishes many reports computes it once, and hands it to them in their source.
+    It also hands them the ``parts``: other summaries, by name, that can be read off these rows.
     """
 
     name: str
     compute: Callable[[SparkSession, Source], DataFrame]
+    parts: Callable[[DataFrame], Mapping[str, DataFrame]] = lambda rows: {}
 
     def read(self, spark: SparkSession, source: Source) -> DataFrame:
         if isinstance(source, Mapping) and self.name in source:
@@ -82,6 +86,38 @@ def accounts(customers: DataFrame, orders: DataFrame) -> DataFrame:
     return customer_contacts(customers).join(orders_by_customer(orders), "customer_id", "left")
 
 
+def lead_details(leads: DataFrame) -> DataFrame:
+    """The columns of each lead that reports show or sort by."""
+    return leads.select("id", "contact_id", "lead_score", "stage", "source", "updated_at")
+
+
+def _people(spark: SparkSession, source: Source) -> DataFrame:
+    """Every contact with its activity, which is null without interactions."""
+    activity = ACTIVITY.read(spark, source).drop("last_interaction_at")
+    return contact_details(read_table(spark, source, CONTACTS)).join(activity, "contact_id", "left")
+
+
+def _named_customers(spark: SparkSession, source: Source) -> DataFrame:
+    return customer_details(*read_tables(spark, source, CUSTOMERS, CONTACTS)).drop("email")
+
+
+def _named_leads(spark: SparkSession, source: Source) -> DataFrame:
+    contacts, leads = read_tables(spark, source, CONTACTS, LEADS)
+    return lookup(lead_details(leads), contact_details(contacts), salted(leads, "contact_id"))
+
+
+def _lead_activity(spark: SparkSession, source: Source) -> DataFrame:
+    """The named leads, each with the ``interaction_count`` of its contact, or null for none."""
+    leads = read_table(spark, source, LEADS)
+    people = PEOPLE.read(spark, source).select("contact_id", "name", "email", "interaction_count")
+    return lookup(lead_details(leads), people, salted(leads, "contact_id"))
+
+
+def _name_activity(spark: SparkSession, source: Source) -> DataFrame:
+    total = F.zeroifnull(F.sum("interaction_count")).alias("interaction_count")
+    return PEOPLE.read(spark, source).groupBy("name").agg(total)
+
+
 ACTIVITY = Summary(
     "contact_activity",
     lambda spark, source: activity_by_contact(read_table(spark, source, INTERACTIONS)),
@@ -90,3 +126,8 @@ SPENDING = Summary(
     "customer_spending",
     lambda spark, source: orders_by_customer(read_table(spark, source, ORDERS)),
 )
+PEOPLE = Summary("people", _people)
+NAME_ACTIVITY = Summary("name_activity", _name_activity)
+NAMED_CUSTOMERS = Summary("named_customers", _named_customers)
+NAMED_LEADS = Summary("named_leads", _named_leads)
+LEAD_ACTIVITY = Summary("lead_activity", _lead_activity, lambda rows: {NAMED_LEADS.name: rows})

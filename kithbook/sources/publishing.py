@@ -31,21 +31,30 @@ from kithbook.sources.tables import (
 )
 from kithbook.sources.workspace import Scratch, fresh_folder, write_and_read
 
+_CODEC_SETTING = "spark.sql.parquet.compression.codec"
+
 
 class OutputConflict(ValueError):
     """The output folder is an input, or already holds the result of a different request."""
 
 
 class Draft(Scratch):
-    """The hidden folder that a step fills before it is published, and its intermediate tables."""
+    """The hidden folder that a step fills before it is published, and its intermediate tables.
+
+    Its tables are mostly text, so they are compressed with zstd unless the session names a codec.
+    """
 
     def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark)
+        super().__init__(spark, spark.conf.get(_CODEC_SETTING, None) or "zstd")
         self.path = f"{parent}/_draft-{uuid.uuid4().hex}"
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Add a table to the output and return a scan of it."""
-        return write_and_read(self._spark, rows, dataset_path(self.path, name))
+        return write_and_read(self._spark, rows, dataset_path(self.path, name), self._codec)
+
+    def fill(self, rows: DataFrame) -> None:
+        """Make one table the whole output."""
+        rows.write.option("compression", self._codec).parquet(self.path)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
         """Add several independent tables at once."""

@@ -37,22 +37,25 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/kithbook/{label}-{uuid.uuid4().hex}"
 
 
-def write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+def write_and_read(
+    spark: SparkSession, rows: DataFrame, path: str, codec: str | None = None
+) -> DataFrame:
     """Write rows to a path that must not exist, and return a scan of what was written."""
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=codec)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 class Scratch:
     """Intermediate tables that are removed together, once the work that reads them is done."""
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, codec: str | None = None):
         self._spark = spark
+        self._codec = codec
         self._folder = fresh_folder(spark, "intermediate")
 
     def materialize(self, rows: DataFrame) -> DataFrame:
         """Like :func:`materialize`, but the table lasts only until :meth:`discard`."""
-        return _store(rows, f"{self._folder}/{uuid.uuid4().hex}")
+        return _store(rows, f"{self._folder}/{uuid.uuid4().hex}", self._codec)
 
     def discard(self) -> None:
         storage.remove(self._spark, self._folder)
@@ -77,16 +80,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stored
 
 
-def _store(rows: DataFrame, path: str) -> DataFrame:
+def _store(rows: DataFrame, path: str, codec: str | None = None) -> DataFrame:
     """Write an intermediate table, and free the shuffle files that went into it.
 
     Spark would otherwise keep those on the executors' disks until it happens to collect garbage.
     """
     spark = rows.sparkSession
     if spark.conf.get(_FREE_SHUFFLES, None) is not None:
-        return write_and_read(spark, rows, path)
+        return write_and_read(spark, rows, path, codec)
     spark.conf.set(_FREE_SHUFFLES, "true")
     try:
-        return write_and_read(spark, rows, path)
+        return write_and_read(spark, rows, path, codec)
     finally:
         spark.conf.unset(_FREE_SHUFFLES)
